@@ -33,6 +33,11 @@ def json_kind(value: Column) -> Column:
     return kinds[variant_type(value)]
 
 
+def object_entries(value: Column) -> Column:
+    """The keys of a variant object with their values, as a map; null for other kinds."""
+    return value.try_cast("map<string, variant>")
+
+
 @dataclass(frozen=True)
 class JsonObject:
     """A parsed text column. Paths are case-sensitive keys joined by dots.
@@ -55,10 +60,6 @@ class JsonObject:
         """Any value as text, in normalized form."""
         return self._get(path, "string")
 
-    def entries(self) -> Column:
-        """The top-level keys and their values, as a map to variants."""
-        return self.variant.cast("map<string, variant>")
-
     def string(self, path: str) -> Column:
         """The content of a JSON string; null for other kinds."""
         return self._get_if(path, "string", "STRING")

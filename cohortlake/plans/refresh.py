@@ -95,8 +95,6 @@ def refresh_dataset(
     Only the members file is needed to go on; other failures stay in the load report. To resume a
     run that stopped, pass its `execution_date` again.
     """
-    if dataset not in source.datasets:
-        raise ValueError(f"the source has no dataset {dataset!r}")
     run = Run(DatasetLayout(root, dataset), execution_date or utc_now())
     return run_steps(source.spark, run, file_steps(source, run.layout), retry)
 

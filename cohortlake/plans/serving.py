@@ -6,13 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlake.places import FULL_PLACE
 from cohortlake.plans.silver import BY_CITY, BY_CITY_FROM_VIEWS, BY_PLACE, SilverTable
 from cohortlake.sources import catalog, storage
-from cohortlake.sources.metadata import stack
-
-STACKED_SCHEMA = """
-    serving_table string, country string, state string, city string, anio int, member_count int
-"""
 
 
 @dataclass(frozen=True)
@@ -72,14 +68,23 @@ def publish_serving(
 def read_serving(
     spark: SparkSession, silver_location: str, tables: Sequence[ServingTable] = SERVING_TABLES
 ) -> DataFrame:
-    """The rows of the serving tables, read by name, in `STACKED_SCHEMA`."""
-    served = (
-        spark.table(table.catalog_name(silver_location))
-        .withColumnRenamed(table.count_column, "member_count")
-        .withColumn("serving_table", F.lit(table.name))
-        for table in tables
-    )
-    return stack(spark, served, STACKED_SCHEMA)
+    """The rows of the serving tables together, with null in the place columns that one lacks.
+
+    They are read by name in a single statement, which sees one state of the catalog.
+    """
+
+    def select(table: ServingTable) -> str:
+        places = ", ".join(
+            name if name in table.columns else f"CAST(NULL AS STRING) AS {name}"
+            for name in FULL_PLACE
+        )
+        return f"""
+            SELECT '{table.name}' AS serving_table, {places}, anio,
+                {table.count_column} AS member_count
+            FROM {table.catalog_name(silver_location)}
+        """
+
+    return spark.sql("UNION ALL".join(map(select, tables)))
 
 
 def served_changes(table: ServingTable, before: DataFrame, after: DataFrame) -> DataFrame:

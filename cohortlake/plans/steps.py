@@ -2,12 +2,12 @@
 
 import json
 import logging
-import time
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from enum import Enum
+from time import sleep
 
 from pyspark.sql import SparkSession
 
@@ -128,7 +128,7 @@ def _attempt(step: str, action: Callable[[], object], retry: RetryPolicy) -> Ste
             logger.warning("attempt %d of %s failed: %s", attempts, step, describe_error(error))
             if attempts > retry.retries:
                 return StepResult(step, Status.FAILED, attempts, error)
-            time.sleep(retry.delay_seconds)
+            sleep(retry.delay_seconds)
         else:
             return StepResult(step, Status.DONE, attempts)
 

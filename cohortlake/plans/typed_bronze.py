@@ -39,6 +39,7 @@ GROUPS_CSV = DeclaredFile(
     found_at={"category": "category.name"},
     multiline=True,
 )
+DECLARED_FILES = (MEMBERS_CSV, MEMBERS_JSON, GROUPS_CSV)
 
 
 def load_declared(source: Source, root: str, declared: DeclaredFile) -> DataFrame:

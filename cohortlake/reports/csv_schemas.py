@@ -72,5 +72,5 @@ def infer_csv_columns(source: Source) -> DataFrame:
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns and types of every raw CSV file, judged by all of its records."""
+    """The columns and types of every raw CSV file, from all of its records."""
     return infer_csv_columns(read_source(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.functions.json_fields import json_kind, parse_objects
+from cohortlake.functions.json_fields import json_kind, object_entries, parse_objects
 from cohortlake.operators.joins import join_summary
 from cohortlake.sources.tables import read_table
 
@@ -28,7 +28,8 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     before repeated deliveries are removed, so no payload is shuffled.
     """
     messages, payload = parse_objects(read_table(spark, data_dir, "member_feed"), "payload")
-    shape = F.to_json(F.transform_values(payload.entries(), lambda _, value: json_kind(value)))
+    kinds = F.transform_values(object_entries(payload.variant), lambda _, value: json_kind(value))
+    shape = F.to_json(kinds)
     shapes = (
         messages.where(payload.is_complete)
         .select("message_id", F.col("sent_at").cast("date").alias("sent_day"), shape.alias("shape"))

@@ -1,17 +1,17 @@
-"""The nested fields and types of all raw JSON-lines files, inferred together level by level."""
+"""The nested fields and types of all raw JSON-lines files, inferred together."""
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.aggregates import sum_if
-from cohortlake.functions.json_fields import parse_objects, variant_type
-from cohortlake.operators.joins import join_summary
-from cohortlake.sources.scratch import materialize, working_folder
+from cohortlake.functions.json_fields import object_entries, parse_objects, variant_type
+from cohortlake.sources.scratch import materialize
 from cohortlake.sources.source_files import Source, read_source
 
-FIELD_KEY = ("file_id", "field_path")
+# One pass opens this many levels of nesting. Only objects that lie deeper take another pass.
+LEVELS_PER_PASS = 4
 
 # A field's type is the first of these that holds all its non-null values, or else 'string'.
 FIELD_TYPES = {
@@ -23,53 +23,83 @@ FIELD_TYPES = {
 }
 
 
-def _open_objects(objects: DataFrame, entries: Column) -> DataFrame:
-    """Count the values in the objects by field and type, keeping only nested objects' text."""
-    value_type = variant_type(F.col("value"))
-    fields = objects.select(*FIELD_KEY, "records", F.explode(entries).alias("key", "value"))
-    return fields.groupBy(
-        "file_id",
-        F.concat_ws(".", "field_path", "key").alias("field_path"),
-        value_type.alias("value_type"),
-        F.when(value_type == "OBJECT", F.to_json("value")).alias("nested"),
-    ).agg(F.sum("records").alias("records"))
+def _open_objects(objects: DataFrame) -> DataFrame:
+    """Replace the objects `(file_id, path, value)` by the values in them, several levels deep.
 
+    An inner object still has to be counted. Its first value does that: `opens` is the number of
+    enclosing objects that a row stands for, the given ones aside.
+    """
+    entries = F.posexplode_outer(object_entries(F.col("value"))).alias("at", "key", "inner")
+    is_leaf = F.col("at").isNull()
+    path = F.when(is_leaf, F.col("path")).otherwise(F.array_append("path", F.col("key")))
+    opens = F.when(is_leaf, F.col("opens")).when(F.col("at") == 0, F.col("opens") + 1).otherwise(0)
+    one_deeper = {"path": path, "value": F.coalesce("inner", "value"), "opens": opens}
+
+    values = objects.withColumn("opens", F.lit(-1))
+    for _ in range(LEVELS_PER_PASS):
+        values = values.select("*", entries).withColumns(one_deeper).drop("at", "key", "inner")
+    return values.where(F.col("opens") >= 0)
+
+
+def _count_types(values: DataFrame) -> DataFrame:
+    """The number of records per file, path and type of value, objects included."""
+    counted = values.groupBy("file_id", "path", "opens", variant_type(F.col("value")).alias("type"))
+    up = F.col("levels_up")
+    return (
+        counted.count()
+        .withColumn("levels_up", F.explode(F.sequence(F.lit(0), "opens")))
+        .select(
+            "file_id",
+            F.slice("path", 1, F.size("path") - up).alias("path"),
+            F.when(up == 0, F.col("type")).otherwise("OBJECT").alias("type"),
+            "count",
+        )
+    )
+
+
+def _count_all_levels(objects: DataFrame) -> DataFrame:
+    passes: list[DataFrame] = []
+    while True:
+        values = _open_objects(objects)
+        passes.append(materialize(_count_types(values)))
+        is_deepest = F.size("path") == LEVELS_PER_PASS * len(passes)
+        if passes[-1].where(is_deepest & (F.col("type") == "OBJECT")).isEmpty():
+            return reduce(DataFrame.union, passes)
+        objects = materialize(values.where(is_deepest & object_entries(F.col("value")).isNotNull()))
 
-def _field_types(values: DataFrame) -> DataFrame:
-    filled = sum_if(F.col("value_type") != "VOID", "records")
+
+def _leaf_fields(counts: DataFrame) -> DataFrame:
+    """The typed fields that hold more than objects, and that lie inside no other such field."""
+    filled = sum_if(F.col("type") != "VOID", "count")
     holds_all = (
-        F.when((filled > 0) & (sum_if(F.col("value_type").isin(*held), "records") == filled), name)
+        F.when((filled > 0) & (sum_if(F.col("type").isin(*held), "count") == filled), name)
         for name, held in FIELD_TYPES.items()
     )
-    return values.groupBy(*FIELD_KEY).agg(
+    fields = counts.groupBy("file_id", "path").agg(
         F.coalesce(*holds_all, F.lit("string")).alias("data_type"), filled.alias("filled_values")
     )
+    leaves = fields.where(F.col("data_type") != "object")
+    enclosing = F.explode(F.transform("path", lambda _, depth: F.slice("path", 1, depth)))
+    nested = leaves.select("file_id", F.col("path").alias("inner_path"), enclosing.alias("path"))
+    hidden = nested.join(leaves, ["file_id", "path"], "semi").select("file_id", "inner_path")
+    return leaves.join(hidden.toDF("file_id", "path"), ["file_id", "path"], "anti")
 
 
 def infer_json_fields(source: Source) -> DataFrame:
     """One row per leaf field of each JSON file: its dotted path, type and non-null values.
 
-    A field is opened if it holds only objects; one that mixes them with other values is text.
-    The records are read once, and each further level reads only the objects nested that deep.
+    A field that holds only objects is replaced by its own fields; one that mixes objects with
+    other values is text. Only counts per field and type are shuffled, never the values.
     """
     source = source.of_format("json")
     records, record = parse_objects(source.records, "record_text")
-    roots = records.withColumns({"field_path": F.lit(None).cast("string"), "records": F.lit(1)})
-    nested_entries = F.parse_json("nested").cast("map<string, variant>")
-
-    with working_folder(source.spark, "json-fields") as folder:
-        levels = [materialize(_open_objects(roots, record.entries()), folder)]
-        while not (nested := levels[-1].where(F.col("nested").isNotNull())).isEmpty():
-            to_open = _field_types(levels[-1]).where(F.col("data_type") == "object")
-            objects = join_summary(nested, to_open, FIELD_KEY, "semi")
-            levels.append(materialize(_open_objects(objects, nested_entries), folder))
-
-        leaves = _field_types(reduce(DataFrame.union, levels)).where(F.col("data_type") != "object")
-        named = leaves.join(source.manifest, "file_id")
-        columns = ("dataset", "file_name", "field_path", "data_type", "filled_values")
-        return materialize(named.select(*columns))
+    top = F.array().cast("array<string>")
+    objects = records.select("file_id", top.alias("path"), record.variant.alias("value"))
+    leaves = _leaf_fields(_count_all_levels(objects)).join(source.manifest, "file_id")
+    field_path = F.array_join("path", ".").alias("field_path")
+    return leaves.select("dataset", "file_name", field_path, "data_type", "filled_values")
 
 
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leaf fields and types of every raw JSON-lines file, judged by all of its objects."""
+    """The leaf fields and types of every raw JSON-lines file, from all of its objects."""
     return infer_json_fields(read_source(spark, data_dir))

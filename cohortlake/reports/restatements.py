@@ -25,7 +25,7 @@ def _cohort_changes(members: DataFrame) -> DataFrame:
 def cohort_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members that each delivery adds to or moves out of a cohort, and the count after it.
 
-    All deliveries are judged in one pass, by a running minimum per city and member.
+    All deliveries are compared in one pass, by a running minimum per city and member.
     """
 
     def entry(year: str, is_gain: bool) -> Column:

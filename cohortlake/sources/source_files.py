@@ -50,6 +50,8 @@ class Source:
         return Source(tuple(filter(keep, self.files)), self.all_records)
 
     def of_dataset(self, dataset: str) -> "Source":
+        if dataset not in self.datasets:
+            raise ValueError(f"the source has no dataset {dataset!r}")
         return self.where(lambda file: file.dataset == dataset)
 
     def of_format(self, file_format: str) -> "Source":

@@ -15,7 +15,8 @@ def split_record(record: Column) -> Column:
     Double quotes enclose a field, a backslash escapes inside them, and an unclosed quote runs to
     the end of the record.
     """
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
+    by_pattern = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
+    return F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))
 
 
 def unquote(field: Column) -> Column:

@@ -1,23 +1,33 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.sources.scratch import materialize
 
+# A task holds this many Arrow batches of edges at a time: a million edges at the default size.
+BATCHES_PER_BLOCK = 100
+
 
-def connected_components(links: DataFrame, folder: str) -> DataFrame:
-    """Label the nodes of undirected links `(left, right)` as rows `(node, component)`.
+def connected_components(
+    links: DataFrame, folder: str, batches_per_block: int = BATCHES_PER_BLOCK
+) -> DataFrame:
+    """Label the integer nodes of undirected links `(left, right)` as rows `(node, component)`.
 
     The label is the id of some node of the component. Nodes that link only to themselves give no
-    row. Each pass merges every node into one of its neighbours, picked by a fresh hash, and so
-    shrinks any graph by a constant factor: even a long chain needs only logarithmically many
-    passes. The passes are stored under `folder`, which must outlive the use of the result.
+    row. Each pass merges every node into a node near it, picked by a fresh hash, and so shrinks
+    any graph by a constant factor: even a long chain needs only logarithmically many passes. The
+    passes are stored under `folder`, which must outlive the use of the result.
     """
     passes: list[DataFrame] = []
     edges = materialize(_distinct_edges(links), folder)
     while not passes or not edges.isEmpty():
-        passes.append(materialize(_pick_labels(edges, seed=len(passes)), folder))
+        passes.append(materialize(_pick_labels(edges, len(passes), batches_per_block), folder))
         edges = _relabel(_relabel(edges, "left", passes[-1]), "right", passes[-1])
         edges = materialize(_distinct_edges(edges), folder)
 
@@ -32,15 +42,36 @@ def _distinct_edges(links: DataFrame) -> DataFrame:
     return links.where(F.col("left") != F.col("right")).select(*ends).distinct()
 
 
-def _pick_labels(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
+def _pick_labels(edges: DataFrame, seed: int, batches_per_block: int) -> DataFrame:
+    """For each node, the lowest-ranked one that it reaches within any single block of edges.
+
+    That is at worst the best of its neighbours, and its whole component once that fits a block.
+    """
 
     def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.xxhash64(F.lit(seed), node).alias(f"{node}_rank")
+
+    # Defined here so that it travels by value and executors need not import this package.
+    def lowest_per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while block := list(islice(batches, batches_per_block)):
+            columns = [column.to_numpy() for column in pa.Table.from_batches(block).columns]
+            ends, ranks = np.concatenate(columns[:2]), np.concatenate(columns[2:])
+            # The hash of one 64-bit value is one-to-one, so this numbers the nodes by rank.
+            _, first_use, numbers = np.unique(ranks, return_index=True, return_inverse=True)
+            nodes, lowest = ends[first_use], np.arange(len(first_use))
+            pairs = numbers.reshape(2, -1)
+            while pairs.size:
+                np.minimum.at(lowest, pairs.max(axis=0), pairs.min(axis=0))
+                while not np.array_equal(lowest, further := lowest[lowest]):
+                    lowest = further
+                pairs = lowest[pairs]
+                pairs = pairs[:, pairs[0] != pairs[1]]
+            yield pa.record_batch({"node": nodes, "offer": nodes[lowest]})
 
-    lower_end = F.when(rank("left") < rank("right"), F.col("left")).otherwise(F.col("right"))
-    offers = edges.select(F.explode(F.array("left", "right")).alias("node"), lower_end.alias("end"))
-    return offers.groupBy("node").agg(F.min_by("end", rank("end")).alias("component"))
+    wide = edges.select(F.col("left").cast("bigint"), F.col("right").cast("bigint"))
+    ranked = wide.select("*", rank("left"), rank("right"))
+    offers = ranked.mapInArrow(lowest_per_block, "node bigint, offer bigint")
+    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def backfill_years(members: DataFrame, location: str, first_year: int, last_year
         filled = {row.anio for row in collect_metadata(counts.select("anio").distinct(), "years")}
         # A dynamic overwrite passes over a year that has no rows any more.
         for year in set(range(first_year, last_year + 1)) - filled:
-            year_folder = storage.join_path(location, f"anio={year}")
+            year_folder = storage.partition_path(location, "anio", year)
             if storage.exists(spark, year_folder):
                 counts.drop("anio").limit(0).write.parquet(year_folder, mode="overwrite")
 

@@ -7,12 +7,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from enum import Enum
 from pathlib import PurePosixPath
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.plans.landing import land_files
+from cohortlake.plans.landing import FILE_COLUMN, land_files
 from cohortlake.plans.layout import DatasetLayout
 from cohortlake.plans.status import describe_error, emit_status, files_loaded_message
 from cohortlake.session import run_concurrently
@@ -146,8 +145,7 @@ def _list_raw_files(
     for entry in storage.list_folder(spark, raw_location):
         if entry.name.startswith((".", "_")):
             continue
-        # Landing percent-encodes the names of the folders it makes.
-        name = unquote(entry.name) if entry.is_folder else entry.name
+        name = entry.partition_value(FILE_COLUMN) or entry.name
         path = storage.literal_path(storage.join_path(raw_location, entry.name))
         file_format = formats.get(name, PurePosixPath(name).suffix[1:].lower())
         files.append(RawFile(name, path, file_format, declarations.get((name, file_format))))

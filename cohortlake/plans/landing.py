@@ -1,165 +1,200 @@
 """Source to raw: land every source file, unchanged, in its dataset's raw folder.
 
-A file lands as a folder of its own name that holds ordered pieces, each starting with the header.
-The largest file is thus written, and later read, by as many tasks as its size calls for.
+A file lands as the partition folder `file=<name>`, which holds ordered pieces that each start with
+the header. One range shuffle orders all files of a dataset, so the largest is written, and later
+read, by as many tasks as its size calls for.
 """
 
-import math
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.functions.paths import parent
-from cohortlake.functions.values import is_blank
+from cohortlake.functions.values import all_present, is_blank
 from cohortlake.plans.layout import DatasetLayout, schema_name
 from cohortlake.plans.status import describe_error, emit_status, files_loaded_message
-from cohortlake.session import run_concurrently
+from cohortlake.session import run_concurrently, run_together
 from cohortlake.sources import storage
-from cohortlake.sources.metadata import collect_metadata, metadata_frame
-from cohortlake.sources.scratch import new_folder, working_folder
+from cohortlake.sources.metadata import collect_metadata, metadata_frame, stack
+from cohortlake.sources.scratch import new_folder
 from cohortlake.sources.source_files import Source, SourceFile, read_source
 
-MIN_PIECE_BYTES = 4 * 1024**2
-MAX_PIECE_BYTES = 128 * 1024**2
-
-# With more files than this, splitting the records once is cheaper than one scan per file.
-MAX_DIRECT_SCANS = 2
+FILE_COLUMN = "file"
 
 # `monotonically_increasing_id` keeps a row's position within its partition in the low 33 bits.
 _POSITION_MASK = 2**33 - 1
 
-_LISTING_SCHEMA = """
-    dataset string, file_name string, folder string, path_end string, header string,
-    repeated_header string
+_FILES_SCHEMA = f"""
+    file_id bigint, dataset string, folder string, {FILE_COLUMN} string, header_line string,
+    piece_header string, header_record_id bigint
 """
 
 
+class PieceHeader(NamedTuple):
+    """The line that starts a file's later pieces, and the record it comes from, if any."""
+
+    line: str | None = None
+    record_id: int | None = None
+
+
 @dataclass(frozen=True)
 class LandedFile:
-    """Where a source file landed, and the line that starts each piece after the first."""
+    """A source file in a raw folder."""
 
     file: SourceFile
-    path: str
-    repeated_header: str | None
+    raw_folder: str
+    piece_header: PieceHeader
 
+    @property
+    def path(self) -> str:
+        return storage.partition_path(self.raw_folder, FILE_COLUMN, self.file.file_name)
 
-def land_files(source: Source, root: str, piece_bytes: int | None = None) -> list[LandedFile]:
+
+def land_files(source: Source, root: str, tasks: int | None = None) -> list[LandedFile]:
     """Land the files under a storage root, each replacing its earlier copy.
 
-    Every dataset's raw folder gets a status record, also when landing fails. By default pieces
-    are sized to keep the cluster busy.
+    Every dataset's raw folder gets a status record, also when landing fails. `tasks` is how many
+    tasks write a dataset; by default adaptive execution chooses it by the dataset's size.
     """
-    spark = source.spark
-    folders = {dataset: DatasetLayout(root, dataset).raw for dataset in source.datasets}
-    paths = {f: storage.child_path(folders[f.dataset], f.file_name) for f in source.files}
-    shared = [path for path, uses in Counter(paths.values()).items() if uses > 1]
+    _check_names(source.files)
+
+    def land(dataset: str) -> list[LandedFile]:
+        return _land_dataset(source.of_dataset(dataset), DatasetLayout(root, dataset).raw, tasks)
+
+    by_dataset = run_concurrently(source.spark, land, source.datasets)
+    return [item for landed in by_dataset for item in landed]
+
+
+def _check_names(files: Sequence[SourceFile]) -> None:
+    if not all(file.file_name for file in files):
+        raise ValueError("every source file needs a name")
+    targets = Counter(f"{schema_name(file.dataset)}/{file.file_name}" for file in files)
+    shared = [target for target, uses in targets.items() if uses > 1]
     if shared:
         raise ValueError(f"several source files would land at {', '.join(shared)}")
 
-    for folder in folders.values():
-        storage.make_folder(spark, folder)
+
+def _land_dataset(source: Source, folder: str, tasks: int | None) -> list[LandedFile]:
+    spark = source.spark
+    storage.make_folder(spark, folder)
     try:
-        landed = _write_files(source, paths, piece_bytes)
+        landed = _write_dataset(source, folder, tasks)
     except Exception as error:
-        for folder in folders.values():
-            emit_status(spark, folder, __name__, False, describe_error(error))
+        emit_status(spark, folder, __name__, False, describe_error(error))
         raise
-    for dataset, folder in folders.items():
-        arrived = (item.path for item in landed if item.file.dataset == dataset)
-        emit_status(spark, folder, __name__, True, files_loaded_message(arrived))
+    emit_status(spark, folder, __name__, True, files_loaded_message(item.path for item in landed))
     return landed
 
 
-def _write_files(
-    source: Source, paths: dict[SourceFile, str], piece_bytes: int | None
-) -> list[LandedFile]:
-    spark, records = source.spark, source.records
-    with working_folder(spark, "landing") as folder:
-        if len(source.files) > MAX_DIRECT_SCANS:
-            by_file = storage.join_path(folder, "records")
-            records.write.parquet(by_file, partitionBy="file_id")
-            records = spark.read.schema(records.schema).parquet(by_file)
-        sizes = _file_sizes(records)
-        share = sum(sizes.values()) // spark.sparkContext.defaultParallelism
-        piece_bytes = piece_bytes or min(max(share, MIN_PIECE_BYTES), MAX_PIECE_BYTES)
-
-        def write(file: SourceFile) -> LandedFile:
-            if file.file_id not in sizes:
-                return _write_header(spark, file, paths[file])
-            pieces = math.ceil(sizes[file.file_id] / piece_bytes)
-            own_records = records.where(F.col("file_id") == file.file_id)
-            return _write_pieces(own_records, file, paths[file], pieces)
-
-        return run_concurrently(spark, write, source.files)
-
-
-def _file_sizes(records: DataFrame) -> dict[int, int]:
-    sizes = records.groupBy("file_id").agg(F.sum(F.octet_length("record_text") + 1))
-    return dict(collect_metadata(sizes, "source files"))
+def _write_dataset(source: Source, folder: str, tasks: int | None) -> list[LandedFile]:
+    landed = [LandedFile(file, folder, _piece_header(source, file)) for file in source.files]
+    run_together(
+        source.spark,
+        partial(_write_lines, source, landed, folder, tasks),
+        partial(_write_empty_files, source, landed),
+    )
+    return landed
 
 
-def _write_header(spark: SparkSession, file: SourceFile, path: str) -> LandedFile:
-    header = [] if file.header_line is None else [(file.header_line,)]
-    metadata_frame(spark, header, "value string").write.mode("overwrite").text(path, lineSep="\n")
-    return LandedFile(file, path, file.header_line)
+def _piece_header(source: Source, file: SourceFile) -> PieceHeader:
+    if (file.header_line or "").strip(" "):
+        return PieceHeader(file.header_line)
+    if file.file_format != "csv":
+        return PieceHeader()
+    # Readers take the first line that is not blank for the header, and expect it in each piece.
+    records = source.records.where(F.col("file_id") == file.file_id)
+    filled = records.where(~is_blank(F.col("record_text"))).orderBy("record_id")
+    first = filled.select(F.substring_index("record_text", "\n", 1), "record_id").first()
+    return PieceHeader(*first) if first else PieceHeader()
+
+
+def _write_lines(
+    source: Source, landed: Sequence[LandedFile], folder: str, tasks: int | None
+) -> None:
+    """Replace the partitions of all files that have a line. A header has no id and sorts first."""
+    files = _files_frame(source.spark, landed)
+    headers = files.select("file_id", F.col("header_line").alias("record_text"))
+    lines = source.records.unionByName(
+        headers.where(all_present("record_text")), allowMissingColumns=True
+    )
+    width = () if tasks is None else (tasks,)
+    ordered = (
+        lines.repartitionByRange(*width, "file_id", "record_id")
+        # `read_source` bounds the number of files, and a broadcast leaves the ranges in place.
+        .join(F.broadcast(files), "file_id")
+        .sortWithinPartitions(FILE_COLUMN, "record_id")
+        .withColumn("position", F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK))
+    )
+    record_id = F.col("record_id")
+    is_past_header = F.coalesce(record_id > F.col("header_record_id"), record_id.isNotNull())
+    header = F.when((F.col("position") == 0) & is_past_header, F.col("piece_header"))
+    text = ordered.select(F.concat_ws("\n", header, "record_text"), FILE_COLUMN)
+    writer = text.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(FILE_COLUMN).text(folder, lineSep="\n")
 
 
-def _write_pieces(records: DataFrame, file: SourceFile, path: str, pieces: int) -> LandedFile:
-    repeated_header = file.header_line
-    if pieces > 1 and file.file_format == "csv" and not (repeated_header or "").strip(" "):
-        # Readers will take the first line for the header, and expect it at the top of each piece.
-        repeated_header = _first_line(records)
+def _write_empty_files(source: Source, landed: Sequence[LandedFile]) -> None:
+    """Replace the files without any line, which a partitioned write passes over."""
+    headless = source.where(lambda file: file.header_line is None)
+    filled = collect_metadata(headless.records.select("file_id").distinct(), "source files")
+    empty = {file.file_id for file in headless.files} - {row.file_id for row in filled}
+    for item in landed:
+        if item.file.file_id in empty:
+            metadata_frame(source.spark, [], "value string").write.mode("overwrite").text(item.path)
 
-    ordered = records.repartitionByRange(pieces, "record_id").sortWithinPartitions("record_id")
-    row_id = F.col("row_id")
-    header = F.when(row_id == 0, F.lit(file.header_line)).when(
-        row_id.bitwiseAND(_POSITION_MASK) == 0, F.lit(repeated_header)
-    )
-    numbered = ordered.withColumn("row_id", F.monotonically_increasing_id())
-    lines = numbered.select(F.concat_ws("\n", header, "record_text"))
-    lines.write.mode("overwrite").text(path, lineSep="\n")
-    return LandedFile(file, path, repeated_header)
 
+def _files_frame(spark: SparkSession, landed: Sequence[LandedFile]) -> DataFrame:
+    def row(item: LandedFile) -> tuple:
+        file, folder = item.file, f"raw/{schema_name(item.file.dataset)}"
+        names = file.dataset, folder, file.file_name
+        return file.file_id, *names, file.header_line, *item.piece_header
 
-def _first_line(records: DataFrame) -> str | None:
-    filled = records.where(~is_blank(F.col("record_text"))).orderBy("record_id")
-    first = filled.select(F.substring_index("record_text", "\n", 1)).first()
-    return first[0] if first else None
+    return metadata_frame(spark, map(row, landed), _FILES_SCHEMA)
 
 
 def describe_landed(spark: SparkSession, landed: Sequence[LandedFile]) -> DataFrame:
     """Read the landed files back and count each one's line feeds and bytes outside headers."""
-    listed = metadata_frame(spark, map(_listing_row, landed), _LISTING_SCHEMA)
-    totals = _measure_files(spark, [item.path for item in landed])
-    return listed.join(totals, "path_end", "left").select(
+    key = ["dataset", FILE_COLUMN]
+    totals = (
+        _landed_lines(spark, landed)
+        .groupBy(*key, "piece")
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum(F.octet_length("value") + 1).alias("bytes"),
+            F.bool_or(~is_blank(F.col("value"))).alias("has_text"),
+        )
+        .groupBy(*key)
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum("bytes").alias("bytes"),
+            (F.count_if("has_text") - 1).alias("later_pieces"),
+        )
+    )
+    files = _files_frame(spark, landed).join(totals, key, "left")
+    return files.select(
         "dataset",
-        "file_name",
+        F.col(FILE_COLUMN).alias("file_name"),
         "folder",
         _without_headers("lines", _line_feeds).alias("data_lines"),
         _without_headers("bytes", F.octet_length).alias("data_bytes"),
     )
 
 
-def _listing_row(item: LandedFile) -> tuple:
-    file, path_end = item.file, "/".join(item.path.split("/")[-2:])
-    folder = f"raw/{schema_name(file.dataset)}"
-    return file.dataset, file.file_name, folder, path_end, file.header_line, item.repeated_header
+def _landed_lines(spark: SparkSession, landed: Sequence[LandedFile]) -> DataFrame:
+    schema = f"value string, {FILE_COLUMN} string"
 
+    def read(dataset: str, folder: str) -> DataFrame:
+        paths = [storage.literal_path(item.path) for item in landed if item.file.dataset == dataset]
+        lines = spark.read.schema(schema).option("basePath", folder).text(paths, lineSep="\n")
+        return lines.withColumns({"dataset": F.lit(dataset), "piece": F.col("_metadata.file_name")})
 
-def _measure_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The pieces, lines and bytes of each non-empty file, by the last two parts of its path."""
-    lines = spark.read.text(paths, lineSep="\n")
-    pieces = lines.groupBy(F.col("_metadata.file_path").alias("uri")).agg(
-        F.count("*").alias("lines"), F.sum(F.octet_length("value") + 1).alias("bytes")
-    )
-    # In a URI a plus sign stands for itself, while `url_decode` would read it as a space.
-    file_path = parent(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))))
-    return pieces.groupBy(F.substring_index(file_path, "/", -2).alias("path_end")).agg(
-        F.count("*").alias("pieces"), F.sum("lines").alias("lines"), F.sum("bytes").alias("bytes")
-    )
+    folders = {item.file.dataset: item.raw_folder for item in landed}
+    frames = map(read, folders, folders.values())
+    return stack(spark, frames, f"{schema}, dataset string, piece string")
 
 
 def _line_feeds(text: str) -> Column:
@@ -167,8 +202,8 @@ def _line_feeds(text: str) -> Column:
 
 
 def _without_headers(total: str, measure: Callable[[str], Column]) -> Column:
-    first, repeated = (F.zeroifnull(measure(line) + 1) for line in ("header", "repeated_header"))
-    return F.zeroifnull(F.col(total) - first - (F.col("pieces") - 1) * repeated)
+    first, repeated = (F.zeroifnull(measure(line) + 1) for line in ("header_line", "piece_header"))
+    return F.zeroifnull(F.col(total) - first - F.col("later_pieces") * repeated)
 
 
 def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.session import run_concurrently
+from cohortlake.session import run_together
 from cohortlake.sources.merge_table import MergeTable
 from cohortlake.sources.metadata import collect_metadata
 from cohortlake.sources.scratch import new_folder
-from cohortlake.sources.storage import join_path
+from cohortlake.sources.storage import join_path, partition_path
 from cohortlake.sources.tables import read_table
 
 KEY = ("member_id", "group_id")
@@ -57,11 +57,12 @@ class MembershipStore:
         has_key = F.col("member_id").isNotNull() & F.col("group_id").isNotNull()
         versions = delivery.where(has_key).withColumn("first_delivery", F.col("delivery_no"))
         set_aside = delivery.where(~has_key).drop("delivery_no").write.mode("overwrite")
-        writes = (
+        quarantine = partition_path(self.quarantine_location, "delivery_no", number)
+        run_together(
+            self._spark,
             lambda: self._table.stage(versions, number),
-            lambda: set_aside.parquet(join_path(self.quarantine_location, f"delivery_no={number}")),
+            lambda: set_aside.parquet(quarantine),
         )
-        run_concurrently(self._spark, lambda write: write(), writes)
         self._table.commit(number)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlake.functions.csv_fields import header_names, split_record, unquote
-from cohortlake.functions.values import parse_value
+from cohortlake.functions.values import is_spelled_as, parse_value
 from cohortlake.sources.source_files import Source, read_source
 
 # The narrowest type of a single value is the first of these that it fits.
@@ -26,8 +26,21 @@ def _type_bits(*value_types: str) -> int:
 
 
 def _narrowest_type_bit(value: Column) -> Column:
-    fits = (F.when(parse_value(value, name).isNotNull(), _type_bits(name)) for name in VALUE_TYPES)
-    return F.coalesce(*fits)
+    """Most values are settled by their first character or by one pattern, without any cast."""
+
+    def first_fit(*names: str) -> Column:
+        fits = (F.when(parse_value(value, name).isNotNull(), _type_bits(name)) for name in names)
+        return F.coalesce(*fits, F.lit(_type_bits("string")))
+
+    size = F.octet_length(value)
+    word = F.when(size > len("false"), _type_bits("string")).otherwise(first_fit("boolean"))
+    integer = F.when(size < len(str(2**31)), _type_bits("int"))
+    return (
+        F.when(F.ascii(value) > ord("9"), word)
+        .when(is_spelled_as(value, "int"), integer.otherwise(first_fit("int", "bigint", "double")))
+        .when(is_spelled_as(value, "double"), _type_bits("double"))
+        .otherwise(first_fit("timestamp_ntz", "date"))
+    )
 
 
 def _column_type(seen_bits: Column) -> Column:

@@ -15,11 +15,11 @@ from cohortlake.sources.tables import read_table
 SECONDS_PER_DAY = 86_400
 
 
-def member_moves(members: DataFrame) -> DataFrame:
-    """One row per two consecutive cities of a member, with the seconds between the first joins.
+def arrivals(members: DataFrame) -> DataFrame:
+    """One row per member and city, with the city before it and the seconds between the first joins.
 
-    The window runs over first joins, so a member brings one row per city to it however many
-    memberships they have.
+    Both are null for a member's first city. The window runs over first joins, so a member brings
+    one row per city to it however many memberships they have.
     """
     firsts = first_seen(members.where(all_present("member_id", "city", "joined")), CITY)
     in_order = Window.partitionBy("member_id").orderBy("joined", "city")
@@ -27,12 +27,12 @@ def member_moves(members: DataFrame) -> DataFrame:
         F.lag("city").over(in_order).alias("from_city"),
         F.col("city").alias("to_city"),
         seconds_between(F.lag("joined").over(in_order), F.col("joined")).alias("seconds"),
-    ).where(all_present("from_city"))
+    )
 
 
 def city_to_city_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of members who moved between each two cities, and the mean days it took them."""
-    moves = member_moves(read_table(spark, data_dir, "members"))
+    moves = arrivals(read_table(spark, data_dir, "members")).where(all_present("from_city"))
     mean_days = F.avg(F.col("seconds").cast("double")) / SECONDS_PER_DAY
     return moves.groupBy("from_city", "to_city").agg(
         F.count("*").alias("movers"), mean_days.alias("mean_days")
@@ -44,24 +44,22 @@ def city_attraction_rank(
 ) -> DataFrame:
     """Score cities by how strongly moves lead to them, directly or through other cities."""
     members = read_table(spark, data_dir, "members")
-    located = members.where(all_present("member_id", "city", "joined"))
+    counted = arrivals(members).groupBy("from_city", "to_city").count()
     with working_folder(spark, "attraction") as folder:
-        routes = member_moves(members).groupBy("from_city", "to_city").count()
-        edges = materialize(routes.toDF("source", "target", "weight"), folder)
-        cities = materialize(_moves_per_city(located, edges), folder)
-        scores = pagerank(cities, edges, iterations, damping, folder)
+        routes = materialize(counted.toDF("source", "target", "weight"), folder)
+        cities = materialize(_moves_per_city(routes), folder)
+        scores = pagerank(cities, routes.where(all_present("source")), iterations, damping, folder)
         return materialize(cities.join(scores, "node").withColumnRenamed("node", "city"))
 
 
-def _moves_per_city(members: DataFrame, edges: DataFrame) -> DataFrame:
-    """The moves into and out of every city, also of those that no move touches."""
-    ends = edges.select(F.posexplode(F.array("source", "target")).alias("end", "node"), "weight")
-    cities = members.select(F.col("city").alias("node"))
+def _moves_per_city(routes: DataFrame) -> DataFrame:
+    """The moves into and out of every city. A route without a source only keeps its city listed."""
+    ends = routes.select("*", F.posexplode(F.array("source", "target")).alias("end", "node"))
     return (
-        ends.unionByName(cities, allowMissingColumns=True)
+        ends.where(all_present("node"))
         .groupBy("node")
         .agg(
-            sum_if(F.col("end") == 1, "weight").alias("moves_in"),
+            sum_if((F.col("end") == 1) & all_present("source"), "weight").alias("moves_in"),
             sum_if(F.col("end") == 0, "weight").alias("moves_out"),
         )
     )

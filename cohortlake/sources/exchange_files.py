@@ -10,12 +10,12 @@ from cohortlake.sources.text_files import CSV_OPTIONS
 # A CSV file with quoted line breaks is read by a single task, so files are kept to this size.
 MAX_RECORDS_PER_CSV_FILE = 500_000
 
-_SHARED_OPTIONS = {
-    "lineSep": "\n",
+# The default formats would cut times to milliseconds. Readers need none, and are faster without.
+_TIME_FORMATS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-    "timeZone": "UTC",
 }
+_SHARED_OPTIONS = {"lineSep": "\n", "timeZone": "UTC"}
 _EXACT_CSV_OPTIONS = {
     **CSV_OPTIONS,
     **_SHARED_OPTIONS,
@@ -28,8 +28,8 @@ def export_csv(rows: DataFrame, folder: str) -> None:
     """Overwrite a folder with CSV files. Null is an empty field, and empty text a quoted one."""
     if len(rows.columns) < 2:
         raise ValueError("a null in a one-column CSV file would be a blank line; use JSON instead")
-    writer = rows.write.options(**_EXACT_CSV_OPTIONS, maxRecordsPerFile=MAX_RECORDS_PER_CSV_FILE)
-    writer.csv(folder, mode="overwrite")
+    writer = rows.write.options(**_EXACT_CSV_OPTIONS, **_TIME_FORMATS)
+    writer.option("maxRecordsPerFile", MAX_RECORDS_PER_CSV_FILE).csv(folder, mode="overwrite")
 
 
 def import_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -42,7 +42,7 @@ def import_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Da
 
 def export_json(rows: DataFrame, folder: str) -> None:
     """Overwrite a folder with files of one JSON object per line."""
-    rows.write.options(**_SHARED_OPTIONS).json(folder, mode="overwrite")
+    rows.write.options(**_SHARED_OPTIONS, **_TIME_FORMATS).json(folder, mode="overwrite")
 
 
 def import_json(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

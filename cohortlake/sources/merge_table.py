@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlake.sources import storage
 from cohortlake.sources.metadata import metadata_frame
 
-MAX_PENDING_UPDATES = 16
+# One snapshot a day for a table that takes a batch every quarter hour.
+UPDATES_PER_SNAPSHOT = 96
 
 
 class _Part(NamedTuple):
@@ -31,8 +32,8 @@ class MergeTable:
     """A table whose rows for one key are reduced to a single row by `combine`.
 
     A merge writes only its own batch, to a new folder that counts once its marker exists. It
-    therefore costs as much as the batch, and a stop at any moment loses nothing. When the updates
-    outgrow the rest of the table they are folded into a new snapshot.
+    therefore costs as much as the batch, and a stop at any moment loses nothing. Readers combine
+    the folders, and after `updates_per_snapshot` merges these are folded into one.
 
     `combine` must return `schema`, and give the same rows however its input is ordered, split or
     repeated, as `min` and `max` do. A table has one writer at a time.
@@ -42,6 +43,7 @@ class MergeTable:
     location: str
     schema: str
     combine: Callable[[DataFrame], DataFrame]
+    updates_per_snapshot: int = UPDATES_PER_SNAPSHOT
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -77,8 +79,7 @@ class MergeTable:
         """Show a staged batch to readers, and write a new snapshot if one is due."""
         self._mark(_Part(batch_no, is_snapshot=False))
         parts = self._live_parts()
-        oldest, *updates = (storage.size_in_bytes(self.spark, self._path(part)) for part in parts)
-        if sum(updates) > oldest or len(updates) >= MAX_PENDING_UPDATES:
+        if len(parts) > self.updates_per_snapshot:
             snapshot = _Part(batch_no, is_snapshot=True)
             self._write(self._scan(parts), snapshot)
             self._mark(snapshot)

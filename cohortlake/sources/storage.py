@@ -2,12 +2,15 @@
 
 import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Separators, glob syntax, control characters, and the prefixes that hide a file from Spark.
 _UNSAFE_IN_NAME = re.compile(r"[%/\\:*?\[\]{}\x00-\x1f]|\A[._]")
+# The characters that a partitioned write percent-encodes in the name of a partition's folder.
+_ENCODED_IN_PARTITION = re.compile(r"""["#%'*/:=?\[\\\]^{\x01-\x1f\x7f]""")
 _GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}]")
 
 
@@ -18,6 +21,11 @@ class Entry:
     name: str
     is_folder: bool
 
+    def partition_value(self, column: str) -> str | None:
+        """The value that this entry holds as a partition of `column`; None if it is no such."""
+        key, _, value = self.name.partition("=")
+        return unquote(value) if self.is_folder and key == column and value else None
+
 
 def join_path(folder: str, *parts: str) -> str:
     return "/".join((folder.rstrip("/"), *parts))
@@ -31,7 +39,16 @@ def child_path(folder: str, name: str) -> str:
     """
     if not name:
         raise ValueError(f"an entry of {folder} needs a name")
-    return join_path(folder, _UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found[0]):02X}", name))
+    return join_path(folder, _UNSAFE_IN_NAME.sub(_percent_encoded, name))
+
+
+def partition_path(folder: str, column: str, value: str | int) -> str:
+    """The folder in which a write that is partitioned by `column` puts the rows with `value`."""
+    return join_path(folder, f"{column}={_ENCODED_IN_PARTITION.sub(_percent_encoded, str(value))}")
+
+
+def _percent_encoded(character: re.Match) -> str:
+    return f"%{ord(character[0]):02X}"
 
 
 def literal_path(path: str) -> str:

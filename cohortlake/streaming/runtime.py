@@ -14,8 +14,15 @@ from cohortlake.sources.tables import SCHEMAS, read_table, table_path
 REPLAY_BATCHES = 3
 INPUT_BYTES_PER_PARTITION = 16 * 1024**2
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row is ever too late, so state is never evicted. It lives on disk, and a batch uploads only
+# what it changed. A session's own values for these settings win.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -42,8 +49,7 @@ class Arrivals:
         """Run a job whose output lies in `location`, resuming from the checkpoint kept there."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger)
-        # No row is ever too late, so state is never evicted and has to live on disk.
-        settings = {_STATE_STORE: self.spark.conf.get(_STATE_STORE, _ROCKSDB)}
+        settings = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
         if self.partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         with temporary_settings(self.spark, settings):

@@ -184,9 +184,9 @@ def test_files_load_the_same_from_many_pieces_as_from_one(spark, tables, tmp_pat
         ("o/n", "headerless.csv", "csv", None, ["", "id", *map(str, range(300))]),
     )
     source, loads = read_source(spark, tables(**files)), []
-    for piece_bytes in (200, None):
-        layout = DatasetLayout(str(tmp_path / str(piece_bytes)), "o/n")
-        land_files(source, layout.root, piece_bytes)
+    for tasks in (30, 1):
+        layout = DatasetLayout(str(tmp_path / str(tasks)), "o/n")
+        land_files(source, layout.root, tasks)
         load_raw_folder(spark, layout.raw, layout.bronze, declared=DECLARED_FILES)
         described = spark.table("bronze_o_n.groups").select("group_id", "description")
         loads.append((bag(described), bag(spark.table("bronze_o_n.headerless"))))

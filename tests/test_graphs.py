@@ -4,10 +4,12 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlake.operators.components import connected_components
 from cohortlake.reports.communities import member_communities
 from cohortlake.reports.moves import city_attraction_rank
+from cohortlake.session import temporary_settings
 from tests.support import assert_rows, member, read_rows
 
 
@@ -63,11 +65,15 @@ def test_chains_link_groups_but_equal_member_and_group_ids_do_not(spark, tables)
     assert_rows(found.drop("founded"), expected)
 
 
-def test_a_long_chain_takes_few_passes(spark, tmp_path):
+@pytest.mark.parametrize("edges_per_block", [1, 64, 10_000])
+def test_a_long_chain_takes_few_passes(spark, tmp_path, edges_per_block):
     links = spark.range(2000).where("id <> 999").selectExpr("id AS left", "id + 1 AS right")
-    labels = connected_components(links, str(tmp_path))
+    batch_size = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_block)}
+    with temporary_settings(spark, batch_size):
+        labels = connected_components(links, str(tmp_path), batches_per_block=1)
 
-    assert sorted(row["count"] for row in labels.groupBy("component").count().collect()) == [1000, 1001]
+    chains = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
+    assert_rows(chains.drop("component"), [(0, 999, 1000), (1000, 2000, 1001)])
     assert len(list(tmp_path.iterdir())) < 60
 
 

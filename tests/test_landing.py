@@ -34,7 +34,7 @@ def test_small_files_land_whole(land, tmp_path):
         ("p/n", "empty.csv", "csv", None, []),
     )
     assert [pieces(file) for file in landed] == [[b"id,name\n" + TEXT], [TEXT], [b"id\n"], [b""]]
-    assert Path(landed[0].path) == tmp_path / "lake" / "raw" / "o_n" / "a.csv"
+    assert Path(landed[0].path) == tmp_path / "lake" / "raw" / "o_n" / "file=a.csv"
 
 
 def test_a_large_file_lands_in_ordered_pieces_that_repeat_the_header(spark, land):
@@ -42,7 +42,7 @@ def test_a_large_file_lands_in_ordered_pieces_that_repeat_the_header(spark, land
         ("o/n", "a.csv", "csv", "id,name", RECORDS),
         ("o/n", "b.json", "json", None, RECORDS),
         ("o/n", "headerless.csv", "csv", None, RECORDS),
-        piece_bytes=500,
+        tasks=24,
     )
     with_header, without, (first, *later) = map(pieces, landed)
 
@@ -60,13 +60,27 @@ def test_a_large_file_lands_in_ordered_pieces_that_repeat_the_header(spark, land
 
 def test_landing_again_replaces_the_file_and_spares_its_neighbours(land):
     _, neighbour = land(
-        ("o/n", "a.csv", "csv", "id", RECORDS), ("o/n", "b.csv", "csv", "id", ["1"]), piece_bytes=500
+        ("o/n", "a.csv", "csv", "id", RECORDS), ("o/n", "b.csv", "csv", "id", ["1"]), tasks=8
     )
     (again,) = land(("o/n", "a.csv", "csv", "id", ["2"]))
     assert pieces(again) == [b"id\n2\n"]
     assert pieces(neighbour) == [b"id\n1\n"]
 
 
+def test_a_file_that_became_empty_replaces_its_earlier_copy_whatever_its_name(land):
+    name = "".join(map(chr, range(1, 128)))
+    (full,) = land(("o/n", name, "json", None, ["{}"]))
+    assert pieces(full) == [b"{}\n"]
+    (empty,) = land(("o/n", name, "json", None, []))
+    assert [path.read_bytes() for path in data_files(empty.raw_folder)] == [b""]
+
+
+def test_blank_pieces_before_the_first_line_get_no_header(spark, land):
+    landed = land(("o/n", "a.csv", "csv", None, [*[""] * 40, "id", *["1"] * 40]), tasks=8)
+    assert b"".join(pieces(landed[0])).startswith(b"\n" * 40 + b"id\n")
+    assert_rows(describe_landed(spark, landed), [("o/n", "a.csv", "raw/o_n", 81, 123)])
+
+
 def test_no_name_leaves_its_folder(spark, land, tmp_path):
     names = ["..", "../up.csv", ".keep", "_x", "*.csv", "a:b {1}+%20.csv", "a\u00f1o 2021.csv"]
     landed = land(*(("..", name, "csv", None, ["x"]) for name in names))

@@ -15,11 +15,13 @@ from tests.support import assert_rows, bag, data_files, frame, member, read_rows
 SCHEMA = "key int, low int"
 
 
+def lowest(rows):
+    return rows.groupBy("key").agg(F.min("low").alias("low"))
+
+
 @pytest.fixture
 def table(spark, tmp_path):
-    return MergeTable(
-        spark, str(tmp_path), SCHEMA, lambda rows: rows.groupBy("key").agg(F.min("low").alias("low"))
-    )
+    return MergeTable(spark, str(tmp_path), SCHEMA, lowest, updates_per_snapshot=2)
 
 
 def test_updates_are_folded_into_snapshots_without_changing_rows(spark, table):

@@ -1,6 +1,7 @@
 """Run the library's jobs and queries. A job that fails ends with a non-zero exit code."""
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -10,14 +11,16 @@ from pyspark.sql import SparkSession
 
 from cohortlake.plans.backfill import backfill_years, store_by_year
 from cohortlake.plans.bronze import Outcome, load_raw_folder
+from cohortlake.plans.inventory import store_inventory
 from cohortlake.plans.landing import land_files
 from cohortlake.plans.layout import DatasetLayout
-from cohortlake.plans.refresh import refresh_dataset
+from cohortlake.plans.memberships import MembershipStore
+from cohortlake.plans.refresh import file_steps, raw_folder_steps
 from cohortlake.plans.releases import refresh_release
 from cohortlake.plans.serving import publish_serving
 from cohortlake.plans.silver import build_silver
-from cohortlake.plans.steps import DEFAULT_RETRY, RetryPolicy, Run, utc_now
-from cohortlake.plans.typed_bronze import DECLARED_FILES
+from cohortlake.plans.steps import DEFAULT_RETRY, RetryPolicy, Run, run_steps, utc_now
+from cohortlake.plans.typed_bronze import DECLARED_FILES, MEMBERS_CSV, MEMBERS_JSON
 from cohortlake.queries import named_queries
 from cohortlake.session import build_session
 from cohortlake.sources.source_files import read_source
@@ -37,8 +40,10 @@ STREAMS = {
     "alerts": (maintain_alert_outbox, "task_runs"),
 }
 
+MEMBERS_FILES = {file.file_format: file for file in (MEMBERS_CSV, MEMBERS_JSON)}
+
 REQUIRED_OPTIONS = {
-    "tables": "folder that holds the input tables as <name>.parquet",
+    "tables": "folder that holds the input tables, each as <name>.parquet or <name>",
     "dataset": "the dataset, as owner/name",
     "root": "storage root under which the layers lie",
     "raw": "a dataset's raw folder",
@@ -76,9 +81,13 @@ def _serve(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Take a dataset from its source files to its serving tables, or resume such a run."""
-    source, retry = read_source(spark, args.tables), RetryPolicy(args.retries, args.retry_delay)
-    result = refresh_dataset(source, args.dataset, args.root, args.execution_date, retry)
+    """Take a dataset from its source or raw folder to its serving tables, or resume such a run."""
+    run = Run(DatasetLayout(args.root, args.dataset), args.execution_date)
+    if args.tables:
+        steps = file_steps(read_source(spark, args.tables), run.layout)
+    else:
+        steps = raw_folder_steps(spark, run.layout, MEMBERS_FILES[args.raw_members])
+    result = run_steps(spark, run, steps, RetryPolicy(args.retries, args.retry_delay))
     for step in result.steps:
         print(f"{step.step}: {step.status.value}")
     if result.failure:
@@ -101,6 +110,17 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
         store_by_year(members, args.location)
 
 
+def _upsert(spark: SparkSession, args: Namespace) -> None:
+    """Apply the new deliveries to the table with the latest version of each membership."""
+    store = MembershipStore(spark, args.location)
+    print(f"applied deliveries: {store.apply_deliveries(spark.read.parquet(args.members))}")
+
+
+def _inventory(spark: SparkSession, args: Namespace) -> None:
+    """Store a lake's run log and file listing as input tables for the operations reports."""
+    store_inventory(spark, args.root, args.location)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over the files it has not seen yet."""
     job, table = STREAMS[args.job]
@@ -109,7 +129,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a query, and show its first rows or store them all."""
-    rows = named_queries()[args.name](spark, args.tables)
+    rows = named_queries()[args.name](spark, args.tables, **args.parameters)
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -132,7 +152,12 @@ def build_parser() -> ArgumentParser:
             options.add_argument(f"--{option}", required=True, help=REQUIRED_OPTIONS[option])
         return options
 
-    refresh = command("refresh", _refresh, "tables", "dataset", "root")
+    refresh = command("refresh", _refresh, "dataset", "root")
+    origin = refresh.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--tables", help="land the files from raw_files and raw_records here")
+    origin.add_argument(
+        "--raw-members", choices=MEMBERS_FILES, help="the format of members in the raw folder"
+    )
     refresh.add_argument("--retries", type=int, default=DEFAULT_RETRY.retries)
     refresh.add_argument(
         "--retry-delay", type=float, default=DEFAULT_RETRY.delay_seconds, metavar="SECONDS"
@@ -148,6 +173,8 @@ def build_parser() -> ArgumentParser:
     bronze.add_argument("--infer-all", action="store_true", help="ignore the declared schemas")
     command("silver", _silver, "members", "silver")
     command("serve", _serve, "silver")
+    command("upsert", _upsert, "members", "location")
+    command("inventory", _inventory, "root", "location")
 
     backfill = command("backfill", _backfill, "members", "location")
     scope = backfill.add_mutually_exclusive_group(required=True)
@@ -161,6 +188,9 @@ def build_parser() -> ArgumentParser:
     query = command("query", _query, "tables")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--output", help="new folder for the whole result, as Parquet")
+    query.add_argument(
+        "--parameters", type=json.loads, default={}, help="the query's options, as a JSON object"
+    )
     commands.add_parser("list", help="List the queries.")
     return parser
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 REFRESH_INTERVAL_SECONDS = 15 * 60
 
 
-def _epoch() -> Column:
+def epoch() -> Column:
+    """The start of 1970, without a zone."""
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
@@ -21,14 +22,14 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def refresh_marks_between(start: Column, end: Column) -> Column:
     """How many quarter-hour marks lie strictly between `start` and a later `end`."""
-    mark_before = F.floor(seconds_between(_epoch(), start) / REFRESH_INTERVAL_SECONDS)
-    mark_after = F.ceil(seconds_between(_epoch(), end) / REFRESH_INTERVAL_SECONDS)
+    mark_before = F.floor(seconds_between(epoch(), start) / REFRESH_INTERVAL_SECONDS)
+    mark_after = F.ceil(seconds_between(epoch(), end) / REFRESH_INTERVAL_SECONDS)
     return (mark_after - mark_before - 1).cast("bigint")
 
 
 def utc_wall_time(instant: Column) -> Column:
     """The time a UTC clock shows at a zone-aware instant."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch())
 
 
 def local_time_text(utc_time: Column, zone: str) -> Column:

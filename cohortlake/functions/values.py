@@ -62,3 +62,16 @@ def spelling_key(text: Column) -> Column:
     spaced = F.regexp_replace(lower_case(composed), r"[ \t\r\n]+", " ")
     # `nullif` would compute the key twice.
     return F.get(F.array_remove(F.array(F.trim(spaced)), ""), 0)
+
+
+def one_edit_patterns(text: Column) -> Column:
+    """Hashes of which two texts share one if they are at most one edit apart.
+
+    Each stands for the text around a gap, which takes the place of one character or of none.
+    """
+
+    def around(cut: Column, width: int) -> Column:
+        return F.xxhash64(F.left(text, cut), F.substr(text, cut + width + 1))
+
+    cuts = F.sequence(F.lit(0), F.char_length(text))
+    return F.flatten(F.transform(cuts, lambda cut: F.array(around(cut, 0), around(cut, 1))))

@@ -202,22 +202,18 @@ def _store_report(spark: SparkSession, results: Sequence[LoadResult], location:
     emit_status(spark, location, __name__, not failures, message)
 
 
-def load_dataset(
-    source: Source, layout: DatasetLayout, declared: Sequence[DeclaredFile] = ()
-) -> list[LoadResult]:
-    """Load a dataset's raw folder, taking each file's format from the source's manifest."""
-    formats = {f.file_name: f.file_format for f in source.of_dataset(layout.dataset).files}
-    return load_raw_folder(source.spark, layout.raw, layout.bronze, formats, declared)
-
-
 def land_and_load(
     source: Source, root: str, declared: Sequence[DeclaredFile] = ()
 ) -> dict[DatasetLayout, list[LoadResult]]:
     """Take the source's files through raw into bronze, and report on each dataset."""
+
+    def load(layout: DatasetLayout) -> list[LoadResult]:
+        formats = source.of_dataset(layout.dataset).formats
+        return load_raw_folder(source.spark, layout.raw, layout.bronze, formats, declared)
+
     land_files(source, root)
     layouts = [DatasetLayout(root, dataset) for dataset in source.datasets]
-    reports = run_concurrently(source.spark, lambda at: load_dataset(source, at, declared), layouts)
-    return dict(zip(layouts, reports, strict=True))
+    return dict(zip(layouts, run_concurrently(source.spark, load, layouts), strict=True))
 
 
 def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 from cohortlake.sources.scratch import new_folder
 from cohortlake.sources.storage import child_path, join_path
 
+DATA_LAYERS = ("raw", "bronze", "silver")
+RUNS_LAYER = "runs"
+
 
 def schema_name(dataset: str) -> str:
     """The folder name of a dataset called 'owner/name'."""
@@ -34,7 +37,7 @@ class DatasetLayout:
 
     @property
     def runs(self) -> str:
-        return self._folder("runs")
+        return self._folder(RUNS_LAYER)
 
     def _folder(self, layer: str) -> str:
         return child_path(join_path(self.root, layer), schema_name(self.dataset))

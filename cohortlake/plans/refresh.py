@@ -1,12 +1,12 @@
 """The scheduled refresh of a dataset, from its source to its serving tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.plans.bronze import Outcome, load_dataset, overwrite_bronze_table, table_folder
+from cohortlake.plans.bronze import Outcome, load_raw_folder, overwrite_bronze_table, table_folder
 from cohortlake.plans.landing import land_files
 from cohortlake.plans.layout import DatasetLayout
 from cohortlake.plans.serving import SERVED_BY_PLACE, SERVING_TABLES, ServingTable, publish_serving
@@ -22,12 +22,21 @@ from cohortlake.plans.steps import (
 )
 from cohortlake.plans.typed_bronze import GROUPS_CSV, MEMBERS_CSV, MEMBERS_JSON
 from cohortlake.session import run_concurrently
+from cohortlake.sources.declared_files import DeclaredFile
 from cohortlake.sources.metadata import stack
 from cohortlake.sources.scratch import new_folder
 from cohortlake.sources.source_files import Source, read_source
 
 MEMBERS_TABLE = "members"
 
+# The task of the run log that each step stands for.
+LOGGED_TASKS = {
+    "land": "land_files",
+    "bronze": "load_bronze",
+    "silver": "build_silver",
+    "serving": "publish_serving",
+}
+
 _SERVED_SCHEMA = """
     dataset string, country string, state string, city string, anio int, cont_members int
 """
@@ -38,12 +47,28 @@ class NoMembersError(RuntimeError):
 
 
 def file_steps(source: Source, layout: DatasetLayout) -> Steps:
-    """The steps of a refresh that starts from a dataset's source files."""
+    """The steps of a refresh that starts from a dataset's source files.
+
+    Members come from members.csv, or from members.json if the dataset has none.
+    """
     files = source.of_dataset(layout.dataset)
+    members = MEMBERS_CSV if _datasets_with(files, MEMBERS_CSV) else MEMBERS_JSON
     return {
         "land": lambda: land_files(files, layout.root),
-        "bronze": lambda: _load_with_members(files, layout),
-        **_publishing_steps(source.spark, layout, SERVING_TABLES),
+        **raw_folder_steps(source.spark, layout, members, files.formats),
+    }
+
+
+def raw_folder_steps(
+    spark: SparkSession,
+    layout: DatasetLayout,
+    members: DeclaredFile = MEMBERS_CSV,
+    formats: Mapping[str, str] | None = None,
+) -> Steps:
+    """The steps of a refresh whose files already lie in the dataset's raw folder."""
+    return {
+        "bronze": lambda: _load_with_members(spark, layout, members, formats),
+        **_publishing_steps(spark, layout, SERVING_TABLES),
     }
 
 
@@ -68,14 +93,18 @@ def _publishing_steps(
     }
 
 
-def _members_csv(source: Source) -> Source:
-    return source.named(MEMBERS_CSV.file_name).of_format(MEMBERS_CSV.file_format)
+def _datasets_with(source: Source, declared: DeclaredFile) -> set[str]:
+    return set(source.named(declared.file_name).of_format(declared.file_format).datasets)
 
 
-def _load_with_members(files: Source, layout: DatasetLayout) -> None:
+def _load_with_members(
+    spark: SparkSession,
+    layout: DatasetLayout,
+    members: DeclaredFile,
+    formats: Mapping[str, str] | None,
+) -> None:
     """Load all files, and fail unless members loaded; silver would be built on the last load's."""
-    members = MEMBERS_CSV if _members_csv(files).files else MEMBERS_JSON
-    results = load_dataset(files, layout, [members, GROUPS_CSV])
+    results = load_raw_folder(spark, layout.raw, layout.bronze, formats, [members, GROUPS_CSV])
     result = next((result for result in results if result.file_name == members.file_name), None)
     if result is None or result.outcome is Outcome.EMPTY_FILE:
         raise NoMembersError(f"the members file of {layout.dataset} is missing or empty")
@@ -99,9 +128,10 @@ def refresh_dataset(
     return run_steps(source.spark, run, file_steps(source, run.layout), retry)
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh every dataset that has a members.csv, and return its served counts per place."""
-    source, root = read_source(spark, data_dir), new_folder(spark, "lake")
+def _refresh_in_scratch(source: Source, datasets: set[str]) -> DataFrame:
+    """The served counts per place of the datasets; one with an empty members file has none."""
+    spark = source.spark
+    root = new_folder(spark, "lake")
 
     def refresh(dataset: str) -> DataFrame | None:
         failure = refresh_dataset(source, dataset, root, retry=RetryPolicy(delay_seconds=0)).failure
@@ -112,5 +142,18 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         served = spark.table(SERVED_BY_PLACE.catalog_name(DatasetLayout(root, dataset).silver))
         return served.withColumn("dataset", F.lit(dataset))
 
-    tables = run_concurrently(spark, refresh, _members_csv(source).datasets)
+    tables = run_concurrently(spark, refresh, sorted(datasets))
     return stack(spark, (table for table in tables if table is not None), _SERVED_SCHEMA)
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh every dataset that has a members.csv, and return its served counts per place."""
+    source = read_source(spark, data_dir)
+    return _refresh_in_scratch(source, _datasets_with(source, MEMBERS_CSV))
+
+
+def full_refresh_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh every dataset whose members come only as JSON lines, and return its served counts."""
+    source = read_source(spark, data_dir)
+    datasets = _datasets_with(source, MEMBERS_JSON) - _datasets_with(source, MEMBERS_CSV)
+    return _refresh_in_scratch(source, datasets)

@@ -16,7 +16,7 @@ from cohortlake.session import run_concurrently
 from cohortlake.sources import storage
 from cohortlake.sources.catalog import DATA_FILE_OPTIONS, quoted
 from cohortlake.sources.metadata import metadata_frame
-from cohortlake.sources.tables import table_path
+from cohortlake.sources.tables import find_table
 
 _FINDINGS_SCHEMA = """
     serving_table string, column_name string, declared_type string, stored_type string,
@@ -73,6 +73,6 @@ def _compare(
 def serving_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver and show where the serving tables could not be read from it by name alone."""
     silver_location = scratch_layout(spark, "community").silver
-    build_silver(spark, table_path(data_dir, "members"), silver_location)
+    build_silver(spark, find_table(spark, data_dir, "members"), silver_location)
     declarations = {table.name: table.columns for table in SERVING_TABLES}
     return check_declarations(spark, silver_location, declarations)

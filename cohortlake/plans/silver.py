@@ -24,7 +24,7 @@ from cohortlake.session import run_concurrently
 from cohortlake.sources import storage
 from cohortlake.sources.metadata import stack
 from cohortlake.sources.scratch import materialize, working_folder
-from cohortlake.sources.tables import table_path
+from cohortlake.sources.tables import find_table
 
 
 @dataclass(frozen=True)
@@ -118,7 +118,7 @@ def build_silver(
 
 def _build_in_scratch(spark: SparkSession, data_dir: str, *tables: SilverTable) -> str:
     silver_location = scratch_layout(spark, "community").silver
-    build_silver(spark, table_path(data_dir, "members"), silver_location, tables)
+    build_silver(spark, find_table(spark, data_dir, "members"), silver_location, tables)
     return silver_location
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlake.plans.layout import scratch_layout
 from cohortlake.plans.silver import BY_CITY_FROM_VIEWS
 from cohortlake.sources.catalog import quoted
-from cohortlake.sources.tables import table_path
+from cohortlake.sources.tables import find_table
 
 # The names under which analysts query the three steps.
 FIRST_JOINS_VIEW = "vm_members_aux1_filtros"
@@ -39,5 +39,5 @@ def build_from_views(spark: SparkSession, members_location: str, silver_location
 def yearly_by_city_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the new members per city and year, computed through the SQL views."""
     silver_location = scratch_layout(spark, "community").silver
-    build_from_views(spark, table_path(data_dir, "members"), silver_location)
+    build_from_views(spark, find_table(spark, data_dir, "members"), silver_location)
     return BY_CITY_FROM_VIEWS.read(spark, silver_location)

@@ -21,6 +21,8 @@ logger = logging.getLogger(__name__)
 
 Steps = Mapping[str, Callable[[], object]]
 
+ATTEMPT_FILE = "attempt-{}.json"
+
 
 def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
@@ -47,6 +49,11 @@ class Run:
         """The folder with one JSON file per message that the run wants sent."""
         return storage.join_path(self.layout.runs, self.label, "outbox")
 
+    @property
+    def log(self) -> str:
+        """The folder with one JSON file per attempt of a step."""
+        return storage.join_path(self.layout.runs, self.label, "log")
+
     def marker(self, step: str) -> str:
         return storage.join_path(self.layout.runs, self.label, "finished", step)
 
@@ -106,9 +113,7 @@ def run_steps(
         elif storage.exists(spark, run.marker(step)):
             results.append(StepResult(step, Status.SKIPPED))
         else:
-            results.append(_attempt(step, action, retry))
-            if results[-1].status is Status.DONE:
-                storage.write_text(spark, run.marker(step))
+            results.append(_run_step(spark, run, step, action, retry))
 
     result = RunResult(tuple(results))
     if result.failure:
@@ -118,19 +123,44 @@ def run_steps(
     return result
 
 
-def _attempt(step: str, action: Callable[[], object], retry: RetryPolicy) -> StepResult:
+def _run_step(
+    spark: SparkSession, run: Run, step: str, action: Callable[[], object], retry: RetryPolicy
+) -> StepResult:
     attempts = 0
     while True:
-        attempts += 1
+        attempts, started_at = attempts + 1, utc_now()
         try:
             action()
         except Exception as error:
             logger.warning("attempt %d of %s failed: %s", attempts, step, describe_error(error))
-            if attempts > retry.retries:
-                return StepResult(step, Status.FAILED, attempts, error)
-            sleep(retry.delay_seconds)
+            result = StepResult(step, Status.FAILED, attempts, error)
+            outcome = "up_for_retry" if attempts <= retry.retries else "failed"
         else:
-            return StepResult(step, Status.DONE, attempts)
+            storage.write_text(spark, run.marker(step))
+            result, outcome = StepResult(step, Status.DONE, attempts), "success"
+        _log_attempt(spark, run, result, outcome, started_at)
+        if outcome != "up_for_retry":
+            return result
+        sleep(retry.delay_seconds)
+
+
+def _log_attempt(
+    spark: SparkSession, run: Run, result: StepResult, outcome: str, started_at: datetime
+) -> None:
+    message = describe_error(result.error) if result.error else None
+    record = {
+        "dag_id": run.dag_id,
+        "execution_date": run.execution_date.isoformat(),
+        "task_id": result.step,
+        "try_number": result.attempts,
+        "outcome": outcome,
+        "started_at": started_at.isoformat(),
+        "ended_at": utc_now().isoformat(),
+        "context_json": json.dumps({"tags": {"opId": spark.sparkContext.applicationId}}),
+        "response_json": json.dumps({"status": message is None, "message": message}),
+    }
+    path = storage.join_path(run.log, ATTEMPT_FILE.format(uuid.uuid4().hex))
+    storage.write_text(spark, path, json.dumps(record) + "\n")
 
 
 def _post_alert(spark: SparkSession, run: Run, failure: StepResult) -> None:

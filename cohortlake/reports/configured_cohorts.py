@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.operators.cohorts import PERIOD_COLUMNS, Exclusions, cohort_counts, passes
 from cohortlake.sources.metadata import stack
-from cohortlake.sources.tables import table_path
+from cohortlake.sources.tables import find_table
 
 DEFAULT_SETTINGS = files(__package__) / "cohort_settings.json"
 
@@ -64,5 +64,5 @@ def cohorts_from_settings(
     if settings is None:
         settings = parse_settings(DEFAULT_SETTINGS.read_text(encoding="utf-8"))
     names = {setting.table for setting in settings}
-    tables = {name: spark.read.parquet(table_path(data_dir, name)) for name in names}
+    tables = {name: spark.read.parquet(find_table(spark, data_dir, name)) for name in names}
     return count_settings(spark, settings, tables.get)

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlake.functions.aggregates import sum_if
+from cohortlake.functions.clock import epoch
 from cohortlake.functions.values import all_present, is_blank
 from cohortlake.operators.cohorts import Exclusions
+from cohortlake.operators.joins import join_summary
 from cohortlake.places import EXCLUDED_PLACES, FULL_PLACE
 from cohortlake.plans.silver import BY_CITY, BY_PLACE, SilverTable, stacked_counts
 from cohortlake.sources.tables import read_table
@@ -88,3 +90,25 @@ def members_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(is_filled).alias("distinct_count"),
         F.max(F.when(is_filled, F.col("rows")).otherwise(0)).alias("top_count"),
     )
+
+
+def membership_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery, the memberships that name an unknown group or carry an implausible time.
+
+    A `joined` that is too early matters most: being the earliest, it decides the member's cohort.
+    """
+    groups = (
+        read_table(spark, data_dir, "interest_groups")
+        .where(all_present("group_id"))
+        .groupBy("group_id")
+        .agg(F.min("created").alias("created"), F.lit(True).alias("is_known"))
+    )
+    faults = {
+        "unknown_group": all_present("group_id") & F.col("is_known").isNull(),
+        "joined_before_group": F.col("joined") < F.col("created"),
+        "visited_before_joined": F.col("visited") < F.col("joined"),
+        "joined_at_epoch": F.col("joined") == epoch(),
+    }
+    memberships = join_summary(read_table(spark, data_dir, "members"), groups, ["group_id"], "left")
+    counts = (F.count_if(fault).alias(name) for name, fault in faults.items())
+    return memberships.groupBy("delivery_no").agg(F.count("*").alias("row_count"), *counts)

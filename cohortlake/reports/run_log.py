@@ -3,6 +3,8 @@
 A run is one `dag_id` at one `execution_date`. A row that is logged again is an exact copy.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,12 @@ def has_failed() -> Column:
     return F.col("outcome") == "failed"
 
 
+def distinct_attempts(log: DataFrame) -> DataFrame:
+    """Each attempt once, without its links and JSON texts."""
+    kept = ("attempt_id", *RUN_KEY, "task_id", "try_number", "outcome", "started_at", "ended_at")
+    return log.select(*kept).distinct()
+
+
 def _local_time() -> Column:
     return local_time_text(F.col("execution_date"), DISPLAY_ZONE).alias("local_time")
 
@@ -98,11 +106,10 @@ def silent_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.withColumn("published", F.col("count").isNotNull()).drop("count")
 
 
-def run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_summaries(spark: SparkSession, data_dir: str, tasks: Sequence[str] = TASKS) -> DataFrame:
     """Each run's result, whether it overran the refresh interval, and where a restart begins."""
-    used = ("attempt_id", *RUN_KEY, "task_id", "try_number", "outcome", "started_at", "ended_at")
-    attempts = read_table(spark, data_dir, "task_runs").select(*used).distinct()
-    open_tasks = (F.when(F.count_if(has_succeeded(task)) == 0, task) for task in TASKS)
+    attempts = distinct_attempts(read_table(spark, data_dir, "task_runs"))
+    open_tasks = (F.when(F.count_if(has_succeeded(task)) == 0, task) for task in tasks)
     duration = F.floor(seconds_between(F.min("started_at"), F.max("ended_at"))).cast("bigint")
     runs = attempts.groupBy(*RUN_KEY).agg(
         F.count("*").alias("attempts"),

@@ -36,6 +36,11 @@ class Source:
     def datasets(self) -> list[str]:
         return sorted({file.dataset for file in self.files})
 
+    @property
+    def formats(self) -> dict[str, str]:
+        """The format of each file by its name, for a source that holds one dataset."""
+        return {file.file_name: file.file_format for file in self.files}
+
     @property
     def manifest(self) -> DataFrame:
         """One row per file. Its size is known, so Spark broadcasts it whenever it is small."""

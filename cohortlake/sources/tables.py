@@ -1,8 +1,8 @@
-"""The input tables. A data folder holds each as a Parquet file or folder `<name>.parquet`."""
+"""The input tables, and where a data folder holds them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlake.sources.storage import join_path
+from cohortlake.sources.storage import exists, join_path
 
 SCHEMAS = {
     "members": """
@@ -31,9 +31,18 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The Parquet file or folder `<name>.parquet`."""
     return join_path(str(data_dir), f"{name}.parquet")
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies: at `table_path`, or under its bare name as in a bronze folder."""
+    for path in (table_path(data_dir, name), join_path(str(data_dir), name)):
+        if exists(spark, path):
+            return path
+    raise FileNotFoundError(f"{data_dir} holds no table {name}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read an input table under its declared schema; a column that it lacks is null."""
+    return spark.read.schema(SCHEMAS[name]).parquet(find_table(spark, data_dir, name))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cohortlake.session import temporary_settings
 from cohortlake.sources.scratch import new_folder
 from cohortlake.sources.storage import join_path, size_in_bytes
-from cohortlake.sources.tables import SCHEMAS, read_table, table_path
+from cohortlake.sources.tables import SCHEMAS, find_table, read_table
 
 REPLAY_BATCHES = 3
 INPUT_BYTES_PER_PARTITION = 16 * 1024**2
@@ -65,7 +65,7 @@ def replay(spark: SparkSession, data_dir: str, table: str) -> Arrivals:
 
     A table of enough files is streamed where it lies; otherwise a copy is cut into more files.
     """
-    folder, rows = table_path(data_dir, table), read_table(spark, data_dir, table)
+    folder, rows = find_table(spark, data_dir, table), read_table(spark, data_dir, table)
     files = len(rows.inputFiles())
     if files < REPLAY_BATCHES:
         folder = new_folder(spark, "arrivals")

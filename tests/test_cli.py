@@ -10,7 +10,7 @@ from cohortlake.plans.silver import yearly_by_city
 from cohortlake.queries import named_queries
 from cohortlake.sources.tables import table_path
 from cohortlake.streaming.live_first_joins import first_join_table
-from tests.support import bag, source_tables
+from tests.support import assert_rows, bag, member, source_tables
 
 
 def run(command):
@@ -32,6 +32,31 @@ def test_the_single_steps_give_the_same_tables_as_a_refresh(spark, small_dir, tm
     assert refreshed and bag(spark.table(served)) == refreshed
 
 
+def test_plain_files_are_refreshed_and_their_bronze_folder_feeds_the_reports(spark, tmp_path):
+    raw = tmp_path / "raw" / "plain_files"
+    raw.mkdir(parents=True)
+    joins = [f"{i},{city},x,2020-05-01 00:00:00\n" for i, city in enumerate("AAB")]
+    (raw / "members.csv").write_text("member_id,city,state,joined\n" + "".join(joins))
+    run(f"refresh --raw-members csv --dataset plain/files --root {tmp_path}")
+    served = spark.table("silver_plain_files.members_aux3_filtros")
+    assert_rows(served, [("A", 2020, 2), ("B", 2020, 1)])
+
+    bronze, top = tmp_path / "bronze" / "plain_files", str(tmp_path / "top")
+    run(f"query top_cities_per_year --tables {bronze} --output {top} " + '--parameters {"places":1}')
+    assert_rows(spark.read.parquet(top), [(2020, 1, None, "x", "A", 2, 2 / 3)])
+
+    run(f"inventory --root {tmp_path} --location {tmp_path}/inventory")
+    run(f"query success_notices --tables {tmp_path}/inventory --output {tmp_path}/notices")
+    assert spark.read.parquet(f"{tmp_path}/notices").first().dag_id == "refresh_plain_files"
+
+
+def test_an_upsert_applies_each_delivery_once(tables, tmp_path, capsys):
+    members = table_path(tables(members=[member(1, "A", 2020, group_id=5)]), "members")
+    for applied in ("[1]", "[]"):
+        run(f"upsert --members {members} --location {tmp_path}/latest")
+        assert capsys.readouterr().out == f"applied deliveries: {applied}\n"
+
+
 def test_failures_end_with_an_error_code(spark, tables, tmp_path):
     data_dir = tables(**source_tables(("o/n", "notes.xml", "xml", None, ["<a/>"])))
     refresh = f"refresh --tables {data_dir} --dataset o/n --root {tmp_path} --retries 0"

@@ -25,6 +25,9 @@ from cohortlake.sources.source_files import Source, SourceFile, read_source
 
 FILE_COLUMN = "file"
 
+# A header has no record id, and so comes first in its file.
+_LINE_ORDER = (FILE_COLUMN, "record_id")
+
 # `monotonically_increasing_id` keeps a row's position within its partition in the low 33 bits.
 _POSITION_MASK = 2**33 - 1
 
@@ -115,20 +118,14 @@ def _piece_header(source: Source, file: SourceFile) -> PieceHeader:
 def _write_lines(
     source: Source, landed: Sequence[LandedFile], folder: str, tasks: int | None
 ) -> None:
-    """Replace the partitions of all files that have a line. A header has no id and sorts first."""
-    files = _files_frame(source.spark, landed)
-    headers = files.select("file_id", F.col("header_line").alias("record_text"))
-    lines = source.records.unionByName(
-        headers.where(all_present("record_text")), allowMissingColumns=True
-    )
-    width = () if tasks is None else (tasks,)
-    ordered = (
-        lines.repartitionByRange(*width, "file_id", "record_id")
-        # `read_source` bounds the number of files, and a broadcast leaves the ranges in place.
-        .join(F.broadcast(files), "file_id")
-        .sortWithinPartitions(FILE_COLUMN, "record_id")
-        .withColumn("position", F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK))
-    )
+    """Replace the partitions of all files that have a line."""
+    # `read_source` bounds the number of files, and a broadcast join leaves the ranges in place.
+    files = F.broadcast(_files_frame(source.spark, landed))
+    ranges = _lines_in_ranges(source.records, files, tasks).join(files, FILE_COLUMN)
+    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+    ordered = ranges.sortWithinPartitions(*_LINE_ORDER).withColumn("position", position)
+
+    # Only the first file of a range can have begun in an earlier one.
     record_id = F.col("record_id")
     is_past_header = F.coalesce(record_id > F.col("header_record_id"), record_id.isNotNull())
     header = F.when((F.col("position") == 0) & is_past_header, F.col("piece_header"))
@@ -137,6 +134,15 @@ def _write_lines(
     writer.partitionBy(FILE_COLUMN).text(folder, lineSep="\n")
 
 
+def _lines_in_ranges(records: DataFrame, files: DataFrame, tasks: int | None) -> DataFrame:
+    """The headers and records of all files, cut into consecutive ranges of `_LINE_ORDER`."""
+    named = records.join(files, "file_id").select(*_LINE_ORDER, "record_text")
+    headers = files.where(all_present("header_line"))
+    lines = named.union(headers.select(FILE_COLUMN, F.lit(None), "header_line"))
+    width = () if tasks is None else (tasks,)
+    return lines.repartitionByRange(*width, *_LINE_ORDER)
+
+
 def _write_empty_files(source: Source, landed: Sequence[LandedFile]) -> None:
     """Replace the files without any line, which a partitioned write passes over."""
     headless = source.where(lambda file: file.header_line is None)

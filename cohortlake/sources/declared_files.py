@@ -102,12 +102,15 @@ def _select_declared(
     others: Sequence[Column],
 ) -> DataFrame:
     """Select the values, and collect the texts of those that came out null."""
+    # Held in columns of their own, the values are parsed once and not again for each check.
+    held = {name: f"_declared_{position}" for position, name in enumerate(values)}
+    parsed = rows.withColumns({held[name]: value for name, value in values.items()})
     lost = (
         part
         for name, text in texts.items()
-        for part in (F.lit(name), F.when(values[name].isNull(), text))
+        for part in (F.lit(name), F.when(F.col(held[name]).isNull(), text))
     )
     by_column = F.create_map(*lost).cast("map<string, string>")
     unreadable = F.map_filter(by_column, lambda _, text: text.isNotNull())
-    named = (value.alias(name) for name, value in values.items())
-    return rows.select(*named, *others, unreadable.alias(UNREADABLE))
+    named = (F.col(column).alias(name) for name, column in held.items())
+    return parsed.select(*named, *others, unreadable.alias(UNREADABLE))

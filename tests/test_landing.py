@@ -58,6 +58,14 @@ def test_a_large_file_lands_in_ordered_pieces_that_repeat_the_header(spark, land
     assert_rows(describe_landed(spark, landed), report)
 
 
+def test_files_that_share_a_task_keep_their_headers_whatever_the_order_of_their_names(land):
+    landed = land(*(("o/n", name, "csv", name, RECORDS) for name in "dbcae"), tasks=12)
+    for file in landed:
+        header = f"{file.file.file_name}\n".encode()
+        assert all(piece.startswith(header) for piece in pieces(file))
+        assert b"".join(piece.removeprefix(header) for piece in pieces(file)) == TEXT
+
+
 def test_landing_again_replaces_the_file_and_spares_its_neighbours(land):
     _, neighbour = land(
         ("o/n", "a.csv", "csv", "id", RECORDS), ("o/n", "b.csv", "csv", "id", ["1"]), tasks=8

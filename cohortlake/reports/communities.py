@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.values import all_present
+from cohortlake.operators.cohorts import first_seen
 from cohortlake.operators.components import connected_components
 from cohortlake.operators.joins import join_summary
 from cohortlake.sources.scratch import materialize, working_folder
@@ -16,13 +17,20 @@ def group_links(members: DataFrame) -> DataFrame:
     That connects the same groups as all pairs would, with one link per membership. A link from a
     group to itself counts in `members` the people at home there, so everyone is counted once.
     """
-    memberships = members.where(all_present("member_id", "group_id"))
-    homes = memberships.groupBy("member_id").agg(F.min("group_id").alias("home_group"))
-    at_home = F.when(F.col("group_id") == F.col("home_group"), F.col("member_id"))
+    known = members.where(all_present("member_id", "group_id"))
+    memberships = first_seen(known, ["group_id"])
+    homes = memberships.groupBy("member_id").agg(
+        F.min("group_id").alias("home_group"), F.min("joined").alias("first_joined")
+    )
+    at_home = F.col("group_id") == F.col("home_group")
     return (
         join_summary(memberships, homes, ["member_id"])
         .groupBy("group_id", "home_group")
-        .agg(F.count_distinct(at_home).alias("members"), F.min("joined").alias("founded"))
+        .agg(
+            F.count_if(at_home).alias("members"),
+            # With `joined` in use on both sides of the join, they share one scan and shuffle.
+            F.min(F.least("joined", "first_joined")).alias("founded"),
+        )
     )
 
 

@@ -1,4 +1,7 @@
-"""Namespaces and tables in the session's catalog."""
+"""Namespaces and tables in the session's catalog.
+
+Folders are made absolute first, since a catalog would place a relative one in its warehouse.
+"""
 
 import hashlib
 import re
@@ -7,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortlake.functions.paths import DATA_FILE_GLOB
-from cohortlake.sources.storage import join_path
+from cohortlake.sources.storage import join_path, qualified_path
 
 # Reader options that pick a table's data files, and none of the strays beside them.
 DATA_FILE_OPTIONS = {"pathGlobFilter": DATA_FILE_GLOB, "recursiveFileLookup": "true"}
@@ -40,7 +43,7 @@ def ensure_namespace(spark: SparkSession, layer: str, location: str) -> str:
     # The namespace gets a folder of its own, so that dropping it leaves the tables' files alone.
     spark.sql(
         f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION :location",
-        args={"location": join_path(location, "_namespace")},
+        args={"location": qualified_path(spark, join_path(location, "_namespace"))},
     )
     return namespace
 
@@ -50,6 +53,7 @@ def overwrite_table(rows: DataFrame, name: str, folder: str) -> None:
 
     The table is external, so one write serves readers by path and by name alike.
     """
+    folder = qualified_path(rows.sparkSession, folder)
     rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=folder)
 
 
@@ -58,7 +62,7 @@ def point_table_at(spark: SparkSession, name: str, schema: str, folder: str) ->
 
     A table that already has these columns is moved in one step, so readers never miss it.
     """
-    columns = StructType.fromDDL(schema)
+    columns, folder = StructType.fromDDL(schema), qualified_path(spark, folder)
     if spark.catalog.tableExists(name):
         if spark.table(name).schema == columns:
             spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", args={"folder": folder})

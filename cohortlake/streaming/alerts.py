@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.functions.messages import alert_text
+from cohortlake.operators.repeats import drop_repeats
 from cohortlake.reports.run_log import RUN_KEY, has_failed
 from cohortlake.sources.scratch import new_folder
 from cohortlake.sources.storage import join_path
@@ -18,7 +19,7 @@ def maintain_alert_outbox(run_log: Arrivals, location: str) -> DataFrame:
     """
     folder = join_path(location, "outbox")
     failures = run_log.stream().where(has_failed()).select(*ALERT_KEY, "log_url")
-    alerts = failures.dropDuplicates(list(ALERT_KEY)).select(
+    alerts = drop_repeats(failures, ALERT_KEY).select(
         *ALERT_KEY, alert_text(with_link=False).alias("alert_text"), "log_url"
     )
     run_log.run(alerts.writeStream.format("parquet").option("path", folder), location)

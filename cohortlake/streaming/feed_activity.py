@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.clock import REFRESH_INTERVAL_SECONDS
 from cohortlake.functions.json_fields import parse_objects
+from cohortlake.operators.repeats import drop_repeats
 from cohortlake.sources.merge_table import MergeTable
 from cohortlake.sources.scratch import new_folder
 from cohortlake.sources.storage import join_path
@@ -27,7 +28,7 @@ def slot_counts(feed: DataFrame) -> DataFrame:
         (F.col("sent_at") - payload.time("joined") > F.lit(BACKDATED_AFTER)).alias("is_backdated"),
     )
     return (
-        facts.dropDuplicates(["message_id"])
+        drop_repeats(facts, ["message_id"])
         .groupBy("slot_start", "country")
         .agg(F.count("*").alias("messages"), F.count_if("is_backdated").alias("backdated"))
     )

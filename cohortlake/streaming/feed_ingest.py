@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.json_fields import parse_objects
+from cohortlake.operators.repeats import drop_repeats
 from cohortlake.sources.scratch import new_folder
 from cohortlake.sources.storage import join_path
 from cohortlake.streaming.runtime import Arrivals, replay
@@ -42,7 +43,7 @@ def ingest_feed(feed: Arrivals, location: str) -> DataFrame:
     holds only the message ids.
     """
     folder = join_path(location, "messages")
-    routed = route_messages(feed.stream()).dropDuplicates(["message_id"])
+    routed = drop_repeats(route_messages(feed.stream()), ["message_id"])
     writer = routed.writeStream.format("parquet").partitionBy("destination").option("path", folder)
     feed.run(writer, location)
     return feed.spark.read.schema(routed.schema).parquet(folder).select(*routed.columns)

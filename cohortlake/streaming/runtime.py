@@ -12,7 +12,8 @@ from cohortlake.sources.storage import join_path, size_in_bytes
 from cohortlake.sources.tables import SCHEMAS, find_table, read_table
 
 REPLAY_BATCHES = 3
-INPUT_BYTES_PER_PARTITION = 16 * 1024**2
+MIN_PARTITION_BYTES = 1024**2
+MAX_PARTITION_BYTES = 32 * 1024**2
 
 # No row is ever too late, so state is never evicted. It lives on disk, and a batch uploads only
 # what it changed. A session's own values for these settings win.
@@ -72,11 +73,12 @@ def replay(spark: SparkSession, data_dir: str, table: str) -> Arrivals:
         rows_per_file = math.ceil(rows.count() / REPLAY_BATCHES)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    partitions = math.ceil(size_in_bytes(spark, folder) / INPUT_BYTES_PER_PARTITION)
-    return Arrivals(
-        spark,
-        folder,
-        table,
-        files_per_batch=math.ceil(files / REPLAY_BATCHES),
-        partitions=max(partitions, spark.sparkContext.defaultParallelism),
-    )
+    partitions = _shuffle_width(spark, size_in_bytes(spark, folder))
+    return Arrivals(spark, folder, table, math.ceil(files / REPLAY_BATCHES), partitions=partitions)
+
+
+def _shuffle_width(spark: SparkSession, input_bytes: int) -> int:
+    """The session's width, lowered for a small input; adaptive execution cannot resize state."""
+    per_core = input_bytes / spark.sparkContext.defaultParallelism
+    needed = math.ceil(input_bytes / min(max(per_core, MIN_PARTITION_BYTES), MAX_PARTITION_BYTES))
+    return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))

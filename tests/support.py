@@ -2,7 +2,9 @@
 
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -28,7 +30,8 @@ def frame(spark, name, rows):
 def write_tables(folder, **rows):
     folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, rows.get(name, ())), table_path(folder, name))
+        table = arrow_table(name, rows.get(name, ()))
+        pq.write_table(table, table_path(folder, name), row_group_size=500)
     return str(folder)
 
 
@@ -100,10 +103,16 @@ def assert_matches_sql(spark, query, data_dir):
     assert_rows(actual, tuples(expected))
 
 
+def plan_of(rows):
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def final_plan(rows):
     """Run a DataFrame and return the physical plan that adaptive execution settled on."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().executedPlan().toString()
+    return plan_of(rows).partition("== Initial Plan ==")[0]
 
 
 def data_files(folder):

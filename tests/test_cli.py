@@ -1,5 +1,6 @@
 """The command line, from source files to served counts."""
 
+import os
 import shutil
 
 import pytest
@@ -32,12 +33,13 @@ def test_the_single_steps_give_the_same_tables_as_a_refresh(spark, small_dir, tm
     assert refreshed and bag(spark.table(served)) == refreshed
 
 
-def test_plain_files_are_refreshed_and_their_bronze_folder_feeds_the_reports(spark, tmp_path):
+@pytest.mark.parametrize("spell", [os.path.abspath, os.path.relpath])
+def test_plain_files_are_refreshed_and_their_bronze_feeds_the_reports(spark, tmp_path, spell):
     raw = tmp_path / "raw" / "plain_files"
     raw.mkdir(parents=True)
     joins = [f"{i},{city},x,2020-05-01 00:00:00\n" for i, city in enumerate("AAB")]
     (raw / "members.csv").write_text("member_id,city,state,joined\n" + "".join(joins))
-    run(f"refresh --raw-members csv --dataset plain/files --root {tmp_path}")
+    run(f"refresh --raw-members csv --dataset plain/files --root {spell(tmp_path)} --retries 0")
     served = spark.table("silver_plain_files.members_aux3_filtros")
     assert_rows(served, [("A", 2020, 2), ("B", 2020, 1)])
 
@@ -45,7 +47,7 @@ def test_plain_files_are_refreshed_and_their_bronze_folder_feeds_the_reports(spa
     run(f"query top_cities_per_year --tables {bronze} --output {top} " + '--parameters {"places":1}')
     assert_rows(spark.read.parquet(top), [(2020, 1, None, "x", "A", 2, 2 / 3)])
 
-    run(f"inventory --root {tmp_path} --location {tmp_path}/inventory")
+    run(f"inventory --root {spell(tmp_path)} --location {tmp_path}/inventory")
     run(f"query success_notices --tables {tmp_path}/inventory --output {tmp_path}/notices")
     assert spark.read.parquet(f"{tmp_path}/notices").first().dag_id == "refresh_plain_files"
 

@@ -109,8 +109,8 @@ class JsonObject:
 def parse_objects(rows: DataFrame, column: str) -> tuple[DataFrame, JsonObject]:
     """Parse a text column once; return the rows to select from and a handle on the fields.
 
-    An object that repeats a key has no single meaning and counts as incomplete, unless the
-    session sets `spark.sql.variant.allowDuplicateKeys`.
+    Of a repeated key the last value counts. That needs `spark.sql.variant.allowDuplicateKeys`,
+    which `build_session` sets; without it such an object counts as incomplete.
     """
     source, parsed = F.col(column), f"_{column}_parsed"
     # The parser ignores what follows the first value. In an array it has to read up to the mark.

@@ -11,6 +11,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlake.functions.values import all_present
+
 Exclusions = Mapping[str, Sequence[str]]
 
 # The calendar columns that make up each period.
@@ -26,6 +28,11 @@ def passes(exclusions: Exclusions) -> Column:
     return reduce(and_, checks, F.lit(True))
 
 
+def dated_joins(members: DataFrame) -> DataFrame:
+    """The memberships whose member and time are known."""
+    return members.where(all_present("member_id", "joined"))
+
+
 def first_seen(
     rows: DataFrame, place: Sequence[str], entity: str = "member_id", time: str = "joined"
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlake.functions.aggregates import distinct_sketch
+from cohortlake.operators.cohorts import dated_joins
 from cohortlake.sources.scratch import new_folder
 from cohortlake.sources.tables import read_table
 
@@ -16,7 +17,7 @@ _SCHEMA = "country string, anio int, sketch binary, delivery_no int"
 
 def store_sketches(members: DataFrame, location: str) -> None:
     """Store one sketch per delivery, country and year; other stored deliveries stay."""
-    known = members.dropna(subset=["member_id", "joined"])
+    known = dated_joins(members)
     sketches = known.groupBy("delivery_no", "country", F.year("joined").alias("anio")).agg(
         distinct_sketch("member_id").alias("sketch")
     )
@@ -25,7 +26,7 @@ def store_sketches(members: DataFrame, location: str) -> None:
 
 
 def members_so_far(spark: SparkSession, location: str) -> DataFrame:
-    """Estimate from the stored sketches the members reached by each year, per country and in all."""
+    """Estimate from stored sketches the members reached by each year, per country and in all."""
     sketches = spark.read.schema(_SCHEMA).parquet(location)
     yearly = sketches.groupingSets([["country", "anio"], ["anio"]], "country", "anio").agg(
         F.when(F.grouping("country") == 1, "all").otherwise("country").alias("scope"),

@@ -36,12 +36,12 @@ def table_data_files(listing: DataFrame, *layers: str) -> DataFrame:
     return files.withColumns({**table, "subfolder": parent(F.get(parts, len(TABLE_KEY)))})
 
 
-def table_names_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze schema, table and path of every raw file, and whether files would collide."""
+def bronze_targets(listing: DataFrame) -> DataFrame:
+    """Where each raw file would be loaded. Targets that differ only in case are a 'collision'."""
     file_name = last_part(F.col("file_path"))
     schema_name, table_name = last_part(F.col("folder")), before_first_dot(file_name)
     bronze_path = F.concat_ws("/", F.lit("bronze"), schema_name, table_name)
-    targets = raw_layer_files(read_table(spark, data_dir, "stored_files")).select(
+    targets = raw_layer_files(listing).select(
         "file_path",
         file_name.alias("file_name"),
         schema_name.alias("schema_name"),
@@ -59,13 +59,13 @@ def table_names_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.withColumn("verdict", verdict).drop("target", "count")
 
 
-def landing_status_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A summary of each raw folder, with the status message that lists all its files.
+def raw_folder_summaries(listing: DataFrame) -> DataFrame:
+    """The number, size and newest time of the files directly in each raw folder, and a message.
 
-    The message is one value, so a folder's paths must fit into one task's memory.
+    The message lists them all in one value, so a folder's paths must fit into one task's memory.
     """
     paths = F.array_join(F.sort_array(F.collect_list("file_path")), FILE_SEPARATOR)
-    files = raw_layer_files(read_table(spark, data_dir, "stored_files"))
+    files = raw_layer_files(listing)
     return files.groupBy("folder").agg(
         F.count("*").alias("file_count"),
         F.sum("size_bytes").alias("total_bytes"),
@@ -74,15 +74,9 @@ def landing_status_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def serving_file_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver files that a serving table's file pattern picks up, current or not."""
-    files = table_data_files(read_table(spark, data_dir, "stored_files"), "silver")
-    return files.select("file_path", "schema_name", "table_name", "subfolder", "size_bytes")
-
-
-def superseded_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per table folder, the files of earlier overwrites that a file pattern would serve again."""
-    files = table_data_files(read_table(spark, data_dir, "stored_files"), "bronze", "silver")
+def files_by_write(listing: DataFrame) -> DataFrame:
+    """Each table's data files, counted as of its last write, of an earlier one or of none."""
+    files = table_data_files(listing, "bronze", "silver")
     writes = files.groupBy(*TABLE_KEY, "write_no").agg(
         F.count("*").alias("files"), F.sum("size_bytes").alias("bytes")
     )
@@ -98,9 +92,9 @@ def superseded_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stale_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each silver table is older than the bronze members it derives from, and how much."""
-    tracked = read_table(spark, data_dir, "stored_files").where(all_present("write_no"))
+def silver_freshness(listing: DataFrame, source_table: str = "members") -> DataFrame:
+    """Compare each silver table's newest tracked file with that of a bronze table of its schema."""
+    tracked = listing.where(all_present("write_no"))
     built = (
         table_data_files(tracked, "silver")
         .groupBy("schema_name", "table_name")
@@ -108,7 +102,7 @@ def stale_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sources = (
         table_data_files(tracked, "bronze")
-        .where(F.col("table_name") == "members")
+        .where(F.col("table_name") == source_table)
         .groupBy("schema_name")
         .agg(F.max("modified_at").alias("source_at"))
     )
@@ -119,3 +113,29 @@ def stale_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
             "behind_seconds": F.when(lag <= 0, 0).otherwise(F.floor(lag)).cast("bigint"),
         }
     )
+
+
+def table_names_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze schema, table and path of every raw file, and whether files would collide."""
+    return bronze_targets(read_table(spark, data_dir, "stored_files"))
+
+
+def landing_status_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A summary of each raw folder, with the status message that lists all its files."""
+    return raw_folder_summaries(read_table(spark, data_dir, "stored_files"))
+
+
+def serving_file_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver files that a serving table's file pattern picks up, current or not."""
+    files = table_data_files(read_table(spark, data_dir, "stored_files"), "silver")
+    return files.select("file_path", "schema_name", "table_name", "subfolder", "size_bytes")
+
+
+def superseded_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table folder, the files of earlier overwrites that a file pattern would serve again."""
+    return files_by_write(read_table(spark, data_dir, "stored_files"))
+
+
+def stale_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each silver table is older than the bronze members it derives from, and how much."""
+    return silver_freshness(read_table(spark, data_dir, "stored_files"))

@@ -34,10 +34,10 @@ def group_links(members: DataFrame) -> DataFrame:
     )
 
 
-def member_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_communities(members: DataFrame) -> DataFrame:
     """Each group's community, named by its lowest group, with its size and earliest join."""
-    with working_folder(spark, "communities") as folder:
-        links = materialize(group_links(read_table(spark, data_dir, "members")), folder)
+    with working_folder(members.sparkSession, "communities") as folder:
+        links = materialize(group_links(members), folder)
         edges = links.select("group_id", "home_group").toDF("left", "right")
         labels = connected_components(edges, folder).withColumnRenamed("node", "group_id")
 
@@ -55,3 +55,8 @@ def member_communities(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         placed = join_summary(labelled.select("group_id", "component"), communities, ["component"])
         return materialize(placed.drop("component"))
+
+
+def member_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of groups that shared members link, as an alternative to cities for cohorts."""
+    return group_communities(read_table(spark, data_dir, "members"))

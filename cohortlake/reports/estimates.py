@@ -1,11 +1,12 @@
 """Quick approximate companions to the exact counts, from summaries of bounded size."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.aggregates import distinct_sketch
-from cohortlake.functions.values import all_present
-from cohortlake.operators.cohorts import first_seen
+from cohortlake.operators.cohorts import dated_joins, first_seen
 from cohortlake.places import CITY
 from cohortlake.sources.tables import read_table
 
@@ -15,22 +16,32 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 QUANTILE_ACCURACY = 1000
 
 
-def approx_active_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct members who joined any group per city and year.
+def estimate_active(members: DataFrame, place: Sequence[str]) -> DataFrame:
+    """The exact rows and the estimated distinct members per place and year of any join.
 
-    Only one sketch per city, year and task is shuffled, instead of every member.
+    Only one sketch per place, year and task is shuffled, instead of every member.
     """
-    members = read_table(spark, data_dir, "members")
-    return members.groupBy("city", F.year("joined").alias("anio")).agg(
+    return members.groupBy(*place, F.year("joined").alias("anio")).agg(
         F.count("*").alias("join_rows"),
         F.hll_sketch_estimate(distinct_sketch("member_id")).alias("active_members"),
     )
 
 
+def first_join_quantiles(
+    members: DataFrame, place: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    """Per place, its exact number of members and one column per named quantile of first joins."""
+    times = F.percentile_approx("joined", list(quantiles.values()), QUANTILE_ACCURACY)
+    columns = (times[i].alias(name) for i, name in enumerate(quantiles))
+    places = first_seen(dated_joins(members), place).groupBy(*place)
+    return places.agg(F.count("*").alias("member_count"), *columns)
+
+
+def approx_active_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the distinct members who joined any group per city and year."""
+    return estimate_active(read_table(spark, data_dir, "members"), CITY)
+
+
 def approx_first_join_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate by when each city had gained a tenth, half and nine tenths of its members."""
-    joins = read_table(spark, data_dir, "members").where(all_present("member_id", "joined"))
-    times = F.percentile_approx("joined", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    quantiles = (times[i].alias(name) for i, name in enumerate(QUANTILES))
-    cities = first_seen(joins, CITY).groupBy("city")
-    return cities.agg(F.count("*").alias("member_count"), *quantiles)
+    return first_join_quantiles(read_table(spark, data_dir, "members"), CITY, QUANTILES)

@@ -8,9 +8,9 @@ from cohortlake.operators.joins import join_summary
 from cohortlake.sources.tables import read_table
 
 
-def feed_typed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message's payload as typed columns, by path and cast. A bad value gives null."""
-    messages, payload = parse_objects(read_table(spark, data_dir, "member_feed"), "payload")
+def typed_columns(feed: DataFrame) -> DataFrame:
+    """One row per row of the feed. A bad value nulls only its own column."""
+    messages, payload = parse_objects(feed, "payload")
     return messages.select(
         "message_id",
         payload.integer("member_id").alias("member_id"),
@@ -21,13 +21,13 @@ def feed_typed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_fields(feed: DataFrame) -> DataFrame:
     """By day, how many messages have each top-level key with each kind of value.
 
-    A new key or kind is what would change an inferred schema. Payloads are reduced to their shape
-    before repeated deliveries are removed, so no payload is shuffled.
+    Payloads are reduced to their shape before repeated deliveries are removed, so no payload is
+    shuffled.
     """
-    messages, payload = parse_objects(read_table(spark, data_dir, "member_feed"), "payload")
+    messages, payload = parse_objects(feed, "payload")
     kinds = F.transform_values(object_entries(payload.variant), lambda _, value: json_kind(value))
     shape = F.to_json(kinds)
     shapes = (
@@ -45,3 +45,13 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     share = F.col("messages") / F.col("day_total")
     return join_summary(fields, days, ["sent_day"]).withColumn("share", share).drop("day_total")
+
+
+def feed_typed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message's payload as typed columns, by path and cast."""
+    return typed_columns(read_table(spark, data_dir, "member_feed"))
+
+
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and kinds of value that arrive each day; a new one would change a schema."""
+    return daily_fields(read_table(spark, data_dir, "member_feed"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.aggregates import sum_if
 from cohortlake.functions.json_fields import object_entries, parse_objects, variant_type
-from cohortlake.sources.scratch import materialize
+from cohortlake.sources.scratch import materialize, working_folder
 from cohortlake.sources.source_files import Source, read_source
 
 # One pass opens this many levels of nesting. Only objects that lie deeper take another pass.
@@ -59,13 +59,15 @@ def _count_types(values: DataFrame) -> DataFrame:
 
 def _count_all_levels(objects: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
-    while True:
-        values = _open_objects(objects)
-        passes.append(materialize(_count_types(values)))
-        is_deepest = F.size("path") == LEVELS_PER_PASS * len(passes)
-        if passes[-1].where(is_deepest & (F.col("type") == "OBJECT")).isEmpty():
-            return reduce(DataFrame.union, passes)
-        objects = materialize(values.where(is_deepest & object_entries(F.col("value")).isNotNull()))
+    with working_folder(objects.sparkSession, "objects") as folder:
+        while True:
+            values = _open_objects(objects)
+            passes.append(materialize(_count_types(values)))
+            is_deepest = F.size("path") == LEVELS_PER_PASS * len(passes)
+            if passes[-1].where(is_deepest & (F.col("type") == "OBJECT")).isEmpty():
+                return reduce(DataFrame.union, passes)
+            unopened = values.where(is_deepest & object_entries(F.col("value")).isNotNull())
+            objects = materialize(unopened, folder)
 
 
 def _leaf_fields(counts: DataFrame) -> DataFrame:

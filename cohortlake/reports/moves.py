@@ -30,22 +30,19 @@ def arrivals(members: DataFrame) -> DataFrame:
     )
 
 
-def city_to_city_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_flows(members: DataFrame) -> DataFrame:
     """The number of members who moved between each two cities, and the mean days it took them."""
-    moves = arrivals(read_table(spark, data_dir, "members")).where(all_present("from_city"))
+    moves = arrivals(members).where(all_present("from_city"))
     mean_days = F.avg(F.col("seconds").cast("double")) / SECONDS_PER_DAY
     return moves.groupBy("from_city", "to_city").agg(
         F.count("*").alias("movers"), mean_days.alias("mean_days")
     )
 
 
-def city_attraction_rank(
-    spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85
-) -> DataFrame:
-    """Score cities by how strongly moves lead to them, directly or through other cities."""
-    members = read_table(spark, data_dir, "members")
+def attraction_scores(members: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """Every city with its moves in and out, and its PageRank over those moves as `score`."""
     counted = arrivals(members).groupBy("from_city", "to_city").count()
-    with working_folder(spark, "attraction") as folder:
+    with working_folder(members.sparkSession, "attraction") as folder:
         routes = materialize(counted.toDF("source", "target", "weight"), folder)
         cities = materialize(_moves_per_city(routes), folder)
         scores = pagerank(cities, routes.where(all_present("source")), iterations, damping, folder)
@@ -63,3 +60,15 @@ def _moves_per_city(routes: DataFrame) -> DataFrame:
             sum_if(F.col("end") == 0, "weight").alias("moves_out"),
         )
     )
+
+
+def city_to_city_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members who count as new in several cities, as flows from each city to their next one."""
+    return city_flows(read_table(spark, data_dir, "members"))
+
+
+def city_attraction_rank(
+    spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
+    """Score cities by how strongly moves lead to them, directly or through other cities."""
+    return attraction_scores(read_table(spark, data_dir, "members"), iterations, damping)

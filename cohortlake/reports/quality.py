@@ -15,12 +15,12 @@ from cohortlake.sources.tables import read_table
 PROFILED_COLUMNS = ("member_id", "city", "state", "country", "joined")
 
 
-def silver_outputs_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unfiltered city counts beside the filtered place counts, by city and year.
+def reconcile_counts(members: DataFrame, exclusions: Exclusions) -> DataFrame:
+    """Per city and year, the count by city name and the summed counts of its filtered places.
 
     Exclusions lower the second; members of equally named cities in several states raise it.
     """
-    counts = stacked_counts(read_table(spark, data_dir, "members").where(all_present("member_id")))
+    counts = stacked_counts(members.where(all_present("member_id")), exclusions)
 
     def total_of(table: SilverTable) -> Column:
         return sum_if(F.col("silver_table") == table.name, "member_count")
@@ -31,29 +31,25 @@ def silver_outputs_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumn("difference", F.col("place_count") - F.col("city_count"))
 
 
-def exclusion_impact(
-    spark: SparkSession, data_dir: str, exclusions: Exclusions = EXCLUDED_PLACES
-) -> DataFrame:
-    """The rows and members per country that the exclusion lists keep, exclude or lose to nulls."""
+def exclusion_verdicts(members: DataFrame, exclusions: Exclusions) -> DataFrame:
+    """Count rows per country by the first verdict: 'excluded_<column>', 'null_<column>', 'kept'."""
     listed = (
         F.when(F.col(column).isin(list(values)), f"excluded_{column}")
         for column, values in exclusions.items()
     )
     unknown = (F.when(F.col(column).isNull(), f"null_{column}") for column in exclusions)
     verdict = F.coalesce(*listed, *unknown, F.lit("kept")).alias("verdict")
-    impact = (
-        read_table(spark, data_dir, "members")
-        .groupBy("country", verdict)
-        .agg(F.count("*").alias("row_count"), F.count_distinct("member_id").alias("member_count"))
+    impact = members.groupBy("country", verdict).agg(
+        F.count("*").alias("row_count"), F.count_distinct("member_id").alias("member_count")
     )
     country_rows = F.sum("row_count").over(Window.partitionBy("country"))
     return impact.withColumn("row_share", F.col("row_count") / country_rows)
 
 
-def ambiguous_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """City names shared by several states or countries, which the city-level tables merge."""
-    members = read_table(spark, data_dir, "members").where(all_present("member_id", *FULL_PLACE))
-    sizes = members.groupingSets([list(FULL_PLACE), ["city"]], *FULL_PLACE).agg(
+def shared_city_names(members: DataFrame) -> DataFrame:
+    """Each city name in several places: its members merged and by place, and its largest place."""
+    located = members.where(all_present("member_id", *FULL_PLACE))
+    sizes = located.groupingSets([list(FULL_PLACE), ["city"]], *FULL_PLACE).agg(
         (F.grouping("state") == 0).alias("is_place"), F.count_distinct("member_id").alias("members")
     )
     is_place = F.col("is_place")
@@ -68,17 +64,15 @@ def ambiguous_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.where(F.col("places") > 1).withColumns(main).drop("main")
 
 
-def members_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_profiles(members: DataFrame) -> DataFrame:
     """Nulls, blanks, padding, distinct values and the most frequent one, per delivery and column.
 
     One scan counts every value of every column; the profile is a sum over those counts.
     """
     value_sets = [["delivery_no", column] for column in PROFILED_COLUMNS]
     column_name = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in PROFILED_COLUMNS))
-    frequencies = (
-        read_table(spark, data_dir, "members")
-        .groupingSets(value_sets, "delivery_no", *PROFILED_COLUMNS)
-        .agg(column_name.alias("column_name"), F.count("*").alias("rows"))
+    frequencies = members.groupingSets(value_sets, "delivery_no", *PROFILED_COLUMNS).agg(
+        column_name.alias("column_name"), F.count("*").alias("rows")
     )
     is_filled = ~F.least(*(F.col(column).isNull() for column in PROFILED_COLUMNS))
     text = F.coalesce(*FULL_PLACE)
@@ -92,14 +86,13 @@ def members_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def membership_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivery, the memberships that name an unknown group or carry an implausible time.
+def integrity_faults(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row per delivery, with a count for each kind of fault. A row may have several.
 
     A `joined` that is too early matters most: being the earliest, it decides the member's cohort.
     """
-    groups = (
-        read_table(spark, data_dir, "interest_groups")
-        .where(all_present("group_id"))
+    known = (
+        groups.where(all_present("group_id"))
         .groupBy("group_id")
         .agg(F.min("created").alias("created"), F.lit(True).alias("is_known"))
     )
@@ -109,6 +102,36 @@ def membership_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame
         "visited_before_joined": F.col("visited") < F.col("joined"),
         "joined_at_epoch": F.col("joined") == epoch(),
     }
-    memberships = join_summary(read_table(spark, data_dir, "members"), groups, ["group_id"], "left")
+    memberships = join_summary(members, known, ["group_id"], "left")
     counts = (F.count_if(fault).alias(name) for name, fault in faults.items())
     return memberships.groupBy("delivery_no").agg(F.count("*").alias("row_count"), *counts)
+
+
+def silver_outputs_reconcile(
+    spark: SparkSession, data_dir: str, exclusions: Exclusions = EXCLUDED_PLACES
+) -> DataFrame:
+    """The unfiltered city counts beside the filtered place counts, by city and year."""
+    return reconcile_counts(read_table(spark, data_dir, "members"), exclusions)
+
+
+def exclusion_impact(
+    spark: SparkSession, data_dir: str, exclusions: Exclusions = EXCLUDED_PLACES
+) -> DataFrame:
+    """The rows and members per country that the exclusion lists keep, exclude or lose to nulls."""
+    return exclusion_verdicts(read_table(spark, data_dir, "members"), exclusions)
+
+
+def ambiguous_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City names shared by several states or countries, which the city-level tables merge."""
+    return shared_city_names(read_table(spark, data_dir, "members"))
+
+
+def members_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of the five columns that silver depends on, in each delivery."""
+    return column_profiles(read_table(spark, data_dir, "members"))
+
+
+def membership_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery, the memberships that name an unknown group or carry an implausible time."""
+    groups = read_table(spark, data_dir, "interest_groups")
+    return integrity_faults(read_table(spark, data_dir, "members"), groups)

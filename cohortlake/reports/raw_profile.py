@@ -18,11 +18,12 @@ def profile_records(source: Source) -> DataFrame:
     width = F.when(F.col("file_format") == "csv", F.array_size(split_record(F.col("header_line"))))
     files = source.manifest.select("file_id", "dataset", "file_name", width.alias("width"))
     can_be_ragged = F.col("width").isNotNull() & ~is_blank(text)
+    is_ragged = can_be_ragged & (F.size(split_record(text)) != F.col("width"))
     measures = {
         "records": F.count("*"),
         "blank_records": F.count_if(is_blank(text)),
         "multiline_records": F.count_if(text.contains("\n")),
-        "ragged_records": F.count_if(can_be_ragged & (F.size(split_record(text)) != F.col("width"))),
+        "ragged_records": F.count_if(is_ragged),
         "longest_bytes": F.max(F.octet_length(text)),
     }
     totals = (

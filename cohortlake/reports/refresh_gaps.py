@@ -41,11 +41,10 @@ def _joined_across_days(stretches: DataFrame) -> DataFrame:
     )
 
 
-def serving_refresh_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consecutive published runs with missed quarter hours, and the failed runs between them."""
+def publication_gaps(log: DataFrame) -> DataFrame:
+    """One row per two consecutive published runs that have a quarter-hour mark between them."""
     runs = (
-        read_table(spark, data_dir, "task_runs")
-        .where(has_published() | has_failed())
+        log.where(has_published() | has_failed())
         .groupBy(*RUN_KEY)
         .agg(F.bool_or(has_published()).alias("is_published"))
     )
@@ -55,3 +54,8 @@ def serving_refresh_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("dag_id", "gap_start", "gap_end", missed_slots.alias("missed_slots"), "failed_runs")
         .where(F.col("missed_slots") > 0)
     )
+
+
+def serving_refresh_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which serving tables missed their refresh, and the failed runs in them."""
+    return publication_gaps(read_table(spark, data_dir, "task_runs"))

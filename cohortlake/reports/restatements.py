@@ -22,7 +22,7 @@ def _cohort_changes(members: DataFrame) -> DataFrame:
     return history.where(~F.col("was_known") | ~F.col("new_year").eqNullSafe(F.col("old_year")))
 
 
-def cohort_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+def restatement_log(members: DataFrame) -> DataFrame:
     """The members that each delivery adds to or moves out of a cohort, and the count after it.
 
     All deliveries are compared in one pass, by a running minimum per city and member.
@@ -33,7 +33,7 @@ def cohort_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
     gain_and_loss = F.inline(F.array(entry("new_year", True), entry("old_year", False)))
     changes = (
-        _cohort_changes(read_table(spark, data_dir, "members"))
+        _cohort_changes(members)
         .select("delivery_no", "city", "was_known", gain_and_loss)
         .where(F.col("is_gain") | F.col("was_known"))
         .groupBy("delivery_no", "city", "anio")
@@ -41,3 +41,8 @@ def cohort_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     so_far = Window.partitionBy("city", "anio").orderBy("delivery_no")
     return changes.withColumn("count_after", F.sum(F.col("gained") - F.col("lost")).over(so_far))
+
+
+def cohort_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each delivery changes the yearly city counts, members moved by late rows included."""
+    return restatement_log(read_table(spark, data_dir, "members"))

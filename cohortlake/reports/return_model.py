@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlake.functions.values import all_present
+from cohortlake.operators.cohorts import dated_joins
 from cohortlake.operators.joins import join_summary
 from cohortlake.sources.scratch import materialize
 from cohortlake.sources.tables import read_table
@@ -28,7 +29,7 @@ def first_joins_with_outcome(members: DataFrame) -> DataFrame:
     stretch of the first join or at the start of the next one, so the window sees a row per year
     instead of every row of a very active member.
     """
-    joins = members.where(all_present("member_id", "joined"))
+    joins = dated_joins(members)
     stretch = F.floor(F.unix_date(F.col("joined").cast("date")) / RETURN_DAYS).alias("stretch")
     row = F.struct("joined", "group_id", "country", F.col("bio").isNotNull().alias("has_bio"))
     stretches = joins.groupBy("member_id", stretch).agg(

@@ -50,34 +50,34 @@ def distinct_attempts(log: DataFrame) -> DataFrame:
     return log.select(*kept).distinct()
 
 
-def _local_time() -> Column:
-    return local_time_text(F.col("execution_date"), DISPLAY_ZONE).alias("local_time")
+def _local_time(zone: str) -> Column:
+    return local_time_text(F.col("execution_date"), zone).alias("local_time")
 
 
-def failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert text for every task that failed after its last retry."""
-    failures = read_table(spark, data_dir, "task_runs").where(has_failed())
+def render_alerts(log: DataFrame, zone: str) -> DataFrame:
+    """One alert per failed attempt, with its run's time in `zone` and a link to its log."""
+    failures = log.where(has_failed())
     attempts = failures.select("attempt_id", *RUN_KEY, "task_id", "log_url").distinct()
-    text = alert_text(with_link=True).alias("alert_text")
-    return attempts.select("attempt_id", "dag_id", "task_id", _local_time(), text)
+    text = alert_text(with_link=True, zone=zone).alias("alert_text")
+    return attempts.select("attempt_id", "dag_id", "task_id", _local_time(zone), text)
 
 
-def success_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closing notice for every run whose serving tables were published."""
-    published = read_table(spark, data_dir, "task_runs").where(has_published())
+def render_notices(log: DataFrame, zone: str) -> DataFrame:
+    """One notice per published run, with the end of its first successful publication."""
+    published = log.where(has_published())
     runs = published.groupBy(*RUN_KEY).agg(F.min("ended_at").alias("published_at"))
     return runs.select(
         *RUN_KEY,
         F.lit(NOTICE_CHANNEL).alias("channel"),
         F.lit(SUCCESS_NOTICE).alias("message"),
         "published_at",
-        _local_time(),
+        _local_time(zone),
     )
 
 
-def task_status_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each task's response, completed with its notebook and job id, also as a JSON record."""
-    responded = read_table(spark, data_dir, "task_runs").where(all_present("response_json"))
+def status_records(log: DataFrame) -> DataFrame:
+    """One record per attempt with a response. Only a JSON true counts as a true `status`."""
+    responded = log.where(all_present("response_json"))
     attempts, response = parse_objects(responded, "response_json")
     attempts, context = parse_objects(attempts, "context_json")
     records = attempts.select(
@@ -91,9 +91,8 @@ def task_status_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.withColumn("record_json", F.to_json(record, {"ignoreNullFields": "false"}))
 
 
-def silent_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tasks that reported an error yet counted as successful, and whether their run published."""
-    log = read_table(spark, data_dir, "task_runs")
+def unnoticed_errors(log: DataFrame) -> DataFrame:
+    """The successful attempts whose response has a false status, each with `published`."""
     responded = log.where((F.col("outcome") == "success") & all_present("response_json"))
     attempts, response = parse_objects(responded, "response_json")
     silent = (
@@ -106,9 +105,9 @@ def silent_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.withColumn("published", F.col("count").isNotNull()).drop("count")
 
 
-def run_summaries(spark: SparkSession, data_dir: str, tasks: Sequence[str] = TASKS) -> DataFrame:
-    """Each run's result, whether it overran the refresh interval, and where a restart begins."""
-    attempts = distinct_attempts(read_table(spark, data_dir, "task_runs"))
+def summarize_runs(log: DataFrame, tasks: Sequence[str]) -> DataFrame:
+    """One row per run. It succeeded if all `tasks` did; else the first that did not resumes it."""
+    attempts = distinct_attempts(log)
     open_tasks = (F.when(F.count_if(has_succeeded(task)) == 0, task) for task in tasks)
     duration = F.floor(seconds_between(F.min("started_at"), F.max("ended_at"))).cast("bigint")
     runs = attempts.groupBy(*RUN_KEY).agg(
@@ -132,3 +131,28 @@ def run_summaries(spark: SparkSession, data_dir: str, tasks: Sequence[str] = TAS
         "duration_seconds",
         (F.col("duration_seconds") > REFRESH_INTERVAL_SECONDS).alias("overran"),
     )
+
+
+def failure_alerts(spark: SparkSession, data_dir: str, zone: str = DISPLAY_ZONE) -> DataFrame:
+    """The alert text for every task that failed after its last retry."""
+    return render_alerts(read_table(spark, data_dir, "task_runs"), zone)
+
+
+def success_notices(spark: SparkSession, data_dir: str, zone: str = DISPLAY_ZONE) -> DataFrame:
+    """The closing notice for every run whose serving tables were published."""
+    return render_notices(read_table(spark, data_dir, "task_runs"), zone)
+
+
+def task_status_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each task's response, completed with its notebook and job id, also as a JSON record."""
+    return status_records(read_table(spark, data_dir, "task_runs"))
+
+
+def silent_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tasks that reported an error yet counted as successful, and whether their run published."""
+    return unnoticed_errors(read_table(spark, data_dir, "task_runs"))
+
+
+def run_summaries(spark: SparkSession, data_dir: str, tasks: Sequence[str] = TASKS) -> DataFrame:
+    """Each run's result, whether it overran the refresh interval, and where a restart begins."""
+    return summarize_runs(read_table(spark, data_dir, "task_runs"), tasks)

@@ -10,13 +10,10 @@ from cohortlake.reports.run_log import RUN_KEY, distinct_attempts, has_failed
 from cohortlake.sources.tables import read_table
 
 
-def task_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per refresh and task: its attempts, retries and failures, and its share of the running time.
-
-    An attempt that lacks its start or end is counted, but not timed.
-    """
+def task_durations(log: DataFrame) -> DataFrame:
+    """One row per refresh and task. An attempt without a start or end is counted, but not timed."""
     seconds = seconds_between(F.col("started_at"), F.col("ended_at"))
-    attempts = distinct_attempts(read_table(spark, data_dir, "task_runs"))
+    attempts = distinct_attempts(log)
     tasks = attempts.groupBy("dag_id", "task_id").agg(
         F.count("*").alias("attempts"),
         F.count_if(F.col("try_number") > 1).alias("retries"),
@@ -29,15 +26,14 @@ def task_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return tasks.withColumn("time_share", F.try_divide("total_seconds", all_tasks))
 
 
-def overlapping_runs_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs that started while an earlier one of the same refresh was still writing.
+def overlapping_runs(log: DataFrame) -> DataFrame:
+    """The runs that start before `busy_until`, the latest end of those scheduled before them.
 
-    Such a refresh should publish releases instead of overwriting in place. A run lasts from its
-    first start to its last end, and `busy_until` is the latest end of the runs scheduled before it.
+    A run lasts from its first start to its last end. A refresh whose runs overlap should publish
+    releases instead of overwriting in place.
     """
     runs = (
-        read_table(spark, data_dir, "task_runs")
-        .groupBy(*RUN_KEY)
+        log.groupBy(*RUN_KEY)
         .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"))
         .where(all_present("started_at", "ended_at"))
     )
@@ -61,3 +57,13 @@ def _with_busy_until(runs: DataFrame) -> DataFrame:
     within_day = dated.withColumn("same_day", latest_before("execution_date", "dag_id", "day"))
     joined = join_summary(within_day, carried, ["dag_id", "day"])
     return joined.withColumn("busy_until", F.greatest("same_day", "carried"))
+
+
+def task_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per refresh and task: attempts, retries, failures and its share of the running time."""
+    return task_durations(read_table(spark, data_dir, "task_runs"))
+
+
+def overlapping_runs_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that started while an earlier one of the same refresh was still writing."""
+    return overlapping_runs(read_table(spark, data_dir, "task_runs"))

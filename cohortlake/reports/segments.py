@@ -1,34 +1,69 @@
-"""New members counted along other lines than the city as written."""
+"""New members counted along other lines than the city as written.
+
+Groups grow with the data, so adaptive execution decides by their measured size whether to
+broadcast them, and otherwise splits the join of a very large group.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.values import all_present, spelling_key
-from cohortlake.operators.cohorts import cohort_counts, count_by_period, first_seen
+from cohortlake.operators.cohorts import cohort_counts, count_by_period, dated_joins, first_seen
 from cohortlake.places import FULL_PLACE
 from cohortlake.sources.tables import read_table
 
-# The name of each level of the place hierarchy, by the number of place columns it uses.
-GEO_LEVELS = ("all", *FULL_PLACE)
 
+def level_cohorts(members: DataFrame, hierarchy: Sequence[str]) -> DataFrame:
+    """New members per year at every level of a hierarchy, named by its last column or 'all'.
 
-def _identified_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "members").where(all_present("member_id"))
+    A person counts once per place at every level, so a level is not the sum of the finer one.
+    The rollup starts from the finest first joins, which are far fewer than the memberships.
+    """
+    names = ["all", *hierarchy]
+    levels = [["member_id", *hierarchy[:depth]] for depth in range(len(names))]
+    depth = sum(1 - F.grouping(column) for column in hierarchy)
+    by_level = (
+        first_seen(members, hierarchy)
+        .groupingSets(levels, "member_id", *hierarchy)
+        .agg(F.lit(names)[depth].alias("geo_level"), F.min("joined").alias("joined"))
+    )
+    return count_by_period(by_level, ["geo_level", *hierarchy], "new_members")
 
 
-def cohorts_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New members per year overall and per country, state and city.
+def with_categories(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each membership once per `category` on record for its group, or with null if none is."""
+    listed = groups.select("group_id", "category").where(all_present("group_id", "category"))
+    return members.join(listed.distinct(), "group_id", "left")
 
-    A person counts once per place at every level, so a level is not the sum of the finer one.
-    The rollup starts from the first joins per city, which are far fewer than the memberships.
+
+def with_topics(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each membership once per `topic` on record for its group, and not at all if none is."""
+    listed = groups.select("group_id", F.explode("topics").alias("topic"))
+    return members.join(listed.where(all_present("group_id", "topic")).distinct(), "group_id")
+
+
+def entry_credits(members: DataFrame) -> DataFrame:
+    """Per group and year, the first joins in a city that went through it, and in how many cities.
+
+    Among joins at the same time the lowest known group wins.
     """
-    by_city = first_seen(_identified_members(spark, data_dir), FULL_PLACE)
-    levels = [["member_id", *FULL_PLACE[:depth]] for depth in range(len(GEO_LEVELS))]
-    depth = sum(1 - F.grouping(column) for column in FULL_PLACE)
-    by_level = by_city.groupingSets(levels, "member_id", *FULL_PLACE).agg(
-        F.lit(list(GEO_LEVELS))[depth].alias("geo_level"), F.min("joined").alias("joined")
+    entry = F.struct("joined", F.col("group_id").isNull().alias("is_unknown"), "group_id")
+    entries = dated_joins(members).groupBy("city", "member_id").agg(F.min(entry).alias("entry"))
+    credited = entries.select("entry.group_id", F.year("entry.joined").alias("anio"), "city")
+    return credited.groupBy("group_id", "anio").agg(
+        F.count("*").alias("first_joins"), F.count_distinct("city").alias("cities")
     )
-    return count_by_period(by_level, ["geo_level", *FULL_PLACE], "new_members")
+
+
+def _identified_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "members").where(all_present("member_id"))
+
+
+def cohorts_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New members per year overall and per country, state and city."""
+    return level_cohorts(_identified_members(spark, data_dir), FULL_PLACE)
 
 
 def cohorts_normalized_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,36 +75,19 @@ def cohorts_normalized_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohorts_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New members per country, group category and year.
-
-    A membership counts under every category on record for its group, or under null if there is
-    none. Groups grow with the data, so adaptive execution decides by their measured size whether
-    to broadcast them, and otherwise splits the join of a very large group.
-    """
-    groups = read_table(spark, data_dir, "interest_groups").select("group_id", "category")
-    categories = groups.where(all_present("group_id", "category")).distinct()
-    memberships = _identified_members(spark, data_dir).join(categories, "group_id", "left")
+    """New members per country, group category and year."""
+    groups = read_table(spark, data_dir, "interest_groups")
+    memberships = with_categories(_identified_members(spark, data_dir), groups)
     return cohort_counts(memberships, ["country", "category"], "new_members")
 
 
 def cohorts_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members who first reach each topic in each year through the groups they join."""
     groups = read_table(spark, data_dir, "interest_groups")
-    listed = groups.select("group_id", F.explode("topics").alias("topic"))
-    topics = listed.where(all_present("group_id", "topic")).distinct()
-    reached = _identified_members(spark, data_dir).join(topics, "group_id")
-    return cohort_counts(reached, ["topic"], "new_members")
+    memberships = with_topics(_identified_members(spark, data_dir), groups)
+    return cohort_counts(memberships, ["topic"], "new_members")
 
 
 def entry_groups_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit each first join in a city to its group, and count the credits per group and year.
-
-    Among joins at the same time the lowest known group wins.
-    """
-    joins = _identified_members(spark, data_dir).where(all_present("joined"))
-    entry = F.struct("joined", F.col("group_id").isNull().alias("is_unknown"), "group_id")
-    entries = joins.groupBy("city", "member_id").agg(F.min(entry).alias("entry"))
-    credits = entries.select("entry.group_id", F.year("entry.joined").alias("anio"), "city")
-    return credits.groupBy("group_id", "anio").agg(
-        F.count("*").alias("first_joins"), F.count_distinct("city").alias("cities")
-    )
+    """Credit each first join in a city to its group, and count the credits per group and year."""
+    return entry_credits(read_table(spark, data_dir, "members"))

@@ -24,7 +24,7 @@ def _with_largest_neighbour(names: DataFrame) -> DataFrame:
     return offers.groupBy(*_NAME, "own").agg(F.max("neighbour").alias("neighbour"))
 
 
-def city_spelling_fixes(spark: SparkSession, data_dir: str, dominance: float = 5) -> DataFrame:
+def suggest_spellings(members: DataFrame, dominance: float) -> DataFrame:
     """Suggest the usual spelling for every city that is written otherwise in its state.
 
     A 'variant' differs only in case, spacing or Unicode form. A 'typo' is one edit away from a
@@ -32,12 +32,13 @@ def city_spelling_fixes(spark: SparkSession, data_dir: str, dominance: float = 5
     """
     if dominance <= 1:
         raise ValueError("a typo must be rarer than the name it is taken for")
-    counted = read_table(spark, data_dir, "members").groupBy(*FULL_PLACE).count()
+    counted = members.groupBy(*FULL_PLACE).count()
     keyed = counted.withColumn("city_key", spelling_key(F.col("city")))
     spellings = materialize(keyed.where(all_present("city_key")))
 
     usual = F.max_by("city", F.struct("count", "city")).alias("city")
-    names = spellings.groupBy(*_NAME).agg(F.struct(F.sum("count").alias("rows"), usual).alias("own"))
+    own = F.struct(F.sum("count").alias("rows"), usual).alias("own")
+    names = spellings.groupBy(*_NAME).agg(own)
     is_typo = F.col("neighbour.rows") >= dominance * F.col("own.rows")
     target = F.when(is_typo, F.col("neighbour")).otherwise(F.col("own"))
     fixes = join_summary(spellings, _with_largest_neighbour(names), _NAME).select(
@@ -48,3 +49,8 @@ def city_spelling_fixes(spark: SparkSession, data_dir: str, dominance: float = 5
         F.when(is_typo, "typo").otherwise("variant").alias("kind"),
     )
     return fixes.where(F.col("city") != F.col("suggested_city"))
+
+
+def city_spelling_fixes(spark: SparkSession, data_dir: str, dominance: float = 5) -> DataFrame:
+    """The variants and typos that split a city's counts, each with the spelling to use."""
+    return suggest_spellings(read_table(spark, data_dir, "members"), dominance)

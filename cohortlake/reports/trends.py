@@ -1,44 +1,41 @@
-"""How the number of new members develops over time."""
+"""How the number of new members develops over time, for any choice of place columns."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlake.functions.values import all_present
-from cohortlake.operators.cohorts import cohort_counts, passes
+from cohortlake.operators.cohorts import Exclusions, cohort_counts, dated_joins, passes
 from cohortlake.operators.joins import join_summary
 from cohortlake.places import CITY, EXCLUDED_PLACES, FULL_PLACE
 from cohortlake.sources.tables import read_table
 
 
-def _dated_joins(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "members").where(all_present("member_id", "joined"))
-
-
-def monthly_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New members per city and month, with each month's share of its year."""
-    members = read_table(spark, data_dir, "members")
-    monthly = cohort_counts(members, CITY, "count_member", period="month")
-    year_total = F.sum("count_member").over(Window.partitionBy("city", "anio"))
+def monthly_cohorts(members: DataFrame, place: Sequence[str]) -> DataFrame:
+    """New members per place and month. `year_share` is null in a year that counts nobody."""
+    monthly = cohort_counts(members, place, "count_member", period="month")
+    year_total = F.sum("count_member").over(Window.partitionBy(*place, "anio"))
     return monthly.withColumn("year_share", F.try_divide("count_member", year_total))
 
 
-def cohort_growth_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gapless yearly series per city: new members, running total and growth over the last year.
+def growth_series(members: DataFrame, place: Sequence[str]) -> DataFrame:
+    """One row per place and year, from its first cohort to the latest cohort of any place.
 
-    Every series runs from the city's first cohort to the latest cohort of any city.
+    `growth` compares the new members with the year before, and is null if that had none.
     """
-    joins = _dated_joins(spark, data_dir).where(all_present("city"))
-    cohorts = cohort_counts(joins, CITY, "cohort_size").withColumnRenamed("anio", "cohort_year")
+    counts = cohort_counts(dated_joins(members), place, "cohort_size")
+    cohorts = counts.withColumnRenamed("anio", "cohort_year")
     latest_year = cohorts.agg(F.max("cohort_year")).scalar()
 
     # Each cohort also brings the empty years up to the next one, which avoids a calendar join.
-    next_cohort = F.lead("cohort_year").over(Window.partitionBy("city").orderBy("cohort_year"))
+    next_cohort = F.lead("cohort_year").over(Window.partitionBy(*place).orderBy("cohort_year"))
     spans = cohorts.withColumn("until", F.coalesce(next_cohort - 1, latest_year))
     years = spans.withColumn("anio", F.explode(F.sequence("cohort_year", "until")))
     new_members = F.when(F.col("anio") == F.col("cohort_year"), F.col("cohort_size")).otherwise(0)
-    series = years.select("city", "anio", new_members.alias("new_members"))
+    series = years.select(*place, "anio", new_members.alias("new_members"))
 
-    so_far = Window.partitionBy("city").orderBy("anio")
+    so_far = Window.partitionBy(*place).orderBy("anio")
     previous = F.lag("new_members").over(so_far)
     return series.withColumns(
         {
@@ -48,67 +45,94 @@ def cohort_growth_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_cities_per_year(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """The places that gained the most new members in each year, without the excluded ones."""
-    joins = _dated_joins(spark, data_dir).where(passes(EXCLUDED_PLACES))
-    counts = cohort_counts(joins, FULL_PLACE, "new_members")
+def top_places(members: DataFrame, place: Sequence[str], size: int) -> DataFrame:
+    """Each year's `size` places with the most new members; ties go to the lowest place."""
+    counts = cohort_counts(dated_joins(members), place, "new_members")
     # With the totals kept out of the window, each task passes on only its own best places.
     totals = counts.groupBy("anio").agg(F.sum("new_members").alias("year_total"))
-    by_size = Window.partitionBy("anio").orderBy(F.desc("new_members"), *FULL_PLACE)
+    by_size = Window.partitionBy("anio").orderBy(F.desc("new_members"), *place)
     ranked = counts.withColumn("place_rank", F.row_number().over(by_size))
-    return join_summary(ranked.where(F.col("place_rank") <= places), totals, ["anio"]).select(
+    return join_summary(ranked.where(F.col("place_rank") <= size), totals, ["anio"]).select(
         "anio",
         "place_rank",
-        *FULL_PLACE,
+        *place,
         "new_members",
         (F.col("new_members") / F.col("year_total")).alias("year_share"),
     )
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many members of each city's yearly cohort join a group there in each later year."""
+def retention(members: DataFrame, place: Sequence[str]) -> DataFrame:
+    """One row per cohort and year in which some of its members join in the same place."""
     # A member's set of years is bounded by the calendar, however many rows they have.
     active_years = F.collect_set(F.year("joined")).alias("years")
-    members = _dated_joins(spark, data_dir).groupBy("city", "member_id").agg(active_years)
+    people = dated_joins(members).groupBy(*place, "member_id").agg(active_years)
     activity = (
-        members.select("city", F.array_min("years").alias("anio"), F.explode("years").alias("year"))
-        .groupBy("city", "anio", (F.col("year") - F.col("anio")).alias("years_later"))
+        people.select(*place, F.array_min("years").alias("anio"), F.explode("years").alias("year"))
+        .groupBy(*place, "anio", (F.col("year") - F.col("anio")).alias("years_later"))
         .agg(F.count("*").alias("active_members"))
     )
     # Every member is active in their first year, so that year's count is the largest.
-    cohort_size = F.max("active_members").over(Window.partitionBy("city", "anio"))
+    cohort_size = F.max("active_members").over(Window.partitionBy(*place, "anio"))
     return activity.select(
-        "city", "anio", "years_later", cohort_size.alias("cohort_size"), "active_members"
+        *place, "anio", "years_later", cohort_size.alias("cohort_size"), "active_members"
     ).withColumn("retention", F.col("active_members") / F.col("cohort_size"))
 
 
-def cohort_trend_forecast(
-    spark: SparkSession, data_dir: str, forecast_year: int = 2023, history_years: int = 5
-) -> DataFrame:
-    """Fit a least-squares line to each city's last cohorts and extend it by one year.
+def trend_forecast(members: DataFrame, place: Sequence[str], history: range) -> DataFrame:
+    """The least-squares line through each place's cohorts of `history`, and its next value.
 
     An empty year counts as 0 and adds nothing to the sums of the closed form, so it needs no row.
     """
-    if history_years < 2:
-        raise ValueError("a trend needs at least two years of history")
-    history = range(forecast_year - history_years, forecast_year)
-    middle = sum(history) / history_years
+    if len(history) < 2 or history.step != 1:
+        raise ValueError("a trend needs at least two consecutive years of history")
+    middle = sum(history) / len(history)
     spread = sum((year - middle) ** 2 for year in history)
 
-    joins = _dated_joins(spark, data_dir).where(all_present("city"))
-    cohorts = cohort_counts(joins.where(F.year("joined") < forecast_year), CITY, "new_members")
+    joins = dated_joins(members).where(F.year("joined") < history.stop)
     fitted = (
-        cohorts.where(F.col("anio") >= history.start)
-        .groupBy("city")
+        cohort_counts(joins, place, "new_members")
+        .where(F.col("anio") >= history.start)
+        .groupBy(*place)
         .agg(
             F.sum("new_members").alias("history_members"),
             (F.sum((F.col("anio") - middle) * F.col("new_members")) / spread).alias("slope"),
         )
     )
-    forecast = F.col("history_members") / history_years + F.col("slope") * (forecast_year - middle)
+    forecast = F.col("history_members") / len(history) + F.col("slope") * (history.stop - middle)
     return fitted.select(
-        "city",
+        *place,
         "history_members",
         F.round("slope", 1).alias("slope"),
         F.round(F.greatest(forecast, F.lit(0.0)), 1).alias("forecast"),
     )
+
+
+def monthly_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New members per city and month, with each month's share of its year."""
+    return monthly_cohorts(read_table(spark, data_dir, "members"), CITY)
+
+
+def cohort_growth_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A gapless yearly series per known city: new members, running total and growth."""
+    return growth_series(read_table(spark, data_dir, "members").where(all_present("city")), CITY)
+
+
+def top_cities_per_year(
+    spark: SparkSession, data_dir: str, places: int = 10, exclusions: Exclusions = EXCLUDED_PLACES
+) -> DataFrame:
+    """The places that gained the most new members in each year, without the excluded ones."""
+    kept = read_table(spark, data_dir, "members").where(passes(exclusions))
+    return top_places(kept, FULL_PLACE, places)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many members of each city's yearly cohort join a group there in each later year."""
+    return retention(read_table(spark, data_dir, "members"), CITY)
+
+
+def cohort_trend_forecast(
+    spark: SparkSession, data_dir: str, forecast_year: int = 2023, history_years: int = 5
+) -> DataFrame:
+    """Fit a line to each known city's last cohorts, and forecast the next year's new members."""
+    located = read_table(spark, data_dir, "members").where(all_present("city"))
+    return trend_forecast(located, CITY, range(forecast_year - history_years, forecast_year))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortlake.functions.paths import DATA_FILE_GLOB
+from cohortlake.sources.scratch import is_scratch
 from cohortlake.sources.storage import join_path, qualified_path
 
 # Reader options that pick a table's data files, and none of the strays beside them.
@@ -28,8 +29,12 @@ def quoted(identifier: str) -> str:
 
 
 def namespace_of(layer: str, location: str) -> str:
-    """The namespace for a dataset's folder in a layer, named after the folder's last part."""
-    return catalog_name(f"{layer}_{location.rstrip('/').rpartition('/')[2]}")
+    """The namespace for a dataset's folder in a layer, named after the folder's last part.
+
+    Scratch folders get a name of their own, so that a trial run never replaces a live table.
+    """
+    suffix = "_scratch" if is_scratch(location) else ""
+    return catalog_name(f"{layer}_{location.rstrip('/').rpartition('/')[2]}{suffix}")
 
 
 def qualified_name(namespace: str, table: str) -> str:

@@ -1,6 +1,7 @@
 """Working space under the shared folder that `spark.checkpoint.dir` names."""
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
@@ -31,7 +32,12 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that nothing else uses."""
-    return storage.join_path(shared_root(spark), f"{label}-{uuid.uuid4().hex}")
+    return storage.join_path(shared_root(spark), f"scratch-{uuid.uuid4().hex}-{label}")
+
+
+def is_scratch(path: str) -> bool:
+    """Whether a path lies in a folder from `new_folder`."""
+    return re.search("/scratch-[0-9a-f]{32}-", path) is not None
 
 
 @contextmanager

@@ -41,8 +41,8 @@ def count_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     def change(year: str, entries: Column) -> Column:
         return F.struct(F.col(year).alias("anio"), entries.alias("entries"))
 
-    moves = F.array(change("new_year", F.lit(1)), change("old_year", -F.col("was_known").cast("int")))
-    changes = members.select(*_KEY, F.inline(moves))
+    gain, loss = change("new_year", F.lit(1)), change("old_year", -F.col("was_known").cast("int"))
+    changes = members.select(*_KEY, F.inline(F.array(gain, loss)))
     counted = F.when(F.col("member_id").isNotNull(), F.col("entries")).otherwise(0)
     return changes.select(*FULL_PLACE, "anio", counted.alias(BY_PLACE.count_column), "entries")
 

@@ -10,6 +10,7 @@ import pytest
 from cohortlake.plans.bronze import (
     Outcome,
     catalog_table,
+    land_and_load,
     load_raw_folder,
     quarantine_folder,
     raw_to_bronze,
@@ -55,7 +56,7 @@ def expected_report(data_dir):
     files, records = read_rows(data_dir, "raw_files"), read_rows(data_dir, "raw_records")
     claims = Counter((file["dataset"], file["file_name"].split(".")[0].lower()) for file in files)
     for file in files:
-        texts = [record["record_text"] for record in records if record["file_id"] == file["file_id"]]
+        texts = [row["record_text"] for row in records if row["file_id"] == file["file_id"]]
         text = "\n".join([file["header_line"] or "", *texts])
         lines = sum(bool(line.strip(" ")) for line in text.split("\n"))
         table = file["file_name"].split(".")[0]
@@ -129,7 +130,7 @@ def test_refused_files_write_nothing_and_stop_no_other(lake):
     report = lake.load(files, formats={"damaged.gz": "csv", "packed.gz": "csv"})
 
     assert {name: result.outcome for name, result in report.items()} == outcomes
-    assert len([path for path in lake.bronze.iterdir() if not path.name.startswith(("_", "."))]) == 2
+    assert len(list(lake.bronze.glob("[!_.]*"))) == 2
     assert_rows(lake.table("A\u00f1o [1]"), [(1,)])
     assert lake.status()["status"] is False and "damaged.gz" in lake.status()["message"]
 
@@ -138,6 +139,13 @@ def test_a_file_without_a_table_name_cannot_overwrite_the_bronze_folder(spark, t
     files = source_tables(*(("o/n", name, "csv", "a", ["1"]) for name in (".csv", "t.csv")))
     report = raw_to_bronze(spark, tables(**files)).select("table_name", "outcome", "row_count")
     assert_rows(report, [("", "error", None), ("t", "loaded", 1)])
+    assert_rows(spark.table("bronze_o_n_scratch.t"), [(1,)])
+
+
+def test_a_query_leaves_the_live_tables_of_its_dataset_alone(spark, tables, tmp_path):
+    live = read_source(spark, tables(**source_tables(("o/n", "t.csv", "csv", "a", ["1"]))))
+    land_and_load(live, str(tmp_path / "live"))
+    raw_to_bronze(spark, tables(**source_tables(("o/n", "t.csv", "csv", "a", ["2"]))))
     assert_rows(spark.table("bronze_o_n.t"), [(1,)])
 
 
@@ -171,7 +179,8 @@ def test_a_declared_csv_keeps_bad_values_and_other_columns(lake):
 
 
 def test_a_declared_json_keeps_malformed_lines_unchanged_in_the_quarantine(spark, lake):
-    lake.load({"members.json": "\n".join(['{"member_id": "1"}', *BROKEN_JSON])}, declared=DECLARED_FILES)
+    text = "\n".join(['{"member_id": "1"}', *BROKEN_JSON])
+    lake.load({"members.json": text}, declared=DECLARED_FILES)
     assert_rows(lake.table("members").select("member_id", "city"), [(1, None)])
     quarantined = spark.read.parquet(quarantine_folder(str(lake.bronze), "members"))
     assert_rows(quarantined, [(line,) for line in BROKEN_JSON if line.strip()])

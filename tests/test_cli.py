@@ -7,6 +7,7 @@ import pytest
 
 from cohortlake.cli import main
 from cohortlake.plans.backfill import read_by_year
+from cohortlake.plans.layout import DATA_LAYERS
 from cohortlake.plans.silver import yearly_by_city
 from cohortlake.queries import named_queries
 from cohortlake.sources.tables import table_path
@@ -24,7 +25,7 @@ def test_the_single_steps_give_the_same_tables_as_a_refresh(spark, small_dir, tm
     run(f"refresh {source} --root {tmp_path}/whole")
     refreshed = bag(spark.table(served))
 
-    raw, bronze, silver = (tmp_path / name / "open_community" for name in ("raw", "bronze", "silver"))
+    raw, bronze, silver = (tmp_path / layer / "open_community" for layer in DATA_LAYERS)
     run(f"land {source} --root {tmp_path}")
     run(f"bronze --raw {raw} --bronze {bronze}")
     run(f"silver --members {bronze}/members --silver {silver}")
@@ -44,7 +45,8 @@ def test_plain_files_are_refreshed_and_their_bronze_feeds_the_reports(spark, tmp
     assert_rows(served, [("A", 2020, 2), ("B", 2020, 1)])
 
     bronze, top = tmp_path / "bronze" / "plain_files", str(tmp_path / "top")
-    run(f"query top_cities_per_year --tables {bronze} --output {top} " + '--parameters {"places":1}')
+    only_first = '--parameters {"places":1}'
+    run(f"query top_cities_per_year --tables {bronze} --output {top} {only_first}")
     assert_rows(spark.read.parquet(top), [(2020, 1, None, "x", "A", 2, 2 / 3)])
 
     run(f"inventory --root {spell(tmp_path)} --location {tmp_path}/inventory")

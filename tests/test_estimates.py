@@ -51,7 +51,8 @@ def test_cumulative_members(spark, data_dir):
 
 def test_sketches_stay_small_and_a_new_delivery_adds_to_them(spark, tmp_path):
     for delivery, first_id in ((1, 0), (2, 200_000), (2, 200_000)):
-        template = frame(spark, "members", [member(None, "A", 2019 + delivery, delivery_no=delivery)])
+        join = member(None, "A", 2019 + delivery, delivery_no=delivery)
+        template = frame(spark, "members", [join])
         ids = f"explode(sequence({first_id}L, {first_id + 299_999}L)) AS member_id"
         store_sketches(template.drop("member_id").selectExpr("*", ids), str(tmp_path))
 

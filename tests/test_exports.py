@@ -18,12 +18,14 @@ from tests.support import bag, tuples
 
 
 @pytest.mark.parametrize(
-    ("query", "table"), [(csv_bronze_roundtrip, "members"), (json_bronze_roundtrip, "interest_groups")]
+    ("query", "table"),
+    [(csv_bronze_roundtrip, "members"), (json_bronze_roundtrip, "interest_groups")],
 )
 def test_table_survives_the_round_trip(spark, data_dir, query, table):
     original, reloaded = read_table(spark, data_dir, table), query(spark, data_dir)
     assert reloaded.dtypes == original.dtypes
-    assert sorted(tuples(reloaded.toArrow()), key=repr) == sorted(tuples(original.toArrow()), key=repr)
+    before, after = (sorted(tuples(rows.toArrow()), key=repr) for rows in (original, reloaded))
+    assert after == before
 
 
 @pytest.mark.parametrize("file_format", EXPORTERS)

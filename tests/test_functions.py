@@ -58,7 +58,7 @@ def test_csv_records_split_at_commas_outside_quotes(spark):
 
 
 def test_only_one_complete_json_object_counts(spark):
-    complete = ["{}", ' {"a": {"b": [1]}}\r', '{"a": "]"}']
+    complete = ["{}", ' {"a": {"b": [1]}}\r', '{"a": "]"}', '{"a": 1, "a": 2}']
     texts = metadata_frame(spark, zip([*complete, *BROKEN_JSON, None]), "text string")
     rows, record = parse_objects(texts, "text")
     assert [row.text for row in rows.where(record.is_complete).collect()] == complete
@@ -69,7 +69,8 @@ def test_json_fields_take_only_their_own_kind(spark):
     rows, record = parse_objects(metadata_frame(spark, [(text,)], "text string"), "text")
 
     def read(reader):
-        return tuple(rows.select(*map(reader, ("n", "quoted", "real", "flag", "none", "N"))).first())
+        paths = ("n", "quoted", "real", "flag", "none", "N")
+        return tuple(rows.select(*map(reader, paths)).first())
 
     assert read(record.integer) == (5, 5, None, None, None, None)
     assert read(record.number) == (5.0, None, 5.0, None, None, None)
@@ -109,6 +110,6 @@ def test_local_time_follows_the_named_zone_only(spark, utc_time, shown):
 )
 def test_time_differences_ignore_daylight_saving(spark, start, end, marks):
     times = metadata_frame(spark, [(start, end)], "a timestamp_ntz, b timestamp_ntz")
-    measured = times.select(*(f(times.a, times.b) for f in (seconds_between, refresh_marks_between)))
-    seconds, found = measured.first()
+    ends = times.a, times.b
+    seconds, found = times.select(seconds_between(*ends), refresh_marks_between(*ends)).first()
     assert (float(seconds), found) == ((end - start).total_seconds(), marks)

@@ -103,7 +103,8 @@ def test_files_that_would_share_a_path_are_refused(land):
 
 
 def test_each_dataset_gets_a_status_record_that_lists_its_files(spark, land, tmp_path):
-    b, a, _ = land(*((*file, "csv", "id", []) for file in [("o/n", "b"), ("o/n", "a"), ("p/n", "c")]))
+    files = [("o/n", "b"), ("o/n", "a"), ("p/n", "c")]
+    b, a, _ = land(*((*file, "csv", "id", []) for file in files))
     assert json.loads((tmp_path / "lake/raw/o_n/_status.json").read_text()) == {
         "status": True,
         "message": f"Se han cargado Sactisfactoria mente los archivos: {a.path}, \n {b.path}",

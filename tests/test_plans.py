@@ -70,7 +70,10 @@ def test_no_report_pairs_all_rows_or_calls_python_per_row(spark, small_dir, name
 
 @pytest.mark.parametrize(
     ("name", "step"),
-    [("top_cities_per_year", "WindowGroupLimit .* Partial"), ("preview_first_joins", "TakeOrdered")],
+    [
+        ("top_cities_per_year", "WindowGroupLimit .* Partial"),
+        ("preview_first_joins", "TakeOrderedAndProject"),
+    ],
 )
 def test_each_task_passes_on_only_its_own_best_rows(spark, small_dir, name, step):
     assert re.search(step, plan_of(QUERIES[name](spark, small_dir)))

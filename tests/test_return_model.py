@@ -37,7 +37,8 @@ def test_every_member_gets_the_exact_label_and_a_probability(spark, data_dir):
 def test_a_return_counts_up_to_exactly_365_days_after_any_start(spark, tables):
     tick = timedelta(microseconds=1)
     starts = [datetime(2019, 1, 1, 2, 30) + timedelta(days=day) for day in range(500)]
-    pairs = [(start, start + gap) for start in starts for gap in (0 * tick, tick, YEAR, YEAR + tick)]
+    gaps = (0 * tick, tick, YEAR, YEAR + tick)
+    pairs = [(start, start + gap) for start in starts for gap in gaps]
     rows = [member(i, "A", None, joined=time) for i, pair in enumerate(pairs) for time in pair]
     data_dir = tables(members=rows)
     assert_rows(member_return_model(spark, data_dir).drop("score"), list(expected_labels(data_dir)))

@@ -67,6 +67,23 @@ def test_json_fields_at_any_depth_and_of_mixed_kinds(spark, tables):
     assert_rows(json_schema_inference(spark, data_dir), expected)
 
 
+def test_csv_values_at_the_edges_of_their_types(spark, tables):
+    types = {
+        "int": ["999999999", "2147483647", "-2147483648", "00000000000000000000007", "+1"],
+        "bigint": ["2147483648", "-2147483649", "9223372036854775807"],
+        "double": ["9223372036854775808", "1.", "-.5", "1e5"],
+        "date": ["2020-02-29"],
+        "timestamp": ["2020-02-29 23:59:59"],
+        "boolean": ["tRuE", "FALSE"],
+        "string": ["falser", "yes", "NaN", " 1", "-", "1d", "2019-02-29", "\u0667", "\u00e9"],
+    }
+    header = ",".join(f"{name}_{i}" for name in types for i in range(len(types[name])))
+    record = ",".join(value for values in types.values() for value in values)
+    data_dir = tables(**source_tables(("o/n", "t.csv", "csv", header, [record])))
+    found = csv_schema_inference(spark, data_dir).select("column_name", "data_type")
+    assert_rows(found, [(name, name.partition("_")[0]) for name in header.split(",")])
+
+
 def test_small_files_are_not_sampled(spark, data_dir):
     exact = csv_schema_inference(spark, data_dir).drop("ordinal")
     exact = exact.union(json_schema_inference(spark, data_dir))

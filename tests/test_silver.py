@@ -6,9 +6,7 @@ import pytest
 from cohortlake.operators.cohorts import passes
 from cohortlake.plans.backfill import backfill_years, read_by_year, store_by_year
 from cohortlake.plans.silver import (
-    BY_CITY,
     BY_CITY_FROM_VIEWS,
-    BY_PLACE,
     SILVER_TABLES,
     build_silver,
     table_counts,
@@ -62,7 +60,8 @@ def test_a_second_build_replaces_the_first_and_equals_single_builds(
 
     members = read_table(spark, awkward_dir, "members")
     for table in SILVER_TABLES:
-        assert bag(table.read(spark, str(tmp_path))) == bag(table_counts(members, table, exclusions))
+        alone = table_counts(members, table, exclusions)
+        assert bag(table.read(spark, str(tmp_path))) == bag(alone)
 
 
 def test_views_stay_queryable_by_name(spark, tables):
@@ -86,7 +85,8 @@ def test_even_an_empty_exclusion_list_drops_nulls(spark):
 def test_a_new_setting_needs_no_code(spark, tables):
     settings = parse_settings(
         """[{"name": "cities", "table": "members", "place": ["delivery_no", "country", "state"],
-             "entity": "city", "time": "joined", "period": "month", "exclusions": {"state": ["x"]}}]"""
+             "entity": "city", "time": "joined", "period": "month",
+             "exclusions": {"state": ["x"]}}]"""
     )
     counts = cohorts_from_settings(spark, tables(members=MEMBERS), settings)
     periods = [("ca", None, None), ("y", 2016, 1), ("y", 2017, 1)]

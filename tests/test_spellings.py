@@ -43,7 +43,8 @@ def test_only_rare_names_one_edit_away_in_the_same_state_are_typos(spark, tables
     typos = ["Alb", "lba", "Albaa", "Al\U0001f33fba", "Elba"]
     uses = {"Alba": 9, "ALBA ": 1, "Alma": 3, "Abla": 1, **dict.fromkeys(typos, 1)}
     members = [member(1, city, 2020) for city in Counter(uses).elements()]
-    fixes = city_spelling_fixes(spark, tables(members=[*members, member(1, "Alb", 2020, state="y")]))
+    elsewhere = member(1, "Alb", 2020, state="y")
+    fixes = city_spelling_fixes(spark, tables(members=[*members, elsewhere]))
 
     expected = [("x", "ALBA ", "Alba", "variant"), *(("x", typo, "Alba", "typo") for typo in typos)]
     assert_rows(fixes.select("state", "city", "suggested_city", "kind"), expected)

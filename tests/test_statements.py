@@ -13,7 +13,8 @@ def run(spark, statements, **settings):
 
 def test_settings_name_the_database_and_fill_parameters(spark):
     created = run(spark, ["CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)"] * 2, name="batches")
-    filled = run(spark, ["CREATE TABLE t USING parquet AS SELECT 1 AS n", "TABLE t"], database="batches")
+    statements = ["CREATE TABLE t USING parquet AS SELECT 1 AS n", "TABLE t"]
+    filled = run(spark, statements, database="batches")
 
     assert created.answer == filled.answer == "OK"
     assert [s.progress for s in filled.statements] == ["Query #1 complete!", "Query #2 complete!"]

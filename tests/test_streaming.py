@@ -1,6 +1,9 @@
 """Streaming jobs give the batch result across restarts, replays and late rows."""
 
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -27,8 +30,10 @@ class Stream:
         self.arrivals = Arrivals(spark, str(self.folder), table, files_per_batch=1, partitions=2)
 
     def arrive(self, rows):
-        path = self.folder / f"{len(list(self.folder.iterdir()))}.parquet"
-        pq.write_table(arrow_table(self.arrivals.table, rows), path)
+        name = f"{len(list(self.folder.iterdir()))}.parquet"
+        hidden = self.folder / f".{name}"
+        pq.write_table(arrow_table(self.arrivals.table, rows), hidden)
+        hidden.rename(self.folder / name)
         return self
 
     def run(self):
@@ -81,6 +86,21 @@ def test_a_stop_in_the_middle_of_a_batch_changes_nothing(
     assert stream.batches() == 3
 
 
+def test_a_job_with_an_interval_takes_new_files_until_it_is_stopped(spark, tmp_path):
+    stream = Stream(spark, tmp_path, maintain_first_joins, "members")
+    stream.arrivals = replace(stream.arrivals, interval="100 milliseconds")
+    deadline = time.monotonic() + 120
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream.run)
+        for done, year in enumerate((2020, 2018)):
+            stream.arrive([member(1, "A", year)])
+            while stream.batches() == done and not running.done() and time.monotonic() < deadline:
+                time.sleep(0.1)
+        for query in spark.streams.active:
+            query.stop()
+    assert_rows(running.result().select("member_id", "anio"), [(1, 2018)])
+
+
 def test_a_late_row_moves_its_member_and_empties_the_old_year(spark, tmp_path):
     stream = Stream(spark, tmp_path, maintain_yearly_counts, "members")
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.functions.values import parse_value
+from cohortlake.functions.values import parse_value, with_parsed
 
 _END_MARK = "end of record"
 
@@ -22,15 +22,19 @@ _KINDS = {
 }
 
 
+def _outermost(type_text: Column) -> Column:
+    return F.substring_index(F.substring_index(type_text, "<", 1), "(", 1)
+
+
 def variant_type(value: Column) -> Column:
     """The outermost type of a variant, like 'BIGINT' or 'OBJECT', without its parameters."""
-    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+    return _outermost(F.schema_of_variant(value))
 
 
-def json_kind(value: Column) -> Column:
-    """'string', 'number', 'boolean', 'object', 'array' or 'null' for a variant."""
+def json_kind(type_text: Column) -> Column:
+    """'string', 'number', 'boolean', 'object', 'array' or 'null' for a `schema_of_variant`."""
     kinds = F.create_map(*(F.lit(text) for pair in _KINDS.items() for text in pair))
-    return kinds[variant_type(value)]
+    return kinds[_outermost(type_text)]
 
 
 def object_entries(value: Column) -> Column:
@@ -74,7 +78,8 @@ class JsonObject:
 
     def integer(self, path: str, data_type: str = "bigint") -> Column:
         """An integer, bare or quoted, that fits the type."""
-        return parse_value(self._get_if(path, "string", "BIGINT", "STRING"), data_type)
+        bare = self._get_if(path, data_type, "BIGINT")
+        return F.coalesce(bare, parse_value(self.string(path), data_type))
 
     def time(self, path: str) -> Column:
         """A real time written 'yyyy-MM-dd HH:mm:ss'."""
@@ -113,14 +118,14 @@ def parse_objects(rows: DataFrame, column: str) -> tuple[DataFrame, JsonObject]:
     which `build_session` sets; without it such an object counts as incomplete.
     """
     source, parsed = F.col(column), f"_{column}_parsed"
+    # Most broken texts fail this test, which is far cheaper than an error in the parser.
+    trimmed = F.btrim(source, F.lit(" \t\r\n"))
+    has_braces = trimmed.startswith("{") & trimmed.endswith("}")
     # The parser ignores what follows the first value. In an array it has to read up to the mark.
     framed = F.try_parse_json(F.concat(F.lit("["), source, F.lit(f',"{_END_MARK}"]')))
-    is_one_object = (
-        source.rlike(r"\A\s*+\{")
-        & (F.try_variant_get(parsed, "$[1]", "string") == _END_MARK)
-        & F.try_variant_get(parsed, "$[2]", "variant").isNull()
-    )
-    variant = F.when(is_one_object, F.try_variant_get(parsed, "$[0]", "variant"))
-    # Filters are not pushed through a generator, where each would parse the text again.
-    parsed_once = rows.withColumn(parsed, F.explode(F.array(framed)))
-    return parsed_once.withColumn(parsed, variant), JsonObject(source, F.col(parsed))
+    first, second, third = (F.try_variant_get(parsed, f"$[{i}]", "variant") for i in range(3))
+    is_one_object = (second.try_cast("string") == _END_MARK) & third.isNull()
+
+    rows = with_parsed(rows, parsed, F.when(has_braces, framed))
+    rows = with_parsed(rows, parsed, F.when(is_one_object, first))
+    return rows, JsonObject(source, F.col(parsed))

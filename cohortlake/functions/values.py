@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER = r"[+-]?[0-9]++"
@@ -34,6 +34,15 @@ def parse_value(text: Column, data_type: str) -> Column:
     return F.when(is_spelled_as(text, data_type), text.try_cast(data_type))
 
 
+def with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is costly to compute, so that later filters reuse it.
+
+    The optimizer copies an ordinary column's expression into every filter on it, but not that of
+    a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def all_present(*columns: str) -> Column:
     """Whether none of the columns is null. Unlike `dropna`, this reaches the Parquet scan."""
     return reduce(and_, (F.col(column).isNotNull() for column in columns))

@@ -11,7 +11,7 @@ from cohortlake.sources.scratch import materialize, working_folder
 
 def store_by_year(members: DataFrame, location: str) -> None:
     """Overwrite the whole table with the counts of `members`."""
-    _write_years(table_counts(members, BY_CITY), location, "static")
+    _write_years(table_counts(members, BY_CITY), location, "STATIC")
 
 
 def read_by_year(spark: SparkSession, location: str) -> DataFrame:
@@ -30,7 +30,7 @@ def backfill_years(members: DataFrame, location: str, first_year: int, last_year
 
     with working_folder(spark, "backfill") as folder:
         counts = materialize(in_range, folder)
-        _write_years(counts, location, "dynamic")
+        _write_years(counts, location, "DYNAMIC")
         filled = {row.anio for row in collect_metadata(counts.select("anio").distinct(), "years")}
         # A dynamic overwrite passes over a year that has no rows any more.
         for year in set(range(first_year, last_year + 1)) - filled:

@@ -130,7 +130,7 @@ def _write_lines(
     is_past_header = F.coalesce(record_id > F.col("header_record_id"), record_id.isNotNull())
     header = F.when((F.col("position") == 0) & is_past_header, F.col("piece_header"))
     text = ordered.select(F.concat_ws("\n", header, "record_text"), FILE_COLUMN)
-    writer = text.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = text.write.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
     writer.partitionBy(FILE_COLUMN).text(folder, lineSep="\n")
 
 

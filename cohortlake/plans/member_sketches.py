@@ -21,7 +21,7 @@ def store_sketches(members: DataFrame, location: str) -> None:
     sketches = known.groupBy("delivery_no", "country", F.year("joined").alias("anio")).agg(
         distinct_sketch("member_id").alias("sketch")
     )
-    writer = sketches.write.option("partitionOverwriteMode", "dynamic")
+    writer = sketches.write.option("partitionOverwriteMode", "DYNAMIC")
     writer.parquet(location, mode="overwrite", partitionBy="delivery_no")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.csv_fields import header_names, split_record, unquote
-from cohortlake.functions.values import is_blank, parse_value
+from cohortlake.functions.values import is_blank, parse_value, with_parsed
 from cohortlake.plans.typed_bronze import MEMBERS_CSV
 from cohortlake.sources.scratch import new_folder
 from cohortlake.sources.source_files import Source, read_source
@@ -28,8 +28,7 @@ def faulty_records(source: Source, checked_columns: Mapping[str, str]) -> DataFr
         "file_id", "dataset", F.size(header).alias("expected"), F.array(*positions).alias("at")
     )
     records = source.records.where(~is_blank(F.col("record_text"))).join(files, "file_id")
-    # The generator keeps the filter below from splitting each record once per check.
-    split = records.withColumn("fields", F.explode(F.array(split_record(F.col("record_text")))))
+    split = with_parsed(records, "fields", split_record(F.col("record_text")))
 
     field_count = F.size("fields")
     reason = F.when(field_count < F.col("expected"), "too_few_fields")
@@ -37,13 +36,10 @@ def faulty_records(source: Source, checked_columns: Mapping[str, str]) -> DataFr
     for i, (name, data_type) in enumerate(checked_columns.items()):
         text = unquote(F.get("fields", F.col("at")[i]))
         reason = reason.when((text != "") & parse_value(text, data_type).isNull(), f"bad_{name}")
-    return split.select(
-        "record_id",
-        "dataset",
-        reason.alias("reason"),
-        field_count.alias("field_count"),
-        "record_text",
-    ).where(F.col("reason").isNotNull())
+    faulty = with_parsed(split, "reason", reason).where(F.col("reason").isNotNull())
+    return faulty.select(
+        "record_id", "dataset", "reason", field_count.alias("field_count"), "record_text"
+    )
 
 
 def quarantine_members(source: Source, location: str) -> DataFrame:

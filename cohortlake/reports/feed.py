@@ -28,8 +28,8 @@ def daily_fields(feed: DataFrame) -> DataFrame:
     shuffled.
     """
     messages, payload = parse_objects(feed, "payload")
-    kinds = F.transform_values(object_entries(payload.variant), lambda _, value: json_kind(value))
-    shape = F.to_json(kinds)
+    values = object_entries(payload.variant)
+    shape = F.to_json(F.transform_values(values, lambda _, value: F.schema_of_variant(value)))
     shapes = (
         messages.where(payload.is_complete)
         .select("message_id", F.col("sent_at").cast("date").alias("sent_day"), shape.alias("shape"))
@@ -37,10 +37,10 @@ def daily_fields(feed: DataFrame) -> DataFrame:
         .agg(F.count_distinct("message_id").alias("messages"))
     )
     days = shapes.groupBy("sent_day").agg(F.sum("messages").alias("day_total"))
-    entries = F.explode(F.from_json("shape", "map<string, string>")).alias("field_name", "kind")
+    entries = F.explode(F.from_json("shape", "map<string, string>")).alias("field_name", "type")
     fields = (
         shapes.select("sent_day", entries, "messages")
-        .groupBy("sent_day", "field_name", "kind")
+        .groupBy("sent_day", "field_name", json_kind(F.col("type")).alias("kind"))
         .agg(F.sum("messages").alias("messages"))
     )
     share = F.col("messages") / F.col("day_total")

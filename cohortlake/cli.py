@@ -19,10 +19,12 @@ from cohortlake.plans.refresh import file_steps, raw_folder_steps
 from cohortlake.plans.releases import refresh_release
 from cohortlake.plans.serving import publish_serving
 from cohortlake.plans.silver import build_silver
+from cohortlake.plans.statements import BATCH_OK, run_statements
 from cohortlake.plans.steps import DEFAULT_RETRY, RetryPolicy, Run, run_steps, utc_now
 from cohortlake.plans.typed_bronze import DECLARED_FILES, MEMBERS_CSV, MEMBERS_JSON
 from cohortlake.queries import named_queries
 from cohortlake.session import build_session
+from cohortlake.sources.metadata import metadata_frame
 from cohortlake.sources.source_files import read_source
 from cohortlake.streaming.alerts import maintain_alert_outbox
 from cohortlake.streaming.feed_activity import maintain_slot_counts
@@ -121,10 +123,20 @@ def _inventory(spark: SparkSession, args: Namespace) -> None:
     store_inventory(spark, args.root, args.location)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run SQL statements in order, up to the first that fails."""
+    statements = metadata_frame(spark, zip(args.statements), "value string")
+    batch = run_statements(statements, metadata_frame(spark, [[args.database]], "database string"))
+    for result in batch.statements:
+        print(result.progress or f"Query #{result.step} {result.status}")
+    if batch.answer != BATCH_OK:
+        raise SystemExit(batch.answer)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over the files it has not seen yet."""
     job, table = STREAMS[args.job]
-    job(Arrivals(spark, args.arrivals, table, interval=args.interval), args.location)
+    job(Arrivals(spark, args.arrivals, table, args.files_per_batch, args.interval), args.location)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -181,8 +193,13 @@ def build_parser() -> ArgumentParser:
     scope.add_argument("--years", type=int, nargs=2, metavar=("FIRST", "LAST"))
     scope.add_argument("--all-years", action="store_true")
 
+    sql = command("sql", _sql)
+    sql.add_argument("statements", nargs="+", metavar="STATEMENT")
+    sql.add_argument("--database", help="the database that is current while they run")
+
     stream = command("stream", _stream, "arrivals", "location")
     stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--files-per-batch", type=int, default=Arrivals.files_per_batch)
     stream.add_argument("--interval", help="keep running, with a batch every '15 minutes' or so")
 
     query = command("query", _query, "tables")

@@ -8,6 +8,9 @@ from cohortlake.sources import storage
 from cohortlake.sources.metadata import collect_metadata
 from cohortlake.sources.scratch import materialize, working_folder
 
+# The folders go by a copy of `anio`. Serving tables ignore folder names, so the files must keep it.
+_YEAR = "year"
+
 
 def store_by_year(members: DataFrame, location: str) -> None:
     """Overwrite the whole table with the counts of `members`."""
@@ -15,15 +18,16 @@ def store_by_year(members: DataFrame, location: str) -> None:
 
 
 def read_by_year(spark: SparkSession, location: str) -> DataFrame:
-    stored = spark.read.schema(BY_CITY.schema).parquet(location)
-    return stored.select("city", "anio", BY_CITY.count_column)
+    return spark.read.schema(BY_CITY.schema).parquet(location).drop(_YEAR)
 
 
 def backfill_years(members: DataFrame, location: str, first_year: int, last_year: int) -> None:
     """Recompute the years of an inclusive range; the files of all other years stay untouched."""
+    spark = members.sparkSession
     if first_year > last_year:
         raise ValueError(f"the range {first_year} to {last_year} holds no year")
-    spark = members.sparkSession
+    if any(entry.name.startswith("part-") for entry in storage.list_folder(spark, location)):
+        raise ValueError(f"{location} is not stored by year, so a backfill would double its rows")
     # Earlier joins decide who is not new in these years; later ones cannot matter.
     relevant = members.where(F.year("joined") <= last_year)
     in_range = table_counts(relevant, BY_CITY).where(F.col("anio") >= first_year)
@@ -34,11 +38,12 @@ def backfill_years(members: DataFrame, location: str, first_year: int, last_year
         filled = {row.anio for row in collect_metadata(counts.select("anio").distinct(), "years")}
         # A dynamic overwrite passes over a year that has no rows any more.
         for year in set(range(first_year, last_year + 1)) - filled:
-            year_folder = storage.partition_path(location, "anio", year)
+            year_folder = storage.partition_path(location, _YEAR, year)
             if storage.exists(spark, year_folder):
-                counts.drop("anio").limit(0).write.parquet(year_folder, mode="overwrite")
+                counts.limit(0).write.parquet(year_folder, mode="overwrite")
 
 
 def _write_years(counts: DataFrame, location: str, overwrite_mode: str) -> None:
-    writer = counts.hint("rebalance", "anio").write.option("partitionOverwriteMode", overwrite_mode)
-    writer.parquet(location, mode="overwrite", partitionBy="anio")
+    by_year = counts.withColumn(_YEAR, F.col("anio")).hint("rebalance", _YEAR)
+    writer = by_year.write.option("partitionOverwriteMode", overwrite_mode)
+    writer.parquet(location, mode="overwrite", partitionBy=_YEAR)

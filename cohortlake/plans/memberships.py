@@ -41,7 +41,8 @@ class MembershipStore:
     def apply_deliveries(self, members: DataFrame) -> list[int]:
         """Apply the deliveries that are not in the table yet, ascending, and return their numbers.
 
-        After a stop, calling this again goes on behind the last finished delivery.
+        After a stop, calling this again goes on behind the last finished delivery. A new delivery
+        with a lower number than that one is refused.
         """
         fresh = members.where(~F.col("delivery_no").isin(sorted(self._table.merged_batches())))
         deliveries = collect_metadata(fresh.select("delivery_no").distinct(), "deliveries")

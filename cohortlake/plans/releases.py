@@ -9,6 +9,7 @@ latest execution date, so they switch together and only to complete data.
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlake.plans.serving import SERVING_TABLES
 from cohortlake.plans.silver import STACKED_SCHEMA, stacked_counts
@@ -17,6 +18,15 @@ from cohortlake.sources import catalog, storage
 
 CURRENT_RELEASE_TABLE = "current_release"
 
+# Every row says which run wrote it, so a reader can tell how fresh the counts are.
+RELEASE_SCHEMA = f"{STACKED_SCHEMA}, execution_date timestamp_ntz"
+
+
+def current_release_table(silver_location: str) -> str:
+    """The catalog table with the rows of the release that is being served."""
+    namespace = catalog.namespace_of("silver", silver_location)
+    return catalog.qualified_name(namespace, CURRENT_RELEASE_TABLE)
+
 
 def release_folder(silver_location: str, release: str) -> str:
     return storage.join_path(silver_location, "releases", release)
@@ -29,7 +39,8 @@ def _seals_folder(silver_location: str) -> str:
 def write_release(members: DataFrame, run: Run) -> str:
     """Write the run's counts where no reader looks yet, and return the release's name."""
     release = f"{run.label}-{uuid.uuid4().hex}"
-    counts = stacked_counts(members)
+    execution_date = F.lit(run.execution_date.isoformat()).cast("timestamp_ntz")
+    counts = stacked_counts(members).withColumn("execution_date", execution_date)
     counts.write.parquet(release_folder(run.layout.silver, release))
     return release
 
@@ -45,20 +56,20 @@ def sealed_releases(spark: SparkSession, silver_location: str) -> list[str]:
 
 def read_release(spark: SparkSession, silver_location: str, release: str) -> DataFrame:
     """All tables of one release, for a reader whose several queries must agree."""
-    return spark.read.schema(STACKED_SCHEMA).parquet(release_folder(silver_location, release))
+    return spark.read.schema(RELEASE_SCHEMA).parquet(release_folder(silver_location, release))
 
 
 def publish_release(spark: SparkSession, silver_location: str, release: str) -> str:
     """Seal a written release, serve the latest sealed one, and return that one's name."""
     storage.write_text(spark, storage.join_path(_seals_folder(silver_location), release))
     namespace = catalog.ensure_namespace(spark, "silver", silver_location)
-    pointer = catalog.qualified_name(namespace, CURRENT_RELEASE_TABLE)
+    pointer = current_release_table(silver_location)
 
     # Another run may seal and publish between the look and the switch, so look again after it.
     served = None
     while served != (latest := sealed_releases(spark, silver_location)[-1]):
         folder = release_folder(silver_location, latest)
-        catalog.point_table_at(spark, pointer, STACKED_SCHEMA, folder)
+        catalog.point_table_at(spark, pointer, RELEASE_SCHEMA, folder)
         served = latest
 
     for table in SERVING_TABLES:

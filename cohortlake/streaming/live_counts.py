@@ -15,6 +15,7 @@ from cohortlake.plans.layout import scratch_layout
 from cohortlake.plans.serving import SERVED_BY_PLACE, serve_folder
 from cohortlake.plans.silver import BY_PLACE
 from cohortlake.sources.catalog import ensure_namespace
+from cohortlake.sources.metadata import metadata_frame
 from cohortlake.sources.storage import join_path
 from cohortlake.streaming.live_first_joins import first_join_table
 from cohortlake.streaming.runtime import Arrivals, replay
@@ -83,7 +84,11 @@ def maintain_yearly_counts(
     joins = members.stream().where(passes(exclusions)).select(*_KEY, "joined")
     writer = joins.writeStream.foreachBatch(lambda batch, _: apply_batch(spark, batch, location))
     members.run(writer, location)
-    return spark.table(SERVED_BY_PLACE.catalog_name(location))
+    served = SERVED_BY_PLACE.catalog_name(location)
+    if not spark.catalog.tableExists(served):
+        # No file has arrived since the catalog was set up. An empty batch serves what is stored.
+        apply_batch(spark, metadata_frame(spark, [], joins.schema.toDDL()), location)
+    return spark.table(served)
 
 
 def stream_yearly_by_place(spark: SparkSession, data_dir: str) -> DataFrame:

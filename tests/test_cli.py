@@ -61,6 +61,12 @@ def test_an_upsert_applies_each_delivery_once(tables, tmp_path, capsys):
         assert capsys.readouterr().out == f"applied deliveries: {applied}\n"
 
 
+def test_statements_are_reported_and_a_failure_ends_the_command(spark, capsys):
+    with pytest.raises(SystemExit, match="no_such_table"):
+        main(["sql", "SELECT 1", "TABLE no_such_table", "SELECT 2"])
+    assert capsys.readouterr().out == "Query #1 complete!\nQuery #2 failed\nQuery #3 skipped\n"
+
+
 def test_failures_end_with_an_error_code(spark, tables, tmp_path):
     data_dir = tables(**source_tables(("o/n", "notes.xml", "xml", None, ["<a/>"])))
     refresh = f"refresh --tables {data_dir} --dataset o/n --root {tmp_path} --retries 0"

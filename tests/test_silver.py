@@ -5,7 +5,9 @@ import pytest
 
 from cohortlake.operators.cohorts import passes
 from cohortlake.plans.backfill import backfill_years, read_by_year, store_by_year
+from cohortlake.plans.serving import SERVED_BY_CITY, publish_serving
 from cohortlake.plans.silver import (
+    BY_CITY,
     BY_CITY_FROM_VIEWS,
     SILVER_TABLES,
     build_silver,
@@ -107,7 +109,7 @@ def test_backfill_replaces_its_years_and_touches_no_other_file(spark, tmp_path):
     others = {
         path: changed
         for path, changed in data_files(tmp_path).items()
-        if path.parent.name not in ("anio=2018", "anio=2019")
+        if path.parent.name not in ("year=2018", "year=2019")
     }
 
     for _ in range(2):
@@ -118,6 +120,19 @@ def test_backfill_replaces_its_years_and_touches_no_other_file(spark, tmp_path):
         assert len(others) == 3 and others.items() <= data_files(tmp_path).items()
 
 
+def test_the_served_table_can_be_backfilled_once_it_is_stored_by_year(spark, tmp_path):
+    silver, members = str(tmp_path), frame(spark, "members", MEMBERS)
+    grown = frame(spark, "members", [*MEMBERS, member(9, "B", 2016)])
+    BY_CITY.overwrite(table_counts(members, BY_CITY), silver)
+    with pytest.raises(ValueError, match="not stored by year"):
+        backfill_years(grown, BY_CITY.folder(silver), 2016, 2016)
+
+    store_by_year(members, BY_CITY.folder(silver))
+    backfill_years(grown, BY_CITY.folder(silver), 2016, 2016)
+    publish_serving(spark, silver, [SERVED_BY_CITY])
+    assert_rows(spark.table(SERVED_BY_CITY.catalog_name(silver)), [*CITY_COUNTS, ("B", 2016, 1)])
+
+
 def test_backfill_refuses_a_reversed_range(spark, tmp_path):
     with pytest.raises(ValueError, match="no year"):
         backfill_years(frame(spark, "members", MEMBERS), str(tmp_path), 2020, 2018)

@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cohortlake.cli import STREAMS
 from cohortlake.equivalent_sql import equivalent_sql
 from cohortlake.reports.run_log import failure_alerts
+from cohortlake.sources.catalog import namespace_of
 from cohortlake.sources.merge_table import MergeTable
 from cohortlake.streaming.alerts import ALERT_KEY, maintain_alert_outbox, stream_failure_alerts
 from cohortlake.streaming.feed_activity import maintain_slot_counts, stream_quarter_hour_joins
@@ -86,6 +88,18 @@ def test_a_stop_in_the_middle_of_a_batch_changes_nothing(
     assert stream.batches() == 3
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_job_without_any_file_has_an_empty_result(spark, tmp_path, name):
+    assert Stream(spark, tmp_path, *STREAMS[name]).run().isEmpty()
+
+
+def test_stored_counts_are_served_again_in_a_new_catalog(spark, tmp_path):
+    stream = Stream(spark, tmp_path, maintain_yearly_counts, "members")
+    stream.arrive([member(1, "A", 2020)]).run()
+    spark.sql(f"DROP NAMESPACE {namespace_of('silver', str(stream.location))} CASCADE")
+    assert_rows(stream.run(), [("us", "x", "A", 2020, 1)])
+
+
 def test_a_job_with_an_interval_takes_new_files_until_it_is_stopped(spark, tmp_path):
     stream = Stream(spark, tmp_path, maintain_first_joins, "members")
     stream.arrivals = replace(stream.arrivals, interval="100 milliseconds")

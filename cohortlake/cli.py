@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from cohortlake.plans.backfill import backfill_years, store_by_year
 from cohortlake.plans.bronze import Outcome, load_raw_folder
+from cohortlake.plans.first_join_store import FirstJoinStore
 from cohortlake.plans.inventory import store_inventory
 from cohortlake.plans.landing import land_files
 from cohortlake.plans.layout import DatasetLayout
@@ -18,7 +19,8 @@ from cohortlake.plans.memberships import MembershipStore
 from cohortlake.plans.refresh import file_steps, raw_folder_steps
 from cohortlake.plans.releases import refresh_release
 from cohortlake.plans.serving import publish_serving
-from cohortlake.plans.silver import build_silver
+from cohortlake.plans.serving_check import check_declarations
+from cohortlake.plans.silver import SILVER_TABLES, build_silver
 from cohortlake.plans.statements import BATCH_OK, run_statements
 from cohortlake.plans.steps import DEFAULT_RETRY, RetryPolicy, Run, run_steps, utc_now
 from cohortlake.plans.typed_bronze import DECLARED_FILES, MEMBERS_CSV, MEMBERS_JSON
@@ -78,7 +80,12 @@ def _silver(spark: SparkSession, args: Namespace) -> None:
 
 
 def _serve(spark: SparkSession, args: Namespace) -> None:
-    """Publish the silver folders as serving tables."""
+    """Publish the silver folders as serving tables, if they hold the columns they should."""
+    expected = {table.name: table.columns for table in SILVER_TABLES}
+    mismatches = check_declarations(spark, args.silver, expected).where("finding <> 'ok'")
+    if not mismatches.isEmpty():
+        mismatches.show(truncate=False)
+        raise SystemExit("nothing was published")
     publish_serving(spark, args.silver)
 
 
@@ -118,6 +125,15 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
     print(f"applied deliveries: {store.apply_deliveries(spark.read.parquet(args.members))}")
 
 
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge an export or feed messages into the stored first joins per city."""
+    store = FirstJoinStore(spark, args.location)
+    if args.members:
+        store.load_members(spark.read.parquet(args.members))
+    else:
+        store.merge_feed(spark.read.parquet(args.feed))
+
+
 def _inventory(spark: SparkSession, args: Namespace) -> None:
     """Store a lake's run log and file listing as input tables for the operations reports."""
     store_inventory(spark, args.root, args.location)
@@ -193,6 +209,10 @@ def build_parser() -> ArgumentParser:
     scope.add_argument("--years", type=int, nargs=2, metavar=("FIRST", "LAST"))
     scope.add_argument("--all-years", action="store_true")
 
+    merged = command("merge", _merge, "location").add_mutually_exclusive_group(required=True)
+    merged.add_argument("--members", help=REQUIRED_OPTIONS["members"])
+    merged.add_argument("--feed", help="feed messages, a Parquet file or folder")
+
     sql = command("sql", _sql)
     sql.add_argument("statements", nargs="+", metavar="STATEMENT")
     sql.add_argument("--database", help="the database that is current while they run")

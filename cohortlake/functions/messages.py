@@ -8,6 +8,7 @@ from cohortlake.functions.clock import local_time_text
 # Wording, channel and time zone of the messages. Consumers match on them, spelling included.
 FILES_LOADED = "Se han cargado Sactisfactoria mente los archivos: "
 FILE_SEPARATOR = ", \n "
+LOAD_FAILED = "Se ha presetando el siguiente error: \n "
 SUCCESS_NOTICE = "Se ha actualizado la db"
 NOTICE_CHANNEL = "#monitoring"
 ALERT_TEMPLATE = ":x: Task Failed.\n*Task*: %s\n*Dag*: %s\n*Execution Time*: %s"

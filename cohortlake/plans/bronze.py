@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.plans.landing import FILE_COLUMN, land_files
 from cohortlake.plans.layout import DatasetLayout
-from cohortlake.plans.status import describe_error, emit_status, files_loaded_message
+from cohortlake.plans.status import describe_error, emit_failure, emit_success
 from cohortlake.session import run_concurrently
 from cohortlake.sources import catalog, storage
 from cohortlake.sources.declared_files import (
@@ -196,10 +196,10 @@ def _store_report(spark: SparkSession, results: Sequence[LoadResult], location:
     storage.write_text(spark, storage.join_path(location, REPORT_FILE), report)
     failures = [f"{r.file_name}: {r.message}" for r in results if r.outcome is not Outcome.LOADED]
     if failures:
-        message = "Files not loaded: " + "; ".join(failures)
+        emit_failure(spark, location, __name__, "; ".join(failures))
     else:
-        message = files_loaded_message(table_folder(location, r.table_name) for r in results)
-    emit_status(spark, location, __name__, not failures, message)
+        tables = (table_folder(location, result.table_name) for result in results)
+        emit_success(spark, location, __name__, tables)
 
 
 def land_and_load(

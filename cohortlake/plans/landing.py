@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.values import all_present, is_blank
 from cohortlake.plans.layout import DatasetLayout, schema_name
-from cohortlake.plans.status import describe_error, emit_status, files_loaded_message
+from cohortlake.plans.status import describe_error, emit_failure, emit_success
 from cohortlake.session import run_concurrently, run_together
 from cohortlake.sources import storage
 from cohortlake.sources.metadata import collect_metadata, metadata_frame, stack
@@ -87,9 +87,9 @@ def _land_dataset(source: Source, folder: str, tasks: int | None) -> list[Landed
     try:
         landed = _write_dataset(source, folder, tasks)
     except Exception as error:
-        emit_status(spark, folder, __name__, False, describe_error(error))
+        emit_failure(spark, folder, __name__, describe_error(error))
         raise
-    emit_status(spark, folder, __name__, True, files_loaded_message(item.path for item in landed))
+    emit_success(spark, folder, __name__, (item.path for item in landed))
     return landed
 
 
@@ -167,12 +167,8 @@ def describe_landed(spark: SparkSession, landed: Sequence[LandedFile]) -> DataFr
     key = ["dataset", FILE_COLUMN]
     totals = (
         _landed_lines(spark, landed)
-        .groupBy(*key, "piece")
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum(F.octet_length("value") + 1).alias("bytes"),
-            F.bool_or(~is_blank(F.col("value"))).alias("has_text"),
-        )
+        .groupBy(*key, "piece", "bytes")
+        .agg(F.count("*").alias("lines"), F.bool_or(~is_blank(F.col("value"))).alias("has_text"))
         .groupBy(*key)
         .agg(
             F.sum("lines").alias("lines"),
@@ -191,16 +187,18 @@ def describe_landed(spark: SparkSession, landed: Sequence[LandedFile]) -> DataFr
 
 
 def _landed_lines(spark: SparkSession, landed: Sequence[LandedFile]) -> DataFrame:
+    """Every landed line, with its dataset and file, and the name and size of its piece."""
     schema = f"value string, {FILE_COLUMN} string"
 
     def read(dataset: str, folder: str) -> DataFrame:
         paths = [storage.literal_path(item.path) for item in landed if item.file.dataset == dataset]
         lines = spark.read.schema(schema).option("basePath", folder).text(paths, lineSep="\n")
-        return lines.withColumns({"dataset": F.lit(dataset), "piece": F.col("_metadata.file_name")})
+        piece = {"piece": F.col("_metadata.file_name"), "bytes": F.col("_metadata.file_size")}
+        return lines.withColumns({"dataset": F.lit(dataset), **piece})
 
     folders = {item.file.dataset: item.raw_folder for item in landed}
     frames = map(read, folders, folders.values())
-    return stack(spark, frames, f"{schema}, dataset string, piece string")
+    return stack(spark, frames, f"{schema}, dataset string, piece string, bytes bigint")
 
 
 def _line_feeds(text: str) -> Column:

@@ -5,7 +5,7 @@ their places. Two tables go by city name alone and filter nothing; they differ o
 the count. The third goes by country, state and city and leaves out the excluded places.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +37,14 @@ class SilverTable:
     is_sorted: bool = False
     is_filtered: bool = False
 
+    @property
+    def columns(self) -> Mapping[str, str]:
+        """The stored type of every column."""
+        return {**dict.fromkeys(self.place, "string"), "anio": "int", self.count_column: "bigint"}
+
     @property
     def schema(self) -> str:
-        places = ", ".join(f"{column} string" for column in self.place)
-        return f"{places}, anio int, {self.count_column} bigint"
+        return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
     def folder(self, silver_location: str) -> str:
         return storage.join_path(silver_location, self.name)

@@ -1,4 +1,4 @@
-"""The JSON status record with which a job tells its scheduler how it went."""
+"""The JSON status record that a job logs, and stores in its folder, to say how it went."""
 
 import json
 import logging
@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
 
-from cohortlake.functions.messages import FILE_SEPARATOR, FILES_LOADED
+from cohortlake.functions.messages import FILE_SEPARATOR, FILES_LOADED, LOAD_FAILED
 from cohortlake.sources import storage
 
 logger = logging.getLogger(__name__)
@@ -28,21 +28,23 @@ class StatusRecord:
         return json.dumps(asdict(self))
 
 
-def files_loaded_message(paths: Iterable[str]) -> str:
-    return FILES_LOADED + FILE_SEPARATOR.join(sorted(paths))
-
-
 def describe_error(error: Exception) -> str:
     """An error's type and message, without the JVM stack trace that Spark may append."""
     message = str(error).partition("\n\tat ")[0].strip()
     return f"{type(error).__name__}: {message}"
 
 
-def emit_status(
-    spark: SparkSession, folder: str, job: str, succeeded: bool, message: str
-) -> StatusRecord:
-    """Log a job's status record and store it in the folder that the job filled."""
+def emit_success(spark: SparkSession, folder: str, job: str, paths: Iterable[str]) -> None:
+    """Report that a job filled a folder, listing the paths that it wrote."""
+    _emit(spark, folder, job, True, FILES_LOADED + FILE_SEPARATOR.join(sorted(paths)))
+
+
+def emit_failure(spark: SparkSession, folder: str, job: str, reason: str) -> None:
+    """Report why a job could not fill a folder completely."""
+    _emit(spark, folder, job, False, LOAD_FAILED + reason)
+
+
+def _emit(spark: SparkSession, folder: str, job: str, succeeded: bool, message: str) -> None:
     record = StatusRecord(succeeded, message, job, spark.sparkContext.applicationId)
     storage.write_text(spark, storage.join_path(folder, STATUS_FILE), record.to_json() + "\n")
     logger.info("%s", record.to_json())
-    return record

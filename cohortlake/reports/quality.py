@@ -74,6 +74,7 @@ def column_profiles(members: DataFrame) -> DataFrame:
     frequencies = members.groupingSets(value_sets, "delivery_no", *PROFILED_COLUMNS).agg(
         column_name.alias("column_name"), F.count("*").alias("rows")
     )
+    # Each row holds a value of one column only; the other columns are null.
     is_filled = ~F.least(*(F.col(column).isNull() for column in PROFILED_COLUMNS))
     text = F.coalesce(*FULL_PLACE)
     return frequencies.groupBy("delivery_no", "column_name").agg(

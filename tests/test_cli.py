@@ -7,8 +7,9 @@ import pytest
 
 from cohortlake.cli import main
 from cohortlake.plans.backfill import read_by_year
+from cohortlake.plans.first_join_store import FirstJoinStore, first_join_upsert
 from cohortlake.plans.layout import DATA_LAYERS
-from cohortlake.plans.silver import yearly_by_city
+from cohortlake.plans.silver import SILVER_TABLES, yearly_by_city
 from cohortlake.queries import named_queries
 from cohortlake.sources.tables import table_path
 from cohortlake.streaming.live_first_joins import first_join_table
@@ -61,6 +62,22 @@ def test_an_upsert_applies_each_delivery_once(tables, tmp_path, capsys):
         assert capsys.readouterr().out == f"applied deliveries: {applied}\n"
 
 
+def test_merges_in_any_order_give_the_upserted_first_joins(spark, small_dir, tmp_path):
+    run(f"merge --feed {table_path(small_dir, 'member_feed')} --location {tmp_path}")
+    run(f"merge --members {table_path(small_dir, 'members')} --location {tmp_path}")
+    stored = FirstJoinStore(spark, str(tmp_path)).read()
+    assert bag(stored) == bag(first_join_upsert(spark, small_dir))
+
+
+def test_folders_with_other_columns_are_not_served(spark, tmp_path, capsys):
+    for table in SILVER_TABLES:
+        spark.range(1).write.parquet(table.folder(f"{tmp_path}/foreign"))
+    with pytest.raises(SystemExit, match="nothing was published"):
+        run(f"serve --silver {tmp_path}/foreign")
+    assert capsys.readouterr().out.count("missing_column") == 11
+    assert not spark.catalog.databaseExists("silver_foreign")
+
+
 def test_statements_are_reported_and_a_failure_ends_the_command(spark, capsys):
     with pytest.raises(SystemExit, match="no_such_table"):
         main(["sql", "SELECT 1", "TABLE no_such_table", "SELECT 2"])

@@ -89,6 +89,12 @@ def test_blank_pieces_before_the_first_line_get_no_header(spark, land):
     assert_rows(describe_landed(spark, landed), [("o/n", "a.csv", "raw/o_n", 81, 123)])
 
 
+def test_a_byte_order_mark_lands_and_is_counted(spark, land):
+    landed = land(("o/n", "a", "csv", "\ufeffid", ["1"]), ("o/n", "b", "json", None, ["\ufeff{}"]))
+    report = describe_landed(spark, landed).select("file_name", "data_lines", "data_bytes")
+    assert_rows(report, [("a", 1, 2), ("b", 1, 6)])
+
+
 def test_no_name_leaves_its_folder(spark, land, tmp_path):
     names = ["..", "../up.csv", ".keep", "_x", "*.csv", "a:b {1}+%20.csv", "a\u00f1o 2021.csv"]
     landed = land(*(("..", name, "csv", None, ["x"]) for name in names))

@@ -66,6 +66,7 @@ def publish_release(spark: SparkSession, silver_location: str, release: str) ->
     pointer = current_release_table(silver_location)
 
     # Another run may seal and publish between the look and the switch, so look again after it.
+    # Until then readers may get the older release, which is just as complete.
     served = None
     while served != (latest := sealed_releases(spark, silver_location)[-1]):
         folder = release_folder(silver_location, latest)

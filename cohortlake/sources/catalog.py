@@ -5,7 +5,9 @@ Folders are made absolute first, since a catalog would place a relative one in i
 
 import hashlib
 import re
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -68,16 +70,31 @@ def point_table_at(spark: SparkSession, name: str, schema: str, folder: str) ->
     A table that already has these columns is moved in one step, so readers never miss it.
     """
     columns, folder = StructType.fromDDL(schema), qualified_path(spark, folder)
-    if spark.catalog.tableExists(name):
-        if spark.table(name).schema == columns:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", args={"folder": folder})
-            spark.catalog.refreshTable(name)
-            return
-        spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, folder, "parquet", columns, **DATA_FILE_OPTIONS)
+    if spark.catalog.tableExists(name) and spark.table(name).schema != columns:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def create() -> None:
+        spark.catalog.createTable(name, folder, "parquet", columns, **DATA_FILE_OPTIONS)
+
+    if not _create_if_absent(spark, name, create):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", args={"folder": folder})
+        spark.catalog.refreshTable(name)
 
 
 def define_view(spark: SparkSession, name: str, query: str) -> None:
     """Create a permanent view or change it in place; CREATE OR REPLACE would drop it first."""
-    verb = "ALTER VIEW" if spark.catalog.tableExists(name) else "CREATE VIEW IF NOT EXISTS"
-    spark.sql(f"{verb} {name} AS {query}")
+    if not _create_if_absent(spark, name, lambda: spark.sql(f"CREATE VIEW {name} AS {query}")):
+        spark.sql(f"ALTER VIEW {name} AS {query}")
+
+
+def _create_if_absent(spark: SparkSession, name: str, create: Callable[[], object]) -> bool:
+    """Whether this call created the table or view. Another run may get there at the same time."""
+    if spark.catalog.tableExists(name):
+        return False
+    try:
+        create()
+    except AnalysisException as error:
+        if error.getCondition() == "TABLE_OR_VIEW_ALREADY_EXISTS":
+            return False
+        raise
+    return True

@@ -19,7 +19,7 @@ from cohortlake.plans.serving import SERVED_BY_CITY, SERVING_TABLES, publish_ser
 from cohortlake.plans.serving_check import check_declarations
 from cohortlake.plans.silver import BY_CITY, SILVER_TABLES, table_counts
 from cohortlake.plans.steps import Run
-from cohortlake.session import temporary_settings
+from cohortlake.session import run_concurrently, temporary_settings
 from cohortlake.sources.metadata import metadata_frame
 from tests.support import assert_rows, data_files, frame, member
 
@@ -121,6 +121,13 @@ def test_a_slow_run_neither_shows_early_nor_replaces_a_later_one(spark, layout):
     assert [row.member_count for row in pinned.collect()] == [1, 1, 1]
 
 
+def test_the_very_first_releases_can_be_published_at_the_same_time(spark, layout):
+    runs = {day: Run(layout, datetime(2023, 1, day)) for day in (2, 4, 1, 3)}
+    written = [write_release(cohort_of(spark, day), run) for day, run in runs.items()]
+    run_concurrently(spark, lambda release: publish_release(spark, layout.silver, release), written)
+    assert served_counts(spark, layout.silver) == [4, 4, 4]
+
+
 def test_a_reader_sees_whole_releases_while_runs_overlap(spark, layout):
     refresh_release(cohort_of(spark, 1), Run(layout, datetime(2023, 1, 1)))
     finished = threading.Event()

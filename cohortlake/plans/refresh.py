@@ -65,7 +65,10 @@ def raw_folder_steps(
     members: DeclaredFile = MEMBERS_CSV,
     formats: Mapping[str, str] | None = None,
 ) -> Steps:
-    """The steps of a refresh whose files already lie in the dataset's raw folder."""
+    """The steps of a refresh whose files already lie in the dataset's raw folder.
+
+    `formats` lists the delivered files with their formats; without it extensions decide.
+    """
     return {
         "bronze": lambda: _load_with_members(spark, layout, members, formats),
         **_publishing_steps(spark, layout, SERVING_TABLES),
@@ -106,7 +109,8 @@ def _load_with_members(
     """Load all files, and fail unless members loaded; silver would be built on the last load's."""
     results = load_raw_folder(spark, layout.raw, layout.bronze, formats, [members, GROUPS_CSV])
     result = next((result for result in results if result.file_name == members.file_name), None)
-    if result is None or result.outcome is Outcome.EMPTY_FILE:
+    is_left_over = formats is not None and members.file_name not in formats
+    if result is None or is_left_over or result.outcome is Outcome.EMPTY_FILE:
         raise NoMembersError(f"the members file of {layout.dataset} is missing or empty")
     if result.outcome is not Outcome.LOADED:
         raise RuntimeError(f"{result.file_name} of {layout.dataset}: {result.message}")

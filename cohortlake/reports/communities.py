@@ -34,19 +34,22 @@ def group_links(members: DataFrame) -> DataFrame:
     )
 
 
-def group_communities(members: DataFrame) -> DataFrame:
-    """Each group's community, named by its lowest group, with its size and earliest join."""
-    with working_folder(members.sparkSession, "communities") as folder:
-        links = materialize(group_links(members), folder)
+def group_communities(members: DataFrame, folder: str | None = None) -> DataFrame:
+    """Each group's community, named by its lowest group, with its size and earliest join.
+
+    The result is stored under `folder`, which the caller owns.
+    """
+    with working_folder(members.sparkSession, "communities") as work:
+        links = materialize(group_links(members), work)
         edges = links.select("group_id", "home_group").toDF("left", "right")
-        labels = connected_components(edges, folder).withColumnRenamed("node", "group_id")
+        labels = connected_components(edges, work).withColumnRenamed("node", "group_id")
 
         groups = links.groupBy("group_id").agg(
             F.sum("members").alias("members"), F.min("founded").alias("founded")
         )
         component = F.coalesce("component", "group_id")
         labelled = groups.join(labels, "group_id", "left").withColumn("component", component)
-        labelled = materialize(labelled, folder)
+        labelled = materialize(labelled, work)
         communities = labelled.groupBy("component").agg(
             F.min("group_id").alias("community_id"),
             F.count("*").alias("community_groups"),
@@ -54,9 +57,9 @@ def group_communities(members: DataFrame) -> DataFrame:
             F.min("founded").alias("founded"),
         )
         placed = join_summary(labelled.select("group_id", "component"), communities, ["component"])
-        return materialize(placed.drop("component"))
+        return materialize(placed.drop("component"), folder)
 
 
-def member_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_communities(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The sets of groups that shared members link, as an alternative to cities for cohorts."""
-    return group_communities(read_table(spark, data_dir, "members"))
+    return group_communities(read_table(spark, data_dir, "members"), folder)

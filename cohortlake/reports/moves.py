@@ -39,14 +39,19 @@ def city_flows(members: DataFrame) -> DataFrame:
     )
 
 
-def attraction_scores(members: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Every city with its moves in and out, and its PageRank over those moves as `score`."""
+def attraction_scores(
+    members: DataFrame, iterations: int, damping: float, folder: str | None = None
+) -> DataFrame:
+    """Every city with its moves in and out, and its PageRank over those moves as `score`.
+
+    The result is stored under `folder`, which the caller owns.
+    """
     counted = arrivals(members).groupBy("from_city", "to_city").count()
-    with working_folder(members.sparkSession, "attraction") as folder:
-        routes = materialize(counted.toDF("source", "target", "weight"), folder)
-        cities = materialize(_moves_per_city(routes), folder)
-        scores = pagerank(cities, routes.where(all_present("source")), iterations, damping, folder)
-        return materialize(cities.join(scores, "node").withColumnRenamed("node", "city"))
+    with working_folder(members.sparkSession, "attraction") as work:
+        routes = materialize(counted.toDF("source", "target", "weight"), work)
+        cities = materialize(_moves_per_city(routes), work)
+        scores = pagerank(cities, routes.where(all_present("source")), iterations, damping, work)
+        return materialize(cities.join(scores, "node").withColumnRenamed("node", "city"), folder)
 
 
 def _moves_per_city(routes: DataFrame) -> DataFrame:
@@ -68,7 +73,11 @@ def city_to_city_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_attraction_rank(
-    spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85
+    spark: SparkSession,
+    data_dir: str,
+    iterations: int = 20,
+    damping: float = 0.85,
+    folder: str | None = None,
 ) -> DataFrame:
     """Score cities by how strongly moves lead to them, directly or through other cities."""
-    return attraction_scores(read_table(spark, data_dir, "members"), iterations, damping)
+    return attraction_scores(read_table(spark, data_dir, "members"), iterations, damping, folder)

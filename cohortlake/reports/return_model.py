@@ -84,16 +84,22 @@ def score_returns(training: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def member_return_model(
-    spark: SparkSession, data_dir: str, first_test_year: int = 2020, last_year: int = 2021
+    spark: SparkSession,
+    data_dir: str,
+    first_test_year: int = 2020,
+    last_year: int = 2021,
+    folder: str | None = None,
 ) -> DataFrame:
     """Learn from the cohorts before `first_test_year`, and score all cohorts up to `last_year`.
 
     Later cohorts are left out because their first year is not over, so their outcome is unknown.
+    The examples are stored under `folder`, which must outlive the use of the result.
     """
     first_joins = first_joins_with_outcome(read_table(spark, data_dir, "members"))
     cohort = F.year("first_joined")
     split = F.when(cohort < first_test_year, "train").otherwise("test")
     settled = first_joins.where(cohort <= last_year).withColumn("split", split)
-    examples = materialize(with_features(settled, read_table(spark, data_dir, "interest_groups")))
+    groups = read_table(spark, data_dir, "interest_groups")
+    examples = materialize(with_features(settled, groups), folder)
     scored = score_returns(examples.where(F.col("split") == "train"), examples)
     return scored.select("member_id", "first_joined", "split", "returned", "score")

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.values import all_present, spelling_key
 from cohortlake.operators.cohorts import cohort_counts, count_by_period, dated_joins, first_seen
+from cohortlake.operators.joins import join_summary
 from cohortlake.places import FULL_PLACE
+from cohortlake.sources.scratch import materialize
 from cohortlake.sources.tables import read_table
 
 
@@ -66,12 +68,18 @@ def cohorts_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return level_cohorts(_identified_members(spark, data_dir), FULL_PLACE)
 
 
-def cohorts_normalized_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New members per city and year, whatever the name's case, spacing or Unicode form."""
-    members = read_table(spark, data_dir, "members").select(
-        spelling_key(F.col("city")).alias("city_key"), "member_id", "joined"
-    )
-    return cohort_counts(members, ["city_key"], "count_member")
+def cohorts_normalized_cities(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """New members per city and year, whatever the name's case, spacing or Unicode form.
+
+    Each distinct spelling is normalised once. They are stored under `folder`, so that their size
+    is known and decides whether they are broadcast.
+    """
+    members = read_table(spark, data_dir, "members")
+    keys = members.select("city").distinct().withColumn("city_key", spelling_key(F.col("city")))
+    keyed = join_summary(members, materialize(keys, folder), ["city"])
+    return cohort_counts(keyed, ["city_key"], "count_member")
 
 
 def cohorts_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,17 +24,18 @@ def _with_largest_neighbour(names: DataFrame) -> DataFrame:
     return offers.groupBy(*_NAME, "own").agg(F.max("neighbour").alias("neighbour"))
 
 
-def suggest_spellings(members: DataFrame, dominance: float) -> DataFrame:
+def suggest_spellings(members: DataFrame, dominance: float, folder: str | None = None) -> DataFrame:
     """Suggest the usual spelling for every city that is written otherwise in its state.
 
     A 'variant' differs only in case, spacing or Unicode form. A 'typo' is one edit away from a
     name with at least `dominance` times its rows. Among equally used spellings the greatest wins.
+    The counted spellings are stored under `folder`, which must outlive the use of the result.
     """
     if dominance <= 1:
         raise ValueError("a typo must be rarer than the name it is taken for")
     counted = members.groupBy(*FULL_PLACE).count()
     keyed = counted.withColumn("city_key", spelling_key(F.col("city")))
-    spellings = materialize(keyed.where(all_present("city_key")))
+    spellings = materialize(keyed.where(all_present("city_key")), folder)
 
     usual = F.max_by("city", F.struct("count", "city")).alias("city")
     own = F.struct(F.sum("count").alias("rows"), usual).alias("own")
@@ -51,6 +52,8 @@ def suggest_spellings(members: DataFrame, dominance: float) -> DataFrame:
     return fixes.where(F.col("city") != F.col("suggested_city"))
 
 
-def city_spelling_fixes(spark: SparkSession, data_dir: str, dominance: float = 5) -> DataFrame:
+def city_spelling_fixes(
+    spark: SparkSession, data_dir: str, dominance: float = 5, folder: str | None = None
+) -> DataFrame:
     """The variants and typos that split a city's counts, each with the spelling to use."""
-    return suggest_spellings(read_table(spark, data_dir, "members"), dominance)
+    return suggest_spellings(read_table(spark, data_dir, "members"), dominance, folder)

@@ -10,8 +10,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlake.session import temporary_settings
 from cohortlake.sources import storage
 
+WORKING_PREFIX = "_working-"
+_SCOPE = "cohortlake.scratch.scope"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -21,7 +25,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
-        return configured
+        return spark.conf.get(_SCOPE, configured)
     if context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     temporary = tempfile.mkdtemp(prefix="cohortlake-")
@@ -41,9 +45,13 @@ def is_scratch(path: str) -> bool:
 
 
 @contextmanager
-def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """Create a new folder for intermediate tables, and remove it when the block ends."""
-    folder = new_folder(spark, label)
+def working_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
+    """Create a new folder for intermediate tables, and remove it when the block ends.
+
+    It lies in the shared folder, or else in `parent` under a name that readers pass over.
+    """
+    hidden_name = f"{WORKING_PREFIX}{uuid.uuid4().hex}-{label}"
+    folder = storage.join_path(parent, hidden_name) if parent else new_folder(spark, label)
     storage.make_folder(spark, folder)
     try:
         yield folder
@@ -52,6 +60,13 @@ def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give all that the session's queries store inside the block one folder, and then remove it."""
+    with working_folder(spark, "scope") as folder, temporary_settings(spark, {_SCOPE: folder}):
+        yield
+
+
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute rows once into a table under `folder`, by default the shared one, and read it.
 

@@ -6,7 +6,7 @@ They read the listing only, and neither open nor delete a file.
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.aggregates import sum_if
@@ -63,17 +63,34 @@ def raw_folder_summaries(listing: DataFrame) -> DataFrame:
     """The number, size and newest time of the files directly in each raw folder, and a message.
 
     The message lists them all in one value, so a folder's paths must fit into one task's memory.
+    For larger folders there is `raw_folder_message_parts`.
     """
-    paths = F.array_join(F.sort_array(F.collect_list("file_path")), FILE_SEPARATOR)
     files = raw_layer_files(listing)
     return files.groupBy("folder").agg(
         F.count("*").alias("file_count"),
         F.sum("size_bytes").alias("total_bytes"),
         F.max("modified_at").alias("newest_at"),
-        F.concat(F.lit(FILES_LOADED), paths).alias("message"),
+        _message_of_paths(),
     )
 
 
+def raw_folder_message_parts(listing: DataFrame, paths_per_part: int = 1000) -> DataFrame:
+    """Each raw folder's message in `parts` pieces of about `paths_per_part` paths.
+
+    A hash of the path decides its `part_no`, from 1, so a folder of any size spreads over tasks.
+    """
+    files = raw_layer_files(listing).select("folder", "file_path")
+    sizes = files.groupBy("folder").agg(F.ceil(F.count("*") / paths_per_part).alias("parts"))
+    part_no = (F.pmod(F.xxhash64("file_path"), F.col("parts")) + 1).alias("part_no")
+    parts = join_summary(files, sizes, ["folder"]).groupBy("folder", part_no, "parts")
+    return parts.agg(_message_of_paths())
+
+
+def _message_of_paths() -> Column:
+    paths = F.array_join(F.sort_array(F.collect_list("file_path")), FILE_SEPARATOR)
+    return F.concat(F.lit(FILES_LOADED), paths).alias("message")
+
+
 def files_by_write(listing: DataFrame) -> DataFrame:
     """Each table's data files, counted as of its last write, of an earlier one or of none."""
     files = table_data_files(listing, "bronze", "silver")

@@ -27,36 +27,55 @@ def task_durations(log: DataFrame) -> DataFrame:
 
 
 def overlapping_runs(log: DataFrame) -> DataFrame:
-    """The runs that start before `busy_until`, the latest end of those scheduled before them.
+    """The runs that start while one that was scheduled before them is still at work.
 
-    A run lasts from its first start to its last end. A refresh whose runs overlap should publish
-    releases instead of overwriting in place.
+    A run lasts from its first start to its last end. It is open, and has no `ended_at`, while the
+    last try of some task is running without an end. `busy_until` is the latest known end of the
+    earlier runs, if that lies after the start. `follows_open_run` says that one of them had begun
+    and never ended. A refresh whose runs overlap should not overwrite in place.
     """
-    runs = (
-        log.groupBy(*RUN_KEY)
-        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"))
-        .where(all_present("started_at", "ended_at"))
-    )
-    early_by = seconds_between(F.col("started_at"), F.col("busy_until")).cast("double")
-    overlapping = _with_busy_until(runs).where(early_by > 0)
-    return overlapping.select(
-        *RUN_KEY, "started_at", "ended_at", "busy_until", early_by.alias("early_seconds")
+    is_running = F.col("outcome").eqNullSafe("running") & F.col("ended_at").isNull()
+    span = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
+    last_try = F.max(F.struct("try_number", is_running.alias("is_open")))
+    tasks = log.groupBy(*RUN_KEY, "task_id").agg(*span, last_try["is_open"].alias("is_open"))
+    runs = tasks.groupBy(*RUN_KEY).agg(*span, F.bool_or("is_open").alias("is_open"))
+
+    started = F.col("started_at")
+    busy_until = F.when(F.col("latest_end") > started, F.col("latest_end"))
+    compared = _with_earlier_runs(runs.where(all_present("started_at"))).select(
+        *RUN_KEY,
+        "started_at",
+        F.when(~F.col("is_open"), F.col("ended_at")).alias("ended_at"),
+        busy_until.alias("busy_until"),
+        seconds_between(started, busy_until).cast("double").alias("early_seconds"),
+        F.coalesce(F.col("first_open") <= started, F.lit(False)).alias("follows_open_run"),
     )
+    return compared.where(all_present("busy_until") | F.col("follows_open_run"))
+
 
+def _with_earlier_runs(runs: DataFrame) -> DataFrame:
+    """Add the `latest_end` of the earlier runs, and the start of the `first_open` one.
 
-def _with_busy_until(runs: DataFrame) -> DataFrame:
-    """One refresh may own much of the log, so the maximum runs within days and then over days."""
+    One refresh may own much of the log, so both are found within days and then over days.
+    """
 
-    def latest_before(order: str, *partition: str) -> Column:
-        ordered = Window.partitionBy(*partition).orderBy(order)
-        return F.max("ended_at").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    def extremes(order: str, *partition: str) -> Column:
+        before = Window.partitionBy(*partition).orderBy(order)
+        before = before.rowsBetween(Window.unboundedPreceding, -1)
+        return F.array(F.max("ended_at").over(before), F.min("open_since").over(before))
 
     dated = runs.withColumn("day", F.col("execution_date").cast("date"))
-    days = dated.groupBy("dag_id", "day").agg(F.max("ended_at").alias("ended_at"))
-    carried = days.select("dag_id", "day", latest_before("day", "dag_id").alias("carried"))
-    within_day = dated.withColumn("same_day", latest_before("execution_date", "dag_id", "day"))
-    joined = join_summary(within_day, carried, ["dag_id", "day"])
-    return joined.withColumn("busy_until", F.greatest("same_day", "carried"))
+    dated = dated.withColumn("open_since", F.when(F.col("is_open"), F.col("started_at")))
+    days = dated.groupBy("dag_id", "day").agg(
+        F.max("ended_at").alias("ended_at"), F.min("open_since").alias("open_since")
+    )
+    carried = days.select("dag_id", "day", extremes("day", "dag_id").alias("carried"))
+    within_day = dated.withColumn("same_day", extremes("execution_date", "dag_id", "day"))
+    return join_summary(within_day, carried, ["dag_id", "day"]).selectExpr(
+        "*",
+        "greatest(same_day[0], carried[0]) AS latest_end",
+        "least(same_day[1], carried[1]) AS first_open",
+    )
 
 
 def task_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:

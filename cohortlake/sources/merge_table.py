@@ -35,8 +35,9 @@ class MergeTable:
     therefore costs as much as the batch, and a stop at any moment loses nothing. Readers combine
     the folders, and after `updates_per_snapshot` merges these are folded into one.
 
-    `combine` must return `schema`, and give the same rows however its input is ordered, split or
-    repeated, as `min` and `max` do. A table has one writer at a time.
+    `combine` must return `schema`, and give the same rows however its input is ordered or split.
+    Unless it also ignores repeats, as `min` does and `sum` does not, the caller has to number the
+    batches. A table has one writer at a time.
     """
 
     spark: SparkSession

@@ -26,6 +26,9 @@ def maintain_alert_outbox(run_log: Arrivals, location: str) -> DataFrame:
     return run_log.spark.read.schema(alerts.schema).parquet(folder)
 
 
-def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failure_alerts(
+    spark: SparkSession, data_dir: str, partitions: int | None = None
+) -> DataFrame:
     """Stream the whole run log and return the alert outbox."""
-    return maintain_alert_outbox(replay(spark, data_dir, "task_runs"), new_folder(spark, "stream"))
+    run_log = replay(spark, data_dir, "task_runs", partitions, (*ALERT_KEY, "outcome", "log_url"))
+    return maintain_alert_outbox(run_log, new_folder(spark, "stream"))

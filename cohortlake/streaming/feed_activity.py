@@ -52,6 +52,9 @@ def maintain_slot_counts(feed: Arrivals, location: str) -> DataFrame:
     return table.read()
 
 
-def stream_quarter_hour_joins(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quarter_hour_joins(
+    spark: SparkSession, data_dir: str, partitions: int | None = None
+) -> DataFrame:
     """Stream the whole feed and return the counts per quarter hour and country."""
-    return maintain_slot_counts(replay(spark, data_dir, "member_feed"), new_folder(spark, "stream"))
+    feed = replay(spark, data_dir, "member_feed", partitions)
+    return maintain_slot_counts(feed, new_folder(spark, "stream"))

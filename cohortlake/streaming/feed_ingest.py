@@ -49,7 +49,9 @@ def ingest_feed(feed: Arrivals, location: str) -> DataFrame:
     return feed.spark.read.schema(routed.schema).parquet(folder).select(*routed.columns)
 
 
-def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_ingest(
+    spark: SparkSession, data_dir: str, partitions: int | None = None
+) -> DataFrame:
     """Stream the whole feed and return where each message went."""
-    feed = replay(spark, data_dir, "member_feed")
+    feed = replay(spark, data_dir, "member_feed", partitions)
     return ingest_feed(feed, new_folder(spark, "stream")).drop("payload")

@@ -1,23 +1,23 @@
 """The served yearly counts per place, kept current from arriving members.
 
 A late, earlier join moves a member to another year, and chained streaming aggregations cannot take
-a count back. So each batch is compared with the stored first joins of its own members, and the
-differences are added to the last counts. Stored members that the batch lacks are not recounted.
+a count back. So the stream keeps each member's years of joining in keyed state and emits only the
+members that a batch changes. Their gains and losses are added to the counts. A batch thus costs
+what it holds: no earlier member is read, let alone shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.operators.cohorts import Exclusions, passes
-from cohortlake.operators.joins import join_summary
+from cohortlake.operators.repeats import drop_repeats
 from cohortlake.places import EXCLUDED_PLACES, FULL_PLACE
 from cohortlake.plans.layout import scratch_layout
 from cohortlake.plans.serving import SERVED_BY_PLACE, serve_folder
 from cohortlake.plans.silver import BY_PLACE
 from cohortlake.sources.catalog import ensure_namespace
-from cohortlake.sources.metadata import metadata_frame
-from cohortlake.sources.storage import join_path
-from cohortlake.streaming.live_first_joins import first_join_table
+from cohortlake.sources.merge_table import MergeTable
+from cohortlake.sources.storage import exists, join_path
 from cohortlake.streaming.runtime import Arrivals, replay
 
 _KEY = (*FULL_PLACE, "member_id")
@@ -26,51 +26,40 @@ _KEY = (*FULL_PLACE, "member_id")
 _COUNTS_SCHEMA = f"{BY_PLACE.schema}, entries bigint"
 
 
-def count_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """What the first joins of a batch add to, and take from, the counts of each place and year."""
-    affected = join_summary(stored, arrived, _KEY, "semi").withColumn("is_stored", F.lit(True))
-    members = (
-        affected.unionByName(arrived.withColumn("is_stored", F.lit(False)))
-        .groupBy(*_KEY)
-        .agg(
-            F.bool_or("is_stored").alias("was_known"),
-            F.year(F.min(F.when(F.col("is_stored"), F.col("joined")))).alias("old_year"),
-            F.year(F.min("joined")).alias("new_year"),
-        )
-    )
-
-    def change(year: str, entries: Column) -> Column:
-        return F.struct(F.col(year).alias("anio"), entries.alias("entries"))
-
-    gain, loss = change("new_year", F.lit(1)), change("old_year", -F.col("was_known").cast("int"))
-    changes = members.select(*_KEY, F.inline(F.array(gain, loss)))
-    counted = F.when(F.col("member_id").isNotNull(), F.col("entries")).otherwise(0)
-    return changes.select(*FULL_PLACE, "anio", counted.alias(BY_PLACE.count_column), "entries")
+def years_of_joining(members: DataFrame) -> DataFrame:
+    """Each member's distinct `years` in a place, with the time of the batch that brought each."""
+    years = members.select(*_KEY, F.year("joined").alias("anio"))
+    arrival = F.struct(F.current_timestamp().alias("batch_time"), "anio")
+    new_years = drop_repeats(years, years.columns).withColumn("arrival", arrival)
+    return new_years.groupBy(*_KEY).agg(F.collect_list("arrival").alias("years"))
 
 
-def apply_batch(spark: SparkSession, joins: DataFrame, location: str) -> None:
-    """Merge one batch of joins and serve the new counts.
+def count_changes(changed: DataFrame) -> DataFrame:
+    """What the latest batch of `years_of_joining` adds to, and takes from, each place and year."""
+    latest = F.array_max("years.batch_time")
+    earlier = F.filter("years", lambda year: year.batch_time < latest)
 
-    Counts are numbered like the batches of the first-join table and written before that table
-    commits. After a stop, the batch is thus either redone from the same counts or changes nothing.
-    """
-    first_joins = first_join_table(spark, location, FULL_PLACE)
-    batch_no = first_joins.next_batch_no()
-    changes = count_changes(first_joins.versions(), first_joins.stage(joins, batch_no))
-    if batch_no > 0:
-        last = spark.read.schema(_COUNTS_SCHEMA).parquet(_counts_folder(location, batch_no - 1))
-        changes = changes.union(last)
+    def change(years: Column, entries: Column) -> Column:
+        return F.struct(F.array_min(years.anio).alias("anio"), entries.alias("entries"))
+
+    gain = change(F.col("years"), F.lit(1))
+    loss = change(earlier, -F.least(F.size(earlier), F.lit(1)))
+    changes = changed.select(*_KEY, F.inline(F.array(gain, loss)))
+    counted = F.when(F.col("member_id").isNotNull(), F.col("entries")).otherwise(0)
+    return changes.select(*FULL_PLACE, "anio", counted.alias(BY_PLACE.count_column), "entries")
 
-    totals = (F.sum(name).alias(name) for name in (BY_PLACE.count_column, "entries"))
-    counts = changes.groupBy(*FULL_PLACE, "anio").agg(*totals).where(F.col("entries") > 0)
-    counts.write.parquet(_counts_folder(location, batch_no), mode="overwrite")
-    first_joins.commit(batch_no)
-    namespace = ensure_namespace(spark, "silver", location)
-    serve_folder(spark, SERVED_BY_PLACE, namespace, _counts_folder(location, batch_no))
 
+def _totals(changes: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in (BY_PLACE.count_column, "entries"))
+    return changes.groupBy(*FULL_PLACE, "anio").agg(*sums)
 
-def _counts_folder(location: str, batch_no: int) -> str:
-    return join_path(location, "counts", f"after_{batch_no}")
+
+def _serve(counts: MergeTable, location: str) -> None:
+    """Point the serving table at a folder with the current counts, which is written only once."""
+    spark, folder = counts.spark, join_path(location, "counts", f"before_{counts.next_batch_no()}")
+    if not exists(spark, join_path(folder, "_SUCCESS")):
+        counts.read().where(F.col("entries") > 0).write.parquet(folder, mode="overwrite")
+    serve_folder(spark, SERVED_BY_PLACE, ensure_namespace(spark, "silver", location), folder)
 
 
 def maintain_yearly_counts(
@@ -80,18 +69,25 @@ def maintain_yearly_counts(
 
     The table lies in the silver namespace that is named after `location`.
     """
-    spark = members.spark
-    joins = members.stream().where(passes(exclusions)).select(*_KEY, "joined")
-    writer = joins.writeStream.foreachBatch(lambda batch, _: apply_batch(spark, batch, location))
-    members.run(writer, location)
-    served = SERVED_BY_PLACE.catalog_name(location)
-    if not spark.catalog.tableExists(served):
-        # No file has arrived since the catalog was set up. An empty batch serves what is stored.
-        apply_batch(spark, metadata_frame(spark, [], joins.schema.toDDL()), location)
-    return spark.table(served)
-
-
-def stream_yearly_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    counts = MergeTable(members.spark, join_path(location, "changes"), _COUNTS_SCHEMA, _totals)
+
+    def apply_batch(changed: DataFrame, batch_no: int) -> None:
+        if batch_no < counts.next_batch_no():
+            # The batch was counted just before a stop. Only the stream's state still needs it.
+            changed.write.format("noop").mode("append").save()
+        else:
+            counts.merge(count_changes(changed), batch_no)
+        _serve(counts, location)
+
+    changed = years_of_joining(members.stream().where(passes(exclusions)))
+    members.run(changed.writeStream.outputMode("update").foreachBatch(apply_batch), location)
+    _serve(counts, location)
+    return members.spark.table(SERVED_BY_PLACE.catalog_name(location))
+
+
+def stream_yearly_by_place(
+    spark: SparkSession, data_dir: str, partitions: int | None = None
+) -> DataFrame:
     """Stream all members and return the served counts per place and year."""
-    location = scratch_layout(spark, "live/community").silver
-    return maintain_yearly_counts(replay(spark, data_dir, "members"), location)
+    members = replay(spark, data_dir, "members", partitions, (*_KEY, "joined"))
+    return maintain_yearly_counts(members, scratch_layout(spark, "live/community").silver)

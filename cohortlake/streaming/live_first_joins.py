@@ -4,8 +4,6 @@ The stream holds no state of its own. Each batch is reduced to its earliest join
 a stored table; taking a minimum twice changes nothing, so late rows and replays are harmless.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.operators.cohorts import first_seen, with_calendar
@@ -15,23 +13,25 @@ from cohortlake.sources.scratch import new_folder
 from cohortlake.sources.storage import join_path
 from cohortlake.streaming.runtime import Arrivals, replay
 
+_COLUMNS = ("city", "member_id", "joined")
+
 
-def first_join_table(spark: SparkSession, location: str, place: Sequence[str] = CITY) -> MergeTable:
-    """The stored earliest join per place and member of the job at `location`."""
-    places = "".join(f"{column} string, " for column in place)
-    schema = f"{places}member_id bigint, joined timestamp_ntz"
+def first_join_table(spark: SparkSession, location: str) -> MergeTable:
+    """The stored earliest join per city and member of the job at `location`."""
+    schema = "city string, member_id bigint, joined timestamp_ntz"
     folder = join_path(location, "first_joins")
-    return MergeTable(spark, folder, schema, lambda rows: first_seen(rows, place))
+    return MergeTable(spark, folder, schema, lambda rows: first_seen(rows, CITY))
 
 
 def maintain_first_joins(members: Arrivals, location: str) -> DataFrame:
     """Merge the files not seen before into the first joins per city, and return those."""
     table = first_join_table(members.spark, location)
-    joins = members.stream().select("city", "member_id", "joined")
+    joins = members.stream().select(*_COLUMNS)
     members.run(joins.writeStream.foreachBatch(lambda batch, _: table.merge(batch)), location)
     return with_calendar(table.read())
 
 
 def stream_first_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all members and return each one's first join per city."""
-    return maintain_first_joins(replay(spark, data_dir, "members"), new_folder(spark, "stream"))
+    members = replay(spark, data_dir, "members", columns=_COLUMNS)
+    return maintain_first_joins(members, new_folder(spark, "stream"))

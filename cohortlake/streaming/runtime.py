@@ -1,19 +1,19 @@
 """Reading a folder of arriving files as a stream, and running a job on it."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cohortlake.session import temporary_settings
 from cohortlake.sources.scratch import new_folder
-from cohortlake.sources.storage import join_path, size_in_bytes
-from cohortlake.sources.tables import SCHEMAS, find_table, read_table
+from cohortlake.sources.storage import join_path
+from cohortlake.sources.tables import SCHEMAS, read_table
 
 REPLAY_BATCHES = 3
-MIN_PARTITION_BYTES = 1024**2
-MAX_PARTITION_BYTES = 32 * 1024**2
 
 # No row is ever too late, so state is never evicted. It lives on disk, and a batch uploads only
 # what it changed. A session's own values for these settings win.
@@ -44,7 +44,8 @@ class Arrivals:
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(SCHEMAS[self.table])
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
+        reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(self.folder, recursiveFileLookup=True)
 
     def run(self, writer: DataStreamWriter, location: str) -> None:
         """Run a job whose output lies in `location`, resuming from the checkpoint kept there."""
@@ -61,24 +62,18 @@ class Arrivals:
             query.stop()
 
 
-def replay(spark: SparkSession, data_dir: str, table: str) -> Arrivals:
-    """A whole stored table as arrivals in `REPLAY_BATCHES` batches.
-
-    A table of enough files is streamed where it lies; otherwise a copy is cut into more files.
-    """
-    folder, rows = find_table(spark, data_dir, table), read_table(spark, data_dir, table)
-    files = len(rows.inputFiles())
-    if files < REPLAY_BATCHES:
-        folder = new_folder(spark, "arrivals")
-        rows_per_file = math.ceil(rows.count() / REPLAY_BATCHES)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    partitions = _shuffle_width(spark, size_in_bytes(spark, folder))
-    return Arrivals(spark, folder, table, math.ceil(files / REPLAY_BATCHES), partitions=partitions)
-
-
-def _shuffle_width(spark: SparkSession, input_bytes: int) -> int:
-    """The session's width, lowered for a small input; adaptive execution cannot resize state."""
-    per_core = input_bytes / spark.sparkContext.defaultParallelism
-    needed = math.ceil(input_bytes / min(max(per_core, MIN_PARTITION_BYTES), MAX_PARTITION_BYTES))
-    return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    partitions: int | None = None,
+    columns: Sequence[str] = ("*",),
+) -> Arrivals:
+    """A whole stored table as arrivals: a copy of the needed columns, in `REPLAY_BATCHES` parts."""
+    folder = new_folder(spark, "arrivals")
+    rows = read_table(spark, data_dir, table).select(*columns)
+    turn = F.monotonically_increasing_id() % REPLAY_BATCHES
+    rows.withColumn("turn", turn).write.partitionBy("turn").parquet(folder)
+    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    files_per_batch = max(math.ceil(files / REPLAY_BATCHES), 1)
+    return Arrivals(spark, folder, table, files_per_batch, partitions=partitions)

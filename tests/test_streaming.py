@@ -12,15 +12,21 @@ from pyspark.errors import StreamingQueryException
 from cohortlake.cli import STREAMS
 from cohortlake.equivalent_sql import equivalent_sql
 from cohortlake.reports.run_log import failure_alerts
+from cohortlake.session import temporary_settings
 from cohortlake.sources.catalog import namespace_of
 from cohortlake.sources.merge_table import MergeTable
 from cohortlake.streaming.alerts import ALERT_KEY, maintain_alert_outbox, stream_failure_alerts
 from cohortlake.streaming.feed_activity import maintain_slot_counts, stream_quarter_hour_joins
 from cohortlake.streaming.feed_ingest import ingest_feed, stream_bronze_ingest
-from cohortlake.streaming.live_counts import maintain_yearly_counts, stream_yearly_by_place
+from cohortlake.streaming.live_counts import (
+    count_changes,
+    maintain_yearly_counts,
+    stream_yearly_by_place,
+    years_of_joining,
+)
 from cohortlake.streaming.live_first_joins import maintain_first_joins, stream_first_join
 from cohortlake.streaming.runtime import Arrivals, replay
-from tests.support import arrow_table, assert_rows, bag, member, read_rows, run_sql, tuples
+from tests.support import arrow_table, assert_rows, bag, member, plan_of, read_rows, run_sql, tuples
 
 
 class Stream:
@@ -127,6 +133,21 @@ def test_a_late_row_moves_its_member_and_empties_the_old_year(spark, tmp_path):
     assert serve(member(1, "A", None), member(None, "A", 2018)) == {2018: 2}
 
 
+def test_a_small_batch_neither_reads_nor_shuffles_earlier_members(spark, tmp_path):
+    stream, sizes, plans = Stream(spark, tmp_path, None, "members"), [], []
+
+    def record(changed, _):
+        sizes.append(count_changes(changed).count())
+        plans.append(plan_of(spark.streams.active[0]))
+
+    writer = years_of_joining(stream.arrivals.stream()).writeStream.outputMode("update")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for rows in ([member(i, "A", 2020) for i in range(500)], [member(7, "A", 2018)]):
+            stream.arrive(rows).arrivals.run(writer.foreachBatch(record), str(stream.location))
+    assert sizes == [1000, 2]
+    assert plans[1].count("FileScan") == 1 and "Join" not in plans[1]
+
+
 def test_each_message_is_ingested_once_across_restarts(spark, awkward_dir, tmp_path):
     messages = read_rows(awkward_dir, "member_feed")
     stream = Stream(spark, tmp_path, ingest_feed, "member_feed")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.session import run_together
+from cohortlake.functions.values import all_present
+from cohortlake.session import run_concurrently
 from cohortlake.sources.merge_table import MergeTable
-from cohortlake.sources.metadata import collect_metadata
-from cohortlake.sources.scratch import new_folder
-from cohortlake.sources.storage import join_path, partition_path
+from cohortlake.sources.scratch import new_folder, working_folder
+from cohortlake.sources.storage import join_path, list_folder, partition_path
 from cohortlake.sources.tables import read_table
 
 KEY = ("member_id", "group_id")
@@ -42,29 +42,32 @@ class MembershipStore:
         """Apply the deliveries that are not in the table yet, ascending, and return their numbers.
 
         After a stop, calling this again goes on behind the last finished delivery. A new delivery
-        with a lower number than that one is refused.
+        with a lower number than that one is refused. `members` is scanned once, however many
+        deliveries it holds.
         """
         fresh = members.where(~F.col("delivery_no").isin(sorted(self._table.merged_batches())))
-        deliveries = collect_metadata(fresh.select("delivery_no").distinct(), "deliveries")
-        numbers = sorted(row.delivery_no for row in deliveries)
+        with working_folder(self._spark, "deliveries") as folder:
+            keyed = fresh.withColumn("has_key", all_present(*KEY))
+            keyed.write.partitionBy("delivery_no", "has_key").parquet(folder, mode="append")
+            staged = self._spark.read.schema(keyed.schema).parquet(folder)
+            entries = list_folder(self._spark, folder)
+            listed = (entry.partition_value("delivery_no") for entry in entries)
+            numbers = sorted(int(number) for number in listed if number)
+            run_concurrently(self._spark, lambda number: self._stage(staged, number), numbers)
         for number in numbers:
-            self._apply(members.where(F.col("delivery_no") == number), number)
+            self._table.commit(number)
         return numbers
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _apply(self, delivery: DataFrame, number: int) -> None:
-        has_key = F.col("member_id").isNotNull() & F.col("group_id").isNotNull()
-        versions = delivery.where(has_key).withColumn("first_delivery", F.col("delivery_no"))
-        set_aside = delivery.where(~has_key).drop("delivery_no").write.mode("overwrite")
+    def _stage(self, deliveries: DataFrame, number: int) -> None:
+        delivery = deliveries.where(F.col("delivery_no") == number)
+        versions = delivery.where("has_key").withColumn("first_delivery", F.col("delivery_no"))
+        self._table.stage(versions, number)
+        set_aside = delivery.where("NOT has_key").drop("delivery_no", "has_key")
         quarantine = partition_path(self.quarantine_location, "delivery_no", number)
-        run_together(
-            self._spark,
-            lambda: self._table.stage(versions, number),
-            lambda: set_aside.parquet(quarantine),
-        )
-        self._table.commit(number)
+        set_aside.write.parquet(quarantine, mode="overwrite")
 
 
 def members_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,6 +115,18 @@ def final_plan(rows):
     return plan_of(rows).partition("== Initial Plan ==")[0]
 
 
+def counting_scans(rows):
+    """The same rows, and an accumulator that counts how many of them are read."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter
+
+
 def data_files(folder):
     """The data files under a folder in name order, each with its time of last change."""
     return {path: path.stat().st_mtime_ns for path in sorted(Path(folder).rglob("part-*"))}

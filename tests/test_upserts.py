@@ -10,7 +10,7 @@ from cohortlake.plans.memberships import MembershipStore
 from cohortlake.sources.merge_table import MergeTable
 from cohortlake.sources.metadata import metadata_frame
 from cohortlake.sources.tables import read_table
-from tests.support import assert_rows, bag, data_files, frame, member, read_rows
+from tests.support import assert_rows, bag, counting_scans, data_files, frame, member, read_rows
 
 SCHEMA = "key int, low int"
 
@@ -68,6 +68,14 @@ def test_feed_order_repeats_and_failed_merges_change_no_first_join(spark, awkwar
     assert bag(reopened.read()) == bag(first_join_upsert(spark, awkward_dir))
 
 
+def test_all_deliveries_take_one_scan_of_shuffled_members(spark, tmp_path):
+    rows = [member(i % 10, "A", 2020, group_id=5, delivery_no=i % 7) for i in range(70)]
+    members, counter = counting_scans(frame(spark, "members", rows))
+    store = MembershipStore(spark, str(tmp_path))
+    assert store.apply_deliveries(members) == list(range(7)) and counter.value == len(rows)
+    assert_rows(store.read().select("delivery_no", "first_delivery"), [(6, 0)] * 10)
+
+
 def test_deliveries_resume_behind_the_last_finished_one(spark, tmp_path, monkeypatch):
     rows = [
         member(1, "A", 2020, group_id=5, member_status="active", delivery_no=1),

@@ -1,131 +1,152 @@
-"""Typed access to JSON objects held in a text column. A bad value nulls only its own field."""
+"""Typed access to JSON objects held in a text column. A bad value nulls only its own field.
+
+Spark's parsers rewrite numbers, and when they read a value as text they forget whether it was
+quoted. So before parsing, every string is marked and every number is put in quotes. A value is then
+a *tagged* text whose first character tells its kind: a string's content follows the mark, a number
+or boolean is as written, an object or array is JSON that is tagged in turn, and null is null.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortlake.functions.values import parse_value, with_parsed
 
-_END_MARK = "end of record"
-
-# The JSON kind behind each type name that `schema_of_variant` gives for parsed text.
-_KINDS = {
-    "STRING": "string",
-    "BIGINT": "number",
-    "DECIMAL": "number",
-    "DOUBLE": "number",
-    "BOOLEAN": "boolean",
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "VOID": "null",
+# Reader options that lift the parser's limits on the size of a value.
+UNLIMITED = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+_STRICT = {
+    **UNLIMITED,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
 }
 
+_MARK = "'"
+# Possessive quantifiers keep matching linear, and off the stack, on very long texts.
+_REST_OF_STRING = r'[^"\\]*+(?:\\.?[^"\\]*+)*+"?'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?!\s*+:)"
+_KIND_BY_START = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+
+
+def _tagged(text: Column) -> Column:
+    marked = F.regexp_replace(text, f'"({_REST_OF_STRING})', f'"{_MARK}$1')
+    up_to_next_number = rf'\G((?:[^"0-9-]++|"{_REST_OF_STRING})*+)({_NUMBER})'
+    return F.regexp_replace(marked, up_to_next_number, '$1"$2"')
+
+
+def _untagged(text: Column) -> Column:
+    return F.regexp_replace(text, f'("){_MARK}({_REST_OF_STRING})|"([^"]*+)"', "$1$2$3")
+
 
-def _outermost(type_text: Column) -> Column:
-    return F.substring_index(F.substring_index(type_text, "<", 1), "(", 1)
+def json_kind(value: Column) -> Column:
+    """'string', 'number', 'boolean', 'object', 'array' or 'null' for a tagged value."""
+    kinds = F.create_map(*(F.lit(text) for pair in _KIND_BY_START.items() for text in pair))
+    return F.when(value.isNull(), "null").otherwise(
+        F.coalesce(kinds[value.substr(1, 1)], F.lit("number"))
+    )
 
 
-def variant_type(value: Column) -> Column:
-    """The outermost type of a variant, like 'BIGINT' or 'OBJECT', without its parameters."""
-    return _outermost(F.schema_of_variant(value))
+def object_fields(value: Column) -> Column:
+    """The fields of a tagged object, for `field_entries`; null for other kinds."""
+    return F.from_json(F.when(value.startswith("{"), value), "map<string, string>", _STRICT)
 
 
-def json_kind(type_text: Column) -> Column:
-    """'string', 'number', 'boolean', 'object', 'array' or 'null' for a `schema_of_variant`."""
-    kinds = F.create_map(*(F.lit(text) for pair in _KINDS.items() for text in pair))
-    return kinds[_outermost(type_text)]
+def field_entries(fields: Column) -> Column:
+    """An array with the `key` and tagged `value` of each field. Of a repeated key, the last."""
+    keys = F.map_keys(fields)
 
+    def unmarked(entry: Column) -> Column:
+        return entry.withField("key", F.substr(entry.key, F.lit(2)))
 
-def object_entries(value: Column) -> Column:
-    """The keys of a variant object with their values, as a map; null for other kinds."""
-    return value.try_cast("map<string, variant>")
+    def is_last(_: Column, place: Column) -> Column:
+        return F.array_position(F.reverse(keys), keys[place]) == F.size(keys) - place
+
+    entries = F.transform(F.map_entries(fields), unmarked)
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
 
 
 @dataclass(frozen=True)
 class JsonObject:
     """A parsed text column. Paths are case-sensitive keys joined by dots.
 
-    `variant` is null, and so is every field, where the text is not one complete JSON object.
+    `fields` is null, and so is every value, where the text is not one complete JSON object.
     """
 
-    source: Column
-    variant: Column
+    fields: Column
 
     @property
     def is_complete(self) -> Column:
-        return self.variant.isNotNull()
+        return self.fields.isNotNull()
 
     def has(self, path: str) -> Column:
         """Whether the path exists and holds something other than JSON null."""
-        return self.content(path).isNotNull()
+        return self._value(path).isNotNull()
 
-    def content(self, path: str) -> Column:
-        """Any value as text, in normalized form."""
-        return self._get(path, "string")
+    def text(self, path: str) -> Column:
+        """The content of a JSON string, or else the value's JSON text with numbers as written."""
+        return F.coalesce(self._scalar(path), _untagged(self._value(path)))
 
     def string(self, path: str) -> Column:
         """The content of a JSON string; null for other kinds."""
-        return self._get_if(path, "string", "STRING")
+        value = self._value(path)
+        return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
 
     def boolean(self, path: str) -> Column:
         """A JSON boolean; null for other kinds."""
-        return self._get_if(path, "boolean", "BOOLEAN")
+        return parse_value(self._value(path), "boolean")
 
     def number(self, path: str) -> Column:
         """A JSON number as a double; null for other kinds."""
-        return self._get_if(path, "double", "BIGINT", "DECIMAL", "DOUBLE")
+        return parse_value(self._value(path), "double")
 
     def integer(self, path: str, data_type: str = "bigint") -> Column:
         """An integer, bare or quoted, that fits the type."""
-        bare = self._get_if(path, data_type, "BIGINT")
-        return F.coalesce(bare, parse_value(self.string(path), data_type))
+        return parse_value(self._scalar(path), data_type)
 
     def time(self, path: str) -> Column:
         """A real time written 'yyyy-MM-dd HH:mm:ss'."""
-        return parse_value(self.content(path), "timestamp_ntz")
-
-    def text(self, path: str) -> Column:
-        """The content of a JSON string, or the JSON text of any other value."""
-        # A variant reorders keys and drops trailing zeros, so these come from the source text.
-        rewritten = self._type(path).isin("DECIMAL", "DOUBLE", "OBJECT", "ARRAY")
-        from_source = F.get_json_object(self.source, f"$.{path}")
-        return F.when(rewritten, from_source).otherwise(self._get(path, "string"))
+        return parse_value(self.string(path), "timestamp_ntz")
 
     def typed(self, path: str, data_type: str) -> Column:
         """The value at the path, read by the rule for a declared column type."""
-        if data_type in ("int", "bigint"):
-            return self.integer(path, data_type)
         readers = {"string": self.string, "double": self.number, "boolean": self.boolean}
         if data_type in readers:
             return readers[data_type](path)
-        return parse_value(self.content(path), data_type)
-
-    def _get(self, path: str, data_type: str) -> Column:
-        return F.try_variant_get(self.variant, f"$.{path}", data_type)
+        return parse_value(self._scalar(path), data_type)
 
-    def _type(self, path: str) -> Column:
-        return variant_type(self._get(path, "variant"))
+    def _scalar(self, path: str) -> Column:
+        value = self._value(path)
+        return self.string(path).when(~value.contains('"'), value)
 
-    def _get_if(self, path: str, data_type: str, *variant_types: str) -> Column:
-        return F.when(self._type(path).isin(*variant_types), self._get(path, data_type))
+    def _value(self, path: str) -> Column:
+        outer, *inner = (_MARK + key for key in path.split("."))
+        from_end = F.array_position(F.reverse(F.map_keys(self.fields)), outer).cast("int")
+        value = F.get(F.map_values(self.fields), F.size(self.fields) - from_end)
+        for key in inner:
+            wanted = StructType([StructField(key, StringType())])
+            value = F.from_json(F.when(value.startswith("{"), value), wanted, _STRICT)[key]
+        return value
 
 
 def parse_objects(rows: DataFrame, column: str) -> tuple[DataFrame, JsonObject]:
     """Parse a text column once; return the rows to select from and a handle on the fields.
 
-    Of a repeated key the last value counts. That needs `spark.sql.variant.allowDuplicateKeys`,
-    which `build_session` sets; without it such an object counts as incomplete.
+    Of a repeated key the last value counts. No setting of the session changes the result.
     """
-    source, parsed = F.col(column), f"_{column}_parsed"
+    source, name = F.col(column), f"_{column}_parsed"
     # Most broken texts fail this test, which is far cheaper than an error in the parser.
     trimmed = F.btrim(source, F.lit(" \t\r\n"))
     has_braces = trimmed.startswith("{") & trimmed.endswith("}")
-    # The parser ignores what follows the first value. In an array it has to read up to the mark.
-    framed = F.try_parse_json(F.concat(F.lit("["), source, F.lit(f',"{_END_MARK}"]')))
-    first, second, third = (F.try_variant_get(parsed, f"$[{i}]", "variant") for i in range(3))
-    is_one_object = (second.try_cast("string") == _END_MARK) & third.isNull()
-
-    rows = with_parsed(rows, parsed, F.when(has_braces, framed))
-    rows = with_parsed(rows, parsed, F.when(is_one_object, first))
-    return rows, JsonObject(source, F.col(parsed))
+    # The parser ignores what follows the first value. In a list it has to read up to the end,
+    # which no tagged text can imitate because its key is not marked.
+    framed = F.concat(F.lit('{"list":['), _tagged(source), F.lit(',{"end":""}]}'))
+    parsed = F.from_json(framed, "list array<map<string, string>>, broken string", _STRICT)
+    objects = F.col(name)["list"]
+    is_one_object = F.col(name)["broken"].isNull() & F.get(objects, 1)["end"].isNotNull()
+
+    rows = with_parsed(rows, name, F.when(has_braces, parsed))
+    rows = with_parsed(rows, name, F.when(is_one_object, F.get(objects, 0)))
+    return rows, JsonObject(F.col(name))

@@ -2,35 +2,52 @@
 
 import json
 import logging
+import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from enum import Enum
+from functools import partial
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.plans.landing import FILE_COLUMN, land_files
 from cohortlake.plans.layout import DatasetLayout
-from cohortlake.plans.status import describe_error, emit_failure, emit_success
+from cohortlake.plans.status import STATUS_FILE, describe_error, emit_failure, emit_success
 from cohortlake.session import run_concurrently
 from cohortlake.sources import catalog, storage
 from cohortlake.sources.declared_files import (
     UNREADABLE,
     DeclaredFile,
-    read_declared_csv,
-    read_declared_json,
+    parse_declared_csv,
+    parse_declared_json,
+    read_multiline_csv,
 )
 from cohortlake.sources.metadata import metadata_frame
-from cohortlake.sources.scratch import new_folder
+from cohortlake.sources.scratch import WORKING_PREFIX, new_folder
 from cohortlake.sources.source_files import Source, read_source
-from cohortlake.sources.text_files import INFERRING_READERS, MALFORMED_LINE, read_lines
+from cohortlake.sources.text_files import (
+    INFERRING_PARSERS,
+    MALFORMED_LINE,
+    USUAL_MAX_FIELDS,
+    LineParser,
+    TextFile,
+    open_text,
+)
 
 logger = logging.getLogger(__name__)
 
 REPORT_FILE = "_load_report.json"
 
+# What the library and Spark themselves leave in a raw folder.
+_MARKERS = re.compile(rf"{re.escape(STATUS_FILE)}|_SUCCESS|\..+\.crc|{WORKING_PREFIX}.*")
+# The key under which a write counts its rows, beside the unreadable values of each column.
+_ROWS = "*"
+
 _REPORT_SCHEMA = """
     dataset string, file_name string, table_name string, outcome string, row_count bigint,
     message string
@@ -100,26 +117,30 @@ def load_raw_folder(
     bronze_location: str,
     formats: Mapping[str, str] | None = None,
     declared: Sequence[DeclaredFile] = (),
+    default_format: str | None = None,
+    only: Collection[str] | None = None,
 ) -> list[LoadResult]:
     """Load each raw file into the bronze table named by the text before its first dot.
 
-    A file's format is its extension unless `formats` gives one for its name, and its schema is
-    inferred unless it is `declared`. Files that would share a table are refused, except that a
-    declared file keeps its table from undeclared ones. No failure stops another file. The report
-    and a status record, true only if every file loaded, are also stored in `bronze_location`.
+    `only` names the files to load, if not all. A file's format is the one that `formats` gives for
+    its name, else `default_format`, else its extension. Its schema is inferred unless it is
+    `declared`. Files that would share a table are refused, except that a declared file keeps its
+    table from undeclared ones. A file that fails keeps its earlier table and stops no other. The
+    report and a status record, true only if every file loaded, are stored in `bronze_location`.
     """
     if raw_location.rstrip("/") == bronze_location.rstrip("/"):
         raise ValueError("bronze tables written into the raw folder would replace raw files")
     if not storage.exists(spark, raw_location):
         raise FileNotFoundError(f"there is no raw folder {raw_location}")
-    files = _list_raw_files(spark, raw_location, formats or {}, declared)
+    listed = _list_raw_files(spark, raw_location, formats or {}, default_format, declared)
+    files = [file for file in listed if only is None or file.name in only]
     all_claims = Counter(file.table_name.lower() for file in files)
     declared_claims = Counter(file.table_name.lower() for file in files if file.declared)
     catalog.ensure_namespace(spark, "bronze", bronze_location)
 
     def load(file: RawFile) -> LoadResult:
         claims = declared_claims if file.declared else all_claims
-        if file.file_format not in INFERRING_READERS:
+        if file.file_format not in INFERRING_PARSERS:
             return _refusal(file, Outcome.UNKNOWN_FORMAT, f"no reader for {file.file_format!r}")
         if claims[file.table_name.lower()] > 1:
             return _refusal(file, Outcome.NAME_COLLISION, "another file has the same table name")
@@ -138,16 +159,17 @@ def _list_raw_files(
     spark: SparkSession,
     raw_location: str,
     formats: Mapping[str, str],
+    default_format: str | None,
     declared: Sequence[DeclaredFile],
 ) -> list[RawFile]:
     declarations = {(file.file_name, file.file_format): file for file in declared}
     files = []
     for entry in storage.list_folder(spark, raw_location):
-        if entry.name.startswith((".", "_")):
+        if _MARKERS.fullmatch(entry.name):
             continue
         name = entry.partition_value(FILE_COLUMN) or entry.name
         path = storage.literal_path(storage.join_path(raw_location, entry.name))
-        file_format = formats.get(name, PurePosixPath(name).suffix[1:].lower())
+        file_format = formats.get(name, default_format or PurePosixPath(name).suffix[1:].lower())
         files.append(RawFile(name, path, file_format, declarations.get((name, file_format))))
     return files
 
@@ -157,36 +179,83 @@ def _refusal(file: RawFile, outcome: Outcome, message: str) -> LoadResult:
 
 
 def _load_file(spark: SparkSession, file: RawFile, bronze_location: str) -> LoadResult:
-    if read_lines(spark, file.path).isEmpty():
+    if PurePosixPath(file.path).name.startswith((".", "_")):
+        return _refusal(file, Outcome.ERROR, "Spark cannot read a name that begins with . or _")
+    text, declared = open_text(spark, file.path), file.declared
+    if text is None:
         return _refusal(file, Outcome.EMPTY_FILE, "the file has no line that is not blank")
 
-    if file.declared is None:
-        rows = INFERRING_READERS[file.file_format](spark, file.path)
-        table = overwrite_bronze_table(rows, bronze_location, file.table_name)
-    elif file.file_format == "csv":
-        rows = read_declared_csv(spark, file.path, file.declared)
-        table = overwrite_bronze_table(rows, bronze_location, file.table_name)
+    write = partial(_write_counted, file, bronze_location)
+    if declared is None:
+        parse = INFERRING_PARSERS[file.file_format](text)
+        is_csv = file.file_format == "csv"
+        counts = _write_csv_lines(text, parse, write) if is_csv else write(parse(text.lines()))
+    elif file.file_format == "json":
+        quarantine = quarantine_folder(bronze_location, file.table_name)
+        counts = _write_well_formed(parse_declared_json(text.lines(), declared), quarantine, write)
+    elif declared.multiline:
+        counts = _write_multiline_csv(text, declared, write)
     else:
-        lines = read_declared_json(spark, file.path, file.declared)
-        table = _store_well_formed(lines, bronze_location, file.table_name)
+        counts = _write_csv_lines(text, lambda own: parse_declared_csv(own, text, declared), write)
+
+    row_count = counts.pop(_ROWS)
+    message = f"{row_count} rows loaded, {counts.total()} values unreadable"
+    return LoadResult(file.name, file.table_name, Outcome.LOADED, message, row_count, dict(counts))
 
-    columns = list(file.declared.columns) if file.declared else []
+
+def _write_counted(
+    file: RawFile, bronze_location: str, rows: DataFrame, append: bool = False
+) -> Counter:
+    """Write a file's table, and count the rows and unreadable values on their way there."""
+    columns, observation = list(file.declared.columns) if file.declared else [], Observation()
     lost = (F.count(F.col(UNREADABLE)[column]) for column in columns)
-    row_count, *counts = table.agg(F.count("*"), *lost).first()
-    unreadable = dict(zip(columns, counts, strict=True))
-    message = f"{row_count} rows loaded, {sum(counts)} values unreadable"
-    return LoadResult(file.name, file.table_name, Outcome.LOADED, message, row_count, unreadable)
+    observed = rows.observe(observation, F.array(F.count("*"), *lost).alias("counts"))
+    if append:
+        observed.write.insertInto(catalog_table(bronze_location, file.table_name))
+    else:
+        overwrite_bronze_table(observed, bronze_location, file.table_name)
+    return Counter(dict(zip([_ROWS, *columns], observation.get["counts"], strict=True)))
+
+
+def _write_csv_lines(text: TextFile, parse: LineParser, write: Callable[..., Counter]) -> Counter:
+    """Write a row for every line but the one header in each piece.
+
+    A scan does not tell which line is the first of its piece. So all lines that equal the header
+    are held back and counted, and those beyond one per piece are added afterwards.
+    """
+    is_header, headers = F.col("value") == text.first_line, Observation()
+    pieces = F.size(F.collect_set(F.when(is_header, F.col("piece"))))
+    lines = text.lines().observe(headers, (F.count_if(is_header) - pieces).alias("repeats"))
+    counts = write(parse(lines.where(~is_header)))
+    if repeats := headers.get["repeats"]:
+        repeated = text.spark.range(repeats).select(F.lit(text.first_line).alias("value"))
+        counts.update(write(parse(repeated), append=True))
+    return counts
+
+
+def _write_multiline_csv(
+    text: TextFile, declared: DeclaredFile, write: Callable[..., Counter]
+) -> Counter:
+    """If the usual room for fields proves too small, make room for all commas of a piece."""
+    try:
+        return write(read_multiline_csv(text, declared, USUAL_MAX_FIELDS))
+    except (Py4JJavaError, PySparkException):
+        commas = F.sum(F.regexp_count("value", F.lit(","))).alias("commas")
+        most = text.lines().groupBy("piece").agg(commas).agg(F.max("commas")).first()[0]
+        if most < USUAL_MAX_FIELDS:
+            raise
+        return write(read_multiline_csv(text, declared, most + 1))
 
 
-def _store_well_formed(lines: DataFrame, bronze_location: str, table: str) -> DataFrame:
+def _write_well_formed(lines: DataFrame, quarantine: str, write: Callable[..., Counter]) -> Counter:
     """Parse once, and write the malformed lines to the quarantine and the rest to the table."""
     malformed = F.col(MALFORMED_LINE)
     lines.persist()
     try:
+        counts = write(lines.where(malformed.isNull()).drop(MALFORMED_LINE))
         set_aside = lines.where(malformed.isNotNull()).select(malformed.alias("line"))
-        set_aside.write.parquet(quarantine_folder(bronze_location, table), mode="overwrite")
-        well_formed = lines.where(malformed.isNull()).drop(MALFORMED_LINE)
-        return overwrite_bronze_table(well_formed, bronze_location, table)
+        set_aside.write.parquet(quarantine, mode="overwrite")
+        return counts
     finally:
         lines.unpersist()
 
@@ -208,8 +277,8 @@ def land_and_load(
     """Take the source's files through raw into bronze, and report on each dataset."""
 
     def load(layout: DatasetLayout) -> list[LoadResult]:
-        formats = source.of_dataset(layout.dataset).formats
-        return load_raw_folder(source.spark, layout.raw, layout.bronze, formats, declared)
+        files = source.of_dataset(layout.dataset).formats
+        return load_raw_folder(source.spark, layout.raw, layout.bronze, files, declared, only=files)
 
     land_files(source, root)
     layouts = [DatasetLayout(root, dataset) for dataset in source.datasets]

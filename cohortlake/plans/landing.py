@@ -1,14 +1,13 @@
 """Source to raw: land every source file, unchanged, in its dataset's raw folder.
 
 A file lands as the partition folder `file=<name>`, which holds ordered pieces that each start with
-the header. One range shuffle orders all files of a dataset, so the largest is written, and later
-read, by as many tasks as its size calls for.
+the header. One range shuffle and one write serve all files of all datasets, so the largest is
+written, and later read, by as many tasks as its size calls for.
 """
 
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,16 +16,20 @@ from pyspark.sql import functions as F
 from cohortlake.functions.values import all_present, is_blank
 from cohortlake.plans.layout import DatasetLayout, schema_name
 from cohortlake.plans.status import describe_error, emit_failure, emit_success
-from cohortlake.session import run_concurrently, run_together
+from cohortlake.session import run_concurrently
 from cohortlake.sources import storage
+from cohortlake.sources.catalog import overwrite_folders
 from cohortlake.sources.metadata import collect_metadata, metadata_frame, stack
 from cohortlake.sources.scratch import new_folder
 from cohortlake.sources.source_files import Source, SourceFile, read_source
 
 FILE_COLUMN = "file"
 
+# The header lines are broadcast, and so may not exceed this size in all.
+MAX_HEADER_BYTES = 256 << 20
+
 # A header has no record id, and so comes first in its file.
-_LINE_ORDER = (FILE_COLUMN, "record_id")
+_LINE_ORDER = ("file_id", "record_id")
 
 # `monotonically_increasing_id` keeps a row's position within its partition in the low 33 bits.
 _POSITION_MASK = 2**33 - 1
@@ -61,15 +64,24 @@ def land_files(source: Source, root: str, tasks: int | None = None) -> list[Land
     """Land the files under a storage root, each replacing its earlier copy.
 
     Every dataset's raw folder gets a status record, also when landing fails. `tasks` is how many
-    tasks write a dataset; by default adaptive execution chooses it by the dataset's size.
+    tasks write; by default adaptive execution chooses it by the size of the files.
     """
     _check_names(source.files)
-
-    def land(dataset: str) -> list[LandedFile]:
-        return _land_dataset(source.of_dataset(dataset), DatasetLayout(root, dataset).raw, tasks)
-
-    by_dataset = run_concurrently(source.spark, land, source.datasets)
-    return [item for landed in by_dataset for item in landed]
+    spark = source.spark
+    folders = {dataset: DatasetLayout(root, dataset).raw for dataset in source.datasets}
+    try:
+        headers = _piece_headers(source)
+        landed = [LandedFile(file, folders[file.dataset], headers[file]) for file in source.files]
+        if landed:
+            _write_files(source, landed, root, tasks)
+    except Exception as error:
+        for folder in folders.values():
+            emit_failure(spark, folder, __name__, describe_error(error))
+        raise
+    for folder in folders.values():
+        paths = (item.path for item in landed if item.raw_folder == folder)
+        emit_success(spark, folder, __name__, paths)
+    return landed
 
 
 def _check_names(files: Sequence[SourceFile]) -> None:
@@ -81,47 +93,32 @@ def _check_names(files: Sequence[SourceFile]) -> None:
         raise ValueError(f"several source files would land at {', '.join(shared)}")
 
 
-def _land_dataset(source: Source, folder: str, tasks: int | None) -> list[LandedFile]:
-    spark = source.spark
-    storage.make_folder(spark, folder)
-    try:
-        landed = _write_dataset(source, folder, tasks)
-    except Exception as error:
-        emit_failure(spark, folder, __name__, describe_error(error))
-        raise
-    emit_success(spark, folder, __name__, (item.path for item in landed))
-    return landed
-
-
-def _write_dataset(source: Source, folder: str, tasks: int | None) -> list[LandedFile]:
-    landed = [LandedFile(file, folder, _piece_header(source, file)) for file in source.files]
-    run_together(
-        source.spark,
-        partial(_write_lines, source, landed, folder, tasks),
-        partial(_write_empty_files, source, landed),
-    )
-    return landed
+def _piece_headers(source: Source) -> dict[SourceFile, PieceHeader]:
+    """Readers take a CSV file's first non-blank line for its header, in every piece."""
 
+    def has_header(file: SourceFile) -> bool:
+        return bool((file.header_line or "").strip(" "))
 
-def _piece_header(source: Source, file: SourceFile) -> PieceHeader:
-    if (file.header_line or "").strip(" "):
-        return PieceHeader(file.header_line)
-    if file.file_format != "csv":
-        return PieceHeader()
-    # Readers take the first line that is not blank for the header, and expect it in each piece.
-    records = source.records.where(F.col("file_id") == file.file_id)
-    filled = records.where(~is_blank(F.col("record_text"))).orderBy("record_id")
-    first = filled.select(F.substring_index("record_text", "\n", 1), "record_id").first()
-    return PieceHeader(*first) if first else PieceHeader()
+    headless = source.where(lambda file: file.file_format == "csv" and not has_header(file))
+    line = F.regexp_extract("record_text", r"(?md)^ *+[^ \n].*", 0)
+    firsts = headless.records.where(line != "").groupBy("file_id")
+    firsts = firsts.agg(F.min_by(line, "record_id"), F.min("record_id"))
+    found = {file_id: PieceHeader(*first) for file_id, *first in collect_metadata(firsts, "files")}
+    for file in filter(has_header, source.files):
+        found[file.file_id] = PieceHeader(file.header_line)
+    return {file: found.get(file.file_id, PieceHeader()) for file in source.files}
 
 
-def _write_lines(
-    source: Source, landed: Sequence[LandedFile], folder: str, tasks: int | None
+def _write_files(
+    source: Source, landed: Sequence[LandedFile], root: str, tasks: int | None
 ) -> None:
-    """Replace the partitions of all files that have a line."""
+    spark, paths = source.spark, {item.file.file_id: item.path for item in landed}
+    lines = ((item.file.header_line or "") + (item.piece_header.line or "") for item in landed)
+    if sum(len(line.encode()) for line in lines) > MAX_HEADER_BYTES:
+        raise ValueError("the header lines are too long to land together; land fewer files at once")
     # `read_source` bounds the number of files, and a broadcast join leaves the ranges in place.
-    files = F.broadcast(_files_frame(source.spark, landed))
-    ranges = _lines_in_ranges(source.records, files, tasks).join(files, FILE_COLUMN)
+    files = F.broadcast(_files_frame(spark, landed))
+    ranges = _lines_in_ranges(source.records, files, tasks).join(files, "file_id")
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     ordered = ranges.sortWithinPartitions(*_LINE_ORDER).withColumn("position", position)
 
@@ -129,30 +126,23 @@ def _write_lines(
     record_id = F.col("record_id")
     is_past_header = F.coalesce(record_id > F.col("header_record_id"), record_id.isNotNull())
     header = F.when((F.col("position") == 0) & is_past_header, F.col("piece_header"))
-    text = ordered.select(F.concat_ws("\n", header, "record_text"), FILE_COLUMN)
-    writer = text.write.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
-    writer.partitionBy(FILE_COLUMN).text(folder, lineSep="\n")
+    text = ordered.select(F.concat_ws("\n", header, "record_text").alias("value"), "file_id")
+    filled = overwrite_folders(text, paths, root, "text", lineSep="\n")
+
+    def write_empty(file_id: int) -> None:
+        metadata_frame(spark, [], "value string").write.mode("overwrite").text(paths[file_id])
+
+    run_concurrently(spark, write_empty, paths.keys() - filled)
 
 
 def _lines_in_ranges(records: DataFrame, files: DataFrame, tasks: int | None) -> DataFrame:
     """The headers and records of all files, cut into consecutive ranges of `_LINE_ORDER`."""
-    named = records.join(files, "file_id").select(*_LINE_ORDER, "record_text")
-    headers = files.where(all_present("header_line"))
-    lines = named.union(headers.select(FILE_COLUMN, F.lit(None), "header_line"))
+    headers = files.where(all_present("header_line")).select("file_id", F.lit(None), "header_line")
+    lines = records.select(*_LINE_ORDER, "record_text").union(headers)
     width = () if tasks is None else (tasks,)
     return lines.repartitionByRange(*width, *_LINE_ORDER)
 
 
-def _write_empty_files(source: Source, landed: Sequence[LandedFile]) -> None:
-    """Replace the files without any line, which a partitioned write passes over."""
-    headless = source.where(lambda file: file.header_line is None)
-    filled = collect_metadata(headless.records.select("file_id").distinct(), "source files")
-    empty = {file.file_id for file in headless.files} - {row.file_id for row in filled}
-    for item in landed:
-        if item.file.file_id in empty:
-            metadata_frame(source.spark, [], "value string").write.mode("overwrite").text(item.path)
-
-
 def _files_frame(spark: SparkSession, landed: Sequence[LandedFile]) -> DataFrame:
     def row(item: LandedFile) -> tuple:
         file, folder = item.file, f"raw/{schema_name(item.file.dataset)}"

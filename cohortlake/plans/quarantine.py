@@ -9,13 +9,13 @@ from cohortlake.functions.csv_fields import header_names, split_record, unquote
 from cohortlake.functions.values import is_blank, parse_value, with_parsed
 from cohortlake.plans.typed_bronze import MEMBERS_CSV
 from cohortlake.sources.scratch import new_folder
-from cohortlake.sources.source_files import Source, read_source
+from cohortlake.sources.source_files import RawTables, read_raw_tables
 
 # The columns whose loss changes a silver count, in the order in which they are checked.
 CHECKED_MEMBER_COLUMNS = {name: MEMBERS_CSV.columns[name] for name in ("member_id", "joined")}
 
 
-def faulty_records(source: Source, checked_columns: Mapping[str, str]) -> DataFrame:
+def faulty_records(source: RawTables, checked_columns: Mapping[str, str]) -> DataFrame:
     """The non-blank records of the source's CSV files that have a fault, with the first reason.
 
     A record has 'too_few_fields' or 'too_many_fields' for its header, or 'bad_<column>' if a
@@ -27,7 +27,7 @@ def faulty_records(source: Source, checked_columns: Mapping[str, str]) -> DataFr
     files = source.manifest.select(
         "file_id", "dataset", F.size(header).alias("expected"), F.array(*positions).alias("at")
     )
-    records = source.records.where(~is_blank(F.col("record_text"))).join(files, "file_id")
+    records = source.all_records.where(~is_blank(F.col("record_text"))).join(files, "file_id")
     split = with_parsed(records, "fields", split_record(F.col("record_text")))
 
     field_count = F.size("fields")
@@ -42,13 +42,14 @@ def faulty_records(source: Source, checked_columns: Mapping[str, str]) -> DataFr
     )
 
 
-def quarantine_members(source: Source, location: str) -> DataFrame:
+def quarantine_members(source: RawTables, location: str) -> DataFrame:
     """Overwrite a quarantine table with the faulty records of all members.csv, and read it."""
-    faulty = faulty_records(source.named(MEMBERS_CSV.file_name), CHECKED_MEMBER_COLUMNS)
+    members = source.where(F.col("file_name") == MEMBERS_CSV.file_name)
+    faulty = faulty_records(members, CHECKED_MEMBER_COLUMNS)
     faulty.write.parquet(location, mode="overwrite")
-    return source.spark.read.schema(faulty.schema).parquet(location)
+    return faulty.sparkSession.read.schema(faulty.schema).parquet(location)
 
 
 def members_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each faulty members record, unchanged, with the reason."""
-    return quarantine_members(read_source(spark, data_dir), new_folder(spark, "quarantine"))
+    return quarantine_members(read_raw_tables(spark, data_dir), new_folder(spark, "quarantine"))

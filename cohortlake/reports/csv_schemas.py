@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.csv_fields import header_names, split_record, unquote
 from cohortlake.functions.values import is_spelled_as, parse_value
-from cohortlake.sources.source_files import Source, read_source
+from cohortlake.sources.source_files import RawTables, read_raw_tables
 
 # The narrowest type of a single value is the first of these that it fits.
 VALUE_TYPES = ("int", "bigint", "double", "date", "timestamp_ntz", "boolean", "string")
@@ -51,7 +51,7 @@ def _column_type(seen_bits: Column) -> Column:
     return F.coalesce(*holds_all, F.lit("string"))
 
 
-def _header_columns(source: Source) -> DataFrame:
+def _header_columns(source: RawTables) -> DataFrame:
     """One row per header column; names that repeat, ignoring case, get their ordinal appended."""
     names = F.posexplode(header_names(F.col("header_line"))).alias("ordinal", "name")
     uses = F.count("*").over(Window.partitionBy("file_id", F.lower("name")))
@@ -59,7 +59,7 @@ def _header_columns(source: Source) -> DataFrame:
     return source.manifest.select("*", names).withColumn("column_name", column_name)
 
 
-def infer_csv_columns(source: Source) -> DataFrame:
+def infer_csv_columns(source: RawTables) -> DataFrame:
     """One row per column of each CSV file with a header: its type and its non-empty values.
 
     A value sets one bit for its narrowest type, and the bits are combined on the map side. A task
@@ -86,4 +86,4 @@ def infer_csv_columns(source: Source) -> DataFrame:
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types of every raw CSV file, from all of its records."""
-    return infer_csv_columns(read_source(spark, data_dir))
+    return infer_csv_columns(read_raw_tables(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.functions.json_fields import json_kind, object_entries, parse_objects
+from cohortlake.functions.json_fields import field_entries, json_kind, parse_objects
 from cohortlake.operators.joins import join_summary
 from cohortlake.sources.tables import read_table
 
@@ -28,8 +28,8 @@ def daily_fields(feed: DataFrame) -> DataFrame:
     shuffled.
     """
     messages, payload = parse_objects(feed, "payload")
-    values = object_entries(payload.variant)
-    shape = F.to_json(F.transform_values(values, lambda _, value: F.schema_of_variant(value)))
+    entries = field_entries(payload.fields)
+    shape = F.transform(entries, lambda entry: entry.withField("value", json_kind(entry.value)))
     shapes = (
         messages.where(payload.is_complete)
         .select("message_id", F.col("sent_at").cast("date").alias("sent_day"), shape.alias("shape"))
@@ -37,10 +37,9 @@ def daily_fields(feed: DataFrame) -> DataFrame:
         .agg(F.count_distinct("message_id").alias("messages"))
     )
     days = shapes.groupBy("sent_day").agg(F.sum("messages").alias("day_total"))
-    entries = F.explode(F.from_json("shape", "map<string, string>")).alias("field_name", "type")
     fields = (
-        shapes.select("sent_day", entries, "messages")
-        .groupBy("sent_day", "field_name", json_kind(F.col("type")).alias("kind"))
+        shapes.select("sent_day", F.inline("shape").alias("field_name", "kind"), "messages")
+        .groupBy("sent_day", "field_name", "kind")
         .agg(F.sum("messages").alias("messages"))
     )
     share = F.col("messages") / F.col("day_total")

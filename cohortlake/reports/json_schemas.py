@@ -2,106 +2,125 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.aggregates import sum_if
-from cohortlake.functions.json_fields import object_entries, parse_objects, variant_type
+from cohortlake.functions.json_fields import field_entries, json_kind, object_fields, parse_objects
+from cohortlake.functions.values import parse_value, with_parsed
 from cohortlake.sources.scratch import materialize, working_folder
-from cohortlake.sources.source_files import Source, read_source
+from cohortlake.sources.source_files import RawTables, read_raw_tables
 
-# One pass opens this many levels of nesting. Only objects that lie deeper take another pass.
-LEVELS_PER_PASS = 4
+# One pass opens this many levels of nesting. Only records that go deeper take another pass.
+LEVELS_PER_PASS = 3
 
 # A field's type is the first of these that holds all its non-null values, or else 'string'.
 FIELD_TYPES = {
-    "object": ("OBJECT",),
-    "bigint": ("BIGINT",),
-    "double": ("BIGINT", "DECIMAL", "DOUBLE"),
-    "boolean": ("BOOLEAN",),
-    "array": ("ARRAY",),
+    "object": ("object",),
+    "bigint": ("integer",),
+    "double": ("integer", "number"),
+    "boolean": ("boolean",),
+    "array": ("array",),
 }
 
+_VALUES = "array<struct<path: string, parents: array<string>, kind: string>>"
 
-def _open_objects(objects: DataFrame) -> DataFrame:
-    """Replace the objects `(file_id, path, value)` by the values in them, several levels deep.
 
-    An inner object still has to be counted. Its first value does that: `opens` is the number of
-    enclosing objects that a row stands for, the given ones aside.
+def _open_one_level(records: DataFrame) -> DataFrame:
+    """Add the values in each record's `unopened` objects to those that were `found` in it."""
+
+    def values_in(outer: Column) -> Column:
+        def located(entry: Column) -> Column:
+            path = F.concat_ws(".", F.try_element_at(outer.parents, F.lit(-1)), entry.key)
+            return entry.withField("path", path).withField("parents", outer.parents)
+
+        return F.transform(field_entries(outer.fields), located)
+
+    def described(inner: Column) -> Column:
+        is_integer = parse_value(inner.value, "bigint").isNotNull()
+        kind = F.when(is_integer, "integer").otherwise(json_kind(inner.value))
+        return inner.dropFields("key", "value").withField("kind", kind)
+
+    def reopened(inner: Column) -> Column:
+        return _unopened(F.array_append(inner.parents, inner.path), object_fields(inner.value))
+
+    opened = with_parsed(records, "inner", F.flatten(F.transform("unopened", values_in)))
+    unopened = F.transform(F.filter("inner", lambda inner: inner.value.startswith("{")), reopened)
+    found = F.concat("found", F.transform("inner", described))
+    return opened.select("file_id", found.alias("found"), unopened.alias("unopened"))
+
+
+def _unopened(parents: Column, fields: Column) -> Column:
+    return F.struct(parents.alias("parents"), fields.alias("fields"))
+
+
+def _count_values(records: DataFrame) -> DataFrame:
+    """Values per file, path and kind. A record with unopened objects counts under a null path.
+
+    Keys with dots can lead to one path in several ways; `is_first` marks one value per record.
     """
-    entries = F.posexplode_outer(object_entries(F.col("value"))).alias("at", "key", "inner")
-    is_leaf = F.col("at").isNull()
-    path = F.when(is_leaf, F.col("path")).otherwise(F.array_append("path", F.col("key")))
-    opens = F.when(is_leaf, F.col("opens")).when(F.col("at") == 0, F.col("opens") + 1).otherwise(0)
-    one_deeper = {"path": path, "value": F.coalesce("inner", "value"), "opens": opens}
-
-    values = objects.withColumn("opens", F.lit(-1))
-    for _ in range(LEVELS_PER_PASS):
-        values = values.select("*", entries).withColumns(one_deeper).drop("at", "key", "inner")
-    return values.where(F.col("opens") >= 0)
-
-
-def _count_types(values: DataFrame) -> DataFrame:
-    """The number of records per file, path and type of value, objects included."""
-    counted = values.groupBy("file_id", "path", "opens", variant_type(F.col("value")).alias("type"))
-    up = F.col("levels_up")
-    return (
-        counted.count()
-        .withColumn("levels_up", F.explode(F.sequence(F.lit(0), "opens")))
-        .select(
-            "file_id",
-            F.slice("path", 1, F.size("path") - up).alias("path"),
-            F.when(up == 0, F.col("type")).otherwise("OBJECT").alias("type"),
-            "count",
-        )
-    )
+    finished = F.when(F.size("unopened") == 0, F.col("found"))
+    filled = F.transform("found", lambda value: F.when(value.kind != "null", value.path))
+    values = with_parsed(records.select("file_id", finished.alias("found")), "filled", filled)
+    values = values.select("file_id", "filled", F.posexplode_outer("found").alias("at", "value"))
+    is_first = F.array_position("filled", F.col("value.path")) == F.col("at") + 1
+    keys = values.select("file_id", "value.*", is_first.alias("is_first"))
+    return keys.groupBy(*keys.columns).count()
 
 
-def _count_all_levels(objects: DataFrame) -> DataFrame:
+def _count_all_levels(records: DataFrame, folder: str | None) -> DataFrame:
     passes: list[DataFrame] = []
-    with working_folder(objects.sparkSession, "objects") as folder:
+    with working_folder(records.sparkSession, "objects") as work:
         while True:
-            values = _open_objects(objects)
-            passes.append(materialize(_count_types(values)))
-            is_deepest = F.size("path") == LEVELS_PER_PASS * len(passes)
-            if passes[-1].where(is_deepest & (F.col("type") == "OBJECT")).isEmpty():
-                return reduce(DataFrame.union, passes)
-            unopened = values.where(is_deepest & object_entries(F.col("value")).isNotNull())
-            objects = materialize(unopened, folder)
+            for _ in range(LEVELS_PER_PASS):
+                records = _open_one_level(records)
+            passes.append(materialize(_count_values(records), folder))
+            if passes[-1].where(F.col("path").isNull()).isEmpty():
+                return reduce(DataFrame.union, passes).where(F.col("path").isNotNull())
+            records = materialize(records.where(F.size("unopened") > 0), work)
 
 
-def _leaf_fields(counts: DataFrame) -> DataFrame:
-    """The typed fields that hold more than objects, and that lie inside no other such field."""
-    filled = sum_if(F.col("type") != "VOID", "count")
+def _typed_fields(counts: DataFrame) -> DataFrame:
+    values = sum_if(F.col("kind") != "null", "count")
     holds_all = (
-        F.when((filled > 0) & (sum_if(F.col("type").isin(*held), "count") == filled), name)
+        F.when((values > 0) & (sum_if(F.col("kind").isin(*held), "count") == values), name)
         for name, held in FIELD_TYPES.items()
     )
     fields = counts.groupBy("file_id", "path").agg(
-        F.coalesce(*holds_all, F.lit("string")).alias("data_type"), filled.alias("filled_values")
+        F.coalesce(*holds_all, F.lit("string")).alias("data_type"),
+        sum_if(F.col("is_first"), "count").alias("filled_values"),
     )
-    leaves = fields.where(F.col("data_type") != "object")
-    enclosing = F.explode(F.transform("path", lambda _, depth: F.slice("path", 1, depth)))
-    nested = leaves.select("file_id", F.col("path").alias("inner_path"), enclosing.alias("path"))
-    hidden = nested.join(leaves, ["file_id", "path"], "semi").select("file_id", "inner_path")
-    return leaves.join(hidden.toDF("file_id", "path"), ["file_id", "path"], "anti")
+    return fields.where(F.col("data_type") != "object")
 
 
-def infer_json_fields(source: Source) -> DataFrame:
+def _leaf_fields(counts: DataFrame) -> DataFrame:
+    """The typed fields that hold more than objects, and that lie inside no other such field."""
+    enclosing = counts.select("file_id", "parents", F.explode("parents").alias("path"))
+    hidden = enclosing.join(_typed_fields(counts), ["file_id", "path"], "semi")
+    return _typed_fields(counts.join(hidden, ["file_id", "parents"], "anti"))
+
+
+def infer_json_fields(source: RawTables, folder: str | None = None) -> DataFrame:
     """One row per leaf field of each JSON file: its dotted path, type and non-null values.
 
     A field that holds only objects is replaced by its own fields; one that mixes objects with
-    other values is text. Only counts per field and type are shuffled, never the values.
+    other values is text. Only counts per field and type are shuffled, never the values. They are
+    stored under `folder`, which must outlive the use of the result.
     """
     source = source.of_format("json")
     records, record = parse_objects(source.records, "record_text")
-    top = F.array().cast("array<string>")
-    objects = records.select("file_id", top.alias("path"), record.variant.alias("value"))
-    leaves = _leaf_fields(_count_all_levels(objects)).join(source.manifest, "file_id")
-    field_path = F.array_join("path", ".").alias("field_path")
+    objects = records.where(record.is_complete).select(
+        "file_id",
+        F.array().cast(_VALUES).alias("found"),
+        F.array(_unopened(F.array().cast("array<string>"), record.fields)).alias("unopened"),
+    )
+    leaves = _leaf_fields(_count_all_levels(objects, folder)).join(source.manifest, "file_id")
+    field_path = F.col("path").alias("field_path")
     return leaves.select("dataset", "file_name", field_path, "data_type", "filled_values")
 
 
-def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_schema_inference(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The leaf fields and types of every raw JSON-lines file, from all of its objects."""
-    return infer_json_fields(read_source(spark, data_dir))
+    return infer_json_fields(read_raw_tables(spark, data_dir), folder)

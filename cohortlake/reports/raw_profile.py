@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.csv_fields import split_record
 from cohortlake.functions.values import is_blank
-from cohortlake.sources.source_files import Source, read_source
+from cohortlake.sources.source_files import RawTables, read_raw_tables
 
 
-def profile_records(source: Source) -> DataFrame:
+def profile_records(source: RawTables) -> DataFrame:
     """One row per file with its records, and how many of them a plain load drops, splits or pads.
 
     Blank records are dropped, those with a line feed are split unless the file is declared
@@ -27,7 +27,7 @@ def profile_records(source: Source) -> DataFrame:
         "longest_bytes": F.max(F.octet_length(text)),
     }
     totals = (
-        source.records.join(files, "file_id")
+        source.all_records.join(files, "file_id")
         .groupBy("file_id")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
@@ -37,4 +37,4 @@ def profile_records(source: Source) -> DataFrame:
 
 def raw_record_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blank, multiline and ragged records of every raw file, before it is loaded."""
-    return profile_records(read_source(spark, data_dir))
+    return profile_records(read_raw_tables(spark, data_dir))

@@ -1,43 +1,46 @@
 """Column types of very large raw files, inferred from a sample of their records."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.reports.csv_schemas import infer_csv_columns
 from cohortlake.reports.json_schemas import infer_json_fields
-from cohortlake.sources.metadata import collect_metadata, metadata_frame
-from cohortlake.sources.source_files import Source, read_source
+from cohortlake.sources.scratch import materialize
+from cohortlake.sources.source_files import RawTables, read_raw_tables
 
 RECORDS_PER_FILE = 2000
 
-# The chance that a larger share of a file's records misfits than `misfit_share_bound` says.
+# The chance that a kind of record is missing from the sample although it exceeds its bound.
 RISK = 0.05
 
 
-def infer_from_sample(source: Source, records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
+def infer_from_sample(
+    source: RawTables, records_per_file: int = RECORDS_PER_FILE, folder: str | None = None
+) -> DataFrame:
     """Infer each CSV and JSON file's columns from about `records_per_file` of its records.
 
     Records are drawn from the whole file by a hash of their id, so the sample is repeatable and
-    not taken from the top. Smaller files are used in full. A sample can miss a rare value that
-    needs a wider type: `misfit_share_bound` is the largest share of such records that is still
-    plausible, and 0 where the type is certain.
+    not taken from the top. Smaller files are used in full. The texts are scanned once and only
+    the sample is parsed; it is stored under `folder`, which must outlive the use of the result.
+
+    A sample can miss rare records. `misfit_share_bound` is the largest plausible share of those
+    that need a wider type: 0 if the whole file was used or a sampled value forces 'string'.
+    `unlisted_share_bound` is the same for those with any one JSON field that has no row here.
     """
     if records_per_file < 1:
         raise ValueError("a sample needs at least one record per file")
-    counted = collect_metadata(source.records.groupBy("file_id").count(), "source files")
-    sizes = metadata_frame(source.spark, counted, "file_id bigint, file_records bigint")
+    counted = source.all_records.groupBy("file_id").agg(F.count("*").alias("file_records"))
+    sizes = materialize(counted, folder)
     share = F.least(records_per_file / F.col("file_records"), F.lit(1.0))
     files = source.manifest.join(sizes, "file_id", "left").withColumn("sampled_share", share)
 
     draw = F.xxhash64("record_id") / 2.0**64 + 0.5
-    drawn = source.records.join(sizes, "file_id").where(draw <= share)
-    sample = replace(source, all_records=drawn)
-    columns = infer_csv_columns(sample).drop("ordinal").union(infer_json_fields(sample))
+    drawn = source.all_records.join(sizes, "file_id").where(draw <= share)
+    sample = RawTables(source.manifest, materialize(drawn, folder))
+    columns = infer_csv_columns(sample).drop("ordinal").union(infer_json_fields(sample, folder))
 
-    is_certain = (F.col("sampled_share") == 1) | (F.col("data_type") == "string")
-    bound = F.when(is_certain, 0.0).otherwise(1 - RISK ** (1 / records_per_file))
+    bound = F.when(F.col("sampled_share") < 1, 1 - RISK ** (1 / records_per_file)).otherwise(0.0)
+    is_forced = (F.col("data_type") == "string") & (F.col("filled_values") > 0)
     return columns.join(files, ["dataset", "file_name"]).select(
         "dataset",
         "file_name",
@@ -46,10 +49,16 @@ def infer_from_sample(source: Source, records_per_file: int = RECORDS_PER_FILE)
         F.col("filled_values").alias("sampled_values"),
         F.zeroifnull("file_records").alias("file_records"),
         "sampled_share",
-        bound.alias("misfit_share_bound"),
+        F.when(is_forced, 0.0).otherwise(bound).alias("misfit_share_bound"),
+        F.when(F.col("file_format") == "json", bound).otherwise(0.0).alias("unlisted_share_bound"),
     )
 
 
-def sampled_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_schema_inference(
+    spark: SparkSession,
+    data_dir: str,
+    records_per_file: int = RECORDS_PER_FILE,
+    folder: str | None = None,
+) -> DataFrame:
     """The columns and types of every raw file by a sample, and how far each can be trusted."""
-    return infer_from_sample(read_source(spark, data_dir))
+    return infer_from_sample(read_raw_tables(spark, data_dir), records_per_file, folder)

@@ -17,7 +17,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 CONCURRENT_JOBS = 8
 
@@ -59,8 +58,3 @@ def run_concurrently(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
-
-
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run independent actions side by side, and wait for all of them."""
-    run_concurrently(spark, lambda action: action(), actions)

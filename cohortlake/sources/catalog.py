@@ -5,15 +5,17 @@ Folders are made absolute first, since a catalog would place a relative one in i
 
 import hashlib
 import re
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlake.functions.paths import DATA_FILE_GLOB
-from cohortlake.sources.scratch import is_scratch
-from cohortlake.sources.storage import join_path, qualified_path
+from cohortlake.sources.scratch import is_scratch, working_folder
+from cohortlake.sources.storage import join_path, list_folder, qualified_path
 
 # Reader options that pick a table's data files, and none of the strays beside them.
 DATA_FILE_OPTIONS = {"pathGlobFilter": DATA_FILE_GLOB, "recursiveFileLookup": "true"}
@@ -55,21 +57,58 @@ def ensure_namespace(spark: SparkSession, layer: str, location: str) -> str:
     return namespace
 
 
+def overwrite_folders(
+    rows: DataFrame, folders: Mapping[int, str], parent: str, file_format: str, **options: str
+) -> set[int]:
+    """Overwrite folders under `parent` in one write, and return the numbers of those it filled.
+
+    The last column of the rows holds their folder's number. The folders are the partitions of a
+    table that exists only for this write. So Spark writes the new files aside and replaces a
+    folder's content only once all are complete; a folder that gets no row stays as it is.
+    """
+    spark, name = rows.sparkSession, f"cohortlake_write_{uuid.uuid4().hex}"
+    number = rows.columns[-1]
+    partitions = (f"PARTITION ({number} = {own}) LOCATION :at{i}" for i, own in enumerate(folders))
+    locations = {f"at{i}": qualified_path(spark, path) for i, path in enumerate(folders.values())}
+    before = {own: list_folder(spark, folder) for own, folder in folders.items()}
+    settings = {**options, "partitionOverwriteMode": "dynamic"}
+    with working_folder(spark, "write", parent) as staging:
+        spark.sql(
+            f"""
+            CREATE TABLE {name} ({rows.schema.toNullable().toDDL()}) USING {file_format}
+            OPTIONS ({", ".join(f"{key} {value!r}" for key, value in settings.items())})
+            PARTITIONED BY ({number}) LOCATION :staging
+            """,
+            args={"staging": qualified_path(spark, staging)},
+        )
+        try:
+            spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}", args=locations)
+            rows.write.insertInto(name, overwrite=True)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+    return {own for own, folder in folders.items() if list_folder(spark, folder) != before[own]}
+
+
 def overwrite_table(rows: DataFrame, name: str, folder: str) -> None:
     """Replace a Parquet folder and the catalog table over it, columns and types included.
 
-    The table is external, so one write serves readers by path and by name alike.
+    The table is external, so one write serves readers by path and by name alike. If the write
+    fails, both keep their earlier rows.
     """
-    folder = qualified_path(rows.sparkSession, folder)
-    rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=folder)
+    spark, folder = rows.sparkSession, qualified_path(rows.sparkSession, folder)
+    numbered = rows.withColumn(f"folder_{uuid.uuid4().hex}", F.lit(0))
+    if not overwrite_folders(numbered, {0: folder}, folder.rpartition("/")[0], "parquet"):
+        rows.limit(0).write.parquet(folder, mode="overwrite")
+    point_table_at(spark, name, rows.schema, folder)
 
 
-def point_table_at(spark: SparkSession, name: str, schema: str, folder: str) -> None:
+def point_table_at(spark: SparkSession, name: str, schema: StructType | str, folder: str) -> None:
     """Make an external table read the data files under a folder, at any depth.
 
     A table that already has these columns is moved in one step, so readers never miss it.
     """
-    columns, folder = StructType.fromDDL(schema), qualified_path(spark, folder)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+    folder = qualified_path(spark, folder)
     if spark.catalog.tableExists(name) and spark.table(name).schema != columns:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 

@@ -7,15 +7,15 @@ column `UNREADABLE` of its row maps the column's name to the text that was there
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cohortlake.functions.csv_fields import header_names
+from cohortlake.functions.csv_fields import split_record, unquote
 from cohortlake.functions.json_fields import parse_objects
-from cohortlake.functions.values import parse_value
+from cohortlake.functions.values import parse_value, with_parsed
 from cohortlake.sources.catalog import quoted
-from cohortlake.sources.text_files import CSV_OPTIONS, MALFORMED_LINE, distinct_names, read_lines
+from cohortlake.sources.text_files import CSV_OPTIONS, MALFORMED_LINE, TextFile, without_return
 
 UNREADABLE = "_unreadable"
 
@@ -43,58 +43,71 @@ class DeclaredFile:
         return self.found_at.get(column, column)
 
 
-def read_declared_csv(spark: SparkSession, path: str, declared: DeclaredFile) -> DataFrame:
-    """One row per non-blank record: the declared columns, the others as text, and `UNREADABLE`.
+def parse_declared_csv(lines: DataFrame, file: TextFile, declared: DeclaredFile) -> DataFrame:
+    """One row per line: the declared columns, the others as text, and `UNREADABLE`.
 
     Columns go by exact header name, and those that the header lacks are null.
     """
-    header = read_lines(spark, path).select(header_names(F.col("value"))).first()[0]
-    names = distinct_names([name or f"_c{i}" for i, name in enumerate(header)])
+    records = with_parsed(lines, "fields", split_record(F.col("value")))
+    fields = [unquote(F.get("fields", position)) for position in range(len(file.header))]
+    return _declared_from_fields(records, fields, file, declared)
+
+
+def read_multiline_csv(file: TextFile, declared: DeclaredFile, max_fields: int) -> DataFrame:
+    """Like `parse_declared_csv`, for the non-blank records of a file with quoted line breaks."""
+    names = [f"field_{position}" for position in range(len(file.header))]
+    schema = StructType([StructField(name, StringType()) for name in (*names, MALFORMED_LINE)])
+    reader = file.spark.read.options(**CSV_OPTIONS, columnNameOfCorruptRecord=MALFORMED_LINE)
+    records = reader.csv(file.path, schema, header=True, multiLine=True, maxColumns=max_fields)
+    fields = list(map(F.col, names))
+    if file.has_crlf:
+        fields = [
+            F.when(following.isNull(), without_return(field)).otherwise(field)
+            for field, following in zip(fields, [*fields[1:], F.lit(None)], strict=True)
+        ]
+    # In this mode Spark takes a blank line for a record with one field.
+    blank = r"\A[ \r\n]*+\z" if file.has_crlf else r"\A[ \n]*+\z"
+    text = F.coalesce(MALFORMED_LINE, F.col(names[0]) if len(names) == 1 else F.lit(None))
+    filled = records.where(text.isNull() | ~text.rlike(blank))
+    return _declared_from_fields(filled, fields, file, declared)
+
+
+def _declared_from_fields(
+    records: DataFrame, fields: Sequence[Column], file: TextFile, declared: DeclaredFile
+) -> DataFrame:
+    fields = [F.when(text != "", text) for text in fields]
+    rows = records.select(*(text.alias(f"field_{i}") for i, text in enumerate(fields)))
     texts = dict.fromkeys(declared.columns, F.lit(None).cast("string"))
-    others = dict(enumerate(names))
+    others = dict(enumerate(file.column_names))
     for column in declared.columns:
-        if declared.source_of(column) in header:
-            position = header.index(declared.source_of(column))
-            texts[column] = F.col(quoted(names[position]))
+        if declared.source_of(column) in file.header:
+            position = file.header.index(declared.source_of(column))
+            texts[column] = F.col(f"field_{position}")
             others.pop(position, None)
 
     taken = {column.lower() for column in (*declared.columns, UNREADABLE)}
     kept = [
-        F.col(quoted(name)).alias(f"{name}{position}" if name.lower() in taken else name)
+        F.col(f"field_{position}").alias(f"{name}{position}" if name.lower() in taken else name)
         for position, name in others.items()
     ]
     values = {name: parse_value(texts[name], kind) for name, kind in declared.columns.items()}
     typed_texts = {name: texts[name] for name, kind in declared.columns.items() if kind != "string"}
-    records = _read_fields(spark, path, names, declared.multiline)
-    return _select_declared(records, values, typed_texts, kept)
+    return _select_declared(rows, values, typed_texts, kept)
 
 
-def read_declared_json(spark: SparkSession, path: str, declared: DeclaredFile) -> DataFrame:
-    """One row per non-blank line: the declared columns, `MALFORMED_LINE` and `UNREADABLE`.
+def parse_declared_json(lines: DataFrame, declared: DeclaredFile) -> DataFrame:
+    """One row per line: the declared columns, `MALFORMED_LINE` and `UNREADABLE`.
 
     `MALFORMED_LINE` holds the line unchanged if it is not a complete JSON object, else null.
     """
-    lines, record = parse_objects(read_lines(spark, path), "value")
+    lines, record = parse_objects(lines, "value")
     paths = {name: declared.source_of(name) for name in declared.columns}
     values = {name: record.typed(paths[name], kind) for name, kind in declared.columns.items()}
-    texts = {name: record.content(paths[name]) for name in declared.columns}
+    texts = {name: record.text(paths[name]) for name in declared.columns}
     malformed = F.when(~record.is_complete, F.col("value")).alias(MALFORMED_LINE)
     return _select_declared(lines, values, texts, [malformed])
 
 
-def _read_fields(
-    spark: SparkSession, path: str, names: Sequence[str], multiline: bool
-) -> DataFrame:
-    schema = StructType([StructField(name, StringType()) for name in names])
-    reader = spark.read.options(**CSV_OPTIONS)
-    if not multiline:
-        return reader.csv(path, schema)
-    # In this mode Spark takes a line of spaces for a record that is short of fields.
-    records = reader.csv(path, schema.add(MALFORMED_LINE, StringType()), multiLine=True)
-    ragged_text = F.col(MALFORMED_LINE)
-    return records.where(ragged_text.isNull() | ragged_text.rlike(r"[^ \r\n]"))
-
-
 def _select_declared(
     rows: DataFrame,
     values: Mapping[str, Column],

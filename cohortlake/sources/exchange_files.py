@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cohortlake.functions.json_fields import UNLIMITED
 from cohortlake.sources.text_files import CSV_OPTIONS
 
 # A CSV file with quoted line breaks is read by a single task, so files are kept to this size.
@@ -15,10 +16,10 @@ _TIME_FORMATS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
-_SHARED_OPTIONS = {"lineSep": "\n", "timeZone": "UTC"}
+_JSON_OPTIONS = {**UNLIMITED, "lineSep": "\n", "timeZone": "UTC"}
 _EXACT_CSV_OPTIONS = {
     **CSV_OPTIONS,
-    **_SHARED_OPTIONS,
+    "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -42,9 +43,9 @@ def import_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Da
 
 def export_json(rows: DataFrame, folder: str) -> None:
     """Overwrite a folder with files of one JSON object per line."""
-    rows.write.options(**_SHARED_OPTIONS, **_TIME_FORMATS).json(folder, mode="overwrite")
+    rows.write.options(**_JSON_OPTIONS, **_TIME_FORMATS).json(folder, mode="overwrite")
 
 
 def import_json(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read what `export_json` wrote. A record that does not fit the schema fails the job."""
-    return spark.read.options(**_SHARED_OPTIONS).json(folder, schema, mode="FAILFAST")
+    return spark.read.options(**_JSON_OPTIONS).json(folder, schema, mode="FAILFAST")

@@ -1,13 +1,13 @@
 """Source files that are delivered as two tables: a manifest and the text of their records."""
 
 from collections.abc import Callable
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.sources.metadata import collect_metadata, metadata_frame
-from cohortlake.sources.tables import SCHEMAS, read_table
+from cohortlake.sources.metadata import collect_metadata
+from cohortlake.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -23,7 +23,7 @@ class SourceFile:
 
 @dataclass(frozen=True)
 class Source:
-    """A set of source files and a table that holds their records, and perhaps others."""
+    """Source files to be landed, and a table that holds their records and perhaps others."""
 
     files: tuple[SourceFile, ...]
     all_records: DataFrame
@@ -41,11 +41,6 @@ class Source:
         """The format of each file by its name, for a source that holds one dataset."""
         return {file.file_name: file.file_format for file in self.files}
 
-    @property
-    def manifest(self) -> DataFrame:
-        """One row per file. Its size is known, so Spark broadcasts it whenever it is small."""
-        return metadata_frame(self.spark, map(astuple, self.files), SCHEMAS["raw_files"])
-
     @property
     def records(self) -> DataFrame:
         """The records of these files; the scan skips row groups that hold none of them."""
@@ -65,8 +60,30 @@ class Source:
     def named(self, file_name: str) -> "Source":
         return self.where(lambda file: file.file_name == file_name)
 
-    def with_header(self) -> "Source":
-        return self.where(lambda file: file.header_line is not None)
+
+@dataclass(frozen=True)
+class RawTables:
+    """Source files to be examined where they are. Their manifest stays a table, of any length."""
+
+    manifest: DataFrame
+    all_records: DataFrame
+
+    @property
+    def records(self) -> DataFrame:
+        return self.all_records.join(self.manifest, "file_id", "semi")
+
+    def where(self, keep: Column) -> "RawTables":
+        return RawTables(self.manifest.where(keep), self.all_records)
+
+    def of_format(self, file_format: str) -> "RawTables":
+        return self.where(F.col("file_format") == file_format)
+
+    def with_header(self) -> "RawTables":
+        return self.where(F.col("header_line").isNotNull())
+
+
+def read_raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
+    return RawTables(*(read_table(spark, data_dir, name) for name in ("raw_files", "raw_records")))
 
 
 def read_source(spark: SparkSession, data_dir: str) -> Source:

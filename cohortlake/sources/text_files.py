@@ -1,13 +1,16 @@
 """Reading a raw CSV or JSON-lines file, or a folder of its pieces, with an inferred schema."""
 
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    DoubleType,
+    NumericType,
     StringType,
     StructField,
     StructType,
@@ -15,16 +18,55 @@ from pyspark.sql.types import (
 )
 
 from cohortlake.functions.clock import utc_wall_time
+from cohortlake.functions.csv_fields import header_names
+from cohortlake.functions.json_fields import UNLIMITED
 from cohortlake.functions.values import is_blank
 from cohortlake.sources.catalog import quoted
 
-CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": "\\", "timeZone": "UTC"}
+CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": "\\", "lineSep": "\n", "timeZone": "UTC"}
+# Spark's CSV parser sets aside room for this many fields, unless it is told another number.
+USUAL_MAX_FIELDS = 20_480
 MALFORMED_LINE = "_corrupt_record"
 
+# Turns lines in the column `value` into the rows of a table, one for one.
+LineParser = Callable[[DataFrame], DataFrame]
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The non-blank lines of a file, in the column `value`."""
-    return spark.read.text(path).where(~is_blank(F.col("value")))
+
+@dataclass(frozen=True)
+class TextFile:
+    """A file with at least one line that is not blank, and the CSV fields of the first such.
+
+    Lines end at a line feed. A carriage return before it belongs to the line break if the first
+    line has one there; every other carriage return is data.
+    """
+
+    spark: SparkSession
+    path: str
+    first_line: str
+    header: Sequence[str]
+    has_crlf: bool
+
+    def lines(self) -> DataFrame:
+        """The non-blank lines, the first included, in the column `value`, with their `piece`."""
+        line = without_return(F.col("value")) if self.has_crlf else F.col("value")
+        text = self.spark.read.text(self.path, lineSep="\n").where(~is_blank(line))
+        return text.select(line.alias("value"), F.col("_metadata.file_name").alias("piece"))
+
+    @property
+    def column_names(self) -> list[str]:
+        return distinct_names([name or f"_c{i}" for i, name in enumerate(self.header)])
+
+
+def without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def open_text(spark: SparkSession, path: str) -> TextFile | None:
+    """Look at the start of a file; None if it has only blank lines."""
+    line = without_return(F.col("value"))
+    filled = spark.read.text(path, lineSep="\n").where(~is_blank(line))
+    first = filled.select(line, header_names(line), F.col("value").endswith("\r")).first()
+    return TextFile(spark, path, *first) if first else None
 
 
 def distinct_names(names: Sequence[str]) -> list[str]:
@@ -36,26 +78,69 @@ def distinct_names(names: Sequence[str]) -> list[str]:
     return distinct_names(list(numbered))
 
 
-def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
-    """One row per non-blank line after the header, typed by all the values of each column.
+def inferred_csv_parser(file: TextFile) -> LineParser:
+    """Type each column by all of its values.
 
     Short lines are padded with nulls and long ones cut. Times become UTC without a zone.
     """
-    rows = spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True)
-    times = [field.name for field in rows.schema if isinstance(field.dataType, TimestampType)]
-    return rows.withColumns({name: utc_wall_time(F.col(quoted(name))) for name in times})
+    width = len(file.header)
+    options = {**CSV_OPTIONS, "maxColumns": str(USUAL_MAX_FIELDS + width)}
+    record = _without_surplus(F.col("value"), width)
+    inferred = _infer(file.lines().select(record), "csv", options, header=True, inferSchema=True)
+    types = [field.dataType for field in inferred] + [StringType()] * width
+    schema = StructType(list(map(StructField, file.column_names, types)))
+    times = [field.name for field in schema if isinstance(field.dataType, TimestampType)]
+
+    def parse(lines: DataFrame) -> DataFrame:
+        rows = lines.select(F.inline(F.array(F.from_csv(record, schema.toDDL(), options))))
+        return rows.withColumns({name: utc_wall_time(F.col(quoted(name))) for name in times})
+
+    return parse
 
 
-def read_inferred_json(spark: SparkSession, path: str) -> DataFrame:
-    """One row per non-blank line; one that is no JSON object is kept in `MALFORMED_LINE`."""
-    # Keys that differ only in case are legal JSON, but stop the inference of an ordinary session.
-    inferring = spark.newSession()
+def _without_surplus(line: Column, width: int) -> Column:
+    """Drop the fields beyond `width` from a line that is long enough to overflow the parser."""
+    wanted = F.slice(header_names(line), 1, width)
+    escaped = F.transform(wanted, lambda value: F.regexp_replace(value, r'["\\]', r"\\$0"))
+    rewritten = F.concat(F.lit('"'), F.array_join(escaped, '","'), F.lit('"'))
+    return F.when(F.octet_length(line) < USUAL_MAX_FIELDS, line).otherwise(rewritten)
+
+
+def inferred_json_parser(file: TextFile) -> LineParser:
+    """Type each key by all of its values. A line that is no object is kept in `MALFORMED_LINE`.
+
+    Of a key that repeats within an object, the last value counts.
+    """
+    # An ordinary session would take keys that differ only in case for one.
+    inferring = file.spark.newSession()
     inferring.conf.set("spark.sql.caseSensitive", "true")
-    schema = inferring.read.json(path).schema
-    if MALFORMED_LINE not in schema.names:
-        schema = StructType([*schema, StructField(MALFORMED_LINE, StringType())])
-    record = F.from_json("value", schema).cast(_with_distinct_names(schema))
-    return read_lines(spark, path).select(F.inline(F.array(record)))
+    options = {**UNLIMITED, "columnNameOfCorruptRecord": MALFORMED_LINE}
+    inferred = _infer(replace(file, spark=inferring).lines().select("value"), "json", options)
+    schema = _common_type([inferred.add(MALFORMED_LINE, StringType())])
+    record = F.from_json("value", schema, options).cast(_with_distinct_names(schema))
+    return lambda lines: lines.select(F.inline(F.array(record)))
+
+
+def _infer(lines: DataFrame, file_format: str, options: dict, **more: bool) -> StructType:
+    """Spark's own inference over a column of lines. PySpark offers it only by way of Python."""
+    spark = lines.sparkSession
+    strings = getattr(lines._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    reader = spark.read.options(**options, **more)._jreader
+    return DataFrame(getattr(reader, file_format)(strings), spark).schema
+
+
+def _common_type(types: Sequence[DataType]) -> DataType:
+    """One type for values of all the given ones, with a single field for each repeated key."""
+    if all(isinstance(own, StructType) for own in types):
+        by_name = defaultdict(list)
+        for field in (field for own in types for field in own):
+            by_name[field.name].append(field.dataType)
+        return StructType([StructField(name, _common_type(own)) for name, own in by_name.items()])
+    if all(isinstance(own, ArrayType) for own in types):
+        return ArrayType(_common_type([own.elementType for own in types]))
+    if len(set(types)) == 1:
+        return types[0]
+    return DoubleType() if all(isinstance(own, NumericType) for own in types) else StringType()
 
 
 def _with_distinct_names(data_type: DataType) -> DataType:
@@ -67,4 +152,4 @@ def _with_distinct_names(data_type: DataType) -> DataType:
     return StructType(list(map(StructField, distinct_names(data_type.names), types)))
 
 
-INFERRING_READERS = {"csv": read_inferred_csv, "json": read_inferred_json}
+INFERRING_PARSERS = {"csv": inferred_csv_parser, "json": inferred_json_parser}

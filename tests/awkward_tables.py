@@ -123,7 +123,8 @@ def _json_member(pick):
         "profile": pick([None, "none", {"name": pick(TEXTS), "visits": pick([1, "12", 2**31])}]),
     }
     kept = {key: value for key, value in fields.items() if pick(range(10))}
-    return pick(["", " "]) + json.dumps(kept, ensure_ascii=pick([True, False]))
+    style = {"ensure_ascii": pick([True, False]), "separators": (pick([", ", ",\r"]), ": ")}
+    return pick(["", " "]) + json.dumps(kept, **style)
 
 
 def _message(pick, message_id):
@@ -196,27 +197,28 @@ def _csv_record(pick, values):
         return '"' + value.replace("\\", "\\\\").replace('"', '\\"') + '"'
 
     fields = [field(value) for value in values]
-    shapes = [*[fields] * 9, fields[:2], fields[:-1], [*fields, "extra"], [""], ["  "]]
+    shapes = [*[fields] * 9, fields[:2], fields[:-1], [*fields, "extra"], [""], ["  "], ["\t"]]
     return ",".join(pick(shapes))
 
 
 def _source(pick):
-    texts = [text for text in TEXTS if "\r" not in (text or "")]
+    texts, cities = [*TEXTS, "B\rC"], [*CITIES, "B\rC"]
     one_line = [text for text in texts if "\n" not in (text or "")]
     ids, times = [*ID_TEXTS, "1", "2", "3", None], [*TIME_TEXTS, None]
 
     def csv_file(dataset, name, size, **columns):
         records = [_csv_record(pick, map(pick, columns.values())) for _ in range(size)]
-        return dataset, name, "csv", ",".join(columns), records + records[:3]
+        too_wide = [record + ",surplus" * 21_000 for record in records[:1]]
+        return dataset, name, "csv", ",".join(columns), records + records[:3] + too_wide
 
-    place = {"city": CITIES, "state": STATES, "country": COUNTRIES}
+    place = {"city": cities, "state": STATES, "country": COUNTRIES}
     about = {"category.name": texts, "description": texts}
     return source_tables(
         csv_file("a/x", "members.csv", 200, bio=one_line, joined=times, member_id=ids, **place),
         csv_file("b/x", "members.csv", 60, member_id=ids, group_id=ids, city=["01"], state=["02"]),
         csv_file("Odd name/*", "members.csv", 0, member_id=ids),
         ("c/x", "members.csv", "csv", None, []),
-        csv_file("a/x", "groups.csv", 120, group_id=ids, created=times, city=CITIES, **about),
+        csv_file("a/x", "groups.csv", 120, group_id=ids, created=times, city=cities, **about),
         csv_file("a/x", "members.old.csv", 3, member_id=ids),
         ("a/x", "scores.csv", "csv", "n,N,big,real,day,time,flag,none", SCORE_RECORDS),
         ("a/x", "notes.xml", "xml", None, ["<a>", "", "</a>"]),

@@ -12,6 +12,7 @@ from cohortlake.plans.bronze import (
     catalog_table,
     land_and_load,
     load_raw_folder,
+    overwrite_bronze_table,
     quarantine_folder,
     raw_to_bronze,
     table_folder,
@@ -114,6 +115,62 @@ def test_every_non_blank_json_line_is_a_row(lake):
     assert_rows(cased, [(None, "a", 1, 2), ("b", None, None, None)])
 
 
+def test_lines_end_only_at_line_feeds_and_may_have_any_width(lake):
+    wide = '4,"a\\"b"' + ",x" * 21_000
+    lake.load(
+        {
+            "odd.csv": f'id,text\n1,"B\rC"\n2,D\rE\n\t\n\r\n3,F\r\n{wide}\n',
+            "broad.csv": "".join(",".join(map(str, range(i, i + 300))) + "\n" for i in (0, 1)),
+            "keys.json": '{"a":1,\r"b":{"c":1,"c":2.5}}\n\t\n{"a":1,"a":2}\n',
+        }
+    )
+    expected = [(1, "B\rC"), (2, "D\rE"), (None, None), (None, None), (3, "F\r"), (4, 'a"b')]
+    assert_rows(lake.table("odd"), expected)
+    assert_rows(lake.table("broad"), [tuple(range(1, 301))])
+    assert_rows(lake.table("keys").select("a", "b.c"), [(1, 2.5), (None, None), (2, None)])
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_declared_files_keep_carriage_returns_that_end_no_line(lake, end):
+    lines = ['1,"B\rC"', "2,D\rE", "", "  ", "\t", "3", '4,"F"' + ",x" * 21_000, "5,", ""]
+    lake.load(
+        {
+            "members.csv": end.join(["member_id,city", *lines]),
+            "groups.csv": end.join(["group_id,city", '6,"G\r\nH\nI"', *lines]),
+        },
+        declared=DECLARED_FILES,
+    )
+    expected = [(1, "B\rC"), (2, "D\rE"), (None, None), (3, None), (4, "F"), (5, None)]
+    assert_rows(lake.table("members").select("member_id", "city"), expected)
+    assert_rows(lake.table("groups").select("group_id", "city"), [*expected, (6, "G\r\nH\nI")])
+
+
+def test_datasets_that_share_a_folder_load_only_their_own_files(spark, tables):
+    files = source_tables(("a/b_c", "s.csv", "csv", "a", ["1"]), ("a_b/c", "t.csv", "csv", "a", []))
+    expected = [("a/b_c", "s.csv", "s", "loaded", 1), ("a_b/c", "t.csv", "t", "loaded", 0)]
+    assert_rows(raw_to_bronze(spark, tables(**files)).drop("message"), expected)
+
+
+def test_hidden_files_are_reported_but_markers_are_not(lake):
+    names = ["_x.csv", ".y", "_SUCCESS", "._SUCCESS.crc", "_status.json"]
+    report = lake.load(dict.fromkeys(names, "a\n1\n"))
+    outcomes = {name: result.outcome for name, result in report.items()}
+    assert outcomes == {"_x.csv": Outcome.ERROR, ".y": Outcome.UNKNOWN_FORMAT}
+    assert lake.status()["status"] is False
+
+
+def test_a_failed_reload_leaves_the_earlier_table_and_an_empty_one_replaces_it(spark, lake):
+    lake.load({"t.csv": "id\n1\n"})
+    failing = spark.range(40).selectExpr("IF(id < 39, id, raise_error('torn')) n")
+    with pytest.raises(Exception, match="torn"):
+        overwrite_bronze_table(failing, str(lake.bronze), "t")
+    assert_rows(lake.table("t"), [(1,)])
+
+    lake.load({"t.csv": "name\n"})
+    assert lake.table("t").columns == ["name"] and lake.table("t").isEmpty()
+    assert not [table for table in spark.catalog.listTables() if "cohortlake" in table.name]
+
+
 def test_refused_files_write_nothing_and_stop_no_other(lake):
     outcomes = {
         "x.one.csv": Outcome.NAME_COLLISION,

@@ -59,7 +59,9 @@ def test_csv_records_split_at_commas_outside_quotes(spark):
 
 def test_only_one_complete_json_object_counts(spark):
     complete = ["{}", ' {"a": {"b": [1]}}\r', '{"a": "]"}', '{"a": 1, "a": 2}']
-    texts = metadata_frame(spark, zip([*complete, *BROKEN_JSON, None]), "text string")
+    broken = ["{1: 2}", '{"a": 1.}', '{"a": -}', '{"a": NaN}', r'{"a": "\x"}', '{"a": "\t"}']
+    broken += ['{"a": 1,}', '{"a": {"b": 01}}', '{},{"end":""}]}', '{"a": "' + '\\"' * 99_999 + "}"]
+    texts = metadata_frame(spark, zip([*complete, *broken, *BROKEN_JSON, None]), "text string")
     rows, record = parse_objects(texts, "text")
     assert [row.text for row in rows.where(record.is_complete).collect()] == complete
 
@@ -79,6 +81,25 @@ def test_json_fields_take_only_their_own_kind(spark):
     assert read(record.text) == ("5", "5", "5.0", "true", None, None)
 
 
+def test_no_long_value_or_repeated_key_costs_another_field(spark):
+    digits, letters = "9" * 1200, "x" * 21_000_000
+    others = [f'"n": {digits}', f'"note": "{letters}"', '"z": 1, "z": 2', '"city": "B"']
+    texts = [f'{{{other}, "city": "A", "geo": {{{other}, "lat": 1.5}}}}' for other in others]
+    rows, record = parse_objects(metadata_frame(spark, zip(texts), "text string"), "text")
+    found = rows.select(record.string("city"), record.number("geo.lat"), record.integer("n"))
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    assert found.collect() == [("A", 1.5, None)] * len(texts)
+
+
+def test_json_text_keeps_numbers_as_written(spark):
+    values = ["1.50", "1e2", "-0", "12345678901234567890.123", r'''{"1":[1.50,"2","'\"3",null]}''']
+    strings = {'"1.50"': "1.50", '"{\\"a\\": 1}"': '{"a": 1}', "\"'\\u00e9\"": "'\u00e9", '""': ""}
+    texts = [f'{{"a": {value}, "b": {{"c": {value}}}}}' for value in (*values, *strings)]
+    rows, record = parse_objects(metadata_frame(spark, zip(texts), "text string"), "text")
+    found = rows.select(record.text("a"), record.text("b.c")).collect()
+    assert found == [(value, value) for value in (*values, *strings.values())]
+
+
 def test_path_parts(spark):
     assert_maps(spark, parent, {"a/b/c": "a/b", "a/": "a", "/a": "", "a": None})
     assert_maps(spark, before_first_dot, {"a.b.csv": "a", "README": "README", ".keep": ""})

@@ -1,13 +1,16 @@
 """Source files land byte for byte, whatever their size and name."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlake.plans.landing import describe_landed, land_files
+from cohortlake.sources.scratch import materialize
 from cohortlake.sources.source_files import read_source
-from tests.support import assert_rows, data_files, source_tables
+from tests.support import assert_rows, counting_scans, data_files, source_tables
 
 RECORDS = [f"{i},caf\u00e9" for i in range(300)] + ["", "", '1,"two\nlines"', "2,a\r"] * 2
 TEXT = "".join(f"{record}\n" for record in RECORDS).encode()
@@ -103,6 +106,19 @@ def test_no_name_leaves_its_folder(spark, land, tmp_path):
     assert_rows(describe_landed(spark, landed), [("..", name, "raw/..", 1, 2) for name in names])
 
 
+def test_more_datasets_take_no_more_scans_of_shuffled_records(spark, tables, tmp_path):
+    def rows_read(datasets):
+        files = [(f"o/{i % datasets}", f"{i}.csv", "csv", None, RECORDS) for i in range(6)]
+        source = read_source(spark, tables(**source_tables(*files)))
+        shuffled = materialize(source.all_records.orderBy(F.xxhash64("record_id")))
+        records, counter = counting_scans(shuffled)
+        landed = land_files(replace(source, all_records=records), str(tmp_path / str(datasets)))
+        assert [pieces(file) for file in landed] == [[TEXT]] * 6
+        return counter.value
+
+    assert rows_read(1) == rows_read(6) <= 3 * 6 * len(RECORDS)
+
+
 def test_files_that_would_share_a_path_are_refused(land):
     with pytest.raises(ValueError, match="several source files"):
         land(("a/b_c", "f.csv", "csv", "id", ["1"]), ("a_b/c", "f.csv", "csv", "id", ["2"]))

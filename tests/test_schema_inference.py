@@ -3,11 +3,14 @@
 import json
 from collections import defaultdict
 
+from cohortlake.plans.quarantine import members_csv_quarantine
 from cohortlake.reports.csv_schemas import csv_schema_inference
 from cohortlake.reports.json_schemas import json_schema_inference
+from cohortlake.reports.raw_profile import raw_record_profile
 from cohortlake.reports.sampled_schemas import infer_from_sample, sampled_schema_inference
-from cohortlake.sources.source_files import read_source
-from tests.support import assert_rows, bag, read_rows, source_tables
+from cohortlake.sources.metadata import MAX_METADATA_ROWS
+from cohortlake.sources.source_files import RawTables, read_raw_tables
+from tests.support import assert_rows, bag, counting_scans, read_rows, source_tables
 
 
 def parse_object(text):
@@ -67,6 +70,14 @@ def test_json_fields_at_any_depth_and_of_mixed_kinds(spark, tables):
     assert_rows(json_schema_inference(spark, data_dir), expected)
 
 
+def test_dotted_and_repeated_keys_give_one_row_per_path(spark, tables):
+    records = ['{"a.b": 1, "a": {"b": "t"}}', '{"a.b": 2, "z": "x", "z": 1}']
+    records.append('{"n": ' + "9" * 1200 + "}")
+    data_dir = tables(**source_tables(("o/n", "t.json", "json", None, records)))
+    found = json_schema_inference(spark, data_dir).drop("dataset", "file_name")
+    assert_rows(found, [("a.b", "string", 2), ("z", "bigint", 1), ("n", "double", 1)])
+
+
 def test_csv_values_at_the_edges_of_their_types(spark, tables):
     types = {
         "int": ["999999999", "2147483647", "-2147483648", "00000000000000000000007", "+1"],
@@ -98,7 +109,7 @@ def test_a_sample_is_drawn_from_the_whole_file(spark, tables):
         ("o/n", "t.csv", "csv", "id,late", [f"{i},{value}" for i, value in enumerate(values)]),
         ("o/n", "t.json", "json", None, [json.dumps({"id": 1, "late": value}) for value in values]),
     )
-    found = infer_from_sample(read_source(spark, tables(**files)), records_per_file=500).collect()
+    found = sampled_schema_inference(spark, tables(**files), records_per_file=500).collect()
 
     assert {(row.file_name, row.column_name): row.data_type for row in found} == {
         ("t.csv", "id"): "int",
@@ -108,3 +119,27 @@ def test_a_sample_is_drawn_from_the_whole_file(spark, tables):
     }
     assert all(400 < row.sampled_values < 600 and row.file_records == size for row in found)
     assert all(0 < row.misfit_share_bound < 0.01 for row in found if row.column_name == "id")
+
+
+def test_a_column_that_the_sample_never_saw_is_not_certain(spark, tables):
+    files = source_tables(
+        ("o/n", "t.csv", "csv", "name,sparse", ["a,"] * 5000 + ["a,7"]),
+        ("o/n", "t.json", "json", None, ['{"name": "a"}'] * 5000 + ['{"rare": 7}']),
+    )
+    source = read_raw_tables(spark, tables(**files))
+    records, counter = counting_scans(source.all_records)
+    found = infer_from_sample(RawTables(source.manifest, records), 50).selectExpr(
+        "file_name", "column_name", "misfit_share_bound > 0", "unlisted_share_bound > 0"
+    )
+    csv_rows = [("t.csv", "name", False, False), ("t.csv", "sparse", True, False)]
+    assert_rows(found, [*csv_rows, ("t.json", "name", False, True)])
+    # One scan counts the records and needs no text; the other draws the sample.
+    assert counter.value == 2 * len(files["raw_records"])
+
+
+def test_a_manifest_too_long_to_fetch_is_still_examined(spark, tables):
+    files = [("o/n", f"{i}.xml", "xml", None, []) for i in range(MAX_METADATA_ROWS)]
+    data_dir = tables(**source_tables(*files, ("o/n", "members.csv", "csv", "member_id", ["x"])))
+    queries = (csv_schema_inference, sampled_schema_inference, members_csv_quarantine)
+    assert [query(spark, data_dir).count() for query in queries] == [1, 1, 1]
+    assert raw_record_profile(spark, data_dir).count() == MAX_METADATA_ROWS + 1

@@ -27,7 +27,9 @@ from cohortlake.plans.typed_bronze import DECLARED_FILES, MEMBERS_CSV, MEMBERS_J
 from cohortlake.queries import named_queries
 from cohortlake.session import build_session
 from cohortlake.sources.metadata import metadata_frame
+from cohortlake.sources.scratch import scratch_scope
 from cohortlake.sources.source_files import read_source
+from cohortlake.sources.text_files import INFERRING_PARSERS
 from cohortlake.streaming.alerts import maintain_alert_outbox
 from cohortlake.streaming.feed_activity import maintain_slot_counts
 from cohortlake.streaming.feed_ingest import ingest_feed
@@ -67,7 +69,9 @@ def _land(spark: SparkSession, args: Namespace) -> None:
 def _bronze(spark: SparkSession, args: Namespace) -> None:
     """Load every file of a raw folder into a bronze table of its own."""
     declared = () if args.infer_all else DECLARED_FILES
-    results = load_raw_folder(spark, args.raw, args.bronze, declared=declared)
+    results = load_raw_folder(
+        spark, args.raw, args.bronze, declared=declared, default_format=args.format
+    )
     for result in results:
         print(f"{result.file_name}: {result.outcome.value}: {result.message}")
     if any(result.outcome is not Outcome.LOADED for result in results):
@@ -91,11 +95,12 @@ def _serve(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Take a dataset from its source or raw folder to its serving tables, or resume such a run."""
-    run = Run(DatasetLayout(args.root, args.dataset), args.execution_date)
+    run = Run(DatasetLayout(args.root, args.dataset), args.execution_date, args.log_url)
     if args.tables:
-        steps = file_steps(read_source(spark, args.tables), run.layout)
+        steps = file_steps(read_source(spark, args.tables), run, args.in_place)
     else:
-        steps = raw_folder_steps(spark, run.layout, MEMBERS_FILES[args.raw_members])
+        members = MEMBERS_FILES[args.raw_members]
+        steps = raw_folder_steps(spark, run, members, in_place=args.in_place)
     result = run_steps(spark, run, steps, RetryPolicy(args.retries, args.retry_delay))
     for step in result.steps:
         print(f"{step.step}: {step.status.value}")
@@ -152,16 +157,18 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over the files it has not seen yet."""
     job, table = STREAMS[args.job]
-    job(Arrivals(spark, args.arrivals, table, args.files_per_batch, args.interval), args.location)
+    pace = args.files_per_batch, args.interval, args.partitions
+    job(Arrivals(spark, args.arrivals, table, *pace), args.location)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a query, and show its first rows or store them all."""
-    rows = named_queries()[args.name](spark, args.tables, **args.parameters)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        rows.show(truncate=60)
+    with scratch_scope(spark):
+        rows = named_queries()[args.name](spark, args.tables, **args.parameters)
+        if args.output:
+            rows.write.parquet(args.output)
+        else:
+            rows.show(truncate=60)
 
 
 def _utc_time(text: str) -> datetime:
@@ -186,6 +193,10 @@ def build_parser() -> ArgumentParser:
     origin.add_argument(
         "--raw-members", choices=MEMBERS_FILES, help="the format of members in the raw folder"
     )
+    refresh.add_argument(
+        "--in-place", action="store_true", help="overwrite the silver folders; publish no release"
+    )
+    refresh.add_argument("--log-url", help="the link in a failure alert; default the run's log")
     refresh.add_argument("--retries", type=int, default=DEFAULT_RETRY.retries)
     refresh.add_argument(
         "--retry-delay", type=float, default=DEFAULT_RETRY.delay_seconds, metavar="SECONDS"
@@ -199,6 +210,9 @@ def build_parser() -> ArgumentParser:
     command("land", _land, "tables", "dataset", "root")
     bronze = command("bronze", _bronze, "raw", "bronze")
     bronze.add_argument("--infer-all", action="store_true", help="ignore the declared schemas")
+    bronze.add_argument(
+        "--format", choices=INFERRING_PARSERS, help="of every file, whatever its extension"
+    )
     command("silver", _silver, "members", "silver")
     command("serve", _serve, "silver")
     command("upsert", _upsert, "members", "location")
@@ -221,6 +235,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int, default=Arrivals.files_per_batch)
     stream.add_argument("--interval", help="keep running, with a batch every '15 minutes' or so")
+    stream.add_argument("--partitions", type=int, help="of the state; fixed at the first start")
 
     query = command("query", _query, "tables")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")

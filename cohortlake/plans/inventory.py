@@ -1,15 +1,16 @@
 """A lake's own run log and file listing, as the input tables that the operations reports read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlake.functions.clock import utc_wall_time
-from cohortlake.functions.paths import is_data_file
+from cohortlake.functions.paths import is_data_file, parent
 from cohortlake.plans.landing import FILE_COLUMN
 from cohortlake.plans.layout import DATA_LAYERS, RUNS_LAYER
 from cohortlake.plans.refresh import LOGGED_TASKS
 from cohortlake.plans.steps import ATTEMPT_FILE
 from cohortlake.sources import storage
+from cohortlake.sources.metadata import metadata_frame
 from cohortlake.sources.tables import SCHEMAS, table_path
 
 
@@ -17,7 +18,8 @@ def logged_attempts(spark: SparkSession, root: str) -> DataFrame:
     """Every attempt of the refreshes under a storage root, in the columns of `task_runs`."""
     options = {"pathGlobFilter": ATTEMPT_FILE.format("*"), "recursiveFileLookup": "true"}
     reader = spark.read.schema(SCHEMAS["task_runs"]).options(**options)
-    attempts = reader.json(_existing_layers(spark, root, RUNS_LAYER))
+    folders = (storage.join_path(root, own) for own in _existing_layers(spark, root, RUNS_LAYER))
+    attempts = reader.json(list(map(storage.literal_path, folders)))
     identified = attempts.withColumn("attempt_id", F.xxhash64("_metadata.file_name"))
     return identified.replace(LOGGED_TASKS, subset="task_id")
 
@@ -25,26 +27,37 @@ def logged_attempts(spark: SparkSession, root: str) -> DataFrame:
 def listed_files(spark: SparkSession, root: str) -> DataFrame:
     """The raw, bronze and silver files under a storage root, in the columns of `stored_files`.
 
-    No file is opened, and Spark lists neither hidden nor empty ones. The pieces of a landed file
-    count as one file. An overwrite leaves no earlier write behind, so `write_no` is always 1.
+    No file is opened. Empty and hidden ones are listed too, and the pieces of a landed file count
+    as one file. Sealed releases are the numbered writes of the table `releases`; an unsealed one
+    has no number. Every other table is replaced as a whole, and so has only write 1.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    files = reader.load(_existing_layers(spark, root, *DATA_LAYERS))
-    prefix = storage.join_path(storage.qualified_path(spark, root), "")
-    relative = F.substr("path", F.lit(len(prefix) + 1))
-    file_path = F.regexp_replace(relative, f"^(raw/[^/]+/){FILE_COLUMN}=([^/]+)/[^/]+$", "$1$2")
+    listed = (
+        (f"{layer}/{path}", size, time)
+        for layer in _existing_layers(spark, root, *DATA_LAYERS)
+        for path, size, time in storage.walk_files(spark, storage.join_path(root, layer))
+    )
+    files = metadata_frame(spark, listed, "path string, size bigint, millis bigint")
+    file_path = F.regexp_replace("path", f"^(raw/[^/]+/){FILE_COLUMN}=([^/]+)/part-[^/]+$", "$1$2")
     listing = files.groupBy(file_path.alias("file_path")).agg(
-        F.sum("length").alias("size_bytes"),
-        utc_wall_time(F.max("modificationTime")).alias("modified_at"),
+        F.sum("size").alias("size_bytes"),
+        utc_wall_time(F.timestamp_millis(F.max("millis"))).alias("modified_at"),
+    )
+
+    path = F.col("file_path")
+    sealed = listing.where(path.rlike("^silver/[^/]+/releases/_sealed/[^.]")).select(
+        F.regexp_replace(path, "/_sealed(/[^/]+)$", "$1").alias("release"),
+        F.row_number().over(Window.partitionBy(parent(path)).orderBy(path)).alias("release_no"),
     )
-    return listing.withColumn("write_no", F.when(is_data_file(F.col("file_path")), 1))
+    release = F.regexp_substr(path, F.lit("^silver/[^/]+/releases/[^/]+"))
+    numbered = listing.withColumn("release", release).join(sealed, "release", "left")
+    write_no = F.when(is_data_file(path), F.nvl2("release", "release_no", F.lit(1)))
+    return numbered.select(*listing.columns, write_no.alias("write_no"))
 
 
 def _existing_layers(spark: SparkSession, root: str, *layers: str) -> list[str]:
     if not storage.exists(spark, root):
         raise FileNotFoundError(f"there is no storage root {root}")
-    folders = (storage.join_path(root, layer) for layer in layers)
-    return [storage.literal_path(folder) for folder in folders if storage.exists(spark, folder)]
+    return [layer for layer in layers if storage.exists(spark, storage.join_path(root, layer))]
 
 
 def store_inventory(spark: SparkSession, root: str, data_dir: str) -> None:

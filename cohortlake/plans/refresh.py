@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortlake.plans.bronze import Outcome, load_raw_folder, overwrite_bronze_table, table_folder
 from cohortlake.plans.landing import land_files
 from cohortlake.plans.layout import DatasetLayout
+from cohortlake.plans.releases import seal_release, serve_latest_release, write_release
 from cohortlake.plans.serving import SERVED_BY_PLACE, SERVING_TABLES, ServingTable, publish_serving
 from cohortlake.plans.silver import build_silver
 from cohortlake.plans.steps import (
@@ -46,47 +49,59 @@ class NoMembersError(RuntimeError):
     """The dataset came without members, so there is nothing to build silver from."""
 
 
-def file_steps(source: Source, layout: DatasetLayout) -> Steps:
+def file_steps(source: Source, run: Run, in_place: bool = False) -> Steps:
     """The steps of a refresh that starts from a dataset's source files.
 
     Members come from members.csv, or from members.json if the dataset has none.
     """
-    files = source.of_dataset(layout.dataset)
+    files = source.of_dataset(run.layout.dataset)
     members = MEMBERS_CSV if _datasets_with(files, MEMBERS_CSV) else MEMBERS_JSON
     return {
-        "land": lambda: land_files(files, layout.root),
-        **raw_folder_steps(source.spark, layout, members, files.formats),
+        "land": lambda: land_files(files, run.layout.root),
+        **raw_folder_steps(source.spark, run, members, files.formats, in_place),
     }
 
 
 def raw_folder_steps(
     spark: SparkSession,
-    layout: DatasetLayout,
+    run: Run,
     members: DeclaredFile = MEMBERS_CSV,
     formats: Mapping[str, str] | None = None,
+    in_place: bool = False,
 ) -> Steps:
     """The steps of a refresh whose files already lie in the dataset's raw folder.
 
-    `formats` lists the delivered files with their formats; without it extensions decide.
+    `formats` lists the delivered files with their formats; without it extensions decide. The
+    counts are published as a release, which is safe beside readers and other runs, unless the
+    silver folders are to be overwritten `in_place`.
     """
+    layout = run.layout
     return {
         "bronze": lambda: _load_with_members(spark, layout, members, formats),
-        **_publishing_steps(spark, layout, SERVING_TABLES),
+        **(_in_place_steps(spark, layout) if in_place else _release_steps(spark, run)),
     }
 
 
 def table_steps(
     members: DataFrame, layout: DatasetLayout, tables: Sequence[ServingTable] = SERVING_TABLES
 ) -> Steps:
-    """The steps of a refresh whose members are already a table."""
+    """The steps of a refresh in place whose members are already a table."""
     return {
         "bronze": lambda: overwrite_bronze_table(members, layout.bronze, MEMBERS_TABLE),
-        **_publishing_steps(members.sparkSession, layout, tables),
+        **_in_place_steps(members.sparkSession, layout, tables),
     }
 
 
-def _publishing_steps(
-    spark: SparkSession, layout: DatasetLayout, tables: Sequence[ServingTable]
+def _release_steps(spark: SparkSession, run: Run) -> Steps:
+    def build() -> None:
+        members = spark.read.parquet(table_folder(run.layout.bronze, MEMBERS_TABLE))
+        seal_release(spark, run.layout.silver, write_release(members, run))
+
+    return {"silver": build, "serving": lambda: serve_latest_release(spark, run.layout.silver)}
+
+
+def _in_place_steps(
+    spark: SparkSession, layout: DatasetLayout, tables: Sequence[ServingTable] = SERVING_TABLES
 ) -> Steps:
     members_location = table_folder(layout.bronze, MEMBERS_TABLE)
     silver_tables = [table.silver for table in tables]
@@ -107,10 +122,10 @@ def _load_with_members(
     formats: Mapping[str, str] | None,
 ) -> None:
     """Load all files, and fail unless members loaded; silver would be built on the last load's."""
-    results = load_raw_folder(spark, layout.raw, layout.bronze, formats, [members, GROUPS_CSV])
+    declared = [members, GROUPS_CSV]
+    results = load_raw_folder(spark, layout.raw, layout.bronze, formats, declared, only=formats)
     result = next((result for result in results if result.file_name == members.file_name), None)
-    is_left_over = formats is not None and members.file_name not in formats
-    if result is None or is_left_over or result.outcome is Outcome.EMPTY_FILE:
+    if result is None or result.outcome is Outcome.EMPTY_FILE:
         raise NoMembersError(f"the members file of {layout.dataset} is missing or empty")
     if result.outcome is not Outcome.LOADED:
         raise RuntimeError(f"{result.file_name} of {layout.dataset}: {result.message}")
@@ -122,32 +137,54 @@ def refresh_dataset(
     root: str,
     execution_date: datetime | None = None,
     retry: RetryPolicy = DEFAULT_RETRY,
+    in_place: bool = False,
 ) -> RunResult:
     """Land a dataset under a storage root, load bronze, rebuild silver and publish it.
 
     Only the members file is needed to go on; other failures stay in the load report. To resume a
-    run that stopped, pass its `execution_date` again.
+    run that stopped, pass its `execution_date` again. Unless it works `in_place`, a run never
+    replaces the served counts of one with a later execution date.
     """
-    run = Run(DatasetLayout(root, dataset), execution_date or utc_now())
-    return run_steps(source.spark, run, file_steps(source, run.layout), retry)
+    files = source.of_dataset(dataset)
+    return refresh_datasets(files, root, execution_date, retry, in_place)[dataset]
+
+
+def refresh_datasets(
+    source: Source,
+    root: str,
+    execution_date: datetime | None = None,
+    retry: RetryPolicy = DEFAULT_RETRY,
+    in_place: bool = False,
+) -> dict[str, RunResult]:
+    """Do `refresh_dataset` for all of the source's datasets, with one landing for them all."""
+    execution_date = execution_date or utc_now()
+    land_once, lock = cache(lambda: land_files(source, root)), Lock()
+
+    def land() -> None:
+        with lock:
+            land_once()
+
+    def refresh(dataset: str) -> RunResult:
+        run = Run(DatasetLayout(root, dataset), execution_date)
+        steps = {**file_steps(source, run, in_place), "land": land}
+        return run_steps(source.spark, run, steps, retry)
+
+    results = run_concurrently(source.spark, refresh, source.datasets)
+    return dict(zip(source.datasets, results, strict=True))
 
 
 def _refresh_in_scratch(source: Source, datasets: set[str]) -> DataFrame:
     """The served counts per place of the datasets; one with an empty members file has none."""
-    spark = source.spark
-    root = new_folder(spark, "lake")
-
-    def refresh(dataset: str) -> DataFrame | None:
-        failure = refresh_dataset(source, dataset, root, retry=RetryPolicy(delay_seconds=0)).failure
-        if failure and isinstance(failure.error, NoMembersError):
-            return None
-        if failure:
-            raise failure.error
-        served = spark.table(SERVED_BY_PLACE.catalog_name(DatasetLayout(root, dataset).silver))
-        return served.withColumn("dataset", F.lit(dataset))
-
-    tables = run_concurrently(spark, refresh, sorted(datasets))
-    return stack(spark, (table for table in tables if table is not None), _SERVED_SCHEMA)
+    spark, root = source.spark, new_folder(source.spark, "lake")
+    files = source.where(lambda file: file.dataset in datasets)
+    results = refresh_datasets(files, root, retry=RetryPolicy(delay_seconds=0), in_place=True)
+    tables = []
+    for dataset, result in results.items():
+        if not (result.failure and isinstance(result.failure.error, NoMembersError)):
+            result.raise_failure()
+            served = spark.table(SERVED_BY_PLACE.catalog_name(DatasetLayout(root, dataset).silver))
+            tables.append(served.withColumn("dataset", F.lit(dataset)))
+    return stack(spark, tables, _SERVED_SCHEMA)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

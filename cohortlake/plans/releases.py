@@ -59,9 +59,19 @@ def read_release(spark: SparkSession, silver_location: str, release: str) -> Dat
     return spark.read.schema(RELEASE_SCHEMA).parquet(release_folder(silver_location, release))
 
 
+def seal_release(spark: SparkSession, silver_location: str, release: str) -> None:
+    """Record that a written release is complete."""
+    storage.write_text(spark, storage.join_path(_seals_folder(silver_location), release))
+
+
 def publish_release(spark: SparkSession, silver_location: str, release: str) -> str:
     """Seal a written release, serve the latest sealed one, and return that one's name."""
-    storage.write_text(spark, storage.join_path(_seals_folder(silver_location), release))
+    seal_release(spark, silver_location, release)
+    return serve_latest_release(spark, silver_location)
+
+
+def serve_latest_release(spark: SparkSession, silver_location: str) -> str:
+    """Switch the serving tables to the latest sealed release, and return its name."""
     namespace = catalog.ensure_namespace(spark, "silver", silver_location)
     pointer = current_release_table(silver_location)
 

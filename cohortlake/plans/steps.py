@@ -30,10 +30,14 @@ def utc_now() -> datetime:
 
 @dataclass(frozen=True)
 class Run:
-    """One refresh of a dataset. Starting it again with the same UTC `execution_date` resumes it."""
+    """One refresh of a dataset. Starting it again with the same UTC `execution_date` resumes it.
+
+    Alerts link to `log_url`, such as the run's page in a scheduler, or else to its own log.
+    """
 
     layout: DatasetLayout
     execution_date: datetime = field(default_factory=utc_now)
+    log_url: str | None = None
 
     @property
     def dag_id(self) -> str:
@@ -156,6 +160,8 @@ def _log_attempt(
         "outcome": outcome,
         "started_at": started_at.isoformat(),
         "ended_at": utc_now().isoformat(),
+        "log_url": _log_link(spark, run),
+        "notebook": f"{run.dag_id}/{result.step}",
         "context_json": json.dumps({"tags": {"opId": spark.sparkContext.applicationId}}),
         "response_json": json.dumps({"status": message is None, "message": message}),
     }
@@ -163,13 +169,17 @@ def _log_attempt(
     storage.write_text(spark, path, json.dumps(record) + "\n")
 
 
+def _log_link(spark: SparkSession, run: Run) -> str:
+    return run.log_url or storage.qualified_path(spark, run.log)
+
+
 def _post_alert(spark: SparkSession, run: Run, failure: StepResult) -> None:
     attempt = metadata_frame(
         spark,
-        [(run.dag_id, run.execution_date, failure.step)],
-        "dag_id string, execution_date timestamp_ntz, task_id string",
+        [(run.dag_id, run.execution_date, failure.step, _log_link(spark, run))],
+        "dag_id string, execution_date timestamp_ntz, task_id string, log_url string",
     )
-    text = attempt.select(alert_text(with_link=False)).first()[0]
+    text = attempt.select(alert_text(with_link=True)).first()[0]
     _post(spark, run, f"alert-{uuid.uuid4().hex}", text=text, error=describe_error(failure.error))
 
 

@@ -1,6 +1,7 @@
 """Folder listings and small text files on any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -90,10 +91,21 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(entries, key=lambda entry: entry.name)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything under a folder."""
-    file_system, location = resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def walk_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """The path below `folder`, size and time in milliseconds of every file there, at any depth.
+
+    Unlike Spark's readers, this also finds empty and hidden files.
+    """
+    file_system, location = resolve(spark, folder)
+    pending = [("", location)]
+    while pending:
+        prefix, location = pending.pop()
+        for status in file_system.listStatus(location):
+            path = status.getPath()
+            if status.isDirectory():
+                pending.append((f"{prefix}{path.getName()}/", path))
+            else:
+                yield prefix + path.getName(), status.getLen(), status.getModificationTime()
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:

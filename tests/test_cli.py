@@ -1,5 +1,7 @@
 """The command line, from source files to served counts."""
 
+import gzip
+import inspect
 import os
 import shutil
 
@@ -11,6 +13,8 @@ from cohortlake.plans.first_join_store import FirstJoinStore, first_join_upsert
 from cohortlake.plans.layout import DATA_LAYERS
 from cohortlake.plans.silver import SILVER_TABLES, yearly_by_city
 from cohortlake.queries import named_queries
+from cohortlake.sources.scratch import shared_root
+from cohortlake.sources.storage import list_folder
 from cohortlake.sources.tables import table_path
 from cohortlake.streaming.live_first_joins import first_join_table
 from tests.support import assert_rows, bag, member, source_tables
@@ -55,6 +59,23 @@ def test_plain_files_are_refreshed_and_their_bronze_feeds_the_reports(spark, tmp
     assert spark.read.parquet(f"{tmp_path}/notices").first().dag_id == "refresh_plain_files"
 
 
+def test_one_format_can_be_given_for_a_whole_folder(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "a.txt").write_text("n\n1\n")
+    (tmp_path / "raw" / "b.csv.gz").write_bytes(gzip.compress(b"n\n2\n"))
+    run(f"bronze --raw {tmp_path}/raw --bronze {tmp_path}/exports --format csv")
+    assert_rows(spark.sql("TABLE bronze_exports.a UNION TABLE bronze_exports.b"), [(1,), (2,)])
+
+
+def test_a_query_leaves_no_table_in_the_shared_folder(spark, small_dir, tmp_path):
+    before = list_folder(spark, shared_root(spark))
+    run(f"query city_spelling_fixes --tables {small_dir} --output {tmp_path}/fixes")
+    for query in named_queries().values():
+        if "folder" in inspect.signature(query).parameters:
+            query(spark, small_dir, folder=str(tmp_path / "own"))
+    assert list_folder(spark, shared_root(spark)) == before
+
+
 def test_an_upsert_applies_each_delivery_once(tables, tmp_path, capsys):
     members = table_path(tables(members=[member(1, "A", 2020, group_id=5)]), "members")
     for applied in ("[1]", "[]"):

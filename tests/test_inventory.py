@@ -1,18 +1,21 @@
 """The operations reports work on a lake's own runs and files."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from cohortlake.plans.inventory import listed_files, logged_attempts, store_inventory
+from cohortlake.plans.layout import DatasetLayout
 from cohortlake.plans.refresh import LOGGED_TASKS, refresh_dataset
+from cohortlake.plans.releases import refresh_release, write_release
 from cohortlake.plans.silver import SILVER_TABLES
-from cohortlake.plans.steps import RetryPolicy
-from cohortlake.reports.bucket import stale_silver_tables, table_names_from_files
+from cohortlake.plans.steps import RetryPolicy, Run
+from cohortlake.reports.bucket import files_by_write, stale_silver_tables, table_names_from_files
 from cohortlake.reports.refresh_gaps import serving_refresh_gaps
 from cohortlake.reports.run_log import failure_alerts, run_summaries, task_status_records
 from cohortlake.sources.source_files import read_source
-from tests.support import assert_rows, source_tables, write_tables
+from tests.support import assert_rows, frame, member, source_tables, write_tables
 
 SLOTS = [datetime(2022, 3, 13, 2, minute) for minute in (0, 15, 30)]
 
@@ -25,7 +28,7 @@ def inventory(spark, tmp_path_factory):
     for slot, content in zip(SLOTS, (sound, empty, sound), strict=True):
         files = source_tables(("o/n", "members.csv", "csv", *content))
         source = read_source(spark, write_tables(folder / f"source-{slot.minute}", **files))
-        refresh_dataset(source, "o/n", str(folder / "a lake"), slot, RetryPolicy(1, 0))
+        refresh_dataset(source, "o/n", str(folder / "a lake"), slot, RetryPolicy(1, 0), True)
     store_inventory(spark, f"{folder}/a lake/", str(folder / "tables"))
     return str(folder / "tables")
 
@@ -38,7 +41,8 @@ def test_the_run_reports_show_the_failed_run(spark, inventory):
         [(slot, *result) for slot, result in zip(SLOTS, results, strict=True)],
     )
     assert_rows(serving_refresh_gaps(spark, inventory), [("refresh_o_n", SLOTS[0], SLOTS[2], 1, 1)])
-    assert_rows(failure_alerts(spark, inventory).select("task_id"), [("load_bronze",)])
+    (alert,) = failure_alerts(spark, inventory).collect()
+    assert alert.task_id == "load_bronze" and alert.alert_text.endswith("000000/log|*Logs*>")
 
     errors = task_status_records(spark, inventory).where("NOT status").select("message", "job_id")
     message = "NoMembersError: the members file of o/n is missing or empty"
@@ -52,6 +56,23 @@ def test_the_bucket_audits_see_the_landed_file_and_fresh_silver(spark, inventory
     assert_rows(silver, [(table.name, "fresh") for table in SILVER_TABLES])
 
 
+def test_empty_hidden_and_superseded_files_are_listed(spark, tmp_path):
+    layout = DatasetLayout(str(tmp_path), "o/n")
+    members = frame(spark, "members", [member(1, "A", 2020)])
+    for slot in SLOTS[:2]:
+        refresh_release(members, Run(layout, slot))
+    write_release(members, Run(layout, SLOTS[2]))
+    Path(layout.raw).mkdir(parents=True)
+    for name in ("empty.csv", "_x.csv", ".keep"):
+        Path(layout.raw, name).touch()
+
+    listing = listed_files(spark, str(tmp_path))
+    assert listing.where("file_path LIKE 'raw/o_n/%' AND size_bytes = 0").count() == 3
+    audit = files_by_write(listing).first()
+    assert audit.current_write == 2
+    assert audit.current_files == audit.superseded_files == audit.untracked_files > 0
+
+
 @pytest.mark.parametrize("read", [logged_attempts, listed_files])
 def test_a_new_lake_is_empty_but_a_wrong_root_is_an_error(spark, tmp_path, read):
     assert read(spark, str(tmp_path)).isEmpty()

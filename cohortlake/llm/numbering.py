@@ -18,9 +18,12 @@ def numbered(rows: DataFrame, order: Sequence[str], folder: str | None = None) -
 
     Ranges of the order are sorted and numbered side by side, stored under `folder`, and shifted
     by the sizes of the earlier ranges. Only those sizes, one per shuffle partition, are fetched
-    and broadcast. The rows are read twice, so they should come from a stored table.
+    and broadcast. Ties keep their input order, so even equal rows spread over several ranges.
+
+    The rows must come from a stored table, which gives the same order each time it is read.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = rows.withColumn("number", F.monotonically_increasing_id())
+    ranges = placed.repartitionByRange(*order, "number").sortWithinPartitions(*order, "number")
     stored = materialize(ranges.withColumn("number", F.monotonically_increasing_id()), folder)
     stored = stored.withColumn("range", F.shiftright("number", _PLACE_BITS))
 

@@ -73,8 +73,9 @@ def place_pieces(
 
     The plan is made from the histogram of lengths, which has `capacity` rows at most. Pieces are
     then numbered by length, and each takes the place that the plan has for its number. Pieces of
-    equal length are ordered by a hash of the row, which mixes the sources and spreads a common
-    length over many tasks; equal rows take neighbouring places. Sequence ids are gapless from 0.
+    equal length are ordered by a hash of the row, which mixes the sources; equal rows take
+    neighbouring places. Sequence ids are gapless from 0.
+
     A length that is null or outside 1 to `capacity` is refused.
     """
     spark = pieces.sparkSession
@@ -101,8 +102,8 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per `sequence_id`: its `ids` end to end, and the `lengths` of its pieces in order."""
     ordered = F.array_sort(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda earlier, own: F.concat(earlier, own))
-    sequences = placed.groupBy("sequence_id").agg(ordered)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.length").alias("lengths"))
+    columns = {"ids": ids, "lengths": F.col("pieces.length")}
+    return placed.groupBy("sequence_id").agg(ordered).withColumns(columns).drop("pieces")
 
 
 def _plan_entries(

@@ -15,7 +15,7 @@ from cohortlake.llm.language_model import score_documents, train_language_model
 from cohortlake.llm.licenses import scan_licenses
 from cohortlake.llm.packing import cut_documents, place_pieces
 from cohortlake.llm.quality import judge_quality
-from cohortlake.llm.sharding import SlotMapStore, place_records, slot_loads
+from cohortlake.llm.sharding import SlotMapStore, place_records, slot_sizes
 from cohortlake.llm.simhash import near_duplicate_groups
 from cohortlake.llm.token_counts import count_tokens
 from cohortlake.llm.tokenizing import tokenizer_file
@@ -102,9 +102,9 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     key = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.col("text_crc32")))
-    loads = slot_loads(records, key, "size")
-    slot_map = SlotMapStore(spark, new_folder(spark, "slot-map")).rebalance(loads, SHARDS)
-    return place_records(records, key, slot_map, loads).select(
+    sizes = slot_sizes(records, key, "size")
+    slot_map = SlotMapStore(spark, new_folder(spark, "slot-map")).rebalance(sizes, SHARDS)
+    return place_records(records, key, slot_map).select(
         *records.columns,
         F.lit("bytes").alias("law"),
         "shard",

@@ -8,26 +8,22 @@ import heapq
 from bisect import bisect_left, insort
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.llm.batches import kept_columns
+from cohortlake.llm.numbering import numbered
 from cohortlake.sources import storage
 from cohortlake.sources.metadata import collect_metadata, metadata_frame
 
 VIRTUAL_SLOTS = 8192
+# The map is broadcast, with one row per slot.
 MAX_VIRTUAL_SLOTS = 1 << 20
 # A shard within this share of the mean size is left alone.
 TOLERANCE = 0.005
 
 
-class SlotLoad(NamedTuple):
-    rows: int = 0
-    size: int = 0
-
-
 @dataclass(frozen=True)
 class SlotMap:
     """One version of the layout: slot `i` lies in shard `shards[i]`."""
@@ -49,20 +45,22 @@ class SlotMapStore:
 
     def versions(self) -> list[int]:
         """The versions that were written to the end."""
-        complete = (storage.join_path(self._path(version), "_SUCCESS") for version in self._begun())
-        pairs = zip(self._begun(), complete)
-        return [version for version, marker in pairs if storage.exists(self.spark, marker)]
+        return [
+            version
+            for version in self._begun()
+            if storage.exists(self.spark, storage.join_path(self._path(version), "_SUCCESS"))
+        ]
 
     def load(self, version: int) -> SlotMap:
         table = self.spark.read.parquet(storage.literal_path(self._path(version)))
         rows = sorted(collect_metadata(table, "virtual slots", MAX_VIRTUAL_SLOTS))
         return SlotMap(version, rows[0].shard_count, tuple(row.shard for row in rows))
 
-    def rebalance(self, loads: Sequence[SlotLoad], shard_count: int) -> SlotMap:
-        """Edit the latest map to fit the loads, and store it as a new version if it changed."""
+    def rebalance(self, sizes: Sequence[int], shard_count: int) -> SlotMap:
+        """Edit the latest map to fit the `slot_sizes`; if it changed, store it as a new version."""
         versions = self.versions()
         latest = self.load(versions[-1]) if versions else None
-        shards = balance([load.size for load in loads], shard_count, latest and latest.shards)
+        shards = balance(sizes, shard_count, latest and latest.shards)
         if latest and (latest.shard_count, latest.shards) == (shard_count, shards):
             return latest
         edited = SlotMap(max(self._begun(), default=0) + 1, shard_count, shards)
@@ -83,17 +81,14 @@ def virtual_slot(key: Column | str, slots: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(slots)).cast("int").alias("virtual_slot")
 
 
-def slot_loads(
+def slot_sizes(
     records: DataFrame, key: Column | str, size: Column | str, slots: int = VIRTUAL_SLOTS
-) -> list[SlotLoad]:
-    """The rows and bytes in each slot. A null size is 0, and a null key is a key like any other."""
+) -> list[int]:
+    """The bytes in each slot. A null size is 0, and a null key is a key like any other."""
     if not 0 < slots <= MAX_VIRTUAL_SLOTS:
         raise ValueError(f"the number of slots must lie between 1 and {MAX_VIRTUAL_SLOTS}")
-    totals = records.groupBy(virtual_slot(key, slots)).agg(F.count("*"), F.sum(size))
-    loads = [SlotLoad()] * slots
-    for slot, rows, total in totals.collect():
-        loads[slot] = SlotLoad(rows, total or 0)
-    return loads
+    totals = dict(records.groupBy(virtual_slot(key, slots)).agg(F.sum(size)).collect())
+    return [totals.get(slot) or 0 for slot in range(slots)]
 
 
 def balance(
@@ -149,25 +144,23 @@ def _move_one_slot(held: list[list[tuple[int, int]]], totals: dict[int, int]) ->
 
 
 def place_records(
-    records: DataFrame, key: Column | str, slot_map: SlotMap, loads: Sequence[SlotLoad]
+    records: DataFrame, key: Column | str, slot_map: SlotMap, folder: str | None = None
 ) -> DataFrame:
-    """Add `virtual_slot`, `shard` and `position`, given the `slot_loads` of these same records.
+    """Add `virtual_slot`, `shard` and `position` to the records of a stored table.
 
     Positions are gapless from 0 in each shard, by slot and then by key; rows with equal keys are
-    neighbours. A task numbers one slot at a time, never a whole shard.
+    neighbours. Neither a shard, a slot nor a repeated key has to pass through a single task.
     """
-    filled, layout = [0] * slot_map.shard_count, []
-    for slot, (shard, load) in enumerate(zip(slot_map.shards, loads, strict=True)):
-        layout.append((slot, shard, filled[shard]))
-        filled[shard] += load.rows
-    slots = metadata_frame(records.sparkSession, layout, "virtual_slot int, shard int, first bigint")
-
+    spark = records.sparkSession
+    slots = metadata_frame(spark, enumerate(slot_map.shards), "virtual_slot int, shard int")
     record = F.struct(*kept_columns(records.columns, ["virtual_slot", "shard", "position"]))
-    keyed = records.select(virtual_slot(key, len(loads)), key, record)
+    keyed = records.select(virtual_slot(key, len(slot_map.shards)), key, record)
     rows = keyed.toDF("virtual_slot", "key", "record").join(F.broadcast(slots), "virtual_slot")
-    rank = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("key"))
-    position = (F.col("first") + rank - 1).alias("position")
-    return rows.select("record.*", "virtual_slot", "shard", position)
+
+    ordered = numbered(rows, ["shard", "virtual_slot", "key"], folder)
+    firsts = F.broadcast(ordered.groupBy("shard").agg(F.min("number").alias("first")))
+    position = (F.col("number") - F.col("first")).alias("position")
+    return ordered.join(firsts, "shard").select("record.*", "virtual_slot", "shard", position)
 
 
 def write_slots(placed: DataFrame, path: str) -> None:

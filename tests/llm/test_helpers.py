@@ -42,9 +42,9 @@ def test_kept_columns_stay_with_their_text_and_give_way_to_results(spark):
     assert measured.collect() == [(n, 2 * n) for n in range(30)]
 
 
-def test_numbers_are_gapless_across_ranges_when_one_value_is_common(spark):
-    rows = spark.range(900).withColumn("value", F.greatest(F.col("id") % 3 * F.col("id"), F.lit(0)))
+def test_numbers_are_gapless_and_a_common_value_spreads_over_several_ranges(spark):
+    rows = spark.range(900).select(F.when(F.col("id") % 9 == 0, -F.col("id")).alias("value"))
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        result = numbered(rows, ["value", "id"])
-    assert len(result.inputFiles()) > 4
-    assert [row.number for row in result.orderBy("value", "id").collect()] == list(range(900))
+        result = numbered(rows, ["value"])
+    assert max(spark.read.parquet(path).count() for path in result.inputFiles()) < 200
+    assert [row.number for row in result.orderBy("value", "number").collect()] == list(range(900))

@@ -60,7 +60,8 @@ def test_the_linear_program_comes_close_to_the_lower_bound():
 
 def test_sequences_give_back_every_document(spark):
     rows = with_clashes(documents(spark, ODD_TEXTS), "length", "ids", "offset", "pieces")
-    placed = place_pieces(cut_documents(rows.union(rows), tokenizer_file(PACKING_TOKENIZER), 13), 13)
+    cut = cut_documents(rows.union(rows), tokenizer_file(PACKING_TOKENIZER), 13)
+    placed = place_pieces(cut, 13)
     count_sequences(pieces := placed.collect(), 13)
     sequences = {row.sequence_id: row for row in assemble_sequences(placed).collect()}
     read_back = Counter(

@@ -6,12 +6,11 @@ import pytest
 
 from cohortlake.llm.queries import shard_layout
 from cohortlake.llm.sharding import (
-    SlotLoad,
     SlotMapStore,
     balance,
     place_records,
     read_shard,
-    slot_loads,
+    slot_sizes,
     write_slots,
 )
 from cohortlake.sources.metadata import metadata_frame
@@ -68,11 +67,11 @@ def test_the_number_of_slots_cannot_change():
 
 
 def test_each_edit_is_a_new_version_and_an_unfinished_one_is_ignored(spark, tmp_path):
-    store, loads = SlotMapStore(spark, str(tmp_path)), [SlotLoad(1, size) for size in SIZES]
-    first = store.rebalance(loads, 4)
+    store = SlotMapStore(spark, str(tmp_path))
+    first = store.rebalance(SIZES, 4)
     (tmp_path / "version=2").mkdir()
-    assert store.rebalance(loads, 4) == first
-    second = store.rebalance(loads, 5)
+    assert store.rebalance(SIZES, 4) == first
+    second = store.rebalance(SIZES, 5)
     assert (store.versions(), store.load(1), store.load(3)) == ([1, 3], first, second)
     assert {second.shards[slot] for slot in second.moved_since(first)} == {4}
 
@@ -80,12 +79,12 @@ def test_each_edit_is_a_new_version_and_an_unfinished_one_is_ignored(spark, tmp_
 def test_stored_slots_serve_every_version_of_the_map(spark, tmp_path):
     given = [(i, i % 17) for i in range(200)] + [(None, 5), (None, None), (3, 3), (3, 3)]
     rows = with_clashes(metadata_frame(spark, given, "id bigint, bytes int"), "shard", "first")
-    store, loads = SlotMapStore(spark, str(tmp_path / "map")), slot_loads(rows, "id", "bytes", 16)
-    placed = place_records(rows, "id", store.rebalance(loads, 2), loads)
+    store, sizes = SlotMapStore(spark, str(tmp_path / "map")), slot_sizes(rows, "id", "bytes", 16)
+    placed = place_records(rows, "id", store.rebalance(sizes, 2))
     assert_gapless(placed.select("shard", "position").collect())
     write_slots(placed, str(tmp_path / "data"))
 
-    grown = store.rebalance(loads, 3)
+    grown = store.rebalance(sizes, 3)
     shards = [read_shard(spark, str(tmp_path / "data"), grown, shard) for shard in range(3)]
     assert sum((bag(shard.select("id", "bytes")) for shard in shards), Counter()) == Counter(given)
     assert "PartitionFilters: [virtual_slot" in plan_of(shards[2])
@@ -94,7 +93,8 @@ def test_stored_slots_serve_every_version_of_the_map(spark, tmp_path):
 def test_all_documents_lie_in_forty_even_shards(spark, medium_dir):
     layout = shard_layout(spark, medium_dir).collect()
     assert len(layout) == len(read_rows(medium_dir, "documents"))
-    assert spread(*zip(*((row.size, row.shard) for row in layout))) == (40, pytest.approx(1, abs=0.02))
+    sizes, shards = [row.size for row in layout], [row.shard for row in layout]
+    assert spread(sizes, shards) == (40, pytest.approx(1, abs=0.02))
     assert_gapless((row.shard, row.slot) for row in layout)
 
 

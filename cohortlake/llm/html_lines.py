@@ -20,7 +20,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _PROSE = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
-_CONTAINERS = set("article aside div footer form header main nav section".split())
+_CONTAINERS = set("article aside div footer form header main nav section td".split())
 _BLOCKS = set("address body details dl figure hr html ol summary table tr ul".split())
 _BLOCKS |= _PROSE | _CONTAINERS
 # The open elements that a start tag ends, because their own end tags are optional.
@@ -43,18 +43,28 @@ _PAGE_TRAIT = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 
 
 class Line(NamedTuple):
-    """The text of a block. `container` numbers the nearest div or the like; 0 if none."""
+    """The text of a block and the tag of that block.
+
+    `depth` counts the containers around it, such as divs, of which it shares `joint_depth` with the
+    line before. A marked article counts as one container, whatever lies inside it.
+    """
 
     text: str
-    is_prose: bool
+    tag: str
+    depth: int
+    joint_depth: int
     in_article: bool
-    container: int
+    in_main: bool
+
+    @property
+    def is_prose(self) -> bool:
+        return self.tag in _PROSE
 
 
 class _Element(NamedTuple):
     tag: str = ""
     block: str = ""
-    container: int = 0
+    depth: int = 0
     furniture: bool = False
     article: bool = False
     main: bool = False
@@ -74,25 +84,23 @@ def page_lines(html: str) -> list[Line]:
         if markup["closing"]:
             reader.end(markup["tag"].lower())
         elif markup["tag"]:
-            reader.start(markup["tag"].lower(), markup["attributes"].lower(), position)
+            reader.start(markup["tag"].lower(), markup["attributes"].lower())
     reader.add_text(html[position:])
     reader.end_line()
 
     lines = reader.lines
-    if any(element.article for _, element in lines):
-        headed = any(element.article and element.block == "h1" for _, element in lines)
-        lines = [(text, at) for text, at in lines if at.article or at.block == "h1" and not headed]
-    if any(element.main for _, element in lines):
-        lines = [(text, at) for text, at in lines if at.main]
-    return [Line(text, at.block in _PROSE, at.article, at.container) for text, at in lines]
+    if any(line.in_article for line in lines):
+        headed = any(line.in_article and line.tag == "h1" for line in lines)
+        lines = [line for line in lines if line.in_article or line.tag == "h1" and not headed]
+    return [line for line in lines if line.in_main] or lines
 
 
 class _Reader:
     def __init__(self):
         self.open, self.open_tags = [_Element()], Counter()
         self.parts: list[tuple[str, bool]] = []
-        self.first = _Element()
-        self.lines: list[tuple[str, _Element]] = []
+        self.first, self.joint_depth = _Element(), 0
+        self.lines: list[Line] = []
 
     def add_text(self, text: str) -> None:
         element = self.open[-1]
@@ -102,11 +110,14 @@ class _Reader:
 
     def end_line(self) -> None:
         if self.parts and (text := " ".join("".join(part for part, _ in self.parts).split())):
-            if self.first.article or not _only_links(self.parts):
-                self.lines.append((text, self.first))
+            at = self.first
+            if at.article or not _only_links(self.parts):
+                line = Line(text, at.block, at.depth, self.joint_depth, at.article, at.main)
+                self.lines.append(line)
+                self.joint_depth = at.depth
         self.parts = []
 
-    def start(self, tag: str, attributes: str, number: int) -> None:
+    def start(self, tag: str, attributes: str) -> None:
         if tag == "br":
             self.end_line()
         elif tag in _BLOCKS:
@@ -115,7 +126,7 @@ class _Reader:
                 if self.open[-1].block == ended:
                     self.end(ended)
         if tag not in _VOID and not (attributes.endswith("/") and tag in _FURNITURE_TAGS):
-            self.open.append(_child(self.open[-1], tag, attributes, number))
+            self.open.append(_child(self.open[-1], tag, attributes))
             self.open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -127,6 +138,7 @@ class _Reader:
                 break
             closed = self.open.pop().tag
             self.open_tags[closed] -= 1
+        self.joint_depth = min(self.joint_depth, self.open[-1].depth)
 
 
 def _only_links(parts: list[tuple[str, bool]]) -> bool:
@@ -135,7 +147,7 @@ def _only_links(parts: list[tuple[str, bool]]) -> bool:
     return not any(sign.isalnum() for part, linked in parts if not linked for sign in part)
 
 
-def _child(parent: _Element, tag: str, attribute_text: str, number: int) -> _Element:
+def _child(parent: _Element, tag: str, attribute_text: str) -> _Element:
     marks, role, hidden = {tag} & _FURNITURE_TAGS, tag, False
     if attribute_text and tag not in ("html", "body"):
         values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
@@ -149,7 +161,7 @@ def _child(parent: _Element, tag: str, attribute_text: str, number: int) -> _Ele
     return _Element(
         tag,
         tag if tag in _BLOCKS else parent.block,
-        number if tag in _CONTAINERS else parent.container,
+        parent.depth + (tag in _CONTAINERS and not parent.article),
         hidden or not is_main and (parent.furniture or bool(marks)),
         parent.article or "article" in (tag, role),
         parent.main or is_main,

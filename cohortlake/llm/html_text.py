@@ -6,7 +6,6 @@ found that way and is recognised by its markup beforehand.
 """
 
 import os.path
-from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -33,8 +32,9 @@ def extract_main_text(
     """The article in each page's `html` as `text`: one line per block, with single spaces.
 
     Lines that a page shares with its partners are deleted, except for paragraphs, headings and
-    the like inside the article, which other articles may well repeat. The article is the element
-    so marked, or else the container with the most unshared text.
+    the like inside the article, which other articles may well repeat. The article is the smallest
+    container with most of the unshared text. If the page has a headline of its own, that container
+    must include it, and all that lies outside goes too: comments, say, which no partner shares.
 
     A partner that has all of a page's lines is a copy and is passed over. A page without partners,
     such as one without a host, is cleaned by its markup alone. Null HTML gives an empty text.
@@ -67,8 +67,8 @@ def _shared_lines(rows: DataFrame, folder: str) -> DataFrame:
         return ([[xxhash.xxh3_64_intdigest(text) >> 1 for text in page] for page in texts],)
 
     located = rows.withColumns({"host": url_host("key.url"), "path": url_path("key.url")})
-    order = ["host", "path", "key"]
-    hashed = map_texts(located.where("host != ''"), hash_lines, "lines array<bigint>", order, "html")
+    located, order = located.where(F.col("host") != ""), ["host", "path", "key"]
+    hashed = map_texts(located, hash_lines, "lines array<bigint>", order, "html")
     hashed = materialize(hashed.where(F.size("lines") > 0).distinct(), folder)
 
     # A page near the edge of its run is also lent to the next one.
@@ -107,12 +107,31 @@ def _template_places(number: int, nearby: list[dict]) -> list[int]:
 
 
 def _article(lines: list[Line], shared_places: list[int] | None) -> str:
-    shared, own_text = set(shared_places or ()), Counter()
-    for place, line in enumerate(lines):
-        own_text[line.container] += 0 if place in shared else len(line.text)
-    body = max(own_text, key=own_text.get, default=None)
+    shared = set(shared_places or ())
+    own = {place: len(line.text) for place, line in enumerate(lines) if place not in shared}
+    if not own:
+        return ""
+    headline = next((place for place in own if lines[place].tag == "h1"), None)
+    body = _container(lines, max(own, key=own.get) if headline is None else headline, own)
+    # If nothing sets the body apart from the page, it reaches as far as the page's own lines do.
+    inner = body if len(body) < len(lines) else range(min(own), max(own))
     return "\n".join(
-        line.text
-        for place, line in enumerate(lines)
-        if place not in shared or line.is_prose and (line.in_article or 0 < line.container == body)
+        lines[place].text
+        for place in (range(len(lines)) if headline is None else body)
+        if place in own or lines[place].is_prose and (lines[place].in_article or place in inner)
     )
+
+
+def _container(lines: list[Line], anchor: int, own: dict[int, int]) -> range:
+    """The lines of the smallest container around one line that has most of the unshared text."""
+    start, end, held, total = anchor, anchor + 1, own[anchor], sum(own.values())
+    for depth in range(lines[anchor].depth, -1, -1):
+        while start > 0 and lines[start].joint_depth >= depth:
+            start -= 1
+            held += own.get(start, 0)
+        while end < len(lines) and lines[end].joint_depth >= depth:
+            held += own.get(end, 0)
+            end += 1
+        if 2 * held > total and end - start > 1:
+            break
+    return range(start, end)

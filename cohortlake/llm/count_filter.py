@@ -76,8 +76,8 @@ def build_filter(
         located, counts = np.unique(blocks << 32 | codes, return_counts=True)
         present, firsts = np.unique(located >> 32, return_index=True)
         bounds = np.append(firsts, len(located))
-        lists = (pa.ListArray.from_arrays(bounds, own.astype(np.int32)) for own in (located, counts))
-        return present.astype(np.int64), *lists
+        packed = (located.astype(np.int32), counts.astype(np.int32))
+        return present.astype(np.int64), *(pa.ListArray.from_arrays(bounds, own) for own in packed)
 
     schema = "block bigint, codes array<int>, counts array<int>"
     by_block = map_texts(documents, count, schema).groupBy("block")
@@ -127,7 +127,10 @@ def _entries(codes: np.ndarray, levels, sizes) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> 32) * sizes >> 32, bits
 
 
-def _probe(cells: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+def _probe(
+    cells: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, codes: np.ndarray
+) -> np.ndarray:
+    """The level of each code, given the first cell and the number of cells of its block."""
     levels, present = np.zeros(len(codes), np.int8), np.arange(len(codes))
     for level in range(1, _MAX_LEVEL + 1):
         places, bits = _entries(codes[present], level, sizes[present])

@@ -24,7 +24,7 @@ ORDER = 3
 CONTEXT_WEIGHT = 0.2
 CONTEXT_PRIOR = 4.0
 # Up to these sizes, the filter and the most frequent words are broadcast. The rest is joined.
-FILTER_BROADCAST_BYTES = 256 << 20
+FILTER_BROADCAST_BYTES = 96 << 20
 WORDS_BROADCAST_BYTES = 48 << 20
 
 # No word is empty, so this can stand for the end of a text.
@@ -94,7 +94,8 @@ def score_documents(
     spark = documents.sparkSession
     rows = documents.select(F.struct(*kept_columns(keep, _RESULTS)).alias("document"), "text")
     frequent = share(spark, _frequent_words(model.vocabulary, words_bytes))
-    order, smooth = model.order, partial(_log_probabilities, model.ngrams.scale, model.add_one_total)
+    order = model.order
+    smooth = partial(_log_probabilities, model.ngrams.scale, model.add_one_total)
 
     def scan(last: Callable[[Words], Sequence], last_column: str, work: str) -> DataFrame:
         def compute(texts: pa.Array) -> tuple:

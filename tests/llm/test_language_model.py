@@ -38,7 +38,10 @@ def baseline(texts):
 def exact_scores(training, texts):
     """The trigram model with quantised counts in a dict instead of a filter."""
     grams = Counter(
-        own[i : i + n] for own in map(tokens, training) for n in (1, 2, 3) for i in range(len(own) - n + 1)
+        own[i : i + n]
+        for own in map(tokens, training)
+        for n in (1, 2, 3)
+        for i in range(len(own) - n + 1)
     )
     counts = Counter(dict(zip(grams, Scale().counts(Scale().levels(list(grams.values()))))))
     total = baseline(training)[2]
@@ -83,7 +86,8 @@ def test_the_filter_never_reads_low_and_seldom_high(spark, small_blocks):
 
     built = build_filter(documents(spark, texts), keys_of, len(numbers), Scale())
     loaded = LoadedFilter(built.blocks.toArrow(), built.block_count)
-    errors = loaded.levels(scramble(np.arange(len(counts), dtype=np.uint64))) - Scale().levels(counts)
+    keys = scramble(np.arange(len(counts), dtype=np.uint64))
+    errors = loaded.levels(keys) - Scale().levels(counts)
     assert built.block_count > 5 and errors.min() == 0 and np.mean(errors > 0) < 0.02
 
 
@@ -119,5 +123,6 @@ def test_the_baseline_is_exact_and_the_model_beats_it_on_held_out_documents(spar
     found = by_id(language_model_scores(spark, medium_dir))
     for i, text in texts.items():
         count, known, score = base_score(text)
-        assert found[i][1:6] == (i in held_out, count, known, trained, pytest.approx(score, rel=1e-9))
+        assert found[i][1:5] == (i in held_out, count, known, trained)
+        assert found[i].base_score == pytest.approx(score, rel=1e-9)
     assert sum(found[i].base_score for i in held_out) < sum(found[i].score for i in held_out) < 0

@@ -24,7 +24,8 @@ COLUMNS = {
     "train_tokens:bigint,base_score:double,score:double",
     queries.page_texts: "page_id:bigint,url:string,text:string,n_chars:bigint",
     queries.packed_pieces: PIECE_COLUMNS,
-    queries.document_token_counts: "doc_id:bigint,n_bytes:bigint,n_tokens:bigint,over_limit:boolean",
+    queries.document_token_counts: "doc_id:bigint,n_bytes:bigint,n_tokens:bigint,"
+    "over_limit:boolean",
     corpus_pipeline.run: PIECE_COLUMNS,
 }
 

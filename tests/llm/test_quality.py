@@ -23,8 +23,9 @@ def brute_force(text):
     lines = [line for line in text.split("\n") if re.search(SPACED_WORD, line)]
     windows = [tuple(own[i : i + 8]) for i in range(len(own) - 7)]
     seen = Counter(windows)
-    repeated = len({i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(8)})
-    symbols, failed = sum(map(text.count, "#*$%&|<>")), len(own) < 20 or repeated * 10 > len(own) * 3
+    repeated = len({i + k for i, same in enumerate(windows) if seen[same] > 1 for k in range(8)})
+    symbols = sum(map(text.count, "#*$%&|<>"))
+    failed = len(own) < 20 or repeated * 10 > len(own) * 3
     return [len(own), sum(map(len, own)), symbols, len(lines) - len(set(lines)), repeated, failed]
 
 
@@ -38,8 +39,8 @@ def test_statistics_equal_brute_force_and_a_tiny_table_has_only_base_rules(spark
     texts += [" ".join(rng.choices("ab", k=rng.randint(6, 60))) for _ in range(25)]
     texts += [f"{prose(1, 15)} {prose(2, others)} {prose(1, 15)}" for others in (69, 70)]
     found = by_id(judge_quality(with_clashes(documents(spark, texts), *BASE, "center", "fit")))
-    assert [[found[i][name] for name in BASE] for i in found] == [brute_force(texts[i]) for i in found]
-    assert len(found) == len(texts)
+    for i, text in enumerate(texts):
+        assert [found[i][name] for name in BASE] == brute_force(text)
     assert all(row.distance is None and row.kept != row.base_failed for row in found.values())
 
 
@@ -81,7 +82,7 @@ def test_each_source_is_judged_by_its_own_documents(spark):
     stutter = " ".join(word for word in prose(3, 40).split() for _ in range(6))
     bad = [(tabular("copied"), "en", "web")] * 200
     bad += [(prose(1, 99).upper(), "en", "web"), (stutter, "en", "small"), (stutter, "xx", None)]
-    bad += [(prose("out of place", 99), "en", "tables"), (None, "en", "web"), ("short", None, "web")]
+    bad += [(prose("stray", 99), "en", "tables"), (None, "en", "web"), ("short", None, "web")]
     given = [(i if i % 7 else None, *row, None) for i, row in enumerate(good + bad)]
     rows = with_clashes(metadata_frame(spark, given * 2, SCHEMAS["documents"]), "distance")
     kept = drop_low_quality(rows)
@@ -93,9 +94,8 @@ def test_verdicts_agree_with_labels_that_the_fit_never_saw(spark, medium_dir):
     found = by_id(quality_verdicts(spark, medium_dir))
     for row in read_rows(medium_dir, "documents"):
         assert [found[row["doc_id"]][name] for name in BASE] == brute_force(row["text"])
-    judged = [(row["quality"], found[row["doc_id"]]) for row in read_rows(medium_dir, "labels")]
-    kept = {
-        quality: np.mean([row.kept for own, row in judged if own == quality and not row.base_failed])
-        for quality in (0, 1)
-    }
-    assert kept[1] > 0.99 and kept[0] < 0.05
+    kept = {0: [], 1: []}
+    for label in read_rows(medium_dir, "labels"):
+        if not found[label["doc_id"]].base_failed:
+            kept[label["quality"]].append(found[label["doc_id"]].kept)
+    assert np.mean(kept[1]) > 0.99 and np.mean(kept[0]) < 0.05

@@ -44,7 +44,8 @@ def walked_prints():
     for _ in range(40):
         value = rng.getrandbits(64)
         for _ in range(10):
-            prints.add(value := value ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 4))))
+            value ^= sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 4)))
+            prints.add(value)
     for _ in range(220):
         prints.add(sum(1 << bit for bit in rng.sample(range(3, 64, 5), rng.randint(1, 7))))
     return sorted(prints)

@@ -4,8 +4,12 @@ A stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` holds the corpu
 three return the documents that they keep, with all columns unchanged. Null and empty texts go in
 the first stage and repeated rows in the second; a null in any other column is kept. An empty table
 passes through every stage.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.llm.corpus import read_corpus
@@ -13,7 +17,8 @@ from cohortlake.llm.decontamination import drop_contaminated
 from cohortlake.llm.quality import drop_low_quality
 from cohortlake.llm.queries import packing_layout
 from cohortlake.llm.simhash import drop_near_duplicates
-from cohortlake.sources.scratch import materialize, working_folder
+from cohortlake.session import build_session
+from cohortlake.sources.scratch import materialize, scratch_scope, working_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,3 +57,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = materialize(stage(spark, docs, sf_dir), folder)
         return materialize(last_stage(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the places of the pieces, as Parquet")
+    args = parser.parse_args()
+    spark = build_session()
+    with scratch_scope(spark):
+        run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

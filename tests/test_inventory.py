@@ -51,7 +51,8 @@ def test_the_run_reports_show_the_failed_run(spark, inventory):
 
 def test_the_bucket_audits_see_the_landed_file_and_fresh_silver(spark, inventory):
     raw = table_names_from_files(spark, inventory).select("file_path", "bronze_path", "verdict")
-    assert_rows(raw, [("raw/o_n/members.csv", "bronze/o_n/members", "ok")])
+    status = ("raw/o_n/_status.json", "bronze/o_n/_status", "ok")
+    assert_rows(raw, [("raw/o_n/members.csv", "bronze/o_n/members", "ok"), status])
     silver = stale_silver_tables(spark, inventory).select("table_name", "freshness")
     assert_rows(silver, [(table.name, "fresh") for table in SILVER_TABLES])
 

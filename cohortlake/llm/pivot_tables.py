@@ -37,7 +37,9 @@ def near_links(
     # More distinct rows than this vary in enough bits to give every part one, so splitting ends.
     table_rows = max(table_rows, 2**max_distance)
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
-    rows, small = prints.select(F.lit(0).cast("bigint").alias("table"), "fingerprint"), []
+    # All rows start in one table, as they agree in no bits yet.
+    first_table = F.col("fingerprint").bitwiseAND(0).alias("table")
+    rows, small = prints.select(first_table, "fingerprint"), []
     while True:
         sizes = rows.groupBy("table").agg(F.count("*").alias("rows"), varying)
         large = sizes.where(F.col("rows") > table_rows)

@@ -25,6 +25,9 @@ HEAD_START = 1.05
 # A step buys only configurations that are worth this share of the best one.
 NEAR_BEST = 0.9
 MAX_STEPS = 400
+MAX_COVERS = 12
+# A cover that exceeds the lower bound by no more than this share is good enough.
+GAP = 1e-4
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> dict[Configuration, int]:
@@ -36,14 +39,38 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> dict[Configur
 
 
 def fractional_plan(histogram: Mapping[int, int], capacity: int) -> dict[Configuration, float]:
-    """An approximate solution of the linear program.
+    """An approximate solution of the linear program: the best of several covers.
 
-    Each step prices the lengths by their weights, solves one knapsack, and buys a little of the
-    most valuable configuration around each length. Covered lengths then lose weight.
+    At the optimum all configurations in use have the same weight. So after each cover, a length's
+    weight is multiplied by how far its configurations fell short, which places it earlier next
+    time. Any weights also give a lower bound, and the search ends once a cover is close to that.
     """
     demand = np.zeros(capacity + 1)
     demand[list(histogram)] = list(histogram.values())
-    weights = (np.arange(capacity + 1) / capacity) ** HEAD_START
+    lengths, shares = np.flatnonzero(demand), np.arange(capacity + 1) / capacity
+    weights, bound, covers = shares**HEAD_START, demand @ shares, []
+    while len(lengths) and len(covers) < MAX_COVERS:
+        covers.append(_cover(demand, weights.copy()))
+        best, _ = _knapsack(lengths, weights, capacity)
+        weights /= (weights[lengths] + best[capacity - lengths]).max()
+        bound = max(bound, demand @ weights)
+        if covers[-1].total() <= math.ceil(bound * (1 + GAP)):
+            break
+        shortfall = np.zeros_like(demand)
+        for configuration, amount in covers[-1].items():
+            own, copies = np.transpose(configuration)
+            shortfall[own] += amount * copies / (weights[own] @ copies)
+        weights[lengths] *= (shortfall[lengths] / demand[lengths]) ** (len(covers) ** -0.5)
+    return min(covers, key=Counter.total, default={})
+
+
+def _cover(demand: np.ndarray, weights: np.ndarray) -> Counter:
+    """Amounts of configurations that hold the demand for each length.
+
+    Each step prices the lengths by their weights, solves one knapsack, and buys a little of the
+    most valuable configuration around each length. Covered lengths then lose weight.
+    """
+    capacity = len(demand) - 1
     uncovered, amounts = demand.copy(), Counter()
     for _ in range(MAX_STEPS):
         lengths = np.flatnonzero(uncovered > 1e-6)
@@ -66,6 +93,8 @@ def fractional_plan(histogram: Mapping[int, int], capacity: int) -> dict[Configu
         covered = allowed - unused
         uncovered -= covered
         weights *= np.exp(-RATE * covered / np.maximum(demand, 1))
+    for length in np.flatnonzero(uncovered > 1e-6).tolist():
+        amounts[((length, capacity // length),)] += uncovered[length] / (capacity // length)
     return amounts
 
 

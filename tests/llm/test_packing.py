@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cohortlake.llm import packing_plan
 from cohortlake.llm.packing import assemble_sequences, cut_documents, place_pieces
 from cohortlake.llm.packing_plan import fractional_plan, plan_sequences
 from cohortlake.llm.queries import PACKING_TOKENIZER, packed_pieces
@@ -50,6 +51,14 @@ def test_the_plan_is_optimal_where_best_fit_decreasing_needs_eleven_ninths():
     assert sum(plan_sequences(histogram, 100).values()) == 9000
 
 
+def test_later_covers_correct_a_greedy_first_one(monkeypatch):
+    # Sequences of 48, 26 and 26 are full, but use up the 26s that the 36s need.
+    histogram = {48: 1000, 36: 4000, 26: 2000}
+    assert sum(plan_sequences(histogram, 100).values()) == 2500
+    monkeypatch.setattr(packing_plan, "MAX_COVERS", 1)
+    assert sum(plan_sequences(histogram, 100).values()) > 2600
+
+
 def test_the_linear_program_comes_close_to_the_lower_bound():
     rng = random.Random(0)
     lengths = [rng.randint(34, 170) for _ in range(50_000)]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cohortlake.functions.values import parse_value, with_parsed
+from cohortlake.functions.values import SPELLINGS, with_parsed
 
 # Reader options that lift the parser's limits on the size of a value.
 UNLIMITED = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
@@ -36,8 +36,10 @@ def _tagged(text: Column) -> Column:
     return F.regexp_replace(marked, up_to_next_number, '$1"$2"')
 
 
-def _untagged(text: Column) -> Column:
-    return F.regexp_replace(text, f'("){_MARK}({_REST_OF_STRING})|"([^"]*+)"', "$1$2$3")
+def _untagged(value: Column) -> Column:
+    """The content of a tagged string, or the JSON text of any other tagged value."""
+    tags = rf'(?s)\A{_MARK}(.*)|("){_MARK}({_REST_OF_STRING})|"([^"]*+)"'
+    return F.regexp_replace(value, tags, "$1$2$3$4")
 
 
 def json_kind(value: Column) -> Column:
@@ -58,7 +60,7 @@ def field_entries(fields: Column) -> Column:
     keys = F.map_keys(fields)
 
     def unmarked(entry: Column) -> Column:
-        return entry.withField("key", F.substr(entry.key, F.lit(2)))
+        return F.struct(F.substr(entry.key, F.lit(2)).alias("key"), entry.value.alias("value"))
 
     def is_last(_: Column, place: Column) -> Column:
         return F.array_position(F.reverse(keys), keys[place]) == F.size(keys) - place
@@ -87,39 +89,35 @@ class JsonObject:
 
     def text(self, path: str) -> Column:
         """The content of a JSON string, or else the value's JSON text with numbers as written."""
-        return F.coalesce(self._scalar(path), _untagged(self._value(path)))
+        return _untagged(self._value(path))
 
     def string(self, path: str) -> Column:
         """The content of a JSON string; null for other kinds."""
-        value = self._value(path)
-        return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
+        return F.get(F.split(self._value(path), rf"\A{_MARK}", 2), 1)
 
     def boolean(self, path: str) -> Column:
         """A JSON boolean; null for other kinds."""
-        return parse_value(self._value(path), "boolean")
+        return self.typed(path, "boolean")
 
     def number(self, path: str) -> Column:
         """A JSON number as a double; null for other kinds."""
-        return parse_value(self._value(path), "double")
+        return self.typed(path, "double")
 
     def integer(self, path: str, data_type: str = "bigint") -> Column:
         """An integer, bare or quoted, that fits the type."""
-        return parse_value(self._scalar(path), data_type)
+        return self.typed(path, data_type)
 
     def time(self, path: str) -> Column:
         """A real time written 'yyyy-MM-dd HH:mm:ss'."""
-        return parse_value(self.string(path), "timestamp_ntz")
+        return self.typed(path, "timestamp_ntz")
 
     def typed(self, path: str, data_type: str) -> Column:
         """The value at the path, read by the rule for a declared column type."""
-        readers = {"string": self.string, "double": self.number, "boolean": self.boolean}
-        if data_type in readers:
-            return readers[data_type](path)
-        return parse_value(self._scalar(path), data_type)
-
-    def _scalar(self, path: str) -> Column:
-        value = self._value(path)
-        return self.string(path).when(~value.contains('"'), value)
+        if data_type == "string":
+            return self.string(path)
+        mark = "" if data_type in ("double", "boolean") else f"{_MARK}?"
+        spelled = rf"\A{mark}({SPELLINGS[data_type]})\z"
+        return F.get(F.regexp_extract_all(self._value(path), F.lit(spelled)), 0).try_cast(data_type)
 
     def _value(self, path: str) -> Column:
         outer, *inner = (_MARK + key for key in path.split("."))

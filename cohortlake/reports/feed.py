@@ -28,8 +28,8 @@ def daily_fields(feed: DataFrame) -> DataFrame:
     shuffled.
     """
     messages, payload = parse_objects(feed, "payload")
-    entries = field_entries(payload.fields)
-    shape = F.transform(entries, lambda entry: entry.withField("value", json_kind(entry.value)))
+    values = F.map_from_entries(field_entries(payload.fields))
+    shape = F.to_json(F.transform_values(values, lambda _, value: json_kind(value)))
     shapes = (
         messages.where(payload.is_complete)
         .select("message_id", F.col("sent_at").cast("date").alias("sent_day"), shape.alias("shape"))
@@ -37,8 +37,9 @@ def daily_fields(feed: DataFrame) -> DataFrame:
         .agg(F.count_distinct("message_id").alias("messages"))
     )
     days = shapes.groupBy("sent_day").agg(F.sum("messages").alias("day_total"))
+    entries = F.explode(F.from_json("shape", "map<string, string>")).alias("field_name", "kind")
     fields = (
-        shapes.select("sent_day", F.inline("shape").alias("field_name", "kind"), "messages")
+        shapes.select("sent_day", entries, "messages")
         .groupBy("sent_day", "field_name", "kind")
         .agg(F.sum("messages").alias("messages"))
     )

@@ -1,19 +1,14 @@
 """The nested fields and types of all raw JSON-lines files, inferred together."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.aggregates import sum_if
 from cohortlake.functions.json_fields import field_entries, json_kind, object_fields, parse_objects
 from cohortlake.functions.values import parse_value, with_parsed
-from cohortlake.sources.scratch import materialize, working_folder
+from cohortlake.sources.scratch import materialize
 from cohortlake.sources.source_files import RawTables, read_raw_tables
 
-# One pass opens this many levels of nesting. Only records that go deeper take another pass.
-LEVELS_PER_PASS = 3
-
 # A field's type is the first of these that holds all its non-null values, or else 'string'.
 FIELD_TYPES = {
     "object": ("object",),
@@ -26,60 +21,63 @@ FIELD_TYPES = {
 _VALUES = "array<struct<path: string, parents: array<string>, kind: string>>"
 
 
-def _open_one_level(records: DataFrame) -> DataFrame:
-    """Add the values in each record's `unopened` objects to those that were `found` in it."""
+def _all_values(fields: Column, max_depth: Column) -> Column:
+    """The values of an object at all levels, each with its path and those of the objects around."""
+
+    def unopened(parents: Column, own_fields: Column) -> Column:
+        return F.struct(parents.alias("parents"), own_fields.alias("fields"))
 
     def values_in(outer: Column) -> Column:
-        def located(entry: Column) -> Column:
+        def described(entry: Column) -> Column:
             path = F.concat_ws(".", F.try_element_at(outer.parents, F.lit(-1)), entry.key)
-            return entry.withField("path", path).withField("parents", outer.parents)
+            is_integer = parse_value(entry.value, "bigint").isNotNull()
+            kind = F.when(is_integer, "integer").otherwise(json_kind(entry.value))
+            value = F.struct(path.alias("path"), outer.parents.alias("parents"), kind.alias("kind"))
+            return F.struct(value.alias("value"), object_fields(entry.value).alias("fields"))
 
-        return F.transform(field_entries(outer.fields), located)
+        return F.transform(field_entries(outer.fields), described)
 
-    def described(inner: Column) -> Column:
-        is_integer = parse_value(inner.value, "bigint").isNotNull()
-        kind = F.when(is_integer, "integer").otherwise(json_kind(inner.value))
-        return inner.dropFields("key", "value").withField("kind", kind)
+    def state(found: Column, objects: Column) -> Column:
+        return F.struct(found.alias("found"), objects.alias("objects"))
 
-    def reopened(inner: Column) -> Column:
-        return _unopened(F.array_append(inner.parents, inner.path), object_fields(inner.value))
+    def open_one_level(earlier: Column, _: Column) -> Column:
+        def extended(inner: Column) -> Column:
+            objects = F.transform(
+                F.filter(inner, lambda own: own.fields.isNotNull()),
+                lambda own: unopened(F.array_append(own.value.parents, own.value.path), own.fields),
+            )
+            return state(F.concat(earlier.found, inner.value), objects)
 
-    opened = with_parsed(records, "inner", F.flatten(F.transform("unopened", values_in)))
-    unopened = F.transform(F.filter("inner", lambda inner: inner.value.startswith("{")), reopened)
-    found = F.concat("found", F.transform("inner", described))
-    return opened.select("file_id", found.alias("found"), unopened.alias("unopened"))
+        # As the one element of an array, the level is parsed once for both of its uses.
+        level = F.array(F.flatten(F.transform(earlier.objects, values_in)))
+        is_done = F.size(earlier.objects) == 0
+        return F.when(is_done, earlier).otherwise(F.transform(level, extended)[0])
 
-
-def _unopened(parents: Column, fields: Column) -> Column:
-    return F.struct(parents.alias("parents"), fields.alias("fields"))
+    top = state(F.array().cast(_VALUES), F.array(unopened(F.array().cast("array<string>"), fields)))
+    return F.aggregate(F.array_repeat(F.lit(0), max_depth), top, open_one_level).found
 
 
 def _count_values(records: DataFrame) -> DataFrame:
-    """Values per file, path and kind. A record with unopened objects counts under a null path.
+    """The number of values per file, path and kind.
 
     Keys with dots can lead to one path in several ways; `is_first` marks one value per record.
     """
-    finished = F.when(F.size("unopened") == 0, F.col("found"))
+    records, record = parse_objects(records, "record_text")
+    found = _all_values(record.fields, F.regexp_count("record_text", F.lit("[{]")))
+    records = with_parsed(records.where(record.is_complete), "found", found)
+
     filled = F.transform("found", lambda value: F.when(value.kind != "null", value.path))
-    values = with_parsed(records.select("file_id", finished.alias("found")), "filled", filled)
-    values = values.select("file_id", "filled", F.posexplode_outer("found").alias("at", "value"))
-    is_first = F.array_position("filled", F.col("value.path")) == F.col("at") + 1
+    has_repeats = F.size(F.array_distinct("found.path")) < F.size("found")
+    records = with_parsed(records, "filled", F.when(has_repeats, filled))
+    values = records.select("file_id", "filled", F.posexplode("found").alias("at", "value"))
+    is_first = F.coalesce(
+        F.array_position("filled", F.col("value.path")) == F.col("at") + 1,
+        F.col("value.kind") != "null",
+    )
     keys = values.select("file_id", "value.*", is_first.alias("is_first"))
     return keys.groupBy(*keys.columns).count()
 
 
-def _count_all_levels(records: DataFrame, folder: str | None) -> DataFrame:
-    passes: list[DataFrame] = []
-    with working_folder(records.sparkSession, "objects") as work:
-        while True:
-            for _ in range(LEVELS_PER_PASS):
-                records = _open_one_level(records)
-            passes.append(materialize(_count_values(records), folder))
-            if passes[-1].where(F.col("path").isNull()).isEmpty():
-                return reduce(DataFrame.union, passes).where(F.col("path").isNotNull())
-            records = materialize(records.where(F.size("unopened") > 0), work)
-
-
 def _typed_fields(counts: DataFrame) -> DataFrame:
     values = sum_if(F.col("kind") != "null", "count")
     holds_all = (
@@ -108,13 +106,8 @@ def infer_json_fields(source: RawTables, folder: str | None = None) -> DataFrame
     stored under `folder`, which must outlive the use of the result.
     """
     source = source.of_format("json")
-    records, record = parse_objects(source.records, "record_text")
-    objects = records.where(record.is_complete).select(
-        "file_id",
-        F.array().cast(_VALUES).alias("found"),
-        F.array(_unopened(F.array().cast("array<string>"), record.fields)).alias("unopened"),
-    )
-    leaves = _leaf_fields(_count_all_levels(objects, folder)).join(source.manifest, "file_id")
+    counts = materialize(_count_values(source.records), folder)
+    leaves = _leaf_fields(counts).join(source.manifest, "file_id")
     field_path = F.col("path").alias("field_path")
     return leaves.select("dataset", "file_name", field_path, "data_type", "filled_values")
 

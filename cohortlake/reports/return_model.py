@@ -1,6 +1,6 @@
 """Predicting, from a member's first join, whether they will join again within a year."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from cohortlake.functions.values import all_present
 from cohortlake.operators.cohorts import dated_joins
 from cohortlake.operators.joins import join_summary
-from cohortlake.sources.scratch import materialize
+from cohortlake.sources.scratch import materialize, working_folder
+from cohortlake.sources.storage import join_path
 from cohortlake.sources.tables import read_table
 
 RETURN_DAYS = 365
@@ -79,10 +80,17 @@ def score_returns(training: DataFrame, candidates: DataFrame) -> DataFrame:
     model = LogisticRegression(
         weightCol="count", regParam=PRIOR_PRECISION / size, standardization=False, tol=1e-4
     ).fit(hasher.transform(cells))
-    scored = model.transform(hasher.transform(candidates))
+    scored = _reloaded(model, training.sparkSession).transform(hasher.transform(candidates))
     return scored.select(*candidates.columns, vector_to_array("probability")[1].alias("score"))
 
 
+def _reloaded(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
+    """A fresh model holds its session, which cannot travel to tasks after an `Observation`."""
+    with working_folder(spark, "model") as folder:
+        model.save(join_path(folder, "fitted"))
+        return LogisticRegressionModel.load(join_path(folder, "fitted"))
+
+
 def member_return_model(
     spark: SparkSession,
     data_dir: str,

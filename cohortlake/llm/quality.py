@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortlake.llm.batches import kept_columns
 from cohortlake.llm.robust_fit import chi_square_quantile, fit_groups, squared_distance
 from cohortlake.llm.words import SPACED_WORD, words_of
+from cohortlake.operators.joins import join_summary
 from cohortlake.sources.scratch import materialize, working_folder
 
 MIN_WORDS = 20
@@ -39,8 +40,9 @@ FEATURES = {
     "ln(1 + n_distinct_words) / ln(1 + n_words)": 0.025,
     "n_dup_lines / n_lines": 0.12,
 }
+_ORIGIN = ("lang", "source")
 # A document is judged by the first of these groups that is large enough.
-GROUPINGS = (("lang", "source"), ("lang",), ())
+GROUPINGS = (_ORIGIN, ("lang",), ())
 
 
 def judge_quality(
@@ -64,26 +66,23 @@ def judge_quality(
     """
     results = [*STATISTICS, "base_failed", "distance", "kept"]
     carried = F.struct(*kept_columns(keep, results)).alias("carried")
-    statistics = _with_statistics(documents.select(carried, "lang", "source", "text"))
+    statistics = _with_statistics(documents.select(carried, *_ORIGIN, "text"))
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     rows = materialize(statistics, folder).withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS) | repetitive
     )
     features = F.array(*(F.expr(value) / spread for value, spread in FEATURES.items()))
-    groups = [_group(columns) for columns in GROUPINGS]
 
     with working_folder(documents.sparkSession, "quality") as work:
         eligible = rows.where(~F.col("base_failed")).drop("carried").distinct()
-        points = eligible.select(F.explode(F.array(*groups)).alias("group"), features.alias("x"))
-        fits = fit_groups(materialize(points, work), len(FEATURES), work, min_group)
-        fits = materialize(fits.select("group", F.struct("center", "precision")), folder)
-
-    names = [f"fit_{level}" for level in range(len(groups))]
-    for group, name in zip(groups, names, strict=True):
-        rows = rows.withColumn("group", group).join(fits.toDF("group", name), "group", "left")
-    rows = rows.withColumns(
-        {"fit": F.coalesce(*names), "x": F.when(~F.col("base_failed"), features)}
-    )
+        points = materialize(eligible.select(*_ORIGIN, features.alias("x")), work)
+        fits = fit_groups(_in_all_groups(points), len(FEATURES), work, min_group)
+        offered = join_summary(_in_all_groups(points.select(*_ORIGIN).distinct()), fits, ["group"])
+        finest = F.max_by(F.struct("center", "precision"), "group.level").alias("fit")
+        chosen = materialize(offered.groupBy(*_ORIGIN).agg(finest), folder)
+
+    rows = join_summary(rows, chosen, _ORIGIN, "left")
+    rows = rows.withColumn("x", F.when(~F.col("base_failed"), features))
     rows = rows.select("*", "fit.*").withColumn("distance", F.sqrt(squared_distance(len(FEATURES))))
     limit = chi_square_quantile(1 - false_rejections, len(FEATURES)) ** 0.5
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))
@@ -92,16 +91,21 @@ def judge_quality(
 
 def drop_low_quality(documents: DataFrame, folder: str | None = None, **options) -> DataFrame:
     """The rows that `judge_quality` keeps, unchanged and as often as they came."""
-    key = F.struct("doc_id", "lang", "source", F.xxhash64("text").alias("digest")).alias("key")
-    rows = documents.select(key, "lang", "source", "text", F.struct("*").alias("document"))
+    key = F.struct("doc_id", *_ORIGIN, F.xxhash64("text").alias("digest")).alias("key")
+    rows = documents.select(key, *_ORIGIN, "text", F.struct("*").alias("document"))
     verdicts = judge_quality(rows, keep=["key"], folder=folder, **options)
     rejected = materialize(verdicts.where(~F.col("kept")).select("key").distinct(), folder)
     return rows.join(rejected, "key", "left_anti").select("document.*")
 
 
-def _group(columns: Sequence[str]) -> Column:
-    values = (F.when(F.lit(name in columns), F.col(name)).alias(name) for name in GROUPINGS[0])
-    return F.struct(F.lit(len(columns)).alias("level"), *values)
+def _in_all_groups(rows: DataFrame) -> DataFrame:
+    """Repeat each row with the `group` that it has under each of the `GROUPINGS`."""
+
+    def group(columns: Sequence[str]) -> Column:
+        values = (F.when(F.lit(name in columns), F.col(name)).alias(name) for name in _ORIGIN)
+        return F.struct(F.lit(len(columns)).alias("level"), *values)
+
+    return rows.withColumn("group", F.explode(F.array(*map(group, GROUPINGS))))
 
 
 def _with_statistics(rows: DataFrame) -> DataFrame:

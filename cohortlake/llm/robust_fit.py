@@ -12,6 +12,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlake.operators.joins import join_summary
 from cohortlake.sources.scratch import materialize
 
 # The fitted share of a group. Outliers cannot capture the fit unless they exceed the rest.
@@ -101,7 +102,7 @@ def _concentrate(points: DataFrame, fits: DataFrame, dimensions: int, support: f
     fit = ["group", "start", "size", "earlier_log_det"]
     shell = F.floor(F.log2(1 + squared_distance(dimensions)) * _SHELLS_PER_DOUBLING)
     sums = (F.expr(f"sum({value}) AS {name}") for name, value in moments.items())
-    measured = points.join(fits.withColumn("earlier_log_det", F.col("log_det")), "group")
+    measured = join_summary(points, fits.withColumn("earlier_log_det", F.col("log_det")), ["group"])
     shells = measured.groupBy(*fit, shell.alias("shell")).agg(F.count("*").alias("points"), *sums)
 
     nearer = F.sum("points").over(Window.partitionBy("group", "start").orderBy("shell"))

@@ -12,7 +12,7 @@ from cohortlake.llm.robust_fit import chi_square_quantile, fit_groups
 from cohortlake.llm.words import SPACED_WORD
 from cohortlake.sources.metadata import metadata_frame
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes
-from tests.support import bag, read_rows
+from tests.support import bag, plan_of, read_rows
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -91,7 +91,9 @@ def test_each_source_is_judged_by_its_own_documents(spark):
 
 
 def test_verdicts_agree_with_labels_that_the_fit_never_saw(spark, medium_dir):
-    found = by_id(quality_verdicts(spark, medium_dir))
+    verdicts = quality_verdicts(spark, medium_dir)
+    assert "NestedLoop" not in plan_of(verdicts)
+    found = by_id(verdicts)
     for row in read_rows(medium_dir, "documents"):
         assert [found[row["doc_id"]][name] for name in BASE] == brute_force(row["text"])
     kept = {0: [], 1: []}

@@ -24,7 +24,6 @@ RATE = 0.05
 HEAD_START = 1.05
 # A step buys only configurations that are worth this share of the best one.
 NEAR_BEST = 0.9
-MAX_STEPS = 400
 MAX_COVERS = 12
 # A cover that exceeds the lower bound by no more than this share is good enough.
 GAP = 1e-4
@@ -68,14 +67,12 @@ def _cover(demand: np.ndarray, weights: np.ndarray) -> Counter:
     """Amounts of configurations that hold the demand for each length.
 
     Each step prices the lengths by their weights, solves one knapsack, and buys a little of the
-    most valuable configuration around each length. Covered lengths then lose weight.
+    most valuable configuration around each length. Covered lengths then lose weight. Every step
+    uses up the share of some length, so there are at most two steps per length.
     """
     capacity = len(demand) - 1
     uncovered, amounts = demand.copy(), Counter()
-    for _ in range(MAX_STEPS):
-        lengths = np.flatnonzero(uncovered > 1e-6)
-        if not len(lengths):
-            break
+    while len(lengths := np.flatnonzero(uncovered > 1e-6)):
         best, last = _knapsack(lengths, weights, capacity)
         values = weights[lengths] + best[capacity - lengths]
         allowed = np.minimum(uncovered, np.ceil(STEP_SHARE * demand))
@@ -93,8 +90,6 @@ def _cover(demand: np.ndarray, weights: np.ndarray) -> Counter:
         covered = allowed - unused
         uncovered -= covered
         weights *= np.exp(-RATE * covered / np.maximum(demand, 1))
-    for length in np.flatnonzero(uncovered > 1e-6).tolist():
-        amounts[((length, capacity // length),)] += uncovered[length] / (capacity // length)
     return amounts
 
 

@@ -38,8 +38,8 @@ _FURNITURE_WORDS = set(
     sponsor sponsored subscribe toolbar widget
     """.split()
 )
-# Classes such as `has-sidebar` or `tag-social` describe the page, not the element.
-_PAGE_TRAIT = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+# Classes that mark no furniture despite such a word, like `has-sidebar` or `entry-header`.
+_HARMLESS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|(?:article|entry|post)[-_]+header")
 
 
 class Line(NamedTuple):
@@ -75,33 +75,48 @@ def page_lines(html: str) -> list[Line]:
     """The lines that may belong to the article, in page order.
 
     Left out are scripts, hidden elements, marked furniture, and blocks of nothing but links outside
-    an article. A page that marks its article or main part yields only that and its headline.
+    an article. A page that marks its article or main part yields only that and its headline,
+    unless its marked articles are mere teasers: without a headline, and shorter than the rest.
     """
-    reader, position = _Reader(), 0
-    for markup in _MARKUP.finditer(html):
-        reader.add_text(html[position : markup.start()])
-        position = markup.end()
-        if markup["closing"]:
-            reader.end(markup["tag"].lower())
-        elif markup["tag"]:
-            reader.start(markup["tag"].lower(), markup["attributes"].lower())
-    reader.add_text(html[position:])
-    reader.end_line()
-
-    lines = reader.lines
-    if any(line.in_article for line in lines):
-        headed = any(line.in_article and line.tag == "h1" for line in lines)
-        lines = [line for line in lines if line.in_article or line.tag == "h1" and not headed]
-    return [line for line in lines if line.in_main] or lines
+    lines = _Reader(trust_articles=False).read(html)
+    if not any(line.is_prose for line in lines):
+        # All of the page lies in what looks like furniture, such as a form or an unclosed menu.
+        lines = _Reader(trust_articles=True).read(html)
+    lines = [line for line in lines if line.in_main] or lines
+
+    headlines = [line.in_article for line in lines if line.tag == "h1"]
+    marked = sum(len(line.text) for line in lines if line.in_article)
+    unmarked = sum(len(line.text) for line in lines if line.tag == "p" and not line.in_article)
+    if any(headlines):
+        return [line for line in lines if line.in_article]
+    if marked > unmarked:
+        return [line for line in lines if line.in_article or line.tag == "h1"]
+    return lines
 
 
 class _Reader:
-    def __init__(self):
+    """Follows the open elements. With `trust_articles`, no article inherits being furniture."""
+
+    def __init__(self, trust_articles: bool):
+        self.trust_articles = trust_articles
         self.open, self.open_tags = [_Element()], Counter()
         self.parts: list[tuple[str, bool]] = []
         self.first, self.joint_depth = _Element(), 0
         self.lines: list[Line] = []
 
+    def read(self, html: str) -> list[Line]:
+        position = 0
+        for markup in _MARKUP.finditer(html):
+            self.add_text(html[position : markup.start()])
+            position = markup.end()
+            if markup["closing"]:
+                self.end(markup["tag"].lower())
+            elif markup["tag"]:
+                self.start(markup["tag"].lower(), markup["attributes"].lower())
+        self.add_text(html[position:])
+        self.end_line()
+        return self.lines
+
     def add_text(self, text: str) -> None:
         element = self.open[-1]
         if text and not element.furniture:
@@ -126,7 +141,10 @@ class _Reader:
                 if self.open[-1].block == ended:
                     self.end(ended)
         if tag not in _VOID and not (attributes.endswith("/") and tag in _FURNITURE_TAGS):
-            self.open.append(_child(self.open[-1], tag, attributes))
+            parent = self.open[-1]
+            if tag == "article" and self.trust_articles and not parent.article:
+                parent = parent._replace(furniture=False)
+            self.open.append(_child(parent, tag, attributes))
             self.open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -152,10 +170,10 @@ def _child(parent: _Element, tag: str, attribute_text: str) -> _Element:
     if attribute_text and tag not in ("html", "body"):
         values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
         names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-        marks |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", _PAGE_TRAIT.sub("", names)))
+        marks |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", _HARMLESS.sub("", names)))
         role = "article" if values.get("itemprop") == "articlebody" else values.get("role", tag)
         hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if parent.article:
+    if parent.article or parent.main:
         marks.discard("header")
     is_main = "main" in (tag, role)
     return _Element(

@@ -80,14 +80,15 @@ def drop_near_duplicates(
     That is the row with the smallest `doc_id`. Rows without an id come last, and ties are broken
     by a hash of the text.
     """
-    identity = F.struct(
-        F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest")
-    )
-    rows = documents.select(identity.alias("doc_id"), "text", F.struct("*").alias("document"))
-    groups = near_duplicate_groups(rows, shingle_words, max_distance, folder=folder)
-    leaders = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    once = rows.groupBy("doc_id").agg(F.any_value("document").alias("document"))
-    return once.join(leaders, "doc_id", "left_semi").select("document.*")
+    # Grouping and joining by one plain column lets both use the same shuffle of the texts.
+    key = F.concat_ws(":", F.xxhash64("text"), "doc_id").alias("key")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key).alias("doc_id")
+    ranked = documents.select(rank, "text")
+    groups = near_duplicate_groups(ranked, shingle_words, max_distance, folder=folder)
+    leaders = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id.key").distinct()
+    rows = documents.select(key, F.struct("*").alias("document"))
+    once = rows.groupBy("key").agg(F.any_value("document").alias("document"))
+    return once.join(leaders, "key", "left_semi").select("document.*")
 
 
 def _group_minimum(

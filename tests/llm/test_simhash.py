@@ -9,9 +9,10 @@ from cohortlake.llm.pivot_tables import close_pairs, near_links
 from cohortlake.llm.queries import simhash_groups
 from cohortlake.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from cohortlake.llm.words import SPACED_WORD
+from cohortlake.session import temporary_settings
 from cohortlake.sources.metadata import metadata_frame
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes, words
-from tests.support import assert_rows, bag, read_rows
+from tests.support import assert_rows, bag, plan_of, read_rows
 
 
 def fingerprint(text):
@@ -89,6 +90,9 @@ def test_exactly_one_row_of_each_group_stays(spark):
     given += [(i, d) for i in range(100, 400)]
     rows = with_clashes(metadata_frame(spark, given, "doc_id bigint, text string"), "component_id")
     kept = drop_near_duplicates(rows)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        above_the_texts = plan_of(kept).partition("Scan")[0]
+    assert above_the_texts.count("Exchange") == 1
     assert kept.columns == rows.columns
     assert bag(kept.select("doc_id", "text")) == Counter(
         [(3, a), (None, b), (5, c), (7, ""), (100, d)]

@@ -90,12 +90,15 @@ def judge_quality(
 
 
 def drop_low_quality(documents: DataFrame, folder: str | None = None, **options) -> DataFrame:
-    """The rows that `judge_quality` keeps, unchanged and as often as they came."""
+    """The rows that `judge_quality` keeps, unchanged and as often as they came.
+
+    The rejected rows grow with the corpus, so they are never broadcast.
+    """
     key = F.struct("doc_id", *_ORIGIN, F.xxhash64("text").alias("digest")).alias("key")
     rows = documents.select(key, *_ORIGIN, "text", F.struct("*").alias("document"))
     verdicts = judge_quality(rows, keep=["key"], folder=folder, **options)
     rejected = materialize(verdicts.where(~F.col("kept")).select("key").distinct(), folder)
-    return rows.join(rejected, "key", "left_anti").select("document.*")
+    return rows.join(rejected.hint("merge"), "key", "left_anti").select("document.*")
 
 
 def _in_all_groups(rows: DataFrame) -> DataFrame:

@@ -78,7 +78,8 @@ def _moments(dimensions: int) -> dict[str, str]:
 
 def _starts(points: DataFrame, dimensions: int, min_points: int) -> DataFrame:
     means = (F.expr(f"avg({value}) AS {name}") for name, value in _moments(dimensions).items())
-    medians = F.array(*(F.percentile_approx(F.col("x")[i], 0.5) for i in range(dimensions)))
+    # A start needs only rough medians, whose sketches stay small for a group of any size.
+    medians = F.array(*(F.percentile_approx(F.col("x")[i], 0.5, 50) for i in range(dimensions)))
     size = F.count("*").alias("size")
     plain = points.groupBy("group").agg(size, medians.alias("medians"), *means)
     identity = [float(i == j) for i in range(dimensions) for j in range(dimensions)]

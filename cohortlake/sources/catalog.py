@@ -97,7 +97,9 @@ def overwrite_table(rows: DataFrame, name: str, folder: str) -> None:
     """
     spark, folder = rows.sparkSession, qualified_path(rows.sparkSession, folder)
     numbered = rows.withColumn(f"folder_{uuid.uuid4().hex}", F.lit(0))
-    if not overwrite_folders(numbered, {0: folder}, folder.rpartition("/")[0], "parquet"):
+    if not list_folder(spark, folder):
+        rows.write.parquet(folder, mode="overwrite")
+    elif not overwrite_folders(numbered, {0: folder}, folder.rpartition("/")[0], "parquet"):
         rows.limit(0).write.parquet(folder, mode="overwrite")
     point_table_at(spark, name, rows.schema, folder)
 

@@ -3,6 +3,7 @@
 import json
 import logging
 import re
+import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -27,6 +28,7 @@ from cohortlake.sources.declared_files import (
     parse_declared_json,
     read_multiline_csv,
 )
+from cohortlake.sources.exchange_files import import_json
 from cohortlake.sources.metadata import metadata_frame
 from cohortlake.sources.scratch import WORKING_PREFIX, new_folder
 from cohortlake.sources.source_files import Source, read_source
@@ -75,7 +77,7 @@ class RawFile:
 
     @property
     def table_name(self) -> str:
-        return self.name.partition(".")[0]
+        return table_name_of(self.name)
 
 
 @dataclass(frozen=True)
@@ -90,6 +92,10 @@ class LoadResult:
     unreadable: Mapping[str, int] = field(default_factory=dict)
 
 
+def table_name_of(file_name: str) -> str:
+    return file_name.partition(".")[0]
+
+
 def table_folder(bronze_location: str, table: str) -> str:
     return storage.child_path(bronze_location, table)
 
@@ -111,6 +117,25 @@ def overwrite_bronze_table(rows: DataFrame, bronze_location: str, table: str) ->
     return spark.table(name)
 
 
+def retire_bronze_table(spark: SparkSession, bronze_location: str, table: str) -> None:
+    """Take a table out of use, by name and by path. Its files are kept, under `_retired`."""
+    spark.sql(f"DROP TABLE IF EXISTS {catalog_table(bronze_location, table)}")
+    if storage.exists(spark, folder := table_folder(bronze_location, table)):
+        archive = storage.join_path(bronze_location, "_retired", uuid.uuid4().hex)
+        storage.move(spark, folder, table_folder(archive, table))
+
+
+def load_folder_as(
+    spark: SparkSession, raw_location: str, bronze_location: str, file_format: str = "csv"
+) -> list[LoadResult]:
+    """Do `load_raw_folder` with one format for all files, whatever their extensions.
+
+    A last extension such as `.gz` tells only how a file is compressed. Gzip cannot be split, so
+    each such file or piece is read by one task.
+    """
+    return load_raw_folder(spark, raw_location, bronze_location, default_format=file_format)
+
+
 def load_raw_folder(
     spark: SparkSession,
     raw_location: str,
@@ -181,15 +206,18 @@ def _refusal(file: RawFile, outcome: Outcome, message: str) -> LoadResult:
 def _load_file(spark: SparkSession, file: RawFile, bronze_location: str) -> LoadResult:
     if PurePosixPath(file.path).name.startswith((".", "_")):
         return _refusal(file, Outcome.ERROR, "Spark cannot read a name that begins with . or _")
-    text, declared = open_text(spark, file.path), file.declared
-    if text is None:
-        return _refusal(file, Outcome.EMPTY_FILE, "the file has no line that is not blank")
 
-    write = partial(_write_counted, file, bronze_location)
-    if declared is None:
+    declared, write = file.declared, partial(_write_counted, file, bronze_location)
+    if declared and declared.is_export:
+        counts = write(import_json(spark, file.path, declared.schema))
+    elif (text := open_text(spark, file.path)) is None:
+        return _refusal(file, Outcome.EMPTY_FILE, "the file has no line that is not blank")
+    elif declared is None:
         parse = INFERRING_PARSERS[file.file_format](text)
         is_csv = file.file_format == "csv"
         counts = _write_csv_lines(text, parse, write) if is_csv else write(parse(text.lines()))
+    elif file.file_format == "json" and declared.keeps_malformed:
+        counts = write(parse_declared_json(text.lines(), declared))
     elif file.file_format == "json":
         quarantine = quarantine_folder(bronze_location, file.table_name)
         counts = _write_well_formed(parse_declared_json(text.lines(), declared), quarantine, write)
@@ -207,7 +235,8 @@ def _write_counted(
     file: RawFile, bronze_location: str, rows: DataFrame, append: bool = False
 ) -> Counter:
     """Write a file's table, and count the rows and unreadable values on their way there."""
-    columns, observation = list(file.declared.columns) if file.declared else [], Observation()
+    may_lose_values = file.declared and not file.declared.is_export
+    columns, observation = list(file.declared.columns) if may_lose_values else [], Observation()
     lost = (F.count(F.col(UNREADABLE)[column]) for column in columns)
     observed = rows.observe(observation, F.array(F.count("*"), *lost).alias("counts"))
     if append:

@@ -8,6 +8,8 @@ written, and later read, by as many tasks as its size calls for.
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,11 +62,14 @@ class LandedFile:
         return storage.partition_path(self.raw_folder, FILE_COLUMN, self.file.file_name)
 
 
-def land_files(source: Source, root: str, tasks: int | None = None) -> list[LandedFile]:
+def land_files(
+    source: Source, root: str, tasks: int | None = None, compression: str = "none"
+) -> list[LandedFile]:
     """Land the files under a storage root, each replacing its earlier copy.
 
     Every dataset's raw folder gets a status record, also when landing fails. `tasks` is how many
-    tasks write; by default adaptive execution chooses it by the size of the files.
+    tasks write; by default adaptive execution chooses it by the size of the files. With a
+    `compression` such as "gzip", every piece is compressed on its own.
     """
     _check_names(source.files)
     spark = source.spark
@@ -73,7 +78,7 @@ def land_files(source: Source, root: str, tasks: int | None = None) -> list[Land
         headers = _piece_headers(source)
         landed = [LandedFile(file, folders[file.dataset], headers[file]) for file in source.files]
         if landed:
-            _write_files(source, landed, root, tasks)
+            _write_files(source, landed, root, tasks, compression)
     except Exception as error:
         for folder in folders.values():
             emit_failure(spark, folder, __name__, describe_error(error))
@@ -84,6 +89,17 @@ def land_files(source: Source, root: str, tasks: int | None = None) -> list[Land
     return landed
 
 
+def shared_landing(source: Source, root: str) -> Callable[[], None]:
+    """A step for several concurrent runs: the first to reach it lands the files for them all."""
+    land_once, lock = cache(lambda: land_files(source, root)), Lock()
+
+    def land() -> None:
+        with lock:
+            land_once()
+
+    return land
+
+
 def _check_names(files: Sequence[SourceFile]) -> None:
     if not all(file.file_name for file in files):
         raise ValueError("every source file needs a name")
@@ -110,7 +126,7 @@ def _piece_headers(source: Source) -> dict[SourceFile, PieceHeader]:
 
 
 def _write_files(
-    source: Source, landed: Sequence[LandedFile], root: str, tasks: int | None
+    source: Source, landed: Sequence[LandedFile], root: str, tasks: int | None, compression: str
 ) -> None:
     spark, paths = source.spark, {item.file.file_id: item.path for item in landed}
     lines = ((item.file.header_line or "") + (item.piece_header.line or "") for item in landed)
@@ -127,10 +143,11 @@ def _write_files(
     is_past_header = F.coalesce(record_id > F.col("header_record_id"), record_id.isNotNull())
     header = F.when((F.col("position") == 0) & is_past_header, F.col("piece_header"))
     text = ordered.select(F.concat_ws("\n", header, "record_text").alias("value"), "file_id")
-    filled = overwrite_folders(text, paths, root, "text", lineSep="\n")
+    filled = overwrite_folders(text, paths, root, "text", lineSep="\n", compression=compression)
 
     def write_empty(file_id: int) -> None:
-        metadata_frame(spark, [], "value string").write.mode("overwrite").text(paths[file_id])
+        nothing = metadata_frame(spark, [], "value string")
+        nothing.write.mode("overwrite").text(paths[file_id], compression)
 
     run_concurrently(spark, write_empty, paths.keys() - filled)
 

@@ -2,18 +2,22 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import cache
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.plans.bronze import Outcome, load_raw_folder, overwrite_bronze_table, table_folder
-from cohortlake.plans.landing import land_files
+from cohortlake.plans.landing import land_files, shared_landing
 from cohortlake.plans.layout import DatasetLayout
 from cohortlake.plans.releases import seal_release, serve_latest_release, write_release
-from cohortlake.plans.serving import SERVED_BY_PLACE, SERVING_TABLES, ServingTable, publish_serving
-from cohortlake.plans.silver import build_silver
+from cohortlake.plans.serving import (
+    SERVED_BY_PLACE,
+    SERVING_TABLES,
+    ServingTable,
+    publish_serving,
+    relist_served_files,
+)
+from cohortlake.plans.silver import build_silver, read_members
 from cohortlake.plans.steps import (
     DEFAULT_RETRY,
     RetryPolicy,
@@ -49,13 +53,15 @@ class NoMembersError(RuntimeError):
     """The dataset came without members, so there is nothing to build silver from."""
 
 
-def file_steps(source: Source, run: Run, in_place: bool = False) -> Steps:
+def file_steps(
+    source: Source, run: Run, in_place: bool = False, members: DeclaredFile | None = None
+) -> Steps:
     """The steps of a refresh that starts from a dataset's source files.
 
-    Members come from members.csv, or from members.json if the dataset has none.
+    By default `members` is members.csv, or members.json if the dataset has none.
     """
     files = source.of_dataset(run.layout.dataset)
-    members = MEMBERS_CSV if _datasets_with(files, MEMBERS_CSV) else MEMBERS_JSON
+    members = members or (MEMBERS_CSV if _datasets_with(files, MEMBERS_CSV) else MEMBERS_JSON)
     return {
         "land": lambda: land_files(files, run.layout.root),
         **raw_folder_steps(source.spark, run, members, files.formats, in_place),
@@ -78,7 +84,7 @@ def raw_folder_steps(
     layout = run.layout
     return {
         "bronze": lambda: _load_with_members(spark, layout, members, formats),
-        **(_in_place_steps(spark, layout) if in_place else _release_steps(spark, run)),
+        **counting_steps(spark, run, in_place),
     }
 
 
@@ -88,27 +94,38 @@ def table_steps(
     """The steps of a refresh in place whose members are already a table."""
     return {
         "bronze": lambda: overwrite_bronze_table(members, layout.bronze, MEMBERS_TABLE),
-        **_in_place_steps(members.sparkSession, layout, tables),
+        **_in_place_steps(members.sparkSession, layout, MEMBERS_TABLE, tables),
     }
 
 
-def _release_steps(spark: SparkSession, run: Run) -> Steps:
+def counting_steps(
+    spark: SparkSession, run: Run, in_place: bool = False, members_table: str = MEMBERS_TABLE
+) -> Steps:
+    """The steps that take stored bronze members to silver and to the serving tables."""
+    if in_place:
+        return _in_place_steps(spark, run.layout, members_table, SERVING_TABLES)
+    return _release_steps(spark, run, members_table)
+
+
+def _release_steps(spark: SparkSession, run: Run, members_table: str) -> Steps:
     def build() -> None:
-        members = spark.read.parquet(table_folder(run.layout.bronze, MEMBERS_TABLE))
+        members = read_members(spark, table_folder(run.layout.bronze, members_table))
         seal_release(spark, run.layout.silver, write_release(members, run))
 
     return {"silver": build, "serving": lambda: serve_latest_release(spark, run.layout.silver)}
 
 
 def _in_place_steps(
-    spark: SparkSession, layout: DatasetLayout, tables: Sequence[ServingTable] = SERVING_TABLES
+    spark: SparkSession, layout: DatasetLayout, members_table: str, tables: Sequence[ServingTable]
 ) -> Steps:
-    members_location = table_folder(layout.bronze, MEMBERS_TABLE)
-    silver_tables = [table.silver for table in tables]
-    return {
-        "silver": lambda: build_silver(spark, members_location, layout.silver, silver_tables),
-        "serving": lambda: publish_serving(spark, layout.silver, tables),
-    }
+    def build() -> None:
+        members_location = table_folder(layout.bronze, members_table)
+        try:
+            build_silver(spark, members_location, layout.silver, [own.silver for own in tables])
+        finally:
+            relist_served_files(spark, layout.silver, tables)
+
+    return {"silver": build, "serving": lambda: publish_serving(spark, layout.silver, tables)}
 
 
 def _datasets_with(source: Source, declared: DeclaredFile) -> set[str]:
@@ -138,15 +155,17 @@ def refresh_dataset(
     execution_date: datetime | None = None,
     retry: RetryPolicy = DEFAULT_RETRY,
     in_place: bool = False,
+    members: DeclaredFile | None = None,
 ) -> RunResult:
     """Land a dataset under a storage root, load bronze, rebuild silver and publish it.
 
     Only the members file is needed to go on; other failures stay in the load report. To resume a
     run that stopped, pass its `execution_date` again. Unless it works `in_place`, a run never
-    replaces the served counts of one with a later execution date.
+    replaces the served counts of one with a later execution date. Either way, a table whose write
+    fails keeps its last good rows.
     """
     files = source.of_dataset(dataset)
-    return refresh_datasets(files, root, execution_date, retry, in_place)[dataset]
+    return refresh_datasets(files, root, execution_date, retry, in_place, members)[dataset]
 
 
 def refresh_datasets(
@@ -155,18 +174,14 @@ def refresh_datasets(
     execution_date: datetime | None = None,
     retry: RetryPolicy = DEFAULT_RETRY,
     in_place: bool = False,
+    members: DeclaredFile | None = None,
 ) -> dict[str, RunResult]:
     """Do `refresh_dataset` for all of the source's datasets, with one landing for them all."""
-    execution_date = execution_date or utc_now()
-    land_once, lock = cache(lambda: land_files(source, root)), Lock()
-
-    def land() -> None:
-        with lock:
-            land_once()
+    execution_date, land = execution_date or utc_now(), shared_landing(source, root)
 
     def refresh(dataset: str) -> RunResult:
         run = Run(DatasetLayout(root, dataset), execution_date)
-        steps = {**file_steps(source, run, in_place), "land": land}
+        steps = {**file_steps(source, run, in_place, members), "land": land}
         return run_steps(source.spark, run, steps, retry)
 
     results = run_concurrently(source.spark, refresh, source.datasets)

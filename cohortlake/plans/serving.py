@@ -28,6 +28,10 @@ class ServingTable:
     def catalog_name(self, silver_location: str) -> str:
         return catalog.qualified_name(catalog.namespace_of("silver", silver_location), self.name)
 
+    def files_table(self, namespace: str) -> str:
+        """The external table over the silver folder, from which the view selects."""
+        return catalog.qualified_name(namespace, f"{self.name}_files")
+
     def projection(self, stored_count: str) -> str:
         """The SQL select list of the declared columns.
 
@@ -50,7 +54,7 @@ def serve_folder(spark: SparkSession, table: ServingTable, namespace: str, folde
     """Make a serving table read the data files that a folder holds now."""
     if not storage.exists(spark, folder):
         raise FileNotFoundError(f"cannot serve {table.name}: there is no folder {folder}")
-    files = catalog.qualified_name(namespace, f"{table.name}_files")
+    files = table.files_table(namespace)
     catalog.point_table_at(spark, files, table.silver.schema, folder)
     query = f"SELECT {table.projection(table.silver.count_column)} FROM {files}"
     catalog.define_view(spark, catalog.qualified_name(namespace, table.name), query)
@@ -65,6 +69,16 @@ def publish_serving(
         serve_folder(spark, table, namespace, table.silver.folder(silver_location))
 
 
+def relist_served_files(
+    spark: SparkSession, silver_location: str, tables: Sequence[ServingTable] = SERVING_TABLES
+) -> None:
+    """Make the tables that are already served forget the files that an overwrite has replaced."""
+    namespace = catalog.namespace_of("silver", silver_location)
+    for table in tables:
+        if spark.catalog.tableExists(table.files_table(namespace)):
+            spark.catalog.refreshTable(table.files_table(namespace))
+
+
 def read_serving(
     spark: SparkSession, silver_location: str, tables: Sequence[ServingTable] = SERVING_TABLES
 ) -> DataFrame:

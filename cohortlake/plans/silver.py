@@ -21,10 +21,11 @@ from cohortlake.operators.cohorts import (
 from cohortlake.places import CITY, EXCLUDED_PLACES, FULL_PLACE
 from cohortlake.plans.layout import scratch_layout
 from cohortlake.session import run_concurrently
-from cohortlake.sources import storage
+from cohortlake.sources import catalog, storage
 from cohortlake.sources.metadata import stack
 from cohortlake.sources.scratch import materialize, working_folder
 from cohortlake.sources.tables import find_table
+from cohortlake.sources.text_files import MALFORMED_LINE
 
 
 @dataclass(frozen=True)
@@ -53,8 +54,9 @@ class SilverTable:
         return spark.read.schema(self.schema).parquet(self.folder(silver_location))
 
     def overwrite(self, counts: DataFrame, silver_location: str) -> None:
+        """Replace the stored rows, which stay readable until the new ones are all written."""
         ordered = counts.orderBy(*self.place, "anio") if self.is_sorted else counts
-        ordered.write.parquet(self.folder(silver_location), mode="overwrite")
+        catalog.overwrite_folder(ordered, self.folder(silver_location))
 
 
 # The names of the silver folders and of their count columns, as consumers know them.
@@ -70,6 +72,12 @@ STACKED_SCHEMA = """
 """
 
 
+def read_members(spark: SparkSession, location: str) -> DataFrame:
+    """The memberships of a bronze table, without the rows that stand for malformed lines."""
+    rows = spark.read.parquet(location)
+    return rows.where(F.col(MALFORMED_LINE).isNull()) if MALFORMED_LINE in rows.columns else rows
+
+
 def table_counts(
     members: DataFrame, table: SilverTable, exclusions: Exclusions = EXCLUDED_PLACES
 ) -> DataFrame:
@@ -103,7 +111,7 @@ def build_silver(
     exclusions: Exclusions = EXCLUDED_PLACES,
 ) -> None:
     """Overwrite one folder per table under `silver_location`, reading bronze members once."""
-    members = spark.read.parquet(members_location)
+    members = read_members(spark, members_location)
     storage.make_folder(spark, silver_location)
     if len(tables) == 1:
         tables[0].overwrite(table_counts(members, tables[0], exclusions), silver_location)

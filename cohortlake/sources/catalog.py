@@ -89,19 +89,24 @@ def overwrite_folders(
     return {own for own, folder in folders.items() if list_folder(spark, folder) != before[own]}
 
 
-def overwrite_table(rows: DataFrame, name: str, folder: str) -> None:
-    """Replace a Parquet folder and the catalog table over it, columns and types included.
-
-    The table is external, so one write serves readers by path and by name alike. If the write
-    fails, both keep their earlier rows.
-    """
+def overwrite_folder(rows: DataFrame, folder: str) -> None:
+    """Replace the rows of a Parquet folder, which keeps its earlier ones if the write fails."""
     spark, folder = rows.sparkSession, qualified_path(rows.sparkSession, folder)
     numbered = rows.withColumn(f"folder_{uuid.uuid4().hex}", F.lit(0))
     if not list_folder(spark, folder):
         rows.write.parquet(folder, mode="overwrite")
     elif not overwrite_folders(numbered, {0: folder}, folder.rpartition("/")[0], "parquet"):
         rows.limit(0).write.parquet(folder, mode="overwrite")
-    point_table_at(spark, name, rows.schema, folder)
+
+
+def overwrite_table(rows: DataFrame, name: str, folder: str) -> None:
+    """Replace a Parquet folder and the catalog table over it, columns and types included.
+
+    The table is external, so one write serves readers by path and by name alike. If the write
+    fails, both keep their earlier rows.
+    """
+    overwrite_folder(rows, folder)
+    point_table_at(rows.sparkSession, name, rows.schema, folder)
 
 
 def point_table_at(spark: SparkSession, name: str, schema: StructType | str, folder: str) -> None:

@@ -27,6 +27,10 @@ class DeclaredFile:
     `columns` maps names to types. `found_at` gives the header name or JSON path of each column
     that is called otherwise in the file. `multiline` lets quoted CSV fields hold line breaks; such
     a file is read by one task per piece.
+
+    Malformed JSON lines are set aside, unless the table `keeps_malformed` ones as rows. A JSON file
+    that `is_export` holds a whole table as `export_json` writes it: its columns may have any type,
+    a value that does not fit fails the load, and an empty file is an empty table.
     """
 
     file_name: str
@@ -34,6 +38,8 @@ class DeclaredFile:
     columns: Mapping[str, str]
     found_at: Mapping[str, str] = field(default_factory=dict)
     multiline: bool = False
+    keeps_malformed: bool = False
+    is_export: bool = False
 
     @property
     def schema(self) -> str:

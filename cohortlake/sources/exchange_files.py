@@ -2,7 +2,8 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlake.functions.json_fields import UNLIMITED
@@ -46,6 +47,11 @@ def export_json(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_JSON_OPTIONS, **_TIME_FORMATS).json(folder, mode="overwrite")
 
 
+def exported_line() -> Column:
+    """The line that `export_json` writes for a row."""
+    return F.to_json(F.struct("*"), {**_JSON_OPTIONS, **_TIME_FORMATS})
+
+
 def import_json(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read what `export_json` wrote. A record that does not fit the schema fails the job."""
     return spark.read.options(**_JSON_OPTIONS).json(folder, schema, mode="FAILFAST")

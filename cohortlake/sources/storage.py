@@ -1,4 +1,4 @@
-"""Folder listings and small text files on any file system that Spark can reach."""
+"""Folder listings, moves and small text files on any file system that Spark can reach."""
 
 import re
 from collections.abc import Iterator
@@ -116,3 +116,42 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small UTF-8 file; None if it is absent."""
+    file_system, location = resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system, where nothing lies yet."""
+    if exists(spark, target):
+        raise FileExistsError(f"cannot move {path}: {target} exists")
+    make_folder(spark, target.rpartition("/")[0])
+    _rename(spark, path, target)
+
+
+def replace_file(spark: SparkSession, path: str, new_version: str) -> None:
+    """Put a complete new version of a file in its place, in one step where storage allows it."""
+    file_system, location = resolve(spark, path)
+    if not file_system.exists(location):
+        _rename(spark, new_version, path)
+        return
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(resolve(spark, new_version)[1], location, options)
+
+
+def _rename(spark: SparkSession, path: str, target: str) -> None:
+    file_system, location = resolve(spark, path)
+    if not file_system.rename(location, resolve(spark, target)[1]):
+        raise OSError(f"cannot move {path} to {target}")

@@ -7,13 +7,15 @@ latest execution date, so they switch together and only to complete data.
 """
 
 import uuid
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlake.plans.layout import DatasetLayout
 from cohortlake.plans.serving import SERVING_TABLES
 from cohortlake.plans.silver import STACKED_SCHEMA, stacked_counts
-from cohortlake.plans.steps import Run
+from cohortlake.plans.steps import LABEL_FORMAT, Run
 from cohortlake.sources import catalog, storage
 
 CURRENT_RELEASE_TABLE = "current_release"
@@ -93,3 +95,19 @@ def serve_latest_release(spark: SparkSession, silver_location: str) -> str:
 def refresh_release(members: DataFrame, run: Run) -> str:
     """Refresh the serving tables from members, and return the release they serve afterwards."""
     return publish_release(members.sparkSession, run.layout.silver, write_release(members, run))
+
+
+def correct_release(members: DataFrame, layout: DatasetLayout) -> str:
+    """Serve new counts in place of the current release's, without overtaking any later run."""
+    label = sealed_releases(members.sparkSession, layout.silver)[-1].partition("-")[0]
+    just_after = datetime.strptime(label, LABEL_FORMAT) + timedelta(microseconds=1)
+    return refresh_release(members, Run(layout, just_after))
+
+
+def is_served_from_releases(spark: SparkSession, silver_location: str) -> bool:
+    """Whether the serving tables read a release, and not the folders of a refresh in place."""
+    view = SERVING_TABLES[0].catalog_name(silver_location)
+    if not spark.catalog.tableExists(view):
+        return False
+    definition = spark.sql(f"SHOW CREATE TABLE {view}").first()[0]
+    return current_release_table(silver_location) in definition

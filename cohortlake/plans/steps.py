@@ -22,6 +22,7 @@ logger = logging.getLogger(__name__)
 Steps = Mapping[str, Callable[[], object]]
 
 ATTEMPT_FILE = "attempt-{}.json"
+LABEL_FORMAT = "%Y%m%dT%H%M%S.%f"
 
 
 def utc_now() -> datetime:
@@ -46,7 +47,7 @@ class Run:
     @property
     def label(self) -> str:
         """The execution date as a folder name that sorts by time."""
-        return f"{self.execution_date:%Y%m%dT%H%M%S.%f}"
+        return self.execution_date.strftime(LABEL_FORMAT)
 
     @property
     def outbox(self) -> str:

@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 
 from cohortlake.plans.backfill import backfill_years, store_by_year
 from cohortlake.plans.bronze import Outcome, load_raw_folder
+from cohortlake.plans.erasure import erase_members
 from cohortlake.plans.first_join_store import FirstJoinStore
+from cohortlake.plans.incremental import refresh_changes
 from cohortlake.plans.inventory import store_inventory
 from cohortlake.plans.landing import land_files
 from cohortlake.plans.layout import DatasetLayout
@@ -56,6 +58,7 @@ REQUIRED_OPTIONS = {
     "bronze": "a dataset's bronze folder",
     "silver": "a dataset's silver folder",
     "members": "the bronze members table, a Parquet file or folder",
+    "people": "a Parquet file or folder with the column member_id",
     "arrivals": "folder in which Parquet files arrive",
     "location": "folder that holds the job's output",
 }
@@ -109,6 +112,27 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit(f"{result.failure.error}\nto resume this run, add {resume}")
 
 
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Refresh only what has changed in a dataset's source files since its last update."""
+    reports = refresh_changes(
+        read_source(spark, args.tables).of_dataset(args.dataset),
+        args.root,
+        retry=RetryPolicy(args.retries, args.retry_delay),
+        in_place=args.in_place,
+        log_url=args.log_url,
+    )
+    for file_name, change in reports[args.dataset].changes.items():
+        print(f"{file_name}: {change.value}")
+    if failure := reports[args.dataset].result.failure:
+        raise SystemExit(f"{failure.step}: {failure.error}")
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase people from a dataset's stored members, and correct its silver and serving tables."""
+    layout = DatasetLayout(args.root, args.dataset)
+    print(f"{erase_members(spark.read.parquet(args.people), layout, args.store)} files rewritten")
+
+
 def _release(spark: SparkSession, args: Namespace) -> None:
     """Refresh the serving tables from members, safely beside readers and other runs."""
     run = Run(DatasetLayout(args.root, args.dataset), args.execution_date)
@@ -193,14 +217,15 @@ def build_parser() -> ArgumentParser:
     origin.add_argument(
         "--raw-members", choices=MEMBERS_FILES, help="the format of members in the raw folder"
     )
-    refresh.add_argument(
-        "--in-place", action="store_true", help="overwrite the silver folders; publish no release"
-    )
-    refresh.add_argument("--log-url", help="the link in a failure alert; default the run's log")
-    refresh.add_argument("--retries", type=int, default=DEFAULT_RETRY.retries)
-    refresh.add_argument(
-        "--retry-delay", type=float, default=DEFAULT_RETRY.delay_seconds, metavar="SECONDS"
-    )
+    for chain in (refresh, command("update", _update, "tables", "dataset", "root")):
+        chain.add_argument(
+            "--in-place", action="store_true", help="overwrite the silver folders; make no release"
+        )
+        chain.add_argument("--log-url", help="the link in a failure alert; default the run's log")
+        chain.add_argument("--retries", type=int, default=DEFAULT_RETRY.retries)
+        chain.add_argument(
+            "--retry-delay", type=float, default=DEFAULT_RETRY.delay_seconds, metavar="SECONDS"
+        )
     release = command("release", _release, "members", "dataset", "root")
     for scheduled in (refresh, release):
         scheduled.add_argument(
@@ -218,6 +243,10 @@ def build_parser() -> ArgumentParser:
     command("upsert", _upsert, "members", "location")
     command("inventory", _inventory, "root", "location")
 
+    command("erase", _erase, "people", "dataset", "root").add_argument(
+        "--store", action="append", default=[], help="folder of another table with a member_id"
+    )
+
     backfill = command("backfill", _backfill, "members", "location")
     scope = backfill.add_mutually_exclusive_group(required=True)
     scope.add_argument("--years", type=int, nargs=2, metavar=("FIRST", "LAST"))

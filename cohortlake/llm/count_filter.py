@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.llm.batches import expand_ranges, map_texts
+from cohortlake.llm.batches import BATCH_BYTES, balanced_ranges, expand_ranges, map_texts
 from cohortlake.llm.words import scramble
 from cohortlake.sources.scratch import materialize
 
@@ -27,6 +28,7 @@ BITS_PER_ENTRY = 12
 # An entry sets this many bits, all in one 64-bit cell, so that a probe reads memory once.
 _BITS_SET = 5
 _MAX_LEVEL = 127
+_MESSAGE = "row bigint, block bigint"
 
 
 @dataclass(frozen=True)
@@ -72,12 +74,10 @@ def build_filter(
     block_count = max(1, math.ceil(total_keys / BLOCK_KEYS))
 
     def count(texts: pa.Array) -> tuple:
-        blocks, codes = _locate(keys_of(texts), block_count)
-        located, counts = np.unique(blocks << 32 | codes, return_counts=True)
-        present, firsts = np.unique(located >> 32, return_index=True)
-        bounds = np.append(firsts, len(located))
-        packed = (located.astype(np.int32), counts.astype(np.int32))
-        return present.astype(np.int64), *(pa.ListArray.from_arrays(bounds, own) for own in packed)
+        addresses, counts = np.unique(_addresses(keys_of(texts), block_count), return_counts=True)
+        blocks, bounds = _block_bounds(addresses)
+        packed = (addresses.astype(np.int32), counts.astype(np.int32))
+        return blocks, *(pa.ListArray.from_arrays(bounds, own) for own in packed)
 
     schema = "block bigint, codes array<int>, counts array<int>"
     by_block = map_texts(documents, count, schema).groupBy("block")
@@ -101,17 +101,59 @@ class LoadedFilter:
         return _probe(self.cells, self.firsts[blocks], self.sizes[blocks], codes)
 
 
-def join_levels(rows: DataFrame, counts: CountFilter) -> DataFrame:
-    """Add the `level` of each row's `key`, for a filter that is too large to broadcast.
+def ask_blocks(
+    bundles: DataFrame, keys_of: Callable[[pa.Scalar], np.ndarray], counts: CountFilter
+) -> DataFrame:
+    """Add `answers` to the rows `(row, bundle)`, for a filter that is too large to broadcast.
 
-    Each distinct key travels to its block and is probed there, with the same outcome.
+    A bundle stands for a batch of texts, and `row` is its unique number. It sends each block one
+    packed row with four bytes per distinct key and gets one byte per key back, so a frequent key
+    weighs no more than a rare one. `answered_levels` reads the answers.
     """
-    block = F.shiftrightunsigned("key", 32) % counts.block_count
-    asked = rows.select("key").distinct().withColumn("block", block)
+    block_count = counts.block_count
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, bundle in zip(*batch.columns, strict=True):
+                addresses = np.sort(_addresses(keys_of(bundle), block_count), axis=None)
+                addresses = addresses[np.append(True, addresses[1:] != addresses[:-1])]
+                blocks, bounds = _block_bounds(addresses)
+                codes = _packed(addresses.astype(np.uint32), bounds)
+                rows = pa.repeat(row, len(blocks))
+                yield pa.record_batch({"row": rows, "block": blocks, "codes": codes})
+
+    asked = bundles.select("row", "bundle").mapInArrow(ask, f"{_MESSAGE}, codes binary")
     together = asked.unionByName(counts.blocks, allowMissingColumns=True).repartition("block")
     ordered = together.sortWithinPartitions("block", F.col("cells").isNull())
-    found = ordered.mapInArrow(_probe_sorted, "key bigint, level tinyint")
-    return rows.join(found, "key", "left").fillna(0, ["level"])
+    found = ordered.mapInArrow(_probe_sorted, f"{_MESSAGE}, levels binary")
+    answers = F.sort_array(F.collect_list(F.struct("block", "levels"))).levels
+    return bundles.join(found.groupBy("row").agg(answers.alias("answers")).hint("merge"), "row")
+
+
+def answered_levels(keys: np.ndarray, answers: pa.ListScalar, block_count: int) -> np.ndarray:
+    """The level of each key of a bundle, the same that a `LoadedFilter` gives."""
+    _, places = np.unique(_addresses(keys, block_count), return_inverse=True)
+    return np.frombuffer(b"".join(answers.as_py()), np.int8)[places].reshape(keys.shape)
+
+
+def _addresses(keys: np.ndarray, block_count: int) -> np.ndarray:
+    """The block and the code of each key in one number, which sorts by block."""
+    blocks, codes = _locate(keys, block_count)
+    return blocks << 32 | codes
+
+
+def _block_bounds(addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The blocks among sorted addresses, and the bounds between them."""
+    blocks = (addresses >> 32).astype(np.int64)
+    firsts = np.flatnonzero(np.diff(blocks, prepend=-1))
+    return blocks[firsts], np.append(firsts, len(blocks))
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values from each bound to the next."""
+    offsets = pa.py_buffer((bounds * values.itemsize).astype(np.int32))
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def _locate(keys: np.ndarray, block_count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -160,16 +202,22 @@ def _block_filler(scale: Scale) -> Callable:
 
 
 def _probe_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answer keys that follow the row with their block's cells. Level 0 gives no row."""
+    """Answer the codes that follow the row with their block's cells, if it has any."""
     held_block, cells = None, None
     for batch in batches:
         blocks = batch["block"].to_numpy()
         for block, first, count in zip(*np.unique(blocks, return_index=True, return_counts=True)):
             rows = batch.slice(first, count)
-            if rows["cells"][0].is_valid:
-                held_block, cells = block, np.frombuffer(rows["cells"][0].as_py(), np.uint64)
-            if block == held_block:
-                keys = rows["key"].drop_null().to_numpy()
-                firsts, codes = _locate(keys.view(np.uint64), 1)
-                levels = _probe(cells, firsts, np.full_like(codes, len(cells)), codes)
-                yield pa.record_batch({"key": keys, "level": levels}).filter(levels > 0)
+            if block != held_block:
+                held_block, stored = block, rows["cells"][0].as_py()
+                cells, rows = np.frombuffer(stored or bytes(8), np.uint64), rows[bool(stored) :]
+            sizes = pc.binary_length(rows["codes"]).to_numpy()
+            for start, end in balanced_ranges(sizes, BATCH_BYTES):
+                yield _answer(rows[start:end], sizes[start:end] // 4, cells)
+
+
+def _answer(asked: pa.RecordBatch, code_counts: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
+    codes = np.frombuffer(b"".join(asked["codes"].to_pylist()), np.uint32).astype(np.uint64)
+    levels = _probe(cells, np.zeros_like(codes), np.full_like(codes, len(cells)), codes)
+    packed = _packed(levels, np.append(0, np.cumsum(code_counts)))
+    return pa.record_batch({"row": asked["row"], "block": asked["block"], "levels": packed})

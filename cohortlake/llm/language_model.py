@@ -4,7 +4,7 @@ Tokens are the words between ASCII white space, with A to Z in lower case, and t
 Beside the model stands an exact add-one unigram baseline, against which its scores can be read.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.llm.batches import as_lists, expand_ranges, kept_columns, map_texts, share
-from cohortlake.llm.count_filter import CountFilter, LoadedFilter, Scale, build_filter, join_levels
+from cohortlake.llm.count_filter import (
+    CountFilter,
+    LoadedFilter,
+    Scale,
+    answered_levels,
+    ask_blocks,
+    build_filter,
+)
 from cohortlake.llm.words import SPACED_WORD, Words, extend_hashes, scramble, split_words
 from cohortlake.sources.scratch import materialize, working_folder
 
@@ -31,6 +38,8 @@ WORDS_BROADCAST_BYTES = 48 << 20
 _END = b""
 _BYTES_PER_DICT_ENTRY = 100
 _RESULTS = ("n_tokens", "n_known", "base_score", "score")
+_BUNDLE = "bundle struct<hashes: binary, codes: binary, counts: binary>"
+_BUNDLE_TYPES = {"hashes": np.uint64, "codes": np.int32, "counts": np.int64}
 
 
 @dataclass(frozen=True)
@@ -49,6 +58,37 @@ class LanguageModel:
         return self.tokens + self.distinct_tokens + 1
 
 
+@dataclass(frozen=True)
+class _Tokens:
+    """A batch of texts with `counts` tokens each. Token `i` has the hash `hashes[codes[i]]`."""
+
+    hashes: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words) -> "_Tokens":
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, [*words.vocabulary, _END]), np.uint64)
+        codes = np.insert(words.codes, words.bounds[1:], len(words.vocabulary))
+        return cls(hashes, codes, words.counts + 1)
+
+    @classmethod
+    def unpack(cls, bundle: pa.Scalar) -> "_Tokens":
+        parts = bundle.as_py()
+        return cls(*(np.frombuffer(parts[name], kind) for name, kind in _BUNDLE_TYPES.items()))
+
+    def pack(self) -> dict[str, bytes]:
+        parts = vars(self)
+        return {name: parts[name].astype(kind).tobytes() for name, kind in _BUNDLE_TYPES.items()}
+
+    def ngram_keys(self, order: int) -> np.ndarray:
+        """Row `k` has the hash of the `k + 1` tokens that end at each token of the batch."""
+        keys = [self.hashes[self.codes]]
+        while len(keys) < order:
+            keys.append(scramble(extend_hashes(np.roll(keys[-1], 1), keys[0])))
+        return np.array(keys)
+
+
 def train_language_model(
     documents: DataFrame, order: int = ORDER, scale: Scale = Scale(), folder: str | None = None
 ) -> LanguageModel:
@@ -63,8 +103,8 @@ def train_language_model(
         return [*words.vocabulary, _END], np.append(np.bincount(words.codes), len(texts))
 
     def keys_of(texts: pa.Array) -> np.ndarray:
-        words = split_words(texts, SPACED_WORD)
-        return _ngram_keys(words, order)[_inside_text(words.counts + 1, order)]
+        own = _Tokens.of(split_words(texts, SPACED_WORD))
+        return own.ngram_keys(order)[_inside_text(own.counts, order)]
 
     partial_counts = map_texts(documents, count_words, "word binary, count bigint")
     counts = partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
@@ -116,30 +156,20 @@ def score_documents(
 
             scanned = scored = scan(score, "score double", work)
         else:
-            scanned = scan(partial(_key_lists, order), "keys array<bigint>", work)
-            scored = scanned.join(_score_by_joins(scanned, model, smooth), "row")
+            scanned = scan(_bundle_in_first_row, _BUNDLE, work)
+            scored = scanned.join(_score_bundles(scanned, model, smooth).hint("merge"), "row")
         return materialize(_add_rare_part(scored, scanned, model), folder)
 
 
-def _ngram_keys(words: Words, order: int) -> np.ndarray:
-    """Row `k` has the hash of the `k + 1` tokens that end at each token of the batch."""
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.vocabulary), np.uint64)
-    tokens = np.insert(hashes[words.codes], words.bounds[1:], xxhash.xxh3_64_intdigest(_END))
-    keys = [tokens]
-    while len(keys) < order:
-        keys.append(scramble(extend_hashes(np.roll(keys[-1], 1), tokens)))
-    return np.array(keys)
-
-
 def _inside_text(token_counts: np.ndarray, order: int) -> np.ndarray:
-    """Which of the `_ngram_keys` do not reach back into an earlier text."""
+    """Which of the n-gram keys do not reach back into an earlier text."""
     _, places = expand_ranges(np.zeros_like(token_counts), token_counts)
     return places >= np.arange(order)[:, None]
 
 
 def _probe_levels(counts: LoadedFilter, words: Words, order: int) -> np.ndarray:
     """Probe each distinct n-gram once, and only if both of its shorter parts are present."""
-    keys = _ngram_keys(words, order)
+    keys = _Tokens.of(words).ngram_keys(order)
     levels, possible = np.zeros(keys.shape, np.int8), np.ones(keys.shape[1], bool)
     for own_keys, own_levels in zip(keys, levels, strict=True):
         coded = pa.array(own_keys[possible]).dictionary_encode()
@@ -168,23 +198,27 @@ def _sum_per_text(values: np.ndarray, token_counts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, np.cumsum(token_counts) - token_counts)
 
 
-def _key_lists(order: int, words: Words) -> pa.Array:
-    bounds = order * np.append(0, np.cumsum(words.counts + 1))
-    return pa.ListArray.from_arrays(bounds, _ngram_keys(words, order).T.ravel().view(np.int64))
+def _bundle_in_first_row(words: Words) -> list[dict | None]:
+    return [_Tokens.of(words).pack()] + [None] * (len(words.counts) - 1)
 
 
-def _score_by_joins(scanned: DataFrame, model: LanguageModel, smooth: Callable) -> DataFrame:
-    order = model.order
+def _score_bundles(scanned: DataFrame, model: LanguageModel, smooth: Callable) -> DataFrame:
+    """The `score` of each `row`. The texts of a bundle are the rows from its own on."""
+    order, block_count = model.order, model.ngrams.block_count
+
+    def keys_of(bundle: pa.Scalar) -> np.ndarray:
+        return _Tokens.unpack(bundle).ngram_keys(order)
 
-    @F.arrow_udf("double")
-    def score(lists: pa.Array) -> pa.Array:
-        levels = lists.flatten().to_numpy().reshape(-1, order).T
-        return pa.array(smooth(levels, lists.value_lengths().to_numpy() // order))
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, bundle, answers in zip(*batch.columns, strict=True):
+                tokens = _Tokens.unpack(bundle)
+                levels = answered_levels(tokens.ngram_keys(order), answers, block_count)
+                rows = row.as_py() + np.arange(len(tokens.counts))
+                yield pa.record_batch({"row": rows, "score": smooth(levels, tokens.counts)})
 
-    asked = scanned.select("row", F.posexplode("keys").alias("place", "key"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "level"))).alias("answers")
-    answers = join_levels(asked, model.ngrams).groupBy("row").agg(in_order)
-    return answers.select("row", score("answers.level").alias("score"))
+    bundles = scanned.where(F.col("bundle").isNotNull()).select("row", "bundle")
+    return ask_blocks(bundles, keys_of, model.ngrams).mapInArrow(score, "row bigint, score double")
 
 
 def _frequent_words(vocabulary: DataFrame, limit: int) -> dict[bytes, int]:

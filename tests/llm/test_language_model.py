@@ -97,7 +97,7 @@ def test_scores_follow_exact_counts_whether_broadcast_or_joined(spark, small_blo
     shuffled = " ".join(random.Random(0).sample(unseen.split(), 120))
     texts = [unseen, shuffled, chained(98, 20_000), *ODD_TEXTS[:-1]]
     model = train_language_model(with_clashes(documents(spark, training), "word", "count"))
-    rows = with_clashes(documents(spark, texts), "score", "rare", "keys")
+    rows = with_clashes(documents(spark, texts), "score", "rare", "keys", "bundle")
     found = by_id(score_documents(rows, model))
 
     base_score = baseline(training)[0]
@@ -110,9 +110,19 @@ def test_scores_follow_exact_counts_whether_broadcast_or_joined(spark, small_blo
     assert_rows(joined, list(map(tuple, found.values())) * 2)
 
 
-def test_a_model_of_nothing_scores_zero(spark):
+def test_several_bundles_of_one_task_give_each_text_its_own_score(spark, small_blocks):
+    model = train_language_model(documents(spark, map(chained, range(60))))
+    texts = [chained(seed, 10 + seed) + " " + "x" * 300_000 for seed in range(25)]
+    rows = documents(spark, [*texts, None]).coalesce(1)
+    expected = list(map(tuple, score_documents(rows, model).collect()))
+    assert_rows(score_documents(rows, model, filter_bytes=0), expected)
+    assert_rows(score_documents(rows.limit(0), model, filter_bytes=0), [])
+
+
+@pytest.mark.parametrize("filter_bytes", [-1, 1000])
+def test_a_model_of_nothing_scores_zero(spark, filter_bytes):
     model = train_language_model(documents(spark, []))
-    scores = score_documents(documents(spark, ["a b", None]), model)
+    scores = score_documents(documents(spark, ["a b", None]), model, filter_bytes=filter_bytes)
     assert_rows(scores, [(0, 3, 0, 0.0, 0.0), (1, 1, 0, 0.0, 0.0)])
 
 

@@ -15,7 +15,7 @@ from cohortlake.llm.language_model import score_documents, train_language_model
 from cohortlake.llm.licenses import scan_licenses
 from cohortlake.llm.packing import cut_documents, place_pieces
 from cohortlake.llm.quality import judge_quality
-from cohortlake.llm.sharding import SlotMapStore, place_records, slot_sizes
+from cohortlake.llm.sharding import SlotMapStore, place_records, slot_sizes, with_group_key
 from cohortlake.llm.simhash import near_duplicate_groups
 from cohortlake.llm.token_counts import count_tokens
 from cohortlake.llm.tokenizing import tokenizer_file
@@ -90,7 +90,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard, of 40 with near-equal bytes, and its place (`slot`) within it.
 
-    Documents are hashed by id, and those without one by their text. A null text has no bytes.
+    Equal texts share a shard, unless they would fill over half of it. A null text has no bytes.
     `grown_shard` is null, because with a slot map the id alone does not decide the shard.
     """
     text = utf8("text")
@@ -99,13 +99,16 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
             "doc_id",
             (F.length(text).cast("bigint") + RECORD_OVERHEAD_BYTES).alias("size"),
             F.crc32(text).alias("text_crc32"),
+            F.xxhash64(text).alias("digest"),
         )
     )
-    key = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.col("text_crc32")))
-    sizes = slot_sizes(records, key, "size")
+    keyed = with_group_key(records, "digest", "doc_id", "size", SHARDS)
+    sizes = slot_sizes(keyed, "group_key", "size")
     slot_map = SlotMapStore(spark, new_folder(spark, "slot-map")).rebalance(sizes, SHARDS)
-    return place_records(records, key, slot_map).select(
-        *records.columns,
+    return place_records(keyed, "group_key", slot_map).select(
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         F.col("position").alias("slot"),

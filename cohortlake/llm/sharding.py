@@ -22,6 +22,8 @@ VIRTUAL_SLOTS = 8192
 MAX_VIRTUAL_SLOTS = 1 << 20
 # A shard within this share of the mean size is left alone.
 TOLERANCE = 0.005
+# Copies stay together as long as they fill no more than this share of a shard.
+MAX_GROUP_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -77,6 +79,26 @@ class SlotMapStore:
         return storage.partition_path(self.folder, "version", version)
 
 
+def with_group_key(
+    records: DataFrame, content: str, identity: str, size: str, shard_count: int
+) -> DataFrame:
+    """Add a `group_key` under which records of equal `content` share a slot, and so a shard.
+
+    No map could balance a group that outweighs `MAX_GROUP_SHARE` of a shard, so its records are
+    spread by `identity` instead. There are fewer than two such groups per shard, which bounds
+    their broadcast. Null content is a group like any other, and a null size is 0.
+    """
+    record = F.struct(*kept_columns(records.columns, ["group_key"]))
+    rows = records.select(F.xxhash64(content), F.xxhash64(content, identity), size, record)
+    rows = rows.toDF("together", "apart", "size", "record")
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    groups = rows.groupBy("together").agg(F.sum("size").alias("weight"))
+    heavy = groups.where(F.col("weight") * shard_count > MAX_GROUP_SHARE * total)
+    key = F.when(F.col("weight").isNull(), F.col("together")).otherwise(F.col("apart"))
+    marked = rows.join(F.broadcast(heavy), "together", "left")
+    return marked.select("record.*", key.alias("group_key"))
+
+
 def virtual_slot(key: Column | str, slots: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(slots)).cast("int").alias("virtual_slot")
 

@@ -11,6 +11,7 @@ from cohortlake.llm.sharding import (
     place_records,
     read_shard,
     slot_sizes,
+    with_group_key,
     write_slots,
 )
 from cohortlake.sources.metadata import metadata_frame
@@ -104,3 +105,23 @@ def test_odd_texts_have_a_size_and_a_checksum(spark, tmp_path):
     encoded = ((i, (text or "").encode()) for i, text in given)
     expected = Counter((i, len(data) + 16, zlib.crc32(data)) for i, data in encoded)
     assert bag(layout.select("doc_id", "size", "text_crc32")) == expected
+
+
+def test_copies_share_a_shard_unless_they_would_unbalance_it(spark, tmp_path):
+    texts = [f"text {i % 2000}" for i in range(6000)] + ["very common"] * 3000
+    layout = shard_layout(spark, write_corpus(tmp_path, documents=enumerate(texts))).collect()
+    shards = defaultdict(set)
+    for row in layout:
+        shards[texts[row.doc_id]].add(row.shard)
+    assert len(shards.pop("very common")) == 40 and all(len(own) == 1 for own in shards.values())
+    sizes = [row.size for row in layout]
+    assert spread(sizes, [row.shard for row in layout]) == (40, pytest.approx(1, abs=0.02))
+
+
+def test_group_keys_of_nulls_and_of_an_empty_table(spark):
+    given = [(1, None, None), (None, None, 1), (2, "a", 50), (3, "a", 50)]
+    rows = metadata_frame(spark, given, "id bigint, text string, bytes int")
+    rows = with_clashes(rows, "group_key", "weight", "size")
+    keys = dict(with_group_key(rows, "text", "id", "bytes", 2).select("id", "group_key").collect())
+    assert keys[1] == keys[None] and len(set(keys.values())) == 3
+    assert with_group_key(rows.limit(0), "text", "id", "bytes", 2).isEmpty()

@@ -53,6 +53,14 @@ def test_tables_are_stored_in_order_under_their_own_count_names(spark, tables, t
     assert names == ["count_member", "cont_members", "cont_members"]
 
 
+def test_a_replaced_table_is_stored_in_order_too(spark, tables, tmp_path):
+    cities = [f"city {n * 37 % 101:03}" for n in range(101)]
+    members = table_path(tables(members=[member(1, city, 2020) for city in cities]), "members")
+    for _ in range(2):
+        build_silver(spark, members, str(tmp_path / "silver"))
+    assert stored(tmp_path / "silver" / BY_CITY.name)["city"].to_pylist() == sorted(cities)
+
+
 def test_a_second_build_replaces_the_first_and_equals_single_builds(
     spark, small_dir, awkward_dir, tmp_path
 ):

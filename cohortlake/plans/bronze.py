@@ -105,6 +105,11 @@ def quarantine_folder(bronze_location: str, table: str) -> str:
     return storage.child_path(storage.join_path(bronze_location, "_quarantine"), table)
 
 
+def retired_folder(bronze_location: str, table: str) -> str:
+    """Where the versions of a bronze table that were taken out of use lie, one folder each."""
+    return storage.child_path(storage.join_path(bronze_location, "_retired"), table.lower())
+
+
 def catalog_table(bronze_location: str, table: str) -> str:
     return catalog.qualified_name(catalog.namespace_of("bronze", bronze_location), table)
 
@@ -118,11 +123,11 @@ def overwrite_bronze_table(rows: DataFrame, bronze_location: str, table: str) ->
 
 
 def retire_bronze_table(spark: SparkSession, bronze_location: str, table: str) -> None:
-    """Take a table out of use, by name and by path. Its files are kept, under `_retired`."""
+    """Take a table out of use, by name and by path. Its files are kept, in `retired_folder`."""
     spark.sql(f"DROP TABLE IF EXISTS {catalog_table(bronze_location, table)}")
     if storage.exists(spark, folder := table_folder(bronze_location, table)):
-        archive = storage.join_path(bronze_location, "_retired", uuid.uuid4().hex)
-        storage.move(spark, folder, table_folder(archive, table))
+        archive = storage.join_path(retired_folder(bronze_location, table), uuid.uuid4().hex)
+        storage.move(spark, folder, archive)
 
 
 def load_folder_as(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.plans.bronze import catalog_table, quarantine_folder, table_folder
+from cohortlake.plans.bronze import catalog_table, quarantine_folder, retired_folder, table_folder
 from cohortlake.plans.layout import DatasetLayout, scratch_layout
 from cohortlake.plans.refresh import MEMBERS_TABLE, counting_steps, table_steps
 from cohortlake.plans.releases import correct_release, is_served_from_releases, sealed_releases
@@ -28,15 +28,15 @@ _ID_IN_LINE = r'"member_id"\s*:\s*"?([+-]?\d+)'
 def erase_members(people: DataFrame, layout: DatasetLayout, stores: Sequence[str] = ()) -> int:
     """Erase everyone whose `member_id` is in `people`, and return the number of rewritten files.
 
-    Their rows leave bronze members, its quarantine, and the `stores`: folders of other tables with
-    a `member_id`, such as stored first joins, superseded batches included. Silver holds only
-    counts, and is rebuilt and served as before, in place or as a release. Erasing the same people
-    again changes no table, or finishes an erasure that stopped.
+    Their rows leave bronze members, its quarantine and retired versions, and the `stores`: folders
+    of other tables with a `member_id`, such as stored first joins, superseded batches included.
+    Silver holds only counts, and is rebuilt and served as before, in place or as a release.
+    Erasing the same people again changes no table, or finishes an erasure that stopped.
 
-    Run it between refreshes. Raw files are not touched, so the people must also leave the source,
-    or the next refresh loads them again.
+    Run it between refreshes. Raw files and the state of streams are not touched. The people must
+    also leave the source, or the next refresh loads them again.
     """
-    spark, member_id = people.sparkSession, F.col("member_id")
+    spark, member_id = people.sparkSession, F.col("member_id").try_cast("bigint")
     members = table_folder(layout.bronze, MEMBERS_TABLE)
     for folder in (members, *stores):
         if not storage.exists(spark, folder):
@@ -54,7 +54,8 @@ def erase_members(people: DataFrame, layout: DatasetLayout, stores: Sequence[str
                 spark.catalog.refreshTable(table)
         id_in_line = F.regexp_extract("line", _ID_IN_LINE, 1).try_cast("bigint")
         elsewhere = remove_rows(quarantine_folder(layout.bronze, MEMBERS_TABLE), id_in_line, ids)
-        elsewhere += sum(remove_rows(store, member_id, ids) for store in stores)
+        for store in (retired_folder(layout.bronze, MEMBERS_TABLE), *stores):
+            elsewhere += remove_rows(store, member_id, ids)
 
     if in_members or was_stopped:
         _recount(spark, layout)

@@ -90,17 +90,22 @@ class _Update:
         members_table = table_name_of(self._members_file or MEMBERS_TABLE)
         counting = counting_steps(self._spark, self._run, in_place, members_table)
 
+        def load() -> None:
+            # A resumed run skips its landing step, though the source may have moved on since.
+            land()
+            self._update_bronze()
+
         def build() -> None:
             if self._unserved_load():
                 counting["silver"]()
 
         def serve() -> None:
-            if load := self._unserved_load():
+            if unserved := self._unserved_load():
                 counting["serving"]()
-                self._manifest.served_load = load
+                self._manifest.served_load = unserved
                 self._manifest.store(self._spark, self._layout)
 
-        steps = {"land": land, "bronze": self._update_bronze, "silver": build, "serving": serve}
+        steps = {"land": land, "bronze": load, "silver": build, "serving": serve}
         result = run_steps(self._spark, self._run, steps, retry)
         return ChangeReport(result, self._changes, self._manifest.files)
 

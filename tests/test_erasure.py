@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from cohortlake.cli import main
 from cohortlake.plans import erasure
-from cohortlake.plans.bronze import catalog_table, quarantine_folder
+from cohortlake.plans.bronze import (
+    catalog_table,
+    overwrite_bronze_table,
+    quarantine_folder,
+    retire_bronze_table,
+)
 from cohortlake.plans.erasure import erase_members
 from cohortlake.plans.first_join_store import FirstJoinStore
 from cohortlake.plans.layout import DatasetLayout
@@ -88,6 +93,8 @@ def test_no_stored_file_keeps_an_erased_person(spark, layout, tmp_path):
     first_joins.load_members(members)
     first_joins.load_members(members)
     memberships.apply_deliveries(members)
+    retire_bronze_table(spark, layout.bronze, MEMBERS_TABLE)
+    overwrite_bronze_table(members, layout.bronze, MEMBERS_TABLE)
     others = [bag(store.read().where("member_id = 2")) for store in (first_joins, memberships)]
 
     erase_members(people(spark, 1, 1, None), layout, stores)
@@ -122,8 +129,8 @@ def test_a_release_is_corrected_and_gives_way_to_the_next_run(spark, tables, tmp
     line = '{"member_id": %d, "city": "A", "state": "x", "joined": "2020-01-01 00:00:00"}'
     # The last two lines are cut short on purpose, so that they go to the quarantine.
     lines = [line % 1, line % 12, (line % 1)[:20], (line % 12)[:20]]
-    source = read_source(spark, tables(**source_tables(("e/f", "members.json", "json", None, lines))))
-    layout = DatasetLayout(str(tmp_path), "e/f")
+    delivery = tables(**source_tables(("e/f", "members.json", "json", None, lines)))
+    source, layout = read_source(spark, delivery), DatasetLayout(str(tmp_path), "e/f")
     refresh_dataset(source, "e/f", layout.root, datetime(2023, 1, 1), NO_RETRY).raise_failure()
 
     erase_members(people(spark, 1), layout)

@@ -1,6 +1,7 @@
 """Refreshing only what has changed."""
 
 from dataclasses import replace
+from datetime import datetime
 from itertools import count
 
 import pytest
@@ -42,14 +43,18 @@ def deliver(spark, layout, tmp_path):
     """Refresh from the given files and return the report."""
     numbers = count()
 
-    def run(*files):
+    def run(*files, date=None):
         tables = write_tables(tmp_path / f"delivery{next(numbers)}", **source_tables(*files))
         source, retry = read_source(spark, tables), RetryPolicy(retries=0)
-        return refresh_changes(source, layout.root, retry=retry, datasets=[DATASET])[DATASET]
+        return refresh_changes(source, layout.root, date, retry, datasets=[DATASET])[DATASET]
 
     return run
 
 
+def fail(*_):
+    raise OSError("the storage is full")
+
+
 def readable(spark, layout, table):
     """Whether a bronze table is there by name, and whether by path."""
     by_name = spark.catalog.tableExists(catalog_table(layout.bronze, table))
@@ -127,9 +132,6 @@ def test_a_table_follows_the_collisions_of_its_unchanged_file(spark, layout, del
 
 @pytest.mark.parametrize("fault", [(catalog, "overwrite_folder"), (refresh, "write_release")])
 def test_the_next_run_does_what_a_failed_one_left(spark, layout, deliver, monkeypatch, fault):
-    def fail(*_):
-        raise OSError("the storage is full")
-
     deliver(members(1))
     with monkeypatch.context() as patched:
         patched.setattr(*fault, fail)
@@ -140,6 +142,15 @@ def test_the_next_run_does_what_a_failed_one_left(spark, layout, deliver, monkey
     assert_rows(served(spark, layout), [("A", 2020, 2)])
 
 
+def test_a_resumed_run_loads_what_the_source_holds_by_then(spark, layout, deliver, monkeypatch):
+    date = datetime(2023, 1, 1)
+    with monkeypatch.context() as patched:
+        patched.setattr(catalog, "overwrite_folder", fail)
+        assert deliver(members(1), date=date).result.failure
+    deliver(members(1, 2), date=date).result.raise_failure()
+    assert_rows(served(spark, layout), [("A", 2020, 2)])
+
+
 def test_losing_members_raises_an_alert_and_keeps_the_counts(spark, layout, deliver):
     # The second line is cut short on purpose.
     lines = ['{"member_id": 1, "city": "A", "joined": "2020-01-01 00:00:00"}', '{"member_id": 2']

@@ -49,6 +49,8 @@ REPORT_FILE = "_load_report.json"
 _MARKERS = re.compile(rf"{re.escape(STATUS_FILE)}|_SUCCESS|\..+\.crc|{WORKING_PREFIX}.*")
 # The key under which a write counts its rows, beside the unreadable values of each column.
 _ROWS = "*"
+# A file such as `.csv` has an empty table name. It is stored under this one, which no other has.
+_NAMELESS = "."
 
 _REPORT_SCHEMA = """
     dataset string, file_name string, table_name string, outcome string, row_count bigint,
@@ -97,21 +99,22 @@ def table_name_of(file_name: str) -> str:
 
 
 def table_folder(bronze_location: str, table: str) -> str:
-    return storage.child_path(bronze_location, table)
+    return storage.child_path(bronze_location, table or _NAMELESS)
 
 
 def quarantine_folder(bronze_location: str, table: str) -> str:
     """Where the records that were kept out of a bronze table lie."""
-    return storage.child_path(storage.join_path(bronze_location, "_quarantine"), table)
+    return table_folder(storage.join_path(bronze_location, "_quarantine"), table)
 
 
 def retired_folder(bronze_location: str, table: str) -> str:
     """Where the versions of a bronze table that were taken out of use lie, one folder each."""
-    return storage.child_path(storage.join_path(bronze_location, "_retired"), table.lower())
+    return table_folder(storage.join_path(bronze_location, "_retired"), table.lower())
 
 
 def catalog_table(bronze_location: str, table: str) -> str:
-    return catalog.qualified_name(catalog.namespace_of("bronze", bronze_location), table)
+    namespace = catalog.namespace_of("bronze", bronze_location)
+    return catalog.qualified_name(namespace, table or _NAMELESS)
 
 
 def overwrite_bronze_table(rows: DataFrame, bronze_location: str, table: str) -> DataFrame:

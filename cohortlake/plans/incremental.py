@@ -153,9 +153,9 @@ class _Update:
         self._manifest.files[result.file_name] = state
 
     def _retire(self, file_name: str) -> None:
-        state, table = self._earlier.get(file_name), table_name_of(file_name)
-        if table and state and (state.loaded_by or not state.is_settled):
-            retire_bronze_table(self._spark, self._layout.bronze, table)
+        state = self._earlier.get(file_name)
+        if state and (state.loaded_by or not state.is_settled):
+            retire_bronze_table(self._spark, self._layout.bronze, table_name_of(file_name))
 
     def _unserved_load(self) -> str | None:
         """The run that loaded members, if the served counts do not come from that load yet."""

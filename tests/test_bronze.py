@@ -20,6 +20,7 @@ from cohortlake.plans.bronze import (
 from cohortlake.plans.landing import land_files
 from cohortlake.plans.layout import DatasetLayout
 from cohortlake.plans.typed_bronze import DECLARED_FILES
+from cohortlake.sources.catalog import qualified_name
 from cohortlake.sources.source_files import read_source
 from tests.awkward_tables import BROKEN_JSON
 from tests.support import assert_rows, bag, read_rows, source_tables
@@ -195,7 +196,9 @@ def test_refused_files_write_nothing_and_stop_no_other(lake):
 def test_a_file_without_a_table_name_cannot_overwrite_the_bronze_folder(spark, tables):
     files = source_tables(*(("o/n", name, "csv", "a", ["1"]) for name in (".csv", "t.csv")))
     report = raw_to_bronze(spark, tables(**files)).select("table_name", "outcome", "row_count")
-    assert_rows(report, [("", "error", None), ("t", "loaded", 1)])
+    assert_rows(report, [("", "loaded", 1), ("t", "loaded", 1)])
+    nameless = spark.table(qualified_name("bronze_o_n_scratch", "."))
+    assert_rows(nameless, [(1,)])
     assert_rows(spark.table("bronze_o_n_scratch.t"), [(1,)])
 
 

@@ -130,6 +130,15 @@ def test_a_table_follows_the_collisions_of_its_unchanged_file(spark, layout, del
     assert deliver().files == {} and readable(spark, layout, "T") == (False, False)
 
 
+def test_a_file_without_a_table_name_is_replaced_and_retired_alone(spark, layout, deliver):
+    for value in (1, 2):
+        deliver(csv(".csv", str(value)), csv("t.csv", "7"))
+        assert_rows(spark.table(catalog_table(layout.bronze, "")), [(value,)])
+    deliver(csv("t.csv", "7"))
+    assert readable(spark, layout, "") == (False, False)
+    assert_rows(spark.table(catalog_table(layout.bronze, "t")), [(7,)])
+
+
 @pytest.mark.parametrize("fault", [(catalog, "overwrite_folder"), (refresh, "write_release")])
 def test_the_next_run_does_what_a_failed_one_left(spark, layout, deliver, monkeypatch, fault):
     deliver(members(1))

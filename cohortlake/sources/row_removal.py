@@ -1,7 +1,7 @@
 """Taking rows out of a stored Parquet table by rewriting only the files that hold them.
 
-Each such file is replaced, under its own name, by a version without the rows. So a stop neither loses
-nor repeats any other row, and no superseded file keeps the removed ones.
+Each such file is replaced, under its own name, by a version without the rows. So a stop neither
+loses nor repeats any other row, and no superseded file keeps the removed ones.
 """
 
 import hashlib

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.llm.batches import BATCH_BYTES, balanced_ranges, expand_ranges, map_texts
 from cohortlake.llm.words import scramble
+from cohortlake.session import temporary_settings
 from cohortlake.sources.scratch import materialize
 
 # With so many keys in a block, one key in 10,000 shares its code: far below the filter's errors.
@@ -33,10 +34,9 @@ _MESSAGE = "row bigint, block bigint"
 
 @dataclass(frozen=True)
 class Scale:
-    """Level `q` stands for counts from `min_count * base ** (q - 1)` on; lower ones read as 0."""
+    """Level `q` stands for counts from `base ** (q - 1)` on, and level 0 for an unseen key."""
 
     base: float = 2.0
-    min_count: int = 2
 
     def levels(self, counts: np.ndarray) -> np.ndarray:
         return np.searchsorted(self._lowest()[:_MAX_LEVEL], counts, side="right")
@@ -47,7 +47,7 @@ class Scale:
         return np.append(0, np.sqrt(lowest[:-1] * np.maximum(lowest[1:] - 1, lowest[:-1])))[levels]
 
     def _lowest(self) -> np.ndarray:
-        return np.ceil(self.min_count * float(self.base) ** np.arange(_MAX_LEVEL + 1))
+        return np.ceil(float(self.base) ** np.arange(_MAX_LEVEL + 1))
 
 
 @dataclass(frozen=True)
@@ -82,7 +82,20 @@ def build_filter(
     schema = "block bigint, codes array<int>, counts array<int>"
     by_block = map_texts(documents, count, schema).groupBy("block")
     blocks = by_block.applyInArrow(_block_filler(scale), "block bigint, cells binary")
-    return CountFilter(materialize(blocks, folder), block_count, scale)
+    return CountFilter(store_and_release(blocks, folder), block_count, scale)
+
+
+def store_and_release(rows: DataFrame, folder: str | None) -> DataFrame:
+    """Materialize rows and have Spark free their shuffle files, which can outweigh the corpus.
+
+    Packed rows are large, so they reach Python in batches of a few megabytes.
+    """
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * BATCH_BYTES),
+    }
+    with temporary_settings(rows.sparkSession, settings):
+        return materialize(rows, folder)
 
 
 class LoadedFilter:

@@ -6,7 +6,7 @@ Beside the model stands an exact add-one unigram baseline, against which its sco
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from cohortlake.llm.count_filter import (
     answered_levels,
     ask_blocks,
     build_filter,
+    store_and_release,
 )
 from cohortlake.llm.words import SPACED_WORD, Words, extend_hashes, scramble, split_words
 from cohortlake.sources.scratch import materialize, working_folder
@@ -33,6 +34,8 @@ CONTEXT_PRIOR = 4.0
 # Up to these sizes, the filter and the most frequent words are broadcast. The rest is joined.
 FILTER_BROADCAST_BYTES = 96 << 20
 WORDS_BROADCAST_BYTES = 48 << 20
+# Texts probe a joined filter in this many turns, and only one turn's requests lie on disk at once.
+PROBE_TURNS = 6
 
 # No word is empty, so this can stand for the end of a text.
 _END = b""
@@ -94,8 +97,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the tokens and the n-grams up to `order` of every `text`, repeated rows included.
 
-    A null or empty text is just the end token. By default an n-gram that occurs once in the whole
-    corpus reads as unseen, so that a text does not score well for having been trained on.
+    A null or empty text is just the end token. Every n-gram is stored, however rare. A text that
+    was trained on therefore meets its own n-grams, and scores higher than a held-out one.
     """
 
     def count_words(texts: pa.Array) -> tuple:
@@ -108,7 +111,7 @@ def train_language_model(
 
     partial_counts = map_texts(documents, count_words, "word binary, count bigint")
     counts = partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
-    vocabulary = materialize(counts, folder)
+    vocabulary = store_and_release(counts, folder)
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     ngrams = build_filter(documents, keys_of, order * tokens, scale, folder)
     return LanguageModel(ngrams, order, vocabulary, tokens, distinct)
@@ -157,7 +160,7 @@ def score_documents(
             scanned = scored = scan(score, "score double", work)
         else:
             scanned = scan(_bundle_in_first_row, _BUNDLE, work)
-            scored = scanned.join(_score_bundles(scanned, model, smooth).hint("merge"), "row")
+            scored = scanned.join(_score_bundles(scanned, model, smooth, work).hint("merge"), "row")
         return materialize(_add_rare_part(scored, scanned, model), folder)
 
 
@@ -202,7 +205,9 @@ def _bundle_in_first_row(words: Words) -> list[dict | None]:
     return [_Tokens.of(words).pack()] + [None] * (len(words.counts) - 1)
 
 
-def _score_bundles(scanned: DataFrame, model: LanguageModel, smooth: Callable) -> DataFrame:
+def _score_bundles(
+    scanned: DataFrame, model: LanguageModel, smooth: Callable, folder: str
+) -> DataFrame:
     """The `score` of each `row`. The texts of a bundle are the rows from its own on."""
     order, block_count = model.order, model.ngrams.block_count
 
@@ -218,7 +223,13 @@ def _score_bundles(scanned: DataFrame, model: LanguageModel, smooth: Callable) -
                 yield pa.record_batch({"row": rows, "score": smooth(levels, tokens.counts)})
 
     bundles = scanned.where(F.col("bundle").isNotNull()).select("row", "bundle")
-    return ask_blocks(bundles, keys_of, model.ngrams).mapInArrow(score, "row bigint, score double")
+
+    def take_turn(turn: int) -> DataFrame:
+        own = bundles.where(F.pmod(F.xxhash64("row"), PROBE_TURNS) == turn)
+        answered = ask_blocks(own, keys_of, model.ngrams)
+        return store_and_release(answered.mapInArrow(score, "row bigint, score double"), folder)
+
+    return reduce(DataFrame.union, map(take_turn, range(PROBE_TURNS)))
 
 
 def _frequent_words(vocabulary: DataFrame, limit: int) -> dict[bytes, int]:

@@ -71,9 +71,9 @@ def small_blocks(monkeypatch):
 
 
 def test_quantised_counts_are_within_a_factor_of_root_two():
-    counts = np.array([*range(2, 3000), 10**15])
+    counts = np.array([*range(1, 3000), 10**15])
     ratios = Scale().counts(Scale().levels(counts)) / counts
-    assert np.all(np.abs(np.log2(ratios)) <= 0.5) and Scale().levels([0, 1]).tolist() == [0, 0]
+    assert np.all(np.abs(np.log2(ratios)) <= 0.5) and Scale().levels([0, 1]).tolist() == [0, 1]
 
 
 def test_the_filter_never_reads_low_and_seldom_high(spark, small_blocks):
@@ -110,6 +110,17 @@ def test_scores_follow_exact_counts_whether_broadcast_or_joined(spark, small_blo
     assert_rows(joined, list(map(tuple, found.values())) * 2)
 
 
+@pytest.mark.parametrize("filter_bytes", [0, 1000])
+def test_ngrams_that_were_seen_once_count_in_the_score(spark, filter_bytes):
+    rows = documents(spark, ["a b"])
+    found = score_documents(rows, train_language_model(rows), filter_bytes=filter_bytes).first()
+    weight, unigram = CONTEXT_WEIGHT / (1 + CONTEXT_PRIOR), 2 / 7
+    bigram = weight + (1 - weight) * unigram
+    trigram = weight + (1 - weight) * bigram
+    assert found.n_known == 3
+    assert found.score == pytest.approx(math.log10(unigram * bigram * trigram), rel=1e-9)
+
+
 def test_several_bundles_of_one_task_give_each_text_its_own_score(spark, small_blocks):
     model = train_language_model(documents(spark, map(chained, range(60))))
     texts = [chained(seed, 10 + seed) + " " + "x" * 300_000 for seed in range(25)]

@@ -36,7 +36,8 @@ def extract_main_text(
     container with most of the unshared text. If the page has a headline of its own, that container
     must include it, and all that lies outside goes too: comments, say, which no partner shares.
 
-    A partner that has all of a page's lines is a copy and is passed over. A page without partners,
+    Pages of a host with equal lines count as one, at the first of their URLs, and lose the same
+    shared lines. A partner that has all of a page's lines is passed over. A page without partners,
     such as one without a host, is cleaned by its markup alone. Null HTML gives an empty text.
     """
     key = F.struct("url", F.xxhash64("html").alias("digest")).alias("key")
@@ -71,16 +72,22 @@ def _shared_lines(rows: DataFrame, folder: str) -> DataFrame:
     hashed = map_texts(located, hash_lines, "lines array<bigint>", order, "html")
     hashed = materialize(hashed.where(F.size("lines") > 0).distinct(), folder)
 
+    # One page stands for all its copies, which would otherwise crowd out each other's partners.
+    content = ["host", "lines"]
+    firsts = hashed.groupBy(*content).agg(F.min(F.struct("path", "key")).alias("first"))
+    originals = materialize(firsts.select(*content, "first.*"), folder)
+
     # A page near the edge of its run is also lent to the next one.
     runs = [F.expr(f"(number + {step}) div {RUN_PAGES}") for step in (0, -PARTNERS, PARTNERS)]
-    lent = numbered(hashed, order, folder).withColumn(
+    lent = numbered(originals, order, folder).withColumn(
         "run", F.explode(F.array_distinct(F.array(*runs)))
     )
     nearby = Window.partitionBy("run", "host").orderBy("number").rowsBetween(-PARTNERS, PARTNERS)
     neighbours = F.collect_list(F.struct("number", "path", "lines")).over(nearby)
     compared = lent.withColumn("neighbours", neighbours).where(F.col("run") == runs[0])
     shared = F.arrow_udf(_align_pages, "array<int>").asNondeterministic()("number", "neighbours")
-    return compared.select("key", shared.alias("shared")).where(F.size("shared") > 0)
+    found = compared.select(*content, shared.alias("shared")).where(F.size("shared") > 0)
+    return hashed.join(found, content).select("key", "shared")
 
 
 def _align_pages(numbers: pa.Array, neighbours: pa.Array) -> pa.Array:

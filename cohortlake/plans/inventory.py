@@ -1,5 +1,8 @@
 """A lake's own run log and file listing, as the input tables that the operations reports read."""
 
+from collections.abc import Iterator
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +14,12 @@ from cohortlake.plans.refresh import LOGGED_TASKS
 from cohortlake.plans.steps import ATTEMPT_FILE
 from cohortlake.sources import storage
 from cohortlake.sources.metadata import metadata_frame
+from cohortlake.sources.scratch import new_folder, scratch_scope
 from cohortlake.sources.tables import SCHEMAS, table_path
 
+# A listing is stored in batches of this many files, so that it is never in memory as a whole.
+BATCH_FILES = 20_000
+
 
 def logged_attempts(spark: SparkSession, root: str) -> DataFrame:
     """Every attempt of the refreshes under a storage root, in the columns of `task_runs`."""
@@ -36,7 +43,7 @@ def listed_files(spark: SparkSession, root: str) -> DataFrame:
         for layer in _existing_layers(spark, root, *DATA_LAYERS)
         for path, size, time in storage.walk_files(spark, storage.join_path(root, layer))
     )
-    files = metadata_frame(spark, listed, "path string, size bigint, millis bigint")
+    files = _store_listing(spark, listed)
     file_path = F.regexp_replace("path", f"^(raw/[^/]+/){FILE_COLUMN}=([^/]+)/part-[^/]+$", "$1$2")
     listing = files.groupBy(file_path.alias("file_path")).agg(
         F.sum("size").alias("size_bytes"),
@@ -54,6 +61,15 @@ def listed_files(spark: SparkSession, root: str) -> DataFrame:
     return numbered.select(*listing.columns, write_no.alias("write_no"))
 
 
+def _store_listing(spark: SparkSession, listed: Iterator[tuple[str, int, int]]) -> DataFrame:
+    """Write all listed files to a table in the shared folder, batch by batch, and read it."""
+    schema, folder = "path string, size bigint, millis bigint", new_folder(spark, "listing")
+    storage.make_folder(spark, folder)
+    while batch := list(islice(listed, BATCH_FILES)):
+        metadata_frame(spark, batch, schema).coalesce(1).write.parquet(folder, mode="append")
+    return spark.read.schema(schema).parquet(storage.literal_path(folder))
+
+
 def _existing_layers(spark: SparkSession, root: str, *layers: str) -> list[str]:
     if not storage.exists(spark, root):
         raise FileNotFoundError(f"there is no storage root {root}")
@@ -62,5 +78,6 @@ def _existing_layers(spark: SparkSession, root: str, *layers: str) -> list[str]:
 
 def store_inventory(spark: SparkSession, root: str, data_dir: str) -> None:
     """Overwrite the tables `task_runs` and `stored_files` in `data_dir` with a lake's own."""
-    for name, read in (("task_runs", logged_attempts), ("stored_files", listed_files)):
-        read(spark, root).write.parquet(table_path(data_dir, name), mode="overwrite")
+    with scratch_scope(spark):
+        for name, read in (("task_runs", logged_attempts), ("stored_files", listed_files)):
+            read(spark, root).write.parquet(table_path(data_dir, name), mode="overwrite")

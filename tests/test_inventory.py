@@ -14,6 +14,7 @@ from cohortlake.plans.steps import RetryPolicy, Run
 from cohortlake.reports.bucket import files_by_write, stale_silver_tables, table_names_from_files
 from cohortlake.reports.refresh_gaps import serving_refresh_gaps
 from cohortlake.reports.run_log import failure_alerts, run_summaries, task_status_records
+from cohortlake.sources.metadata import metadata_frame
 from cohortlake.sources.source_files import read_source
 from tests.support import assert_rows, frame, member, source_tables, write_tables
 
@@ -74,6 +75,25 @@ def test_empty_hidden_and_superseded_files_are_listed(spark, tmp_path):
     assert audit.current_files == audit.superseded_files == audit.untracked_files > 0
 
 
+def test_a_long_listing_reaches_spark_whole_but_in_batches(spark, tmp_path, monkeypatch):
+    sizes = {f"bronze/s/t/part-{size}": size for size in range(4)} | {"silver/s/_t/.keep": 1}
+    pieces = {f"raw/s/file=a.csv/part-{number}": 2 for number in range(6)}
+    for path, size in (sizes | pieces).items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(bytes(size))
+    batches = []
+
+    def recorded(session, rows, schema):
+        batches.append(list(rows))
+        return metadata_frame(session, batches[-1], schema)
+
+    monkeypatch.setattr("cohortlake.plans.inventory.metadata_frame", recorded)
+    monkeypatch.setattr("cohortlake.plans.inventory.BATCH_FILES", 4, raising=False)
+    listing = listed_files(spark, str(tmp_path)).select("file_path", "size_bytes")
+    assert_rows(listing, [*sizes.items(), ("raw/s/a.csv", 12)])
+    assert list(map(len, batches)) == [4, 4, 3]
+
+
 @pytest.mark.parametrize("read", [logged_attempts, listed_files])
 def test_a_new_lake_is_empty_but_a_wrong_root_is_an_error(spark, tmp_path, read):
     assert read(spark, str(tmp_path)).isEmpty()

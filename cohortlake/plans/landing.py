@@ -2,13 +2,15 @@
 
 A file lands as the partition folder `file=<name>`, which holds ordered pieces that each start with
 the header. One range shuffle and one write serve all files of all datasets, so the largest is
-written, and later read, by as many tasks as its size calls for.
+written, and later read, by as many tasks as its size calls for. A file that comes alone and whose
+records prove to be in order is written as it is read, without shuffle or sort.
 """
 
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 from threading import Lock
 from typing import NamedTuple
 
@@ -27,6 +29,11 @@ from cohortlake.sources.source_files import Source, SourceFile, read_source
 
 FILE_COLUMN = "file"
 
+# Scheduled runs land their files again and again, and plain text is many times the size of bronze.
+SCHEDULED_COMPRESSION = "gzip"
+# The higher levels of gzip take much longer and save little more.
+_TEXT_OPTIONS = {"lineSep": "\n", "zlib.compress.level": "FOUR"}
+
 # The header lines are broadcast, and so may not exceed this size in all.
 MAX_HEADER_BYTES = 256 << 20
 
@@ -68,7 +75,7 @@ def land_files(
     """Land the files under a storage root, each replacing its earlier copy.
 
     Every dataset's raw folder gets a status record, also when landing fails. `tasks` is how many
-    tasks write; by default adaptive execution chooses it by the size of the files. With a
+    tasks write; by default Spark chooses it by the size of the files. With a
     `compression` such as "gzip", every piece is compressed on its own.
     """
     _check_names(source.files)
@@ -90,8 +97,9 @@ def land_files(
 
 
 def shared_landing(source: Source, root: str) -> Callable[[], None]:
-    """A step for several concurrent runs: the first to reach it lands the files for them all."""
-    land_once, lock = cache(lambda: land_files(source, root)), Lock()
+    """A step for scheduled runs: the first to reach it lands the files, compressed, for all."""
+    land_once = cache(lambda: land_files(source, root, compression=SCHEDULED_COMPRESSION))
+    lock = Lock()
 
     def land() -> None:
         with lock:
@@ -132,18 +140,11 @@ def _write_files(
     lines = ((item.file.header_line or "") + (item.piece_header.line or "") for item in landed)
     if sum(len(line.encode()) for line in lines) > MAX_HEADER_BYTES:
         raise ValueError("the header lines are too long to land together; land fewer files at once")
-    # `read_source` bounds the number of files, and a broadcast join leaves the ranges in place.
-    files = F.broadcast(_files_frame(spark, landed))
-    ranges = _lines_in_ranges(source.records, files, tasks).join(files, "file_id")
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    ordered = ranges.sortWithinPartitions(*_LINE_ORDER).withColumn("position", position)
-
-    # Only the first file of a range can have begun in an earlier one.
-    record_id = F.col("record_id")
-    is_past_header = F.coalesce(record_id > F.col("header_record_id"), record_id.isNotNull())
-    header = F.when((F.col("position") == 0) & is_past_header, F.col("piece_header"))
-    text = ordered.select(F.concat_ws("\n", header, "record_text").alias("value"), "file_id")
-    filled = overwrite_folders(text, paths, root, "text", lineSep="\n", compression=compression)
+    if len(landed) == 1 and tasks is None and (firsts := _ordered_firsts(source.records)):
+        text = _text_as_read(source.records, landed[0], firsts)
+    else:
+        text = _sorted_text(source.records, landed, tasks)
+    filled = overwrite_folders(text, paths, root, "text", compression=compression, **_TEXT_OPTIONS)
 
     def write_empty(file_id: int) -> None:
         nothing = metadata_frame(spark, [], "value string")
@@ -152,6 +153,57 @@ def _write_files(
     run_concurrently(spark, write_empty, paths.keys() - filled)
 
 
+def _position() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+
+
+def _ordered_firsts(records: DataFrame) -> dict[int, int]:
+    """The first id of each partition, if ids count up by one within and rise between partitions.
+
+    Otherwise the result is empty. Only the ids are read.
+    """
+    first = F.try_subtract("record_id", _position()).alias("first")
+    by_partition = records.select(F.spark_partition_id().alias("part"), first).groupBy("part")
+    is_run = (F.min("first") == F.max("first")) & (F.count("first") == F.count("*"))
+    summary = by_partition.agg(
+        F.min("first").alias("first"), F.count("*").alias("size"), is_run.alias("is_run")
+    )
+    runs = sorted(summary.collect())
+    rising = all(run.is_run for run in runs) and all(
+        run.first + run.size <= following.first for run, following in pairwise(runs)
+    )
+    return {run.part: run.first for run in runs} if rising else {}
+
+
+def _text_as_read(records: DataFrame, landed: LandedFile, firsts: dict[int, int]) -> DataFrame:
+    """One piece per partition. The write fails if this scan differs from the one in `firsts`."""
+    rows = records.withColumns({"part": F.spark_partition_id(), "position": _position()})
+    record_id, position = F.col("record_id"), F.col("position")
+    piece_header, header_record_id = map(F.lit, landed.piece_header)
+    is_past_header = F.coalesce(record_id > header_record_id, F.lit(True))
+    header = F.when(record_id == min(firsts.values()), F.lit(landed.file.header_line))
+    header = header.when((position == 0) & is_past_header, piece_header).cast("string")
+    first = F.get(F.lit([firsts.get(part) for part in range(max(firsts) + 1)]), "part")
+    line = F.when(record_id == first + position, F.concat_ws("\n", header, "record_text"))
+    line = line.otherwise(F.raise_error("the records changed their order while they were landed"))
+    file_id = F.lit(landed.file.file_id).cast("bigint")
+    return rows.select(line.alias("value"), file_id.alias("file_id"))
+
+
+def _sorted_text(records: DataFrame, landed: Sequence[LandedFile], tasks: int | None) -> DataFrame:
+    """One piece per file and range, from records in any order."""
+    # `read_source` bounds the number of files, and a broadcast join leaves the ranges in place.
+    files = F.broadcast(_files_frame(records.sparkSession, landed))
+    ranges = _lines_in_ranges(records, files, tasks).join(files, "file_id")
+    ordered = ranges.sortWithinPartitions(*_LINE_ORDER).withColumn("position", _position())
+
+    # Only the first file of a range can have begun in an earlier one.
+    record_id = F.col("record_id")
+    is_past_header = F.coalesce(record_id > F.col("header_record_id"), record_id.isNotNull())
+    header = F.when((F.col("position") == 0) & is_past_header, F.col("piece_header"))
+    return ordered.select(F.concat_ws("\n", header, "record_text").alias("value"), "file_id")
+
+
 def _lines_in_ranges(records: DataFrame, files: DataFrame, tasks: int | None) -> DataFrame:
     """The headers and records of all files, cut into consecutive ranges of `_LINE_ORDER`."""
     headers = files.where(all_present("header_line")).select("file_id", F.lit(None), "header_line")

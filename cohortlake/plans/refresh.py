@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.plans.bronze import Outcome, load_raw_folder, overwrite_bronze_table, table_folder
-from cohortlake.plans.landing import land_files, shared_landing
+from cohortlake.plans.landing import shared_landing
 from cohortlake.plans.layout import DatasetLayout
 from cohortlake.plans.releases import seal_release, serve_latest_release, write_release
 from cohortlake.plans.serving import (
@@ -63,7 +63,7 @@ def file_steps(
     files = source.of_dataset(run.layout.dataset)
     members = members or (MEMBERS_CSV if _datasets_with(files, MEMBERS_CSV) else MEMBERS_JSON)
     return {
-        "land": lambda: land_files(files, run.layout.root),
+        "land": shared_landing(files, run.layout.root),
         **raw_folder_steps(source.spark, run, members, files.formats, in_place),
     }
 

@@ -92,7 +92,10 @@ def overwrite_folders(
 def overwrite_folder(rows: DataFrame, folder: str) -> None:
     """Replace the rows of a Parquet folder, which keeps its earlier ones if the write fails."""
     spark, folder = rows.sparkSession, qualified_path(rows.sparkSession, folder)
-    numbered = rows.withColumn(f"folder_{uuid.uuid4().hex}", F.lit(0))
+    number = f"folder_{uuid.uuid4().hex}"
+    # Spark sorts the rows by their number unless it sees a constant there. The metric keeps the
+    # constant from being pushed into the branches of a union, where Spark would lose sight of it.
+    numbered = rows.observe(number, F.count("*")).withColumn(number, F.lit(0))
     if not list_folder(spark, folder):
         rows.write.parquet(folder, mode="overwrite")
     elif not overwrite_folders(numbered, {0: folder}, folder.rpartition("/")[0], "parquet"):

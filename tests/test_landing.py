@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlake.plans import landing
 from cohortlake.plans.landing import describe_landed, land_files
 from cohortlake.sources.scratch import materialize
-from cohortlake.sources.source_files import read_source
+from cohortlake.sources.source_files import Source, SourceFile, read_source
 from tests.support import assert_rows, counting_scans, data_files, source_tables
 
 RECORDS = [f"{i},caf\u00e9" for i in range(300)] + ["", "", '1,"two\nlines"', "2,a\r"] * 2
@@ -119,6 +120,47 @@ def test_more_datasets_take_no_more_scans_of_shuffled_records(spark, tables, tmp
     assert rows_read(1) == rows_read(6) <= 3 * 6 * len(RECORDS)
 
 
+def numbered_file(spark, record_id, header="n"):
+    """A file whose 30 records hold their own ids, in three partitions."""
+    columns = f"{record_id} AS record_id", "7L AS file_id", f"string({record_id}) AS record_text"
+    records = spark.range(0, 30, 1, 3).selectExpr(*columns)
+    return Source((SourceFile(7, "o/n", "a.csv", "csv", header),), records)
+
+
+def lines(*values):
+    return "".join(f"{value}\n" for value in values).encode()
+
+
+@pytest.mark.parametrize("header", ["n", None])
+def test_a_file_in_order_lands_without_shuffle_or_sort(spark, tmp_path, monkeypatch, header):
+    overwrite, plans = landing.overwrite_folders, []
+
+    def watch(rows, *arguments, **options):
+        plans.append(spark.sql("EXPLAIN SELECT * FROM {rows}", rows=rows).first()[0])
+        return overwrite(rows, *arguments, **options)
+
+    monkeypatch.setattr(landing, "overwrite_folders", watch)
+    (landed,) = land_files(numbered_file(spark, "id", header), str(tmp_path))
+    later = [lines(header or 0, *range(first, first + 10)) for first in (10, 20)]
+    assert pieces(landed) == [lines(*filter(None, [header]), *range(10)), *later]
+    assert "Range" in plans[0] and "Exchange" not in plans[0] and "Sort" not in plans[0]
+
+
+@pytest.mark.parametrize("record_id", ["29 - id", "(id + 10) % 30", "id ^ 1"])
+def test_a_file_out_of_order_is_sorted(spark, tmp_path, record_id):
+    (landed,) = land_files(numbered_file(spark, record_id), str(tmp_path))
+    assert pieces(landed) == [lines("n", *range(30))]
+
+
+def test_an_order_that_changes_during_landing_spares_the_earlier_copy(spark, tmp_path, monkeypatch):
+    (landed,) = land_files(numbered_file(spark, "id"), str(tmp_path))
+    earlier = pieces(landed)
+    monkeypatch.setattr(landing, "_ordered_firsts", lambda _: {0: 0, 1: 10, 2: 20})
+    with pytest.raises(Exception, match="changed their order"):
+        land_files(numbered_file(spark, "29 - id"), str(tmp_path))
+    assert pieces(landed) == earlier
+
+
 def test_files_that_would_share_a_path_are_refused(land):
     with pytest.raises(ValueError, match="several source files"):
         land(("a/b_c", "f.csv", "csv", "id", ["1"]), ("a_b/c", "f.csv", "csv", "id", ["2"]))

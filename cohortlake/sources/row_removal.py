@@ -4,7 +4,6 @@ Each such file is replaced, under its own name, by a version without the rows. S
 loses nor repeats any other row, and no superseded file keeps the removed ones.
 """
 
-import hashlib
 from collections.abc import Iterator, Sequence
 from itertools import groupby, islice
 from urllib.parse import unquote
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortlake.session import run_concurrently
 from cohortlake.sources import storage
 from cohortlake.sources.catalog import DATA_FILE_OPTIONS
+from cohortlake.sources.metadata import metadata_frame
 from cohortlake.sources.scratch import materialize, working_folder
 
 # One job rewrites this many files, which bounds the extra space and the work that a stop wastes.
@@ -22,7 +22,7 @@ FILES_PER_JOB = 10_000
 
 # A complete new version waits beside its file under this prefix, which hides it from readers.
 _NEW_VERSION = "_new-"
-_FILE, _KEY = "_stored_file", "_removed_key"
+_FILE, _NUMBER, _KEY = "_stored_file", "_file_number", "_removed_key"
 
 
 def remove_rows(
@@ -37,14 +37,12 @@ def remove_rows(
     if not _prepare(spark, folder):
         return 0
     stored = spark.read.options(**DATA_FILE_OPTIONS).parquet(storage.literal_path(folder))
-    located = stored.select(F.col("_metadata.file_path").alias(_FILE), key.alias(_KEY))
     rewritten = 0
     with working_folder(spark, "removal") as scratch:
-        affected = materialize(located.join(keys, _KEY, "semi").select(_FILE).distinct(), scratch)
+        affected = materialize(_files_with_keys(stored, key, keys), scratch)
         for uris in _batches(affected, files_per_job):
-            rows = spark.read.parquet(*map(_readable, uris), mergeSchema=True)
-            named = rows.withColumn(_FILE, F.sha2("_metadata.file_path", 256))
-            _replace_files(named.join(keys, key == F.col(_KEY), "anti"), uris, folder)
+            kept = _read_numbered(spark, uris).join(keys, key == F.col(_KEY), "anti")
+            _replace_files(kept, uris, folder)
             rewritten += len(uris)
     return rewritten
 
@@ -64,6 +62,15 @@ def _prepare(spark: SparkSession, folder: str) -> bool:
     return has_data
 
 
+def _files_with_keys(stored: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """Rows enter the join with a hash in place of their path; a clash only costs a rewrite."""
+    path = F.col("_metadata.file_path")
+    located = stored.select(F.xxhash64(path).alias(_NUMBER), key.alias(_KEY))
+    hashes = located.join(keys, _KEY, "semi").select(_NUMBER).distinct()
+    files = stored.select(path.alias(_FILE)).distinct()
+    return files.join(hashes, F.xxhash64(_FILE) == F.col(_NUMBER)).select(_FILE)
+
+
 def _batches(files: DataFrame, size: int) -> Iterator[list[str]]:
     """Up to `size` files at a time, all of one folder."""
     uris = (row[0] for row in files.orderBy(_FILE).toLocalIterator())
@@ -76,21 +83,41 @@ def _readable(uri: str) -> str:
     return storage.literal_path(unquote(uri))
 
 
+def _read_numbered(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """The rows of the files, each with its file's place in `uris`."""
+    rows = spark.read.parquet(*map(_readable, uris), mergeSchema=True)
+    numbers = F.broadcast(metadata_frame(spark, enumerate(uris), f"{_NUMBER} int, {_FILE} string"))
+    numbered = rows.withColumn(_FILE, F.col("_metadata.file_path")).join(numbers, _FILE, "left")
+    number = F.coalesce(_NUMBER, F.raise_error("a file was read under another path than listed"))
+    return numbered.withColumn(_NUMBER, number).drop(_FILE)
+
+
 def _replace_files(kept: DataFrame, uris: Sequence[str], folder: str) -> None:
-    """The rows of one file meet in one task, as they did when the file was first written."""
+    """Task `n` gets the rows of file `n` alone, so it writes them as they come, without a sort."""
     spark = kept.sparkSession
     with working_folder(spark, "removal", folder) as staging:
-        writer = kept.repartition(len(uris), _FILE).write.option("maxRecordsPerFile", 0)
-        writer.partitionBy(_FILE).parquet(staging, mode="append")
-
-        def replace(uri: str) -> None:
-            own = storage.partition_path(staging, _FILE, hashlib.sha256(uri.encode()).hexdigest())
-            if not storage.exists(spark, own):
-                kept.drop(_FILE).limit(0).write.parquet(own)
-            (written,) = (e for e in storage.list_folder(spark, own) if e.name.startswith("part-"))
-            parent, _, name = unquote(uri).rpartition("/")
+        rows = kept.repartitionById(len(uris), F.col(_NUMBER)).drop(_NUMBER)
+        rows.write.option("maxRecordsPerFile", 0).parquet(staging, mode="append")
+        by_task = _written_files(spark, staging)
+
+        def replace(number: int) -> None:
+            written, path = by_task.get(number), unquote(uris[number])
+            if written is None:
+                empty = storage.join_path(staging, f"empty-{number}")
+                rows.limit(0).write.parquet(empty)
+                (written,) = _written_files(spark, empty).values()
+            parent, _, name = path.rpartition("/")
             new_version = storage.join_path(parent, _NEW_VERSION + name)
-            storage.move(spark, storage.join_path(own, written.name), new_version)
-            storage.replace_file(spark, unquote(uri), new_version)
+            storage.move(spark, written, new_version)
+            storage.replace_file(spark, path, new_version)
+
+        run_concurrently(spark, replace, range(len(uris)))
+
 
-        run_concurrently(spark, replace, uris)
+def _written_files(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The data files of one write, by the number of the task that wrote each."""
+    names = [e.name for e in storage.list_folder(spark, folder) if e.name.startswith("part-")]
+    files = {int(name.split("-")[1]): storage.join_path(folder, name) for name in names}
+    if len(files) < len(names):
+        raise RuntimeError(f"a task wrote more than one file to {folder}")
+    return files

@@ -69,6 +69,20 @@ def test_only_the_files_with_a_listed_key_are_rewritten(spark, numbers):
     assert_rows(read(spark, numbers), [(n,) for n in range(40) if n not in gone])
 
 
+def test_every_file_is_rewritten_by_a_task_of_its_own(spark, tmp_path, monkeypatch):
+    folder, move, tasks = str(tmp_path / "numbers"), storage.move, set()
+    spark.range(0, 120, 1, 12).write.parquet(folder)
+
+    def watch(spark, path, target):
+        tasks.add(path.rpartition("/")[2].split("-")[1])
+        move(spark, path, target)
+
+    monkeypatch.setattr(storage, "move", watch)
+    assert remove_rows(folder, F.col("id"), people(spark, *range(0, 120, 10))) == len(tasks) == 12
+    left = [sorted(pq.read_table(path)["id"].to_pylist()) for path in data_files(folder)]
+    assert left == [list(range(first + 1, first + 10)) for first in range(0, 120, 10)]
+
+
 def test_a_stop_between_two_files_loses_nothing_and_is_finished_later(spark, numbers, monkeypatch):
     replace_file, keys = storage.replace_file, people(spark, 1, 11, 21)
 

@@ -6,11 +6,17 @@ read too low, and is read too high with a probability that falls by about 99% pe
 
 Keys are unsigned 64-bit hashes. The high half picks a block and the low half is the key's code
 within it. A block is the unit of counting and has a filter of its own, sized for its content.
+
+The filter never leaves the executors. Batches of texts send their keys to it, in one packed message
+per shard, which is a run of consecutive blocks. Shards widen as the filter grows; with a message
+per block, a large corpus would send mostly envelopes.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +35,16 @@ BITS_PER_ENTRY = 12
 # An entry sets this many bits, all in one 64-bit cell, so that a probe reads memory once.
 _BITS_SET = 5
 _MAX_LEVEL = 127
-_MESSAGE = "row bigint, block bigint"
+# A filter has this many shards, unless it has fewer blocks or a shard would outgrow its task.
+USUAL_SHARDS = 128
+# A task that counts holds eight bytes for each key of so many blocks.
+_MAX_SHARD_BLOCKS = 32
+# Shards are asked in this many turns, and only one turn's requests lie on disk at once.
+_SHARD_TURNS = 3
+# So many codes are probed at a time, which keeps the work in the processor's cache.
+_PROBED_CODES = 1 << 14
+# For each key, a message has its block within the shard in one byte and its code in four.
+_MESSAGE = "shard bigint, blocks binary, codes binary"
 
 
 @dataclass(frozen=True)
@@ -68,20 +83,18 @@ def build_filter(
 ) -> CountFilter:
     """Count all keys that `keys_of` finds in the texts, of which there are about `total_keys`.
 
-    Each batch sends one packed row of partial counts per block, so a frequent key costs one entry
+    Each batch sends one packed row of partial counts per shard, so a frequent key costs one entry
     per batch. The number of blocks grows with the input and their size does not.
     """
     block_count = max(1, math.ceil(total_keys / BLOCK_KEYS))
+    width = _shard_width(block_count)
 
     def count(texts: pa.Array) -> tuple:
         addresses, counts = np.unique(_addresses(keys_of(texts), block_count), return_counts=True)
-        blocks, bounds = _block_bounds(addresses)
-        packed = (addresses.astype(np.int32), counts.astype(np.int32))
-        return blocks, *(pa.ListArray.from_arrays(bounds, own) for own in packed)
+        return _messages(addresses, width, counts.astype(np.uint32))
 
-    schema = "block bigint, codes array<int>, counts array<int>"
-    by_block = map_texts(documents, count, schema).groupBy("block")
-    blocks = by_block.applyInArrow(_block_filler(scale), "block bigint, cells binary")
+    by_shard = map_texts(documents, count, f"{_MESSAGE}, counts binary").groupBy("shard")
+    blocks = by_shard.applyInArrow(_shard_filler(scale, width), "block bigint, cells binary")
     return CountFilter(store_and_release(blocks, folder), block_count, scale)
 
 
@@ -99,7 +112,7 @@ def store_and_release(rows: DataFrame, folder: str | None) -> DataFrame:
 
 
 class LoadedFilter:
-    """All blocks of a filter in memory, made to be broadcast."""
+    """The blocks of a shard, or of a whole filter, in memory."""
 
     def __init__(self, blocks: pa.Table, block_count: int):
         parts = blocks["cells"].to_pylist()
@@ -110,36 +123,60 @@ class LoadedFilter:
         self.firsts[present], self.sizes[present] = np.cumsum([1, *sizes])[:-1], sizes
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        blocks, codes = _locate(keys, len(self.sizes))
-        return _probe(self.cells, self.firsts[blocks], self.sizes[blocks], codes)
+        return self.probe(*_locate(keys, len(self.sizes)))
+
+    def probe(self, blocks: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The level of each code in its block."""
+        levels = np.zeros(len(codes), np.int8)
+        for start in range(0, len(codes), _PROBED_CODES):
+            part = slice(start, start + _PROBED_CODES)
+            own, wide_codes = blocks[part].astype(np.intp), codes[part].astype(np.uint64)
+            levels[part] = _probe(self.cells, self.firsts[own], self.sizes[own], wide_codes)
+        return levels
 
 
 def ask_blocks(
-    bundles: DataFrame, keys_of: Callable[[pa.Scalar], np.ndarray], counts: CountFilter
+    bundles: DataFrame,
+    keys_of: Callable[[pa.Scalar], np.ndarray],
+    counts: CountFilter,
+    shard_bytes: int,
+    folder: str | None = None,
 ) -> DataFrame:
-    """Add `answers` to the rows `(row, bundle)`, for a filter that is too large to broadcast.
+    """Add the filter's `answers` to the rows `(row, bundle)`, for `answered_levels` to read.
 
-    A bundle stands for a batch of texts, and `row` is its unique number. It sends each block one
-    packed row with four bytes per distinct key and gets one byte per key back, so a frequent key
-    weighs no more than a rare one. `answered_levels` reads the answers.
+    A bundle stands for a batch of texts, and `row` is its unique number. It sends each shard one
+    packed row of distinct keys and gets one byte per key back, so a frequent key weighs no more
+    than a rare one. Every block and every request is shuffled once. A shard has about
+    `shard_bytes` of the filter at most, and one block at least.
     """
     block_count = counts.block_count
+    fitting = max(1, 8 * shard_bytes // (BLOCK_KEYS * BITS_PER_ENTRY))
+    width = min(_shard_width(block_count), fitting)
+    turn_blocks = width * math.ceil(block_count / (width * _SHARD_TURNS))
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(first: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        low, high = np.uint64(first << 32), np.uint64(first + turn_blocks << 32)
         for batch in batches:
             for row, bundle in zip(*batch.columns, strict=True):
-                addresses = np.sort(_addresses(keys_of(bundle), block_count), axis=None)
-                addresses = addresses[np.append(True, addresses[1:] != addresses[:-1])]
-                blocks, bounds = _block_bounds(addresses)
-                codes = _packed(addresses.astype(np.uint32), bounds)
-                rows = pa.repeat(row, len(blocks))
-                yield pa.record_batch({"row": rows, "block": blocks, "codes": codes})
-
-    asked = bundles.select("row", "bundle").mapInArrow(ask, f"{_MESSAGE}, codes binary")
-    together = asked.unionByName(counts.blocks, allowMissingColumns=True).repartition("block")
-    ordered = together.sortWithinPartitions("block", F.col("cells").isNull())
-    found = ordered.mapInArrow(_probe_sorted, f"{_MESSAGE}, levels binary")
-    answers = F.sort_array(F.collect_list(F.struct("block", "levels"))).levels
+                addresses = _addresses(keys_of(bundle).ravel(), block_count)
+                own = np.sort(addresses.compress((addresses >= low) & (addresses < high)))
+                if len(own):
+                    messages = _messages(own.compress(np.append(True, own[1:] != own[:-1])), width)
+                    rows = pa.repeat(row, len(messages[0]))
+                    yield pa.record_batch([rows, *messages], ["row", "shard", "blocks", "codes"])
+
+    def take_turn(first: int) -> DataFrame:
+        asking, block = bundles.select("row", "bundle"), F.col("block")
+        asked = asking.mapInArrow(partial(ask, first), f"row bigint, {_MESSAGE}")
+        stored = counts.blocks.where(block.between(first, first + turn_blocks - 1))
+        stored = stored.withColumns({"shard": F.floor(block / width), "block": block % width})
+        together = asked.unionByName(stored, allowMissingColumns=True).repartition("shard")
+        ordered = together.sortWithinPartitions("shard", F.col("cells").isNull())
+        schema = "row bigint, shard bigint, levels binary"
+        return store_and_release(ordered.mapInArrow(partial(_probe_sorted, width), schema), folder)
+
+    found = reduce(DataFrame.union, map(take_turn, range(0, block_count, turn_blocks)))
+    answers = F.sort_array(F.collect_list(F.struct("shard", "levels"))).levels
     return bundles.join(found.groupBy("row").agg(answers.alias("answers")).hint("merge"), "row")
 
 
@@ -155,11 +192,30 @@ def _addresses(keys: np.ndarray, block_count: int) -> np.ndarray:
     return blocks << 32 | codes
 
 
-def _block_bounds(addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The blocks among sorted addresses, and the bounds between them."""
-    blocks = (addresses >> 32).astype(np.int64)
-    firsts = np.flatnonzero(np.diff(blocks, prepend=-1))
-    return blocks[firsts], np.append(firsts, len(blocks))
+def _shard_width(block_count: int) -> int:
+    """The number of blocks in a shard."""
+    return min(math.ceil(block_count / USUAL_SHARDS), _MAX_SHARD_BLOCKS)
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each run of equal ones, and the bounds between the runs."""
+    is_first = np.ones(len(values), bool)
+    is_first[1:] = values[1:] != values[:-1]
+    firsts = np.flatnonzero(is_first)
+    return values[firsts], np.append(firsts, len(values))
+
+
+def _messages(addresses: np.ndarray, width: int, *more: np.ndarray) -> tuple:
+    """The columns of `_MESSAGE` for sorted addresses, and `more` values of theirs packed alike."""
+    blocks, bounds = _runs((addresses >> 32).view(np.int64))
+    shards, shard_bounds = _runs(blocks // width)
+    within = np.repeat((blocks % width).astype(np.uint8), np.diff(bounds))
+    parts = (within, addresses.astype(np.uint32), *more)
+    return shards, *(_packed(part, bounds[shard_bounds]) for part in parts)
+
+
+def _unpacked(packed: pa.Array, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), kind)
 
 
 def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -188,49 +244,66 @@ def _probe(
     """The level of each code, given the first cell and the number of cells of its block."""
     levels, present = np.zeros(len(codes), np.int8), np.arange(len(codes))
     for level in range(1, _MAX_LEVEL + 1):
-        places, bits = _entries(codes[present], level, sizes[present])
-        present = present[cells[firsts[present] + places] & bits == bits]
-        if not len(present):
+        places, bits = _entries(codes, level, sizes)
+        hits = np.flatnonzero(cells[(firsts + places).view(np.int64)] & bits == bits)
+        if not len(hits):
             break
+        present, codes, firsts, sizes = present[hits], codes[hits], firsts[hits], sizes[hits]
         levels[present] = level
     return levels
 
 
-def _block_filler(scale: Scale) -> Callable:
+def _shard_filler(scale: Scale, width: int) -> Callable:
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, counts = np.zeros(0, np.int32), np.zeros(0)
+        by_block: dict[int, list[np.ndarray]] = {}
         for batch in batches:
-            more = (batch[name].flatten().to_numpy() for name in ("codes", "counts"))
-            codes, places = np.unique(np.append(codes, next(more)), return_inverse=True)
-            counts = np.bincount(places, np.append(counts, next(more)))
-        tops = scale.levels(counts)
-        owners, levels = expand_ranges(np.ones_like(tops), tops + 1)
-        if len(owners):
-            cells = np.zeros(math.ceil(len(owners) * BITS_PER_ENTRY / 64), np.uint64)
-            wide_codes = codes.view(np.uint32).astype(np.uint64)[owners]
-            np.bitwise_or.at(cells, *_entries(wide_codes, levels.astype(np.uint64), len(cells)))
-            yield pa.record_batch({"block": batch["block"][:1], "cells": [cells.tobytes()]})
+            first, blocks = batch["shard"][0].as_py() * width, _unpacked(batch["blocks"], np.uint8)
+            codes, counts = (_unpacked(batch[name], np.uint32) for name in ("codes", "counts"))
+            order = np.argsort(blocks, kind="stable")
+            counted = (codes.astype(np.uint64) << 32 | counts)[order]
+            present, bounds = _runs(blocks[order])
+            for block, own in zip(present.tolist(), np.split(counted, bounds[1:-1]), strict=True):
+                by_block.setdefault(first + block, []).append(own)
+        for block, parts in by_block.items():
+            cells = _block_cells(np.sort(np.concatenate(parts)), scale)
+            yield pa.record_batch({"block": [block], "cells": [cells.tobytes()]})
 
     return fill
 
 
-def _probe_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answer the codes that follow the row with their block's cells, if it has any."""
-    held_block, cells = None, None
+def _block_cells(counted: np.ndarray, scale: Scale) -> np.ndarray:
+    """A block's filter, from sorted numbers that each have a code above a partial count."""
+    codes, bounds = _runs(counted >> 32)
+    tops = scale.levels(np.add.reduceat(counted & np.uint64(0xFFFFFFFF), bounds[:-1]))
+    owners, levels = expand_ranges(np.ones_like(tops), tops + 1)
+    cells = np.zeros(math.ceil(len(owners) * BITS_PER_ENTRY / 64), np.uint64)
+    np.bitwise_or.at(cells, *_entries(codes[owners], levels.astype(np.uint64), len(cells)))
+    return cells
+
+
+def _probe_sorted(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer each shard's messages, which follow the rows with its blocks, if it has any."""
+    for _, parts in groupby(_cut_by_shard(batches), lambda rows: rows["shard"][0].as_py()):
+        stored, loaded = [], None
+        for rows in parts:
+            block_rows = rows["codes"].null_count
+            if loaded is None:
+                stored.append(rows[:block_rows])
+            if len(asked := rows[block_rows:]):
+                loaded = loaded or LoadedFilter(pa.Table.from_batches(stored), width)
+                yield from _answer(asked, loaded)
+
+
+def _cut_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        blocks = batch["block"].to_numpy()
-        for block, first, count in zip(*np.unique(blocks, return_index=True, return_counts=True)):
-            rows = batch.slice(first, count)
-            if block != held_block:
-                held_block, stored = block, rows["cells"][0].as_py()
-                cells, rows = np.frombuffer(stored or bytes(8), np.uint64), rows[bool(stored) :]
-            sizes = pc.binary_length(rows["codes"]).to_numpy()
-            for start, end in balanced_ranges(sizes, BATCH_BYTES):
-                yield _answer(rows[start:end], sizes[start:end] // 4, cells)
-
-
-def _answer(asked: pa.RecordBatch, code_counts: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
-    codes = np.frombuffer(b"".join(asked["codes"].to_pylist()), np.uint32).astype(np.uint64)
-    levels = _probe(cells, np.zeros_like(codes), np.full_like(codes, len(cells)), codes)
-    packed = _packed(levels, np.append(0, np.cumsum(code_counts)))
-    return pa.record_batch({"row": asked["row"], "block": asked["block"], "levels": packed})
+        _, bounds = _runs(batch["shard"].to_numpy())
+        yield from (batch[start:end] for start, end in pairwise(bounds))
+
+
+def _answer(asked: pa.RecordBatch, shard: LoadedFilter) -> Iterator[pa.RecordBatch]:
+    sizes = pc.binary_length(asked["blocks"]).to_numpy()
+    for start, end in balanced_ranges(4 * sizes, BATCH_BYTES):
+        own = asked[start:end]
+        levels = shard.probe(_unpacked(own["blocks"], np.uint8), _unpacked(own["codes"], np.uint32))
+        packed = _packed(levels, np.append(0, np.cumsum(sizes[start:end])))
+        yield pa.record_batch({"row": own["row"], "shard": own["shard"], "levels": packed})

@@ -4,9 +4,9 @@ Tokens are the words between ASCII white space, with A to Z in lower case, and t
 Beside the model stands an exact add-one unigram baseline, against which its scores can be read.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from cohortlake.llm.batches import as_lists, expand_ranges, kept_columns, map_texts, share
 from cohortlake.llm.count_filter import (
     CountFilter,
-    LoadedFilter,
     Scale,
     answered_levels,
     ask_blocks,
@@ -31,11 +30,10 @@ ORDER = 3
 # A context seen `c` times gives its own counts the weight CONTEXT_WEIGHT * c / (c + CONTEXT_PRIOR).
 CONTEXT_WEIGHT = 0.2
 CONTEXT_PRIOR = 4.0
-# Up to these sizes, the filter and the most frequent words are broadcast. The rest is joined.
-FILTER_BROADCAST_BYTES = 96 << 20
+# A task holds this much of the filter at most.
+FILTER_TASK_BYTES = 96 << 20
+# Up to this size, the most frequent words are broadcast. The rest is joined.
 WORDS_BROADCAST_BYTES = 48 << 20
-# Texts probe a joined filter in this many turns, and only one turn's requests lie on disk at once.
-PROBE_TURNS = 6
 
 # No word is empty, so this can stand for the end of a text.
 _END = b""
@@ -78,11 +76,11 @@ class _Tokens:
     @classmethod
     def unpack(cls, bundle: pa.Scalar) -> "_Tokens":
         parts = bundle.as_py()
-        return cls(*(np.frombuffer(parts[name], kind) for name, kind in _BUNDLE_TYPES.items()))
+        return cls(*(_from_planes(parts[name], kind) for name, kind in _BUNDLE_TYPES.items()))
 
     def pack(self) -> dict[str, bytes]:
         parts = vars(self)
-        return {name: parts[name].astype(kind).tobytes() for name, kind in _BUNDLE_TYPES.items()}
+        return {name: _to_planes(parts[name], kind) for name, kind in _BUNDLE_TYPES.items()}
 
     def ngram_keys(self, order: int) -> np.ndarray:
         """Row `k` has the hash of the `k + 1` tokens that end at each token of the batch."""
@@ -91,6 +89,25 @@ class _Tokens:
             keys.append(scramble(extend_hashes(np.roll(keys[-1], 1), keys[0])))
         return np.array(keys)
 
+    def asked_keys(self, order: int) -> np.ndarray:
+        """The same keys end to end, but with each single token only once."""
+        return np.append(self.hashes, self.ngram_keys(order)[1:])
+
+    def per_token(self, values: np.ndarray) -> np.ndarray:
+        """Bring one value for each of `asked_keys` into the shape of `ngram_keys`."""
+        singles, longer = np.split(values, [len(self.hashes)])
+        return np.append(singles[self.codes], longer).reshape(-1, len(self.codes))
+
+
+def _to_planes(values: np.ndarray, kind: type) -> bytes:
+    """All first bytes, then all second ones and so on, so that unused high bytes compress away."""
+    return values.astype(kind).view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(planes: bytes, kind: type) -> np.ndarray:
+    by_plane = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.stack(by_plane, axis=1).ravel().view(kind)
+
 
 def train_language_model(
     documents: DataFrame, order: int = ORDER, scale: Scale = Scale(), folder: str | None = None
@@ -121,7 +138,7 @@ def score_documents(
     documents: DataFrame,
     model: LanguageModel,
     keep: Sequence[str] = ("doc_id",),
-    filter_bytes: int = FILTER_BROADCAST_BYTES,
+    filter_bytes: int = FILTER_TASK_BYTES,
     words_bytes: int = WORDS_BROADCAST_BYTES,
     folder: str | None = None,
 ) -> DataFrame:
@@ -131,36 +148,23 @@ def score_documents(
     `base_score` is the exact add-one unigram model. A null or empty text is scored as its end
     token, and a model that was trained on nothing scores every text 0.
 
-    A filter of up to `filter_bytes` is broadcast, and so are the most frequent words up to
-    `words_bytes`. What exceeds that is reached by joins; neither limit changes a result.
+    The filter is probed in shards of up to `filter_bytes`. The most frequent words are broadcast up
+    to `words_bytes`, and the others are joined. Neither limit changes a result.
     """
     spark = documents.sparkSession
     rows = documents.select(F.struct(*kept_columns(keep, _RESULTS)).alias("document"), "text")
     frequent = share(spark, _frequent_words(model.vocabulary, words_bytes))
-    order = model.order
-    smooth = partial(_log_probabilities, model.ngrams.scale, model.add_one_total)
-
-    def scan(last: Callable[[Words], Sequence], last_column: str, work: str) -> DataFrame:
-        def compute(texts: pa.Array) -> tuple:
-            words = split_words(texts, SPACED_WORD)
-            return *_frequent_part(words, frequent.value), last(words)
 
-        schema = f"n_tokens bigint, known bigint, logs double, rare array<binary>, {last_column}"
-        scanned = map_texts(rows, compute, schema, ["document"])
-        return materialize(scanned.withColumn("row", F.monotonically_increasing_id()), work)
+    def scan(texts: pa.Array) -> tuple:
+        words = split_words(texts, SPACED_WORD)
+        return *_frequent_part(words, frequent.value), _bundle_in_first_row(words)
 
+    schema = f"n_tokens bigint, known bigint, logs double, rare array<binary>, {_BUNDLE}"
     with working_folder(spark, "scoring") as work:
-        if (model.ngrams.blocks.agg(F.sum(F.length("cells"))).first()[0] or 0) <= filter_bytes:
-            blocks, block_count = model.ngrams.blocks, model.ngrams.block_count
-            loaded = share(spark, LoadedFilter(blocks.toArrow(), block_count))
-
-            def score(words: Words) -> np.ndarray:
-                return smooth(_probe_levels(loaded.value, words, order), words.counts + 1)
-
-            scanned = scored = scan(score, "score double", work)
-        else:
-            scanned = scan(_bundle_in_first_row, _BUNDLE, work)
-            scored = scanned.join(_score_bundles(scanned, model, smooth, work).hint("merge"), "row")
+        scanned = map_texts(rows, scan, schema, ["document"])
+        scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()), work)
+        scores = _score_bundles(scanned, model, filter_bytes, work)
+        scored = scanned.join(scores.hint("merge"), "row")
         return materialize(_add_rare_part(scored, scanned, model), folder)
 
 
@@ -170,17 +174,6 @@ def _inside_text(token_counts: np.ndarray, order: int) -> np.ndarray:
     return places >= np.arange(order)[:, None]
 
 
-def _probe_levels(counts: LoadedFilter, words: Words, order: int) -> np.ndarray:
-    """Probe each distinct n-gram once, and only if both of its shorter parts are present."""
-    keys = _Tokens.of(words).ngram_keys(order)
-    levels, possible = np.zeros(keys.shape, np.int8), np.ones(keys.shape[1], bool)
-    for own_keys, own_levels in zip(keys, levels, strict=True):
-        coded = pa.array(own_keys[possible]).dictionary_encode()
-        own_levels[possible] = counts.levels(coded.dictionary.to_numpy())[coded.indices.to_numpy()]
-        possible = (own_levels > 0) & np.roll(own_levels > 0, 1)
-    return levels
-
-
 def _log_probabilities(
     scale: Scale, add_one_total: int, levels: np.ndarray, token_counts: np.ndarray
 ) -> np.ndarray:
@@ -206,30 +199,27 @@ def _bundle_in_first_row(words: Words) -> list[dict | None]:
 
 
 def _score_bundles(
-    scanned: DataFrame, model: LanguageModel, smooth: Callable, folder: str
+    scanned: DataFrame, model: LanguageModel, filter_bytes: int, folder: str
 ) -> DataFrame:
     """The `score` of each `row`. The texts of a bundle are the rows from its own on."""
     order, block_count = model.order, model.ngrams.block_count
+    smooth = partial(_log_probabilities, model.ngrams.scale, model.add_one_total)
 
     def keys_of(bundle: pa.Scalar) -> np.ndarray:
-        return _Tokens.unpack(bundle).ngram_keys(order)
+        return _Tokens.unpack(bundle).asked_keys(order)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, bundle, answers in zip(*batch.columns, strict=True):
                 tokens = _Tokens.unpack(bundle)
-                levels = answered_levels(tokens.ngram_keys(order), answers, block_count)
+                found = answered_levels(tokens.asked_keys(order), answers, block_count)
+                levels = tokens.per_token(found)
                 rows = row.as_py() + np.arange(len(tokens.counts))
                 yield pa.record_batch({"row": rows, "score": smooth(levels, tokens.counts)})
 
     bundles = scanned.where(F.col("bundle").isNotNull()).select("row", "bundle")
-
-    def take_turn(turn: int) -> DataFrame:
-        own = bundles.where(F.pmod(F.xxhash64("row"), PROBE_TURNS) == turn)
-        answered = ask_blocks(own, keys_of, model.ngrams)
-        return store_and_release(answered.mapInArrow(score, "row bigint, score double"), folder)
-
-    return reduce(DataFrame.union, map(take_turn, range(PROBE_TURNS)))
+    answered = ask_blocks(bundles, keys_of, model.ngrams, filter_bytes, folder)
+    return store_and_release(answered.mapInArrow(score, "row bigint, score double"), folder)
 
 
 def _frequent_words(vocabulary: DataFrame, limit: int) -> dict[bytes, int]:

@@ -130,6 +130,27 @@ def test_several_bundles_of_one_task_give_each_text_its_own_score(spark, small_b
     assert_rows(score_documents(rows.limit(0), model, filter_bytes=0), [])
 
 
+def test_a_batch_sends_few_messages_to_a_filter_of_many_blocks(spark, monkeypatch):
+    map_texts, sent = count_filter.map_texts, []
+
+    def watch(*arguments):
+        sent.append(map_texts(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(count_filter, "BLOCK_KEYS", 20)
+    monkeypatch.setattr(count_filter, "map_texts", watch)
+    training, texts = list(map(chained, range(60))), [chained(1), chained(99), None]
+    model = train_language_model(documents(spark, training).coalesce(1))
+    assert model.ngrams.block_count > 1000 and sent[0].count() <= 128
+
+    monkeypatch.setattr(model.ngrams.blocks, "toArrow", lambda: pytest.fail("filter collected"))
+    found = by_id(score_documents(documents(spark, texts), model))
+    for i, exact in enumerate(exact_scores(training, texts)):
+        assert found[i].score == pytest.approx(exact, rel=0.02, abs=0.4)
+    block_by_block = score_documents(documents(spark, texts), model, filter_bytes=0)
+    assert_rows(block_by_block, list(map(tuple, found.values())))
+
+
 @pytest.mark.parametrize("filter_bytes", [-1, 1000])
 def test_a_model_of_nothing_scores_zero(spark, filter_bytes):
     model = train_language_model(documents(spark, []))

@@ -1,5 +1,6 @@
 """Silver to serving: typed views by name over the silver folders. No row is copied."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -84,7 +85,8 @@ def read_serving(
 ) -> DataFrame:
     """The rows of the serving tables together, with null in the place columns that one lacks.
 
-    They are read by name in a single statement, which sees one state of the catalog.
+    They are read by name in a single statement. Spark resolves its views one by one, so the
+    statement is made again if another release was published in between.
     """
 
     def select(table: ServingTable) -> str:
@@ -98,7 +100,15 @@ def read_serving(
             FROM {table.catalog_name(silver_location)}
         """
 
-    return spark.sql("UNION ALL".join(map(select, tables)))
+    while True:
+        rows = spark.sql("UNION ALL".join(map(select, tables)))
+        if len(_releases_read(rows)) <= 1:
+            return rows
+
+
+def _releases_read(rows: DataFrame) -> set[str]:
+    pattern = re.compile(r"/releases/([^/]+-[0-9a-f]{32}[^/]*)/[^/]+$")
+    return {found[1] for found in map(pattern.search, rows.inputFiles()) if found}
 
 
 def served_changes(table: ServingTable, before: DataFrame, after: DataFrame) -> DataFrame:

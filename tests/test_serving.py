@@ -128,6 +128,15 @@ def test_the_very_first_releases_can_be_published_at_the_same_time(spark, layout
     assert served_counts(spark, layout.silver) == [4, 4, 4]
 
 
+def test_a_statement_that_met_two_releases_is_made_again(spark, layout, monkeypatch):
+    refresh_release(cohort_of(spark, 1), Run(layout, datetime(2023, 1, 1)))
+    earlier = read_serving(spark, layout.silver, SERVING_TABLES[:1])
+    refresh_release(cohort_of(spark, 2), Run(layout, datetime(2023, 1, 2)))
+    mixed, sql = [earlier.union(read_serving(spark, layout.silver, SERVING_TABLES[1:]))], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: mixed.pop() if mixed else sql(text))
+    assert served_counts(spark, layout.silver) == [2, 2, 2]
+
+
 def test_a_reader_sees_whole_releases_while_runs_overlap(spark, layout):
     refresh_release(cohort_of(spark, 1), Run(layout, datetime(2023, 1, 1)))
     finished = threading.Event()

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.llm.batches import BATCH_BYTES, balanced_ranges, expand_ranges, map_texts
+from cohortlake.llm.batches import BATCH_BYTES, balanced_ranges, map_texts
 from cohortlake.llm.words import scramble
 from cohortlake.session import temporary_settings
 from cohortlake.sources.scratch import materialize
@@ -32,8 +32,11 @@ from cohortlake.sources.scratch import materialize
 # With so many keys in a block, one key in 10,000 shares its code: far below the filter's errors.
 BLOCK_KEYS = 400_000
 BITS_PER_ENTRY = 12
-# An entry sets this many bits, all in one 64-bit cell, so that a probe reads memory once.
-_BITS_SET = 5
+# An entry sets five bits, all in one 64-bit cell, so that a probe reads memory once. Six bits of
+# its hash choose one of them, and twelve choose two.
+_ONE_BIT = np.uint64(1) << np.arange(64, dtype=np.uint64)
+_TWO_BITS = np.bitwise_or.outer(_ONE_BIT, _ONE_BIT).ravel()
+_LOW_HALF = np.uint64(0xFFFFFFFF)
 _MAX_LEVEL = 127
 # A filter has this many shards, unless it has fewer blocks or a shard would outgrow its task.
 USUAL_SHARDS = 128
@@ -41,8 +44,10 @@ USUAL_SHARDS = 128
 _MAX_SHARD_BLOCKS = 32
 # Shards are asked in this many turns, and only one turn's requests lie on disk at once.
 _SHARD_TURNS = 3
-# So many codes are probed at a time, which keeps the work in the processor's cache.
-_PROBED_CODES = 1 << 14
+# So many keys are worked on at a time, which keeps the work in the processor's cache.
+_CACHED_KEYS = 1 << 14
+# Spark ends an Arrow batch one row past this size, and it should still make two batches of texts.
+_ARROW_BYTES = 2 * BATCH_BYTES - (32 << 10)
 # For each key, a message has its block within the shard in one byte and its code in four.
 _MESSAGE = "shard bigint, blocks binary, codes binary"
 
@@ -90,8 +95,10 @@ def build_filter(
     width = _shard_width(block_count)
 
     def count(texts: pa.Array) -> tuple:
-        addresses, counts = np.unique(_addresses(keys_of(texts), block_count), return_counts=True)
-        return _messages(addresses, width, counts.astype(np.uint32))
+        addresses = _addresses(keys_of(texts), block_count)
+        addresses.sort()
+        distinct, bounds = _runs(addresses)
+        return _messages(distinct, width, np.diff(bounds.astype(np.uint32)))
 
     by_shard = map_texts(documents, count, f"{_MESSAGE}, counts binary").groupBy("shard")
     blocks = by_shard.applyInArrow(_shard_filler(scale, width), "block bigint, cells binary")
@@ -105,12 +112,17 @@ def store_and_release(rows: DataFrame, folder: str | None) -> DataFrame:
     """
     settings = {
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-        "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * BATCH_BYTES),
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(_ARROW_BYTES),
     }
     with temporary_settings(rows.sparkSession, settings):
         return materialize(rows, folder)
 
 
+def cache_slices(count: int) -> Iterator[slice]:
+    """Cut `count` keys into pieces on which a chain of array operations stays in the cache."""
+    return (slice(start, start + _CACHED_KEYS) for start in range(0, count, _CACHED_KEYS))
+
+
 class LoadedFilter:
     """The blocks of a shard, or of a whole filter, in memory."""
 
@@ -123,17 +135,35 @@ class LoadedFilter:
         self.firsts[present], self.sizes[present] = np.cumsum([1, *sizes])[:-1], sizes
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        return self.probe(*_locate(keys, len(self.sizes)))
-
-    def probe(self, blocks: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """The level of each code in its block."""
-        levels = np.zeros(len(codes), np.int8)
-        for start in range(0, len(codes), _PROBED_CODES):
-            part = slice(start, start + _PROBED_CODES)
-            own, wide_codes = blocks[part].astype(np.intp), codes[part].astype(np.uint64)
-            levels[part] = _probe(self.cells, self.firsts[own], self.sizes[own], wide_codes)
+        return self.probe(_addresses(keys, len(self.sizes)))
+
+    def probe(self, addresses: np.ndarray) -> np.ndarray:
+        """The level at each address.
+
+        Frequent keys are asked for most often and have the most levels, so each is probed once.
+        """
+        return _once_each(self._probe_distinct, addresses)
+
+    def _probe_distinct(self, addresses: np.ndarray) -> np.ndarray:
+        levels, present = np.zeros(len(addresses), np.int8), np.arange(len(addresses))
+        for level in range(1, _MAX_LEVEL + 1):
+            hits = np.flatnonzero(self._holds(addresses, level))
+            if not len(hits):
+                break
+            present, addresses = present[hits], addresses[hits]
+            levels[present] = level
         return levels
 
+    def _holds(self, addresses: np.ndarray, level: int) -> np.ndarray:
+        held = np.empty(len(addresses), bool)
+        for part in cache_slices(len(addresses)):
+            blocks = (addresses[part] >> 32).view(np.int64)
+            hashes = _entry_hashes(addresses[part] & _LOW_HALF, level)
+            places = self.firsts[blocks] + _entry_cells(hashes, self.sizes[blocks])
+            bits = _entry_bits(hashes)
+            held[part] = self.cells[places.view(np.int64)] & bits == bits
+        return held
+
 
 def ask_blocks(
     bundles: DataFrame,
@@ -159,9 +189,10 @@ def ask_blocks(
         for batch in batches:
             for row, bundle in zip(*batch.columns, strict=True):
                 addresses = _addresses(keys_of(bundle).ravel(), block_count)
-                own = np.sort(addresses.compress((addresses >= low) & (addresses < high)))
+                own = addresses.compress((addresses >= low) & (addresses < high))
                 if len(own):
-                    messages = _messages(own.compress(np.append(True, own[1:] != own[:-1])), width)
+                    own.sort()
+                    messages = _messages(own.compress(_begins_run(own)), width)
                     rows = pa.repeat(row, len(messages[0]))
                     yield pa.record_batch([rows, *messages], ["row", "shard", "blocks", "codes"])
 
@@ -182,14 +213,48 @@ def ask_blocks(
 
 def answered_levels(keys: np.ndarray, answers: pa.ListScalar, block_count: int) -> np.ndarray:
     """The level of each key of a bundle, the same that a `LoadedFilter` gives."""
-    _, places = np.unique(_addresses(keys, block_count), return_inverse=True)
-    return np.frombuffer(b"".join(answers.as_py()), np.int8)[places].reshape(keys.shape)
+    answered = np.frombuffer(b"".join(answers.as_py()), np.int8)
+    return _once_each(lambda _: answered, _addresses(keys.ravel(), block_count)).reshape(keys.shape)
+
+
+def _once_each(levels_of: Callable[[np.ndarray], np.ndarray], addresses: np.ndarray) -> np.ndarray:
+    """The level at each address, where `levels_of` gets the distinct ones in ascending order."""
+    order, addresses = _sorting(addresses)
+    begins = _begins_run(addresses)
+    found = levels_of(addresses.compress(begins))
+    levels, last = np.empty(len(order), np.int8), -1
+    for part in cache_slices(len(order)):
+        places = last + np.cumsum(begins[part])
+        levels[order[part]], last = found[places], places[-1]
+    return levels
+
+
+def _sorting(addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the addresses in ascending order, and the addresses in that order.
+
+    Sorting numbers that carry their place in their low bits is several times faster than `argsort`.
+    """
+    place_bits = len(addresses).bit_length()
+    excess = max(0, int(addresses.max(initial=0)).bit_length() + place_bits - 64)
+    placed = np.arange(len(addresses), dtype=np.uint64)
+    for part in cache_slices(len(placed)):
+        placed[part] |= addresses[part] >> excess << place_bits
+    placed.sort()
+    order = placed.view(np.int64) & (1 << place_bits) - 1
+    if not excess:
+        return order, np.right_shift(placed, place_bits, out=placed)
+    # The bits that had no room decide among a few neighbours, which a stable sort does in one pass.
+    order = order[np.argsort(addresses[order], kind="stable")]
+    return order, addresses[order]
 
 
 def _addresses(keys: np.ndarray, block_count: int) -> np.ndarray:
     """The block and the code of each key in one number, which sorts by block."""
-    blocks, codes = _locate(keys, block_count)
-    return blocks << 32 | codes
+    addresses, span = np.empty_like(keys), np.uint64(block_count << 32)
+    for part in cache_slices(len(keys)):
+        # NumPy has vector instructions for dividing by one number, but none for the remainder.
+        np.subtract(keys[part], keys[part] // span * span, out=addresses[part])
+    return addresses
 
 
 def _shard_width(block_count: int) -> int:
@@ -197,12 +262,17 @@ def _shard_width(block_count: int) -> int:
     return min(math.ceil(block_count / USUAL_SHARDS), _MAX_SHARD_BLOCKS)
 
 
+def _begins_run(values: np.ndarray) -> np.ndarray:
+    """Which values differ from the one before."""
+    begins = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=begins[1:])
+    return begins
+
+
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The value of each run of equal ones, and the bounds between the runs."""
-    is_first = np.ones(len(values), bool)
-    is_first[1:] = values[1:] != values[:-1]
-    firsts = np.flatnonzero(is_first)
-    return values[firsts], np.append(firsts, len(values))
+    bounds = np.flatnonzero(np.append(_begins_run(values), True))
+    return values[bounds[:-1]], bounds
 
 
 def _messages(addresses: np.ndarray, width: int, *more: np.ndarray) -> tuple:
@@ -225,32 +295,24 @@ def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def _locate(keys: np.ndarray, block_count: int) -> tuple[np.ndarray, np.ndarray]:
-    return (keys >> 32) % np.uint64(block_count), keys & np.uint64(0xFFFFFFFF)
+def _entry_hashes(codes: np.ndarray, level: int) -> np.ndarray:
+    """The hash that stands for each code at a level."""
+    return scramble(codes | np.uint64(level << 32))
 
 
-def _entries(codes: np.ndarray, levels, sizes) -> tuple[np.ndarray, np.ndarray]:
-    """The cell within its block and the bits that stand for each code at its level."""
-    hashes = scramble(codes | levels << 32)
-    bits = np.zeros_like(hashes)
-    for turn in range(_BITS_SET):
-        bits |= np.uint64(1) << (hashes >> 6 * turn & 63)
-    return (hashes >> 32) * sizes >> 32, bits
+def _entry_cells(hashes: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    """The cell of each entry within its block. It rises with the hash."""
+    return (hashes >> 32) * sizes >> 32
 
 
-def _probe(
-    cells: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, codes: np.ndarray
-) -> np.ndarray:
-    """The level of each code, given the first cell and the number of cells of its block."""
-    levels, present = np.zeros(len(codes), np.int8), np.arange(len(codes))
-    for level in range(1, _MAX_LEVEL + 1):
-        places, bits = _entries(codes, level, sizes)
-        hits = np.flatnonzero(cells[(firsts + places).view(np.int64)] & bits == bits)
-        if not len(hits):
-            break
-        present, codes, firsts, sizes = present[hits], codes[hits], firsts[hits], sizes[hits]
-        levels[present] = level
-    return levels
+def _entry_bits(hashes: np.ndarray) -> np.ndarray:
+    """The bits of each entry within its cell."""
+    signed = hashes.view(np.int64)
+    # The masks keep every index in range, and clipping is cheaper than checking that.
+    bits = _TWO_BITS.take(signed & 4095, mode="clip")
+    bits |= _TWO_BITS.take(signed >> 12 & 4095, mode="clip")
+    bits |= _ONE_BIT.take(signed >> 24 & 63, mode="clip")
+    return bits
 
 
 def _shard_filler(scale: Scale, width: int) -> Callable:
@@ -274,10 +336,19 @@ def _shard_filler(scale: Scale, width: int) -> Callable:
 def _block_cells(counted: np.ndarray, scale: Scale) -> np.ndarray:
     """A block's filter, from sorted numbers that each have a code above a partial count."""
     codes, bounds = _runs(counted >> 32)
-    tops = scale.levels(np.add.reduceat(counted & np.uint64(0xFFFFFFFF), bounds[:-1]))
-    owners, levels = expand_ranges(np.ones_like(tops), tops + 1)
-    cells = np.zeros(math.ceil(len(owners) * BITS_PER_ENTRY / 64), np.uint64)
-    np.bitwise_or.at(cells, *_entries(codes[owners], levels.astype(np.uint64), len(cells)))
+    totals = np.cumsum(counted & _LOW_HALF).view(np.int64)[bounds[1:] - 1]
+    tops, entries = scale.levels(np.diff(totals, prepend=0)), []
+    for level in range(1, tops.max() + 1):
+        entries += (_entry_hashes(codes[part], level) for part in cache_slices(len(codes)))
+        higher = np.flatnonzero(tops > level)
+        codes, tops = codes[higher], tops[higher]
+    hashes = np.concatenate(entries)
+    # That brings the entries of a cell together.
+    hashes.sort()
+    cells = np.zeros(math.ceil(len(hashes) * BITS_PER_ENTRY / 64), np.uint64)
+    for part in cache_slices(len(hashes)):
+        places, bounds = _runs(_entry_cells(hashes[part], len(cells)).view(np.int64))
+        cells[places] |= np.bitwise_or.reduceat(_entry_bits(hashes[part]), bounds[:-1])
     return cells
 
 
@@ -304,6 +375,7 @@ def _answer(asked: pa.RecordBatch, shard: LoadedFilter) -> Iterator[pa.RecordBat
     sizes = pc.binary_length(asked["blocks"]).to_numpy()
     for start, end in balanced_ranges(4 * sizes, BATCH_BYTES):
         own = asked[start:end]
-        levels = shard.probe(_unpacked(own["blocks"], np.uint8), _unpacked(own["codes"], np.uint32))
-        packed = _packed(levels, np.append(0, np.cumsum(sizes[start:end])))
+        addresses = np.left_shift(_unpacked(own["blocks"], np.uint8), 32, dtype=np.uint64)
+        addresses |= _unpacked(own["codes"], np.uint32)
+        packed = _packed(shard.probe(addresses), np.append(0, np.cumsum(sizes[start:end])))
         yield pa.record_batch({"row": own["row"], "shard": own["shard"], "levels": packed})

@@ -4,23 +4,25 @@ Tokens are the words between ASCII white space, with A to Z in lower case, and t
 Beside the model stands an exact add-one unigram baseline, against which its scores can be read.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.llm.batches import as_lists, expand_ranges, kept_columns, map_texts, share
+from cohortlake.llm.batches import as_lists, kept_columns, map_texts, share
 from cohortlake.llm.count_filter import (
     CountFilter,
     Scale,
     answered_levels,
     ask_blocks,
     build_filter,
+    cache_slices,
     store_and_release,
 )
 from cohortlake.llm.words import SPACED_WORD, Words, extend_hashes, scramble, split_words
@@ -37,7 +39,8 @@ WORDS_BROADCAST_BYTES = 48 << 20
 
 # No word is empty, so this can stand for the end of a text.
 _END = b""
-_BYTES_PER_DICT_ENTRY = 100
+# About what a frequent word takes beside its letters while their index is built.
+_BYTES_PER_WORD = 100
 _RESULTS = ("n_tokens", "n_known", "base_score", "score")
 _BUNDLE = "bundle struct<hashes: binary, codes: binary, counts: binary>"
 _BUNDLE_TYPES = {"hashes": np.uint64, "codes": np.int32, "counts": np.int64}
@@ -69,7 +72,7 @@ class _Tokens:
 
     @classmethod
     def of(cls, words: Words) -> "_Tokens":
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, [*words.vocabulary, _END]), np.uint64)
+        hashes = _hashes([*words.vocabulary.tolist(), _END])
         codes = np.insert(words.codes, words.bounds[1:], len(words.vocabulary))
         return cls(hashes, codes, words.counts + 1)
 
@@ -82,26 +85,68 @@ class _Tokens:
         parts = vars(self)
         return {name: _to_planes(parts[name], kind) for name, kind in _BUNDLE_TYPES.items()}
 
-    def ngram_keys(self, order: int) -> np.ndarray:
-        """Row `k` has the hash of the `k + 1` tokens that end at each token of the batch."""
-        keys = [self.hashes[self.codes]]
-        while len(keys) < order:
-            keys.append(scramble(extend_hashes(np.roll(keys[-1], 1), keys[0])))
-        return np.array(keys)
+    def counted_keys(self, order: int) -> np.ndarray:
+        """The hash of each n-gram of up to `order` tokens, as often as it occurs within a text."""
+        keys = self._with_longer_keys(self.hashes[self.codes], order)
+        return keys[_inside_text(self.counts, order).ravel()]
 
     def asked_keys(self, order: int) -> np.ndarray:
-        """The same keys end to end, but with each single token only once."""
-        return np.append(self.hashes, self.ngram_keys(order)[1:])
+        """The hash of each single token once, and then those of the longer n-grams."""
+        return self._with_longer_keys(self.hashes, order)
 
     def per_token(self, values: np.ndarray) -> np.ndarray:
-        """Bring one value for each of `asked_keys` into the shape of `ngram_keys`."""
+        """Arrange values of `asked_keys`: row `k` is for the `k + 1` tokens up to each token."""
         singles, longer = np.split(values, [len(self.hashes)])
         return np.append(singles[self.codes], longer).reshape(-1, len(self.codes))
 
+    def _with_longer_keys(self, singles: np.ndarray, order: int) -> np.ndarray:
+        """Append the hashes of the two tokens that end at each token, then of three, and so on."""
+        reach = order - 1
+        keys = np.empty(len(singles) + reach * len(self.codes), np.uint64)
+        keys[: len(singles)] = singles
+        longer = keys[len(singles) :].reshape(reach, len(self.codes))
+        padded = np.pad(self.codes, (reach, 0), mode="wrap")
+        for part in cache_slices(len(self.codes)):
+            grams = tokens = self.hashes.take(padded[part.start : part.stop + reach])
+            for k in range(reach):
+                grams = scramble(extend_hashes(grams[:-1], tokens[k + 1 :]))
+                longer[k, part] = grams[reach - k - 1 :]
+        return keys
+
+
+@dataclass(frozen=True)
+class _WordCounts:
+    """Words and their counts in flat arrays, which are sorted by the words' hashes."""
+
+    hashes: np.ndarray
+    words: pa.Array
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, vocabulary: DataFrame) -> "_WordCounts":
+        words, counts = (column.to_numpy() for column in vocabulary.toArrow().columns)
+        hashes = _hashes(words)
+        order = np.argsort(hashes)
+        return cls(hashes[order], pa.array(words[order], pa.large_binary()), counts[order])
+
+    def look_up(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The count of each word; 0 unless it is the first one here with its hash."""
+        if not len(self.hashes):
+            return np.zeros(len(words), np.int64)
+        # Searching in ascending order reads the arrays from front to back.
+        order, places = np.argsort(hashes), np.empty(len(hashes), np.intp)
+        places[order] = np.searchsorted(self.hashes[:-1], hashes[order])
+        same = pc.equal(self.words.take(places), words).to_numpy(zero_copy_only=False)
+        return self.counts[places] * same
+
+
+def _hashes(words: Sequence[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
 
 def _to_planes(values: np.ndarray, kind: type) -> bytes:
     """All first bytes, then all second ones and so on, so that unused high bytes compress away."""
-    return values.astype(kind).view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return values.astype(kind).view(np.uint8).reshape(len(values), -1).T.copy().tobytes()
 
 
 def _from_planes(planes: bytes, kind: type) -> np.ndarray:
@@ -123,8 +168,7 @@ def train_language_model(
         return [*words.vocabulary, _END], np.append(np.bincount(words.codes), len(texts))
 
     def keys_of(texts: pa.Array) -> np.ndarray:
-        own = _Tokens.of(split_words(texts, SPACED_WORD))
-        return own.ngram_keys(order)[_inside_text(own.counts, order)]
+        return _Tokens.of(split_words(texts, SPACED_WORD)).counted_keys(order)
 
     partial_counts = map_texts(documents, count_words, "word binary, count bigint")
     counts = partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
@@ -157,12 +201,14 @@ def score_documents(
 
     def scan(texts: pa.Array) -> tuple:
         words = split_words(texts, SPACED_WORD)
-        return *_frequent_part(words, frequent.value), _bundle_in_first_row(words)
+        tokens = _Tokens.of(words)
+        return *_frequent_part(words, tokens, frequent.value), _bundle_in_first_row(tokens)
 
     schema = f"n_tokens bigint, known bigint, logs double, rare array<binary>, {_BUNDLE}"
     with working_folder(spark, "scoring") as work:
         scanned = map_texts(rows, scan, schema, ["document"])
-        scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()), work)
+        numbered = scanned.withColumn("row", F.monotonically_increasing_id())
+        scanned = store_and_release(numbered, work)
         scores = _score_bundles(scanned, model, filter_bytes, work)
         scored = scanned.join(scores.hint("merge"), "row")
         return materialize(_add_rare_part(scored, scanned, model), folder)
@@ -170,32 +216,43 @@ def score_documents(
 
 def _inside_text(token_counts: np.ndarray, order: int) -> np.ndarray:
     """Which of the n-gram keys do not reach back into an earlier text."""
-    _, places = expand_ranges(np.zeros_like(token_counts), token_counts)
-    return places >= np.arange(order)[:, None]
+    inside = np.ones((order, token_counts.sum()), bool)
+    firsts = np.cumsum(token_counts) - token_counts
+    for place in range(order - 1):
+        inside[place + 1 :, firsts[token_counts > place] + place] = False
+    return inside
 
 
 def _log_probabilities(
     scale: Scale, add_one_total: int, levels: np.ndarray, token_counts: np.ndarray
 ) -> np.ndarray:
     """Each text's score. No n-gram may be more frequent than its parts, which curbs false hits."""
-    counts = scale.counts(levels * _inside_text(token_counts, len(levels)))
-    probabilities = np.minimum((counts[0] + 1) / add_one_total, 1)
-    for k in range(1, len(counts)):
-        contexts = np.roll(counts[k - 1], 1)
+    levels = levels * _inside_text(token_counts, len(levels))
+    context_levels = np.zeros_like(levels[1:])
+    for k, contexts in enumerate(context_levels):
+        contexts[1:] = levels[k, :-1]
         contexts[np.cumsum(token_counts) - token_counts] = 0
-        counts[k] = np.minimum(counts[k], np.minimum(contexts, counts[k - 1]))
-        probabilities += (
-            CONTEXT_WEIGHT * (counts[k] - contexts * probabilities) / (contexts + CONTEXT_PRIOR)
-        )
-    return _sum_per_text(np.log10(probabilities), token_counts)
+        levels[k + 1] = np.minimum(levels[k + 1], np.minimum(contexts, levels[k]))
+
+    counts, logs = scale.counts(np.arange(int(levels.max()) + 1)), np.empty(levels.shape[1])
+    unigrams = np.minimum((counts + 1) / add_one_total, 1)
+    for part in cache_slices(len(logs)):
+        probabilities = unigrams.take(levels[0, part])
+        for own, context in zip(levels[1:, part], context_levels[:, part], strict=True):
+            seen, contexts = counts.take(own), counts.take(context)
+            probabilities += (
+                CONTEXT_WEIGHT * (seen - contexts * probabilities) / (contexts + CONTEXT_PRIOR)
+            )
+        logs[part] = np.log10(probabilities)
+    return _sum_per_text(logs, token_counts)
 
 
 def _sum_per_text(values: np.ndarray, token_counts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, np.cumsum(token_counts) - token_counts)
 
 
-def _bundle_in_first_row(words: Words) -> list[dict | None]:
-    return [_Tokens.of(words).pack()] + [None] * (len(words.counts) - 1)
+def _bundle_in_first_row(tokens: _Tokens) -> list[dict | None]:
+    return [tokens.pack()] + [None] * (len(tokens.counts) - 1)
 
 
 def _score_bundles(
@@ -222,33 +279,29 @@ def _score_bundles(
     return store_and_release(answered.mapInArrow(score, "row bigint, score double"), folder)
 
 
-def _frequent_words(vocabulary: DataFrame, limit: int) -> dict[bytes, int]:
+def _frequent_words(vocabulary: DataFrame, limit: int) -> _WordCounts:
     """The end token and all words from some count on, which take `limit` bytes at most."""
     band = F.floor(4 * F.log2("count"))
-    sizes = vocabulary.groupBy(band).agg(F.sum(F.length("word") + _BYTES_PER_DICT_ENTRY))
+    sizes = vocabulary.groupBy(band).agg(F.sum(F.length("word") + _BYTES_PER_WORD))
     chosen = F.col("word") == _END
     for own, size in sorted(sizes.collect(), reverse=True):
         limit -= size
         if limit < 0:
-            return _as_dict(vocabulary.where(chosen | (band > own)))
-    return _as_dict(vocabulary)
-
-
-def _as_dict(vocabulary: DataFrame) -> dict[bytes, int]:
-    return dict(zip(*(column.to_numpy().tolist() for column in vocabulary.toArrow().columns)))
+            return _WordCounts.of(vocabulary.where(chosen | (band > own)))
+    return _WordCounts.of(vocabulary)
 
 
-def _frequent_part(words: Words, frequent: Mapping[bytes, int]) -> tuple:
-    """Per text: tokens, frequent tokens, their sum of log10(count + 1), and all other words."""
-    counts, token_counts = words.look_up(frequent), words.counts + 1
-    rare = np.flatnonzero(counts == 0)
-    rare_words = pa.array(words.vocabulary[words.codes[rare]], pa.binary())
-    counts = np.insert(counts, words.bounds[1:], frequent.get(_END, 0))
+def _frequent_part(words: Words, tokens: _Tokens, frequent: _WordCounts) -> tuple:
+    """Per text: tokens, frequent tokens, their sum of log10(count + 1), and all other tokens."""
+    distinct = pa.array([*words.vocabulary.tolist(), _END], pa.binary())
+    counts = frequent.look_up(distinct, tokens.hashes)
+    rare = np.flatnonzero((counts == 0)[tokens.codes])
+    owners = np.searchsorted(np.cumsum(tokens.counts), rare, side="right")
     return (
-        token_counts,
-        _sum_per_text(np.sign(counts), token_counts),
-        _sum_per_text(np.log10(counts + 1), token_counts),
-        as_lists(words.text_of(rare), rare_words, len(token_counts)),
+        tokens.counts,
+        tokens.counts - np.bincount(owners, minlength=len(tokens.counts)),
+        _sum_per_text(np.log10(counts + 1)[tokens.codes], tokens.counts),
+        as_lists(owners, distinct.take(tokens.codes[rare]), len(tokens.counts)),
     )
 
 

@@ -4,10 +4,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cohortlake.llm import count_filter
-from cohortlake.llm.count_filter import LoadedFilter, Scale, build_filter
+from cohortlake.llm import count_filter, language_model
+from cohortlake.llm.count_filter import LoadedFilter, Scale, answered_levels, build_filter
 from cohortlake.llm.language_model import (
     CONTEXT_PRIOR,
     CONTEXT_WEIGHT,
@@ -151,6 +152,57 @@ def test_a_batch_sends_few_messages_to_a_filter_of_many_blocks(spark, monkeypatc
     assert_rows(block_by_block, list(map(tuple, found.values())))
 
 
+def test_a_key_that_is_asked_for_many_times_is_probed_once(spark, monkeypatch):
+    keys = scramble(np.arange(1, 4, dtype=np.uint64))
+    counted = keys.repeat([1000, 1, 0])
+    built = build_filter(documents(spark, ["a"]), lambda _: counted, len(counted), Scale())
+    loaded, hashed = LoadedFilter(built.blocks.toArrow(), built.block_count), []
+
+    def watch(values):
+        hashed.append(len(values))
+        return scramble(values)
+
+    monkeypatch.setattr(count_filter, "scramble", watch)
+    assert loaded.levels(np.tile(keys, 20_000)).tolist() == [10, 1, 0] * 20_000
+    assert sum(hashed) == 11 + 2 + 1
+
+
+@pytest.mark.parametrize("block_count", [1, 1000, 100_000, 2**31])
+def test_each_key_gets_its_own_answer_from_a_filter_of_any_size(block_count):
+    rng = np.random.default_rng(0)
+    neighbours = rng.integers(0, 2**64, (5000, 1), np.uint64) ^ np.arange(4, dtype=np.uint64)
+    keys = rng.choice(neighbours.ravel(), 50_000)
+    addresses = [((key >> 32) % block_count, key % 2**32) for key in keys.tolist()]
+    levels = {address: place % 101 for place, address in enumerate(sorted(set(addresses)))}
+    found = answered_levels(keys, pa.scalar([bytes(levels.values())]), block_count)
+    assert found.tolist() == [levels[address] for address in addresses]
+
+
+@pytest.mark.parametrize("order", [1, 3, 5])
+def test_scores_do_not_depend_on_how_many_keys_are_worked_on_at_a_time(spark, monkeypatch, order):
+    rows = documents(spark, [*map(chained, range(8)), *ODD_TEXTS[:-1]])
+
+    def scores():
+        return by_id(score_documents(rows, train_language_model(rows.where("doc_id > 1"), order)))
+
+    expected = scores()
+    monkeypatch.setattr(count_filter, "_CACHED_KEYS", 3)
+    assert scores() == expected
+
+
+def test_the_baseline_tells_words_with_equal_hashes_apart(spark, monkeypatch):
+    def lengths(spellings):
+        return np.array([len(word) // 3 for word in spellings], np.uint64)
+
+    monkeypatch.setattr(language_model, "_hashes", lengths)
+    training, texts = ["a a a b ab", "abc b a\x00", None], ["b a c", "abd abc a\x00", None]
+    model = train_language_model(documents(spark, training))
+    found = by_id(score_documents(documents(spark, texts), model))
+    base_score = baseline(training)[0]
+    for i, text in enumerate(texts):
+        assert found[i][1:4] == pytest.approx(base_score(text), rel=1e-9)
+
+
 @pytest.mark.parametrize("filter_bytes", [-1, 1000])
 def test_a_model_of_nothing_scores_zero(spark, filter_bytes):
     model = train_language_model(documents(spark, []))

@@ -23,6 +23,7 @@ from cohortlake.plans.steps import (
     RetryPolicy,
     Run,
     RunResult,
+    ScopedStep,
     Steps,
     run_steps,
     utc_now,
@@ -31,7 +32,7 @@ from cohortlake.plans.typed_bronze import GROUPS_CSV, MEMBERS_CSV, MEMBERS_JSON
 from cohortlake.session import run_concurrently
 from cohortlake.sources.declared_files import DeclaredFile
 from cohortlake.sources.metadata import stack
-from cohortlake.sources.scratch import new_folder
+from cohortlake.sources.scratch import Materializer, materialize_once, new_folder
 from cohortlake.sources.source_files import Source, read_source
 
 MEMBERS_TABLE = "members"
@@ -118,14 +119,19 @@ def _release_steps(spark: SparkSession, run: Run, members_table: str) -> Steps:
 def _in_place_steps(
     spark: SparkSession, layout: DatasetLayout, members_table: str, tables: Sequence[ServingTable]
 ) -> Steps:
-    def build() -> None:
-        members_location = table_folder(layout.bronze, members_table)
+    members_location = table_folder(layout.bronze, members_table)
+    silver_tables = [own.silver for own in tables]
+
+    def build(store: Materializer) -> None:
         try:
-            build_silver(spark, members_location, layout.silver, [own.silver for own in tables])
+            build_silver(spark, members_location, layout.silver, silver_tables, store=store)
         finally:
             relist_served_files(spark, layout.silver, tables)
 
-    return {"silver": build, "serving": lambda: publish_serving(spark, layout.silver, tables)}
+    return {
+        "silver": ScopedStep(lambda: materialize_once(spark, "silver", members_location), build),
+        "serving": lambda: publish_serving(spark, layout.silver, tables),
+    }
 
 
 def _datasets_with(source: Source, declared: DeclaredFile) -> set[str]:

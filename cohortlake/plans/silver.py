@@ -23,7 +23,7 @@ from cohortlake.plans.layout import scratch_layout
 from cohortlake.session import run_concurrently
 from cohortlake.sources import catalog, storage
 from cohortlake.sources.metadata import stack
-from cohortlake.sources.scratch import materialize, working_folder
+from cohortlake.sources.scratch import Materializer, materialize, working_folder
 from cohortlake.sources.tables import find_table
 from cohortlake.sources.text_files import MALFORMED_LINE
 
@@ -109,23 +109,35 @@ def build_silver(
     silver_location: str,
     tables: Sequence[SilverTable] = SILVER_TABLES,
     exclusions: Exclusions = EXCLUDED_PLACES,
+    store: Materializer | None = None,
 ) -> None:
-    """Overwrite one folder per table under `silver_location`, reading bronze members once."""
+    """Overwrite one folder per table under `silver_location`, reading bronze members once.
+
+    The counts that several tables share last only for this call, unless a `store` keeps them.
+    """
     members = read_members(spark, members_location)
     storage.make_folder(spark, silver_location)
     if len(tables) == 1:
         tables[0].overwrite(table_counts(members, tables[0], exclusions), silver_location)
         return
 
-    with working_folder(spark, "silver") as folder:
-        counts = materialize(stacked_counts(members, exclusions), folder)
+    counts = stacked_counts(members, exclusions)
+    if store:
+        _overwrite_tables(store(counts), silver_location, tables)
+    else:
+        with working_folder(spark, "silver") as folder:
+            _overwrite_tables(materialize(counts, folder), silver_location, tables)
 
-        def write(table: SilverTable) -> None:
-            count = F.col("member_count").alias(table.count_column)
-            rows = counts.where(F.col("silver_table") == table.name)
-            table.overwrite(rows.select(*table.place, "anio", count), silver_location)
 
-        run_concurrently(spark, write, tables)
+def _overwrite_tables(
+    counts: DataFrame, silver_location: str, tables: Sequence[SilverTable]
+) -> None:
+    def write(table: SilverTable) -> None:
+        count = F.col("member_count").alias(table.count_column)
+        rows = counts.where(F.col("silver_table") == table.name)
+        table.overwrite(rows.select(*table.place, "anio", count), silver_location)
+
+    run_concurrently(counts.sparkSession, write, tables)
 
 
 def _build_in_scratch(spark: SparkSession, data_dir: str, *tables: SilverTable) -> str:

@@ -4,10 +4,13 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from enum import Enum
+from functools import partial
 from time import sleep
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -63,6 +66,18 @@ class Run:
         return storage.join_path(self.layout.runs, self.label, "finished", step)
 
 
+@dataclass(frozen=True)
+class ScopedStep:
+    """A step whose attempts all get what one `scope` yields, so that a retry can reuse work."""
+
+    scope: Callable[[], AbstractContextManager]
+    attempt: Callable[[Any], object]
+
+    def __call__(self) -> object:
+        with self.scope() as shared:
+            return self.attempt(shared)
+
+
 @dataclass(frozen=True)
 class RetryPolicy:
     retries: int = 2
@@ -117,6 +132,9 @@ def run_steps(
             results.append(StepResult(step, Status.NOT_RUN))
         elif storage.exists(spark, run.marker(step)):
             results.append(StepResult(step, Status.SKIPPED))
+        elif isinstance(action, ScopedStep):
+            with action.scope() as shared:
+                results.append(_run_step(spark, run, step, partial(action.attempt, shared), retry))
         else:
             results.append(_run_step(spark, run, step, action, retry))
 

@@ -5,8 +5,8 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,9 @@ from cohortlake.sources import storage
 WORKING_PREFIX = "_working-"
 _SCOPE = "cohortlake.scratch.scope"
 
+# Takes rows, and gives them back as a stored table.
+Materializer = Callable[[DataFrame], DataFrame]
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -77,3 +80,22 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     path = storage.join_path(folder or shared_root(spark), f"table-{uuid.uuid4().hex}")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def materialize_once(spark: SparkSession, label: str, source: str) -> Iterator[Materializer]:
+    """A `materialize` for one query over the folder `source`, which the block may ask for again.
+
+    The rows are computed anew only if a file of `source` has changed, and removed with the block.
+    """
+    tables: dict[frozenset, DataFrame] = {}
+    with ExitStack() as folders:
+
+        def store(rows: DataFrame) -> DataFrame:
+            files = frozenset(storage.walk_files(spark, source))
+            if files not in tables:
+                folder = folders.enter_context(working_folder(spark, label))
+                tables[files] = materialize(rows, folder)
+            return tables[files]
+
+        yield store

stream_quarter_hour_joins: parse payloads without regex passes

Symptom: Counting messages per quarter hour took 1,225 CPU seconds per GB of feed.
Evidence: On 300,000 messages the parsing stages took 16.6 of 29.3 JVM seconds, and their largest cost was two regex rewrites of every payload, one for numbers that the job never reads.
Fix: parse_objects prepares an ordinary text with one plain replace; it uses a pattern only for escaped quotes, for long texts or where the caller wants exact numbers, and trims only if it must.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 655 -> 622 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 1300 -> 1012 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 546 -> 542 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -23,17 +23,26 @@ _STRICT = {
     "columnNameOfCorruptRecord": "broken",
 }
 
-_MARK = "'"
+# Between tokens a space means nothing, so the mark may follow closing quotes too.
+_MARK = " "
+# Spark converts a bare number in a time that grows with the square of its length.
+_MAX_BYTES_WITH_BARE_NUMBERS = 10_000
 # Possessive quantifiers keep matching linear, and off the stack, on very long texts.
 _REST_OF_STRING = r'[^"\\]*+(?:\\.?[^"\\]*+)*+"?'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?!\s*+:)"
 _KIND_BY_START = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
-def _tagged(text: Column) -> Column:
-    marked = F.regexp_replace(text, f'"({_REST_OF_STRING})', f'"{_MARK}$1')
+def _tagged(text: Column, exact_numbers: bool) -> Column:
+    # Only an escaped quote lies inside a string, where it must not get a mark.
+    opening_quotes = F.regexp_replace(text, f'"({_REST_OF_STRING})', f'"{_MARK}$1')
+    all_quotes = F.replace(text, F.lit('"'), F.lit(f'"{_MARK}'))
+    marked = F.when(text.contains(r'\"'), opening_quotes).otherwise(all_quotes)
     up_to_next_number = rf'\G((?:[^"0-9-]++|"{_REST_OF_STRING})*+)({_NUMBER})'
-    return F.regexp_replace(marked, up_to_next_number, '$1"$2"')
+    quoted = F.regexp_replace(marked, up_to_next_number, '$1"$2"')
+    if exact_numbers:
+        return quoted
+    return F.when(F.octet_length(text) > _MAX_BYTES_WITH_BARE_NUMBERS, quoted).otherwise(marked)
 
 
 def _untagged(value: Column) -> Column:
@@ -129,18 +138,27 @@ class JsonObject:
         return value
 
 
-def parse_objects(rows: DataFrame, column: str) -> tuple[DataFrame, JsonObject]:
+def _in_braces(text: Column) -> Column:
+    return text.startswith("{") & text.endswith("}")
+
+
+def parse_objects(
+    rows: DataFrame, column: str, exact_numbers: bool = True
+) -> tuple[DataFrame, JsonObject]:
     """Parse a text column once; return the rows to select from and a handle on the fields.
 
     Of a repeated key the last value counts. No setting of the session changes the result.
+    A caller that reads no number saves a pass over the text by turning off `exact_numbers`, which
+    keeps Spark from rewriting them, such as 1.50 to 1.5.
     """
     source, name = F.col(column), f"_{column}_parsed"
     # Most broken texts fail this test, which is far cheaper than an error in the parser.
     trimmed = F.btrim(source, F.lit(" \t\r\n"))
-    has_braces = trimmed.startswith("{") & trimmed.endswith("}")
+    # Trimming is slow, and few texts need it.
+    has_braces = _in_braces(source) | _in_braces(trimmed)
     # The parser ignores what follows the first value. In a list it has to read up to the end,
     # which no tagged text can imitate because its key is not marked.
-    framed = F.concat(F.lit('{"list":['), _tagged(source), F.lit(',{"end":""}]}'))
+    framed = F.concat(F.lit('{"list":['), _tagged(source, exact_numbers), F.lit(',{"end":""}]}'))
     parsed = F.from_json(framed, "list array<map<string, string>>, broken string", _STRICT)
     objects = F.col(name)["list"]
     is_one_object = F.col(name)["broken"].isNull() & F.get(objects, 1)["end"].isNotNull()

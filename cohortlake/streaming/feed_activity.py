@@ -20,7 +20,7 @@ _SCHEMA = "slot_start timestamp_ntz, country string, messages bigint, backdated
 
 def slot_counts(feed: DataFrame) -> DataFrame:
     """Count each readable message once per slot and country, and those that are backdated."""
-    messages, payload = parse_objects(feed, "payload")
+    messages, payload = parse_objects(feed, "payload", exact_numbers=False)
     facts = messages.where(payload.is_complete).select(
         "message_id",
         F.window("sent_at", f"{REFRESH_INTERVAL_SECONDS} seconds").start.alias("slot_start"),

@@ -100,6 +100,34 @@ def test_json_text_keeps_numbers_as_written(spark):
     assert found == [(value, value) for value in (*values, *strings.values())]
 
 
+@pytest.mark.parametrize("exact_numbers", [True, False])
+def test_strings_are_told_from_other_values_whatever_stands_beside_them(spark, exact_numbers):
+    strings = {'"A"': "A", '""': "", '" "': " ", '" 7"': " 7"}
+    strings |= {r'"\u0022 b"': '" b', r'"\" b"': '" b', r'"\\"': "\\"}
+    values = {**strings, **dict.fromkeys(["7", "1e999", "true", "null", '["A"]', '{"a": "A"}'])}
+    others = ["-0.50", '"b"', r'"\"a\": \"b\""', "9" * 20_000]
+    expected = {
+        f'{{"a": "first", "b": {other}, "a": {value}}}{end}': string
+        for value, string in values.items()
+        for other in others
+        for end in ("", "\r\n")
+    }
+    # Deliberately corrupted for the test.
+    faults = ["01", "1.", "+1", "-", "1e", "NaN", "1 2", '"A', '"A""B"', r'"A\"', r'\"A"']
+    broken = [*(f'{{"a": {fault}}}' for fault in faults), '{},{"end":""}]}', *BROKEN_JSON, None]
+    texts = metadata_frame(spark, zip([*expected, *broken]), "text string")
+    rows, record = parse_objects(texts, "text", exact_numbers)
+    found = rows.where(record.is_complete).select("text", record.string("a"))
+    assert dict(found.collect()) == expected
+
+
+def test_nested_json_text_keeps_its_own_spaces_and_gains_none(spark):
+    value = '{" k ":[" ","",1.50,"2"],"":{"c":" x"}}'
+    texts = metadata_frame(spark, [(f'{{"a": {value}, "n": " 7"}}',)], "text string")
+    rows, record = parse_objects(texts, "text")
+    assert rows.select(record.text("a"), record.integer("n")).first() == (value, None)
+
+
 def test_path_parts(spark):
     assert_maps(spark, parent, {"a/b/c": "a/b", "a/": "a", "/a": "", "a": None})
     assert_maps(spark, before_first_dot, {"a.b.csv": "a", "README": "README", ".keep": ""})

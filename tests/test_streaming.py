@@ -4,6 +4,7 @@ import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +17,11 @@ from cohortlake.session import temporary_settings
 from cohortlake.sources.catalog import namespace_of
 from cohortlake.sources.merge_table import MergeTable
 from cohortlake.streaming.alerts import ALERT_KEY, maintain_alert_outbox, stream_failure_alerts
-from cohortlake.streaming.feed_activity import maintain_slot_counts, stream_quarter_hour_joins
+from cohortlake.streaming.feed_activity import (
+    maintain_slot_counts,
+    slot_counts,
+    stream_quarter_hour_joins,
+)
 from cohortlake.streaming.feed_ingest import ingest_feed, stream_bronze_ingest
 from cohortlake.streaming.live_counts import (
     count_changes,
@@ -164,6 +169,22 @@ def test_each_message_is_ingested_once_across_restarts(spark, awkward_dir, tmp_p
     assert quarantined and all(row.payload == payloads[row.message_id] for row in quarantined)
 
 
+def test_only_unusual_payloads_are_rewritten_by_a_pattern(spark, tmp_path):
+    plan = plan_of(slot_counts(Stream(spark, tmp_path, None, "member_feed").arrivals.stream()))
+    assert plan.count("regexp_replace(") == plan.count("THEN regexp_replace(") > 0
+
+
+def test_odd_and_repeated_messages_count_once_or_not_at_all(spark, tmp_path):
+    # Made up for the test; the last ones are deliberately corrupted.
+    payloads = ['{"country": "", "joined": "2020-01-01 00:00:00"}', '{"country": " us", "n": 1.50}']
+    payloads += ['{"country": 7, "joined": " 2020-01-01 00:00:00"}', "{}", '{"n": 01}', "", None]
+    sent_at = datetime(2023, 1, 1)
+    rows = [{"message_id": i, "sent_at": sent_at, "payload": own} for i, own in enumerate(payloads)]
+    stream = Stream(spark, tmp_path, maintain_slot_counts, "member_feed")
+    counts = stream.arrive(rows * 2).arrive([]).arrive(rows).run()
+    assert_rows(counts, [(sent_at, "", 1, 1), (sent_at, " us", 1, 0), (sent_at, None, 2, 0)])
+
+
 def test_the_outbox_holds_each_failed_task_once(spark, data_dir):
     texts = dict(failure_alerts(spark, data_dir).select("attempt_id", "alert_text").collect())
     allowed = {
